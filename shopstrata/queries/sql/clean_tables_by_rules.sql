@@ -1,0 +1,27 @@
+WITH records AS (
+    SELECT 'order_items' AS table_name, to_json(t) AS record FROM ${clean_order_items} t
+    UNION ALL SELECT 'order_payments', to_json(t) FROM ${clean_order_payments} t
+    UNION ALL SELECT 'order_reviews', to_json(t) FROM ${clean_order_reviews} t
+    UNION ALL SELECT 'customers', to_json(t) FROM ${clean_customers} t
+    UNION ALL SELECT 'geolocation', to_json(t) FROM ${clean_geolocation} t
+    UNION ALL SELECT 'sellers', to_json(t) FROM ${clean_sellers} t
+    UNION ALL SELECT 'category_translation', to_json(t) FROM ${clean_category_translation} t
+), cells AS (
+    SELECT table_name, record, unnest(json_keys(record)) AS column_name,
+        generate_subscripts(json_keys(record), 1)::INT AS column_position
+    FROM records
+)
+SELECT table_name, column_name, column_position,
+    CASE
+        WHEN column_name IN ('shipping_limit_date', 'review_creation_date', 'review_answer_timestamp')
+            THEN 'timestamp'
+        WHEN column_name IN ('price', 'freight_value', 'payment_value', 'geolocation_lat', 'geolocation_lng')
+            THEN 'double'
+        ELSE 'string'
+    END AS data_type,
+    count(*) AS row_count,
+    count(*) - count(record ->> column_name) AS null_count,
+    count(DISTINCT record ->> column_name) AS distinct_values
+FROM cells
+WHERE NOT starts_with(column_name, '_')
+GROUP BY ALL

@@ -1,0 +1,4 @@
+SELECT i.*, product_category_name, customer_state
+FROM ${delivered_items} i
+LEFT JOIN ${clean_products} USING (product_id)
+LEFT JOIN ${clean_customers} USING (customer_id)

@@ -1,0 +1 @@
+FROM ${clean_orders}

@@ -1,0 +1 @@
+FROM ${mart_payment_behavior}

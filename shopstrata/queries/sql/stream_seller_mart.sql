@@ -1,0 +1 @@
+FROM ${mart_seller_performance}
