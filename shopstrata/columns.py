@@ -21,9 +21,14 @@ TECHNICAL = frozenset(
 )
 
 
+def quoted(name: str) -> str:
+    """A name as an SQL identifier. Names come from file headers, so they may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name. Names come from file headers, so they may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def data_columns(rows: DataFrame) -> list[str]:

@@ -1,81 +1,90 @@
 """Rebuilding gold tables from the stored tables below them.
 
-A gold table is named after its plan, and the plan's parameters name the tables that it reads. So adding one
-takes a function in ``plans`` and a place in one of the groups here.
+Adding a table takes a function in ``plans`` and a line in one of the groups here.
 """
 
-import inspect
-from collections.abc import Callable, Iterable
-from graphlib import TopologicalSorter
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shopstrata.columns import stamp_layer
 from shopstrata.models import forecast, zones
-from shopstrata.plans import (
-    buyers,
-    dimensions,
-    facts,
-    logistics,
-    marts,
-    reconciliation,
-    reviews,
-    sales,
-    sellers,
-)
+from shopstrata.plans import buyers, dimensions, facts, logistics, marts, reconciliation, reviews, sales, sellers
 from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
 
-Plan = Callable[..., DataFrame]
+
+@dataclass(frozen=True)
+class GoldTable:
+    """A gold table, named after its ``plan``. The plan gets the listed tables as arguments of the same names."""
+
+    plan: Callable[..., DataFrame]
+    silver: Sequence[str] = ()
+    gold: Sequence[str] = ()
+    bronze: Sequence[str] = ()
+
+    @property
+    def name(self) -> str:
+        return self.plan.__name__
+
+    def inputs(self, lake: Lakehouse) -> dict[str, Table]:
+        layers = {"bronze": self.bronze, "silver": self.silver, "gold": self.gold}
+        return {name: lake.table(layer, name) for layer, names in layers.items() for name in names}
+
+    def build(self, lake: Lakehouse) -> Table:
+        """Overwrite the table from its stored inputs."""
+        return publish(lake, self.name, self.plan(**{name: table.read() for name, table in self.inputs(lake).items()}))
+
 
 MARTS = (
-    marts.mart_sales_performance,
-    marts.mart_logistics_performance,
-    marts.mart_payment_behavior,
-    marts.mart_customer_satisfaction,
-    marts.mart_seller_performance,
+    GoldTable(marts.mart_sales_performance, ("orders", "order_items", "products", "customers")),
+    GoldTable(marts.mart_logistics_performance, ("orders", "customers")),
+    GoldTable(marts.mart_payment_behavior, ("order_payments", "orders")),
+    GoldTable(marts.mart_customer_satisfaction, ("order_reviews", "orders", "customers")),
+    GoldTable(marts.mart_seller_performance, ("sellers", "order_items", "orders")),
 )
 
 STAR_SCHEMA = (
-    dimensions.dim_date,
-    dimensions.dim_geography,
-    dimensions.dim_customer,
-    dimensions.dim_product,
-    dimensions.dim_seller,
-    facts.fact_orders,
-    facts.fact_order_items,
-    facts.fact_payments,
-    facts.fact_reviews,
+    GoldTable(dimensions.dim_date, ("orders",)),
+    GoldTable(dimensions.dim_geography, ("geolocation",)),
+    GoldTable(dimensions.dim_customer, ("customers", "orders"), gold=("dim_geography",)),
+    GoldTable(dimensions.dim_product, ("products", "category_translation", "order_items")),
+    GoldTable(dimensions.dim_seller, ("sellers", "order_items"), gold=("dim_geography",)),
+    GoldTable(facts.fact_orders, ("orders", "order_items", "order_payments", "order_reviews")),
+    GoldTable(facts.fact_order_items, ("orders", "order_items")),
+    GoldTable(facts.fact_payments, ("orders", "order_payments")),
+    GoldTable(facts.fact_reviews, ("orders", "order_reviews")),
 )
 
 REPORTS = (
-    sales.sales_monthly_rollup,
-    sales.category_sales_trend,
-    sales.top_products_per_category,
-    sales.products_bought_together,
-    sellers.seller_scorecard,
-    sellers.seller_revenue_as_of_sale,
-    reviews.reviews_by_lateness,
-    buyers.buyer_cohort_retention,
-    buyers.daily_buyer_sketches,
-    buyers.approx_distinct_buyers,
-    buyers.resolve_buyer_identities,
-    logistics.freight_by_distance,
-    logistics.open_orders_daily,
-    logistics.approx_delivery_percentiles,
-    reconciliation.reconcile_order_payments,
-    reconciliation.reconcile_sales_and_seller_marts,
-    zones.cluster_delivery_zones,
-    forecast.forecast_category_sales,
+    GoldTable(sales.sales_monthly_rollup, gold=("mart_sales_performance",)),
+    GoldTable(sales.category_sales_trend, gold=("mart_sales_performance",)),
+    GoldTable(sales.top_products_per_category, ("orders", "order_items", "products")),
+    GoldTable(sales.products_bought_together, ("orders", "order_items")),
+    GoldTable(sellers.seller_scorecard, ("orders", "order_items", "sellers", "order_reviews")),
+    GoldTable(sellers.seller_revenue_as_of_sale, ("orders", "order_items"), bronze=("raw_sellers",)),
+    GoldTable(reviews.reviews_by_lateness, ("orders", "order_reviews")),
+    GoldTable(buyers.buyer_cohort_retention, ("orders", "customers")),
+    GoldTable(buyers.daily_buyer_sketches, ("orders", "customers")),
+    GoldTable(buyers.approx_distinct_buyers, gold=("daily_buyer_sketches",)),
+    GoldTable(buyers.resolve_buyer_identities, bronze=("raw_customers",)),
+    GoldTable(logistics.freight_by_distance, ("orders", "order_items", "customers", "sellers"), ("dim_geography",)),
+    GoldTable(logistics.open_orders_daily, ("orders", "customers")),
+    GoldTable(logistics.approx_delivery_percentiles, ("orders", "customers")),
+    GoldTable(reconciliation.reconcile_order_payments, ("orders", "order_items", "order_payments")),
+    GoldTable(
+        reconciliation.reconcile_sales_and_seller_marts,
+        ("orders", "order_items", "sellers"),
+        gold=("mart_sales_performance", "mart_seller_performance"),
+    ),
+    GoldTable(zones.cluster_delivery_zones, ("customers",), gold=("dim_geography",)),
+    GoldTable(forecast.forecast_category_sales, gold=("mart_sales_performance",)),
 )
 
-GOLD_PLANS = {plan.__name__: plan for plan in (*MARTS, *STAR_SCHEMA, *REPORTS)}
-
-
-def inputs_of(plan: Plan) -> list[str]:
-    """The tables that a plan reads. Its keyword-only parameters are settings, not tables."""
-    return inspect.getfullargspec(plan).args
+GOLD_GROUPS = {"marts": MARTS, "star_schema": STAR_SCHEMA, "reports": REPORTS}
+GOLD_TABLES = {table.name: table for group in GOLD_GROUPS.values() for table in group}
 
 
 def publish(lake: Lakehouse, name: str, rows: DataFrame) -> Table:
@@ -85,19 +94,8 @@ def publish(lake: Lakehouse, name: str, rows: DataFrame) -> Table:
     return table
 
 
-def build_gold(lake: Lakehouse, plans: Iterable[Plan] = MARTS) -> None:
-    """Overwrite the gold tables of ``plans``, side by side, except that each waits for those it reads."""
-    chosen = {plan.__name__: plan for plan in plans}
-
-    def read(name: str) -> DataFrame:
-        is_gold = name in chosen or name in GOLD_PLANS
-        return lake.table("gold" if is_gold else "bronze" if name.startswith("raw_") else "silver", name).read()
-
-    def build(name: str) -> None:
-        publish(lake, name, chosen[name](*map(read, inputs_of(chosen[name]))))
-
-    order = TopologicalSorter({name: chosen.keys() & inputs_of(plan) for name, plan in chosen.items()})
-    order.prepare()
-    while ready := order.get_ready():
-        concurrently(lake.spark, build, ready)
-        order.done(*ready)
+def build_gold(lake: Lakehouse, tables: Iterable[GoldTable] = MARTS) -> None:
+    """Overwrite gold tables side by side: first those that read no other gold table, then those that do."""
+    tables = list(tables)
+    concurrently(lake.spark, lambda table: table.build(lake), [table for table in tables if not table.gold])
+    concurrently(lake.spark, lambda table: table.build(lake), [table for table in tables if table.gold])

@@ -1,19 +1,25 @@
-"""Keeping stored silver tables current from new rows alone: upserts, change feeds and type 2 histories."""
+"""Keeping stored silver tables current from new rows alone: upserts, change feeds and type 2 histories.
+
+Only the stored rows whose key is in the batch are compared with it. The others pass through an anti join, which
+needs no shuffle when the batch's keys are few.
+"""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, MONTH, SILVER_AT, data_columns, named, stamp_layer
+from shopstrata.columns import INGESTED_AT, MONTH, SILVER_AT, stamp_layer
 from shopstrata.functions.measures import month_of
-from shopstrata.operators.changes import change_feed
-from shopstrata.operators.dedup import newest_per_key, recency
+from shopstrata.operators.changes import change_feed, merge_actions
+from shopstrata.operators.dedup import newest_per_key
 from shopstrata.operators.history import END, build_history, extend_history
 from shopstrata.operators.joins import join_null_safe, union_all
 from shopstrata.plans.cleaning import RULES, convert
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.table import Table, distinct_partitions, in_partitions
+from shopstrata.sources.partitions import distinct_partitions, filed_by_month, in_partitions
+from shopstrata.sources.table import Table
 
 # The columns whose change starts a new version in each type 2 history.
 TRACKED_COLUMNS = {
@@ -36,20 +42,30 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], action_log: Table
     the batch, and only these are rewritten; as corrections mostly concern recent rows, they are few.
     ``action_log`` is overwritten with what happened to each key of the batch.
     """
-    load_month = month_of(INGESTED_AT)
-    batch = stamp_layer(newest_per_key(rows, keys), "silver").withColumn(MONTH, load_month)
-    stored, months = batch.limit(0), None
-    if table.describe().partition_by == MONTH:
-        stored = table.read()
-        matched = join_null_safe(stored, rows.select(*keys).distinct(), keys, "semi")
-        months = distinct_partitions(matched.select(MONTH).union(rows.select(load_month)), F.col(MONTH))
-        stored = stored.where(in_partitions(F.col(MONTH), months))
-    elif table.exists():
+    batch = stamp_layer(rows, "silver")
+    if not table.exists():
+        first = newest_per_key(batch, keys)
+        if action_log:
+            action_log.overwrite(merge_actions(first.limit(0), first, keys))
+        table.overwrite(filed_by_month(first, INGESTED_AT), MONTH)
+        return
+
+    table.finish_rewrite()
+    stored, batch_keys, load_month = table.read(), rows.select(*keys).distinct(), month_of(INGESTED_AT)
+    if MONTH in stored.columns:
+        held_in = join_null_safe(stored, batch_keys, keys, "semi").select(MONTH)
+        months = distinct_partitions(held_in.union(rows.select(load_month)), F.col(MONTH))
+        stored = stored.where(in_partitions(MONTH, months))
+    else:
         # A full rebuild leaves the table in one piece, so the first merge after it rewrites all of it.
-        stored = table.read().withColumn(MONTH, load_month)
+        stored, months = filed_by_month(stored, INGESTED_AT), None
+
+    contested = join_null_safe(stored, batch_keys, keys, "semi")
+    winners = newest_per_key(union_all([contested, batch]), keys, last_resort=[SILVER_AT])
     if action_log:
-        action_log.overwrite(_merge_actions(stored, batch, keys))
-    table.rewrite(newest_per_key(union_all([stored, batch]), keys, last_resort=[SILVER_AT]), MONTH, months)
+        action_log.overwrite(merge_actions(contested, winners, keys))
+    untouched = join_null_safe(stored, batch_keys, keys, "anti")
+    table.rewrite(union_all([untouched, filed_by_month(winners, INGESTED_AT)]), MONTH, months)
 
 
 def merge_into_silver(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
@@ -59,18 +75,23 @@ def merge_into_silver(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
     return log
 
 
-def store_change_feed(lake: Lakehouse, name: str, old: DataFrame, new: DataFrame) -> Table:
-    """Overwrite the silver table ``<name>_changes`` with what differs between two cleaned snapshots."""
+def capture_changes(lake: Lakehouse, name: str, since: datetime) -> Table:
+    """Overwrite the silver table ``<name>_changes`` with how the cleaned table differs from its state at ``since``.
+
+    Bronze only grows, so only the keys that were loaded since then can differ, and only these are cleaned.
+    """
+    raw, rule, is_old = lake.bronze(name).read(), RULES[name], F.col(INGESTED_AT) < since
+    versions = convert(raw, rule)
+    versions = join_null_safe(versions, versions.where(~is_old).select(*rule.keys).distinct(), rule.keys, "semi")
+    old, new = newest_per_key(versions.where(is_old), rule.keys), newest_per_key(versions, rule.keys)
     table = lake.silver(f"{name}_changes")
-    table.overwrite(stamp_layer(change_feed(old, new, RULES[name].keys), "silver"))
+    table.overwrite(stamp_layer(change_feed(old, new, rule.keys), "silver"))
     return table
 
 
 def rebuild_history(lake: Lakehouse, name: str) -> Table:
     """Overwrite the silver table ``<name>_history`` with the type 2 history of all bronze loads."""
-    table = lake.silver(f"{name}_history")
-    table.overwrite(_whole_history(name, lake.bronze(name).read()), MONTH)
-    return table
+    return _start_history(lake, name, lake.bronze(name).read())
 
 
 def merge_into_history(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
@@ -81,34 +102,21 @@ def merge_into_history(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
     """
     table = lake.silver(f"{name}_history")
     if not table.exists():
-        table.overwrite(_whole_history(name, raw), MONTH)
-        return table
+        return _start_history(lake, name, raw)
+    table.finish_rewrite()
     [key] = RULES[name].keys
-    stored, month = table.read(), F.col(MONTH)
+    stored, batch_keys = table.read(), raw.select(key).distinct()
+    current = stored.where(F.isnull(MONTH))
+    contested, untouched = (join_null_safe(current, batch_keys, [key], how) for how in ("semi", "anti"))
+    extended = extend_history(contested, convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]).drop("is_new")
     months = distinct_partitions(raw, month_of(INGESTED_AT))
-    extended = extend_history(stored.where(month.isNull()), convert(raw, RULES[name]), key, TRACKED_COLUMNS[name])
-    rows = stored.where(in_partitions(month, months)).unionByName(_filed(extended.drop("is_new")))
-    table.rewrite(rows, MONTH, [None, *months])
+    closed_before = stored.where(in_partitions(MONTH, months))
+    table.rewrite(union_all([closed_before, untouched, filed_by_month(extended, END)]), MONTH, [None, *months])
     return table
 
 
-def _whole_history(name: str, raw: DataFrame) -> DataFrame:
+def _start_history(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
     [key] = RULES[name].keys
-    return _filed(build_history(convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]))
-
-
-def _filed(history: DataFrame) -> DataFrame:
-    return history.withColumn(MONTH, month_of(END))
-
-
-def _merge_actions(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    both = union_all([stored.withColumn("_is_stored", F.lit(True)), batch])
-    row = F.struct(
-        recency(both).alias("recency"),
-        F.struct(*[named(name) for name in data_columns(both.drop("_is_stored"))]).alias("values"),
-    )
-    old = both.where("_is_stored").select(*keys, row.alias("old"))
-    new = both.where(F.isnull("_is_stored")).select(*keys, row.alias("new"))
-    replaces = (F.col("new.recency") >= F.col("old.recency")) & (F.col("new.values") != F.col("old.values"))
-    action = F.when(F.isnull("old"), "inserted").when(replaces, "updated").otherwise("unchanged")
-    return join_null_safe(new, old, keys, "left").select(*keys, action.alias("merge_action"))
+    table = lake.silver(f"{name}_history")
+    table.overwrite(filed_by_month(build_history(convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]), END), MONTH)
+    return table

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import RUN_ID, stamp_layer
-from shopstrata.plans import monitoring, quality
-from shopstrata.session import concurrently, materialize
-from shopstrata.sources import landing
+from shopstrata.plans import quality
+from shopstrata.scratch import materialize
+from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.manifest import Manifest
 from shopstrata.sources.table import Table
 
 
@@ -21,18 +20,22 @@ def run_quality_rules(
     max_failed_share: float = quality.MAX_FAILED_SHARE,
 ) -> DataFrame:
     """Check the silver tables, append the results to ``data_quality_results`` and return this run's rows."""
-    run_id, table = str(uuid.uuid4()), lake.metadata("data_quality_results")
     silver = {name: lake.silver(name).read() for name in {rule.table_name for rule in rules}}
-    results = quality.check_rules(silver, rules, max_failed_share)
-    table.append(results.withColumns({"checked_at": F.current_timestamp(), RUN_ID: F.lit(run_id)}), run_id)
-    return table.read_batch(run_id)
+    return _record_run(lake.metadata("data_quality_results"), quality.check_rules(silver, rules, max_failed_share))
+
+
+def check_references(lake: Lakehouse, relations: Sequence[quality.Relation] = quality.RELATIONS) -> DataFrame:
+    """Check the foreign keys, append the results to ``referential_integrity`` and return this run's rows."""
+    names = {name for relation in relations for name in (relation.child_table, relation.parent_table)}
+    silver = {name: lake.silver(name).read() for name in names}
+    return _record_run(lake.metadata("referential_integrity"), quality.referential_integrity(silver, relations))
 
 
 def quarantine_invalid_items(lake: Lakehouse) -> Table:
     """Split the silver items into ``valid_order_items`` and the quarantine table ``order_items``."""
     inputs = [lake.silver(name).read() for name in ("order_items", "orders", "products", "sellers")]
-    judged = stamp_layer(quality.with_item_faults(*inputs), "silver")
-    return _split(materialize(judged), "reasons", lake.silver("valid_order_items"), lake.quarantine("order_items"))
+    judged = materialize(stamp_layer(quality.with_item_faults(*inputs), "silver"))
+    return _split(judged, "reasons", lake.silver("valid_order_items"), lake.quarantine("order_items"))
 
 
 def quarantine_damaged_reviews(lake: Lakehouse) -> Table:
@@ -41,21 +44,13 @@ def quarantine_damaged_reviews(lake: Lakehouse) -> Table:
     return _split(judged, "reason", lake.bronze("sound_reviews"), lake.quarantine("order_reviews"))
 
 
-def record_schema_versions(lake: Lakehouse, manifest: Manifest, arrivals: DataFrame | None = None) -> Table:
-    """Overwrite the metadata table ``schema_versions`` from the headers of all landed CSV files.
-
-    ``arrivals`` gives ``path`` and ``landed_at`` of files whose modification time is not when they landed.
-    """
-    headers, table = landing.read_headers(lake.spark, manifest), lake.metadata("schema_versions")
-    if arrivals is not None:
-        timed = headers.withColumnRenamed("landed_at", "modified_at").join(arrivals, "path", "left")
-        headers = timed.withColumn("landed_at", F.coalesce("landed_at", "modified_at"))
-    table.overwrite(monitoring.schema_versions(headers))
-    return table
+def _record_run(table: Table, results: DataFrame) -> DataFrame:
+    run_id = str(uuid.uuid4())
+    table.append(results.withColumns({"checked_at": F.current_timestamp(), RUN_ID: F.lit(run_id)}), run_id)
+    return table.read_batch(run_id)
 
 
 def _split(judged: DataFrame, reason: str, accepted: Table, rejected: Table) -> Table:
-    is_sound = F.isnull(reason)
-    parts = [(accepted, judged.where(is_sound).drop(reason)), (rejected, judged.where(~is_sound))]
-    concurrently(judged.sparkSession, lambda part: Table.overwrite(*part), parts)
+    parts = {accepted: judged.where(F.isnull(reason)).drop(reason), rejected: judged.where(F.isnotnull(reason))}
+    concurrently(judged.sparkSession, lambda table: table.overwrite(parts[table]), parts)
     return rejected

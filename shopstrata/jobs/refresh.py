@@ -1,10 +1,11 @@
 """The nightly job: load new files, rebuild silver, rebuild the marts."""
 
+import logging
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
-from shopstrata.jobs.gold import MARTS, Plan, build_gold
+from shopstrata.jobs.gold import MARTS, GoldTable, build_gold
 from shopstrata.jobs.silver import build_silver
 from shopstrata.plans.cleaning import RULES, CleaningRule
 from shopstrata.session import local_frame
@@ -13,6 +14,8 @@ from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import Manifest
 from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 
+logger = logging.getLogger(__name__)
+
 RUN_LOG_SCHEMA = (
     "run_id string, layer string, started_at timestamp, ended_at timestamp, status string, error_message string"
 )
@@ -23,7 +26,7 @@ def refresh(
     manifest: Manifest | str,
     options: LoadOptions | None = None,
     rules: Mapping[str, CleaningRule] = RULES,
-    gold: Iterable[Plan] = MARTS,
+    gold: Iterable[GoldTable] = MARTS,
 ) -> list[LoadOutcome]:
     """Bring bronze, silver and gold up to date, in that order, and return how each dataset's load went.
 
@@ -37,10 +40,22 @@ def refresh(
     with _logged(lake, options.run_id, "silver"):
         build_silver(lake, [name for name in rules if lake.bronze(name).exists()], rules)
     with _logged(lake, options.run_id, "gold"):
-        build_gold(lake, gold)
+        build_gold(lake, _buildable(lake, gold))
     return outcomes
 
 
+def _buildable(lake: Lakehouse, tables: Iterable[GoldTable]) -> list[GoldTable]:
+    """The gold tables that do not depend on a dataset which has never been loaded."""
+    ready = {}
+    for table in sorted(tables, key=lambda table: bool(table.gold)):
+        missing = [name for name, source in table.inputs(lake).items() if name not in ready and not source.exists()]
+        if missing:
+            logger.warning("Skipping %s, since there is no %s yet.", table.name, " or ".join(missing))
+        else:
+            ready[table.name] = table
+    return list(ready.values())
+
+
 @contextmanager
 def _logged(lake: Lakehouse, run_id: str, layer: str) -> Iterator[None]:
     started = datetime.now(UTC)

@@ -3,17 +3,14 @@
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, stamp_layer
-from shopstrata.functions.measures import sale_date
-from shopstrata.operators.changes import change_feed
-from shopstrata.operators.dedup import newest_per_key
-from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.joins import union_all
 from shopstrata.plans import restatement
 from shopstrata.plans.cleaning import RULES, convert
-from shopstrata.plans.marts import mart_sales_performance
+from shopstrata.session import parallelism
 from shopstrata.sources import files
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
@@ -27,48 +24,24 @@ def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table
     The first run builds the whole mart, stored by sale date. ``before`` leaves later loads for a later run.
     How far each input was read is noted only after the mart is written, so a run that stops is just repeated.
     """
-    spark, mart = lake.spark, lake.gold("mart_sales_performance")
+    mart = lake.gold("mart_sales_performance")
     progress_path = f"{lake.checkpoint('mart_sales_performance')}/read_through.json"
     versions = {name: convert(lake.bronze(name).read(), RULES[name]) for name in INPUTS}
     if before:
         versions = {name: rows.where(F.col(INGESTED_AT) < before) for name, rows in versions.items()}
-    current = {name: newest_per_key(rows, RULES[name].keys) for name, rows in versions.items()}
 
-    stored = mart.describe()
-    if stored.partition_by == "sale_date" and not stored.overwriting and files.exists(spark, progress_path):
-        dates = affected_dates(versions, files.read_json(spark, progress_path))
-        orders, items = restatement.current_sales(versions["orders"], versions["order_items"], sale_date(), dates)
-        rows = mart_sales_performance(orders, items, current["products"], current["customers"])
-        mart.rewrite(stamp_layer(rows, "gold"), "sale_date", dates)
-    else:
-        mart.overwrite(stamp_layer(mart_sales_performance(**current), "gold"), "sale_date")
-    files.write_json(spark, progress_path, _latest_loads(versions))
+    stored, read_through = mart.describe(), files.last_written(lake.spark, progress_path)
+    if read_through is None or stored.partition_by != "sale_date" or stored.overwriting:
+        mart.overwrite(_by_date(restatement.sales_mart(versions)), "sale_date")
+    elif dates := restatement.affected_dates(versions, read_through):
+        mart.overwrite_partitions(_by_date(restatement.sales_mart(versions, dates)), "sale_date", dates)
+    files.write_json(lake.spark, progress_path, _latest_loads(versions))
     return mart
 
 
-def affected_dates(versions: Mapping[str, DataFrame], read_through: Mapping[str, int]) -> list[str | None]:
-    """The sale dates that the rows ingested after ``read_through`` (microseconds, by table) can change."""
-
-    def is_new(name: str) -> Column:
-        if name not in read_through:
-            return F.lit(True)
-        return F.col(INGESTED_AT) > F.timestamp_micros(F.lit(read_through[name]))
-
-    def changed(name: str, key: str, attribute: str) -> DataFrame:
-        """A best seller touches every date, so being sent again is not enough: the attribute must differ."""
-        resent = versions[name].where(is_new(name)).select(key).distinct()
-        rows = lookup(versions[name], resent, key, "semi")
-        old, new = (newest_per_key(part, [key]).select(key, attribute) for part in (rows.where(~is_new(name)), rows))
-        return change_feed(old, new, [key]).select(key)
-
-    orders, items = versions["orders"], versions["order_items"]
-    causes = [
-        orders.where(is_new("orders")),
-        items.where(is_new("order_items")),
-        lookup(orders, changed("customers", "customer_id", "customer_state"), "customer_id", "semi"),
-        lookup(items, changed("products", "product_id", "product_category_name"), "product_id", "semi"),
-    ]
-    return restatement.periods_of_orders(orders, union_all(rows.select("order_id") for rows in causes), sale_date())
+def _by_date(mart: DataFrame) -> DataFrame:
+    """One file per date. However much sold on it, a date has only one row per category and state."""
+    return stamp_layer(mart, "gold").repartition(parallelism(mart.sparkSession), "sale_date")
 
 
 def _latest_loads(versions: Mapping[str, DataFrame]) -> dict[str, int]:

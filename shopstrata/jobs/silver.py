@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row
 from shopstrata.columns import stamp_layer
 from shopstrata.operators.casting import unreadable_values
 from shopstrata.plans.cleaning import RULES, CleaningRule, clean
+from shopstrata.plans.normalization import normalize_customer_addresses, normalize_item_formats
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.audit import FAILED, SUCCESS
 from shopstrata.sources.lakehouse import Lakehouse
@@ -60,5 +61,14 @@ def build_silver_strictly(
     return local_frame(lake.spark, [line for report in reports for line in report], STRICT_REPORT_SCHEMA)
 
 
+def build_normalized(lake: Lakehouse) -> None:
+    """Overwrite ``customer_addresses``, in standard spelling, and ``recovered_items``, with local formats read."""
+    tables = {
+        "customer_addresses": normalize_customer_addresses(lake.silver("customers").read()),
+        "recovered_items": normalize_item_formats(lake.bronze("order_items").read()),
+    }
+    concurrently(lake.spark, lambda name: lake.silver(name).overwrite(stamp_layer(tables[name], "silver")), tables)
+
+
 def _store(lake: Lakehouse, name: str, raw: DataFrame, rule: CleaningRule) -> None:
     lake.silver(name).overwrite(stamp_layer(clean(raw, rule), "silver"))

@@ -20,7 +20,10 @@ from shopstrata.models.training import positive_probability, train_and_save
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.details import delivered_only
 from shopstrata.plans.logistics import positions
-from shopstrata.session import local_frame, materialize
+from shopstrata.scratch import materialize
+from shopstrata.session import local_frame
+
+OPEN_STATUSES = ("created", "processing", "shipped")
 
 NUMERIC_FEATURES = [
     "distance_100km",
@@ -98,6 +101,11 @@ def completed_deliveries(orders: DataFrame) -> DataFrame:
     return delivered_only(orders).dropna(subset=["order_id", PURCHASED_AT, DELIVERED_AT])
 
 
+def open_orders(orders: DataFrame) -> DataFrame:
+    """The orders that are neither delivered nor given up yet."""
+    return orders.where(F.col("order_status").isin(*OPEN_STATUSES)).dropna(subset=["order_id", PURCHASED_AT])
+
+
 def train_days_model(features: DataFrame, path: str) -> PipelineModel:
     """Save at ``path`` a model that adds ``predicted_days`` to :func:`order_features`."""
     examples = _examples(features)
@@ -106,7 +114,7 @@ def train_days_model(features: DataFrame, path: str) -> PipelineModel:
 
 def train_delay_model(features: DataFrame, path: str) -> PipelineModel:
     """Save at ``path`` a model that adds ``predicted_days`` and the ``probability`` of a delay."""
-    examples = _examples(features)
+    examples = _examples(features.dropna(subset=["is_delayed"]))
     margins = SQLTransformer(
         statement="SELECT *, promised_days - predicted_days AS margin,"
         " ln(greatest(promised_days, 1) / greatest(predicted_days, 1)) AS relative_margin FROM __THIS__"

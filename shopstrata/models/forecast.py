@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 CATEGORY = "product_category_name"
 WEEK = 7

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shopstrata.functions.measures import HIGHEST_NEGATIVE_SCORE, review_score
 from shopstrata.models.training import positive_probability, train_and_save
-from shopstrata.session import local_frame, materialize
+from shopstrata.scratch import materialize
+from shopstrata.session import local_frame
 
 MESSAGE = "review_comment_message"
 

@@ -1,15 +1,32 @@
 """What the trained models share."""
 
+from datetime import UTC, datetime
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopstrata.sources import files
+
+
+def train_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> PipelineModel:
+    """Fit, save and load again, so that scoring uses exactly the model that a later job will find.
+
+    Each fit is a new version in ``folder``, and becomes the current one only once it is saved in full.
+    """
+    spark, version = examples.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    pipeline.fit(examples).save(f"{folder}/{version}")
+    files.write_json(spark, f"{folder}/current.json", {"version": version})
+    return load_model(spark, folder)
+
 
-def train_and_save(pipeline: Pipeline, examples: DataFrame, path: str) -> PipelineModel:
-    """Fit, save and load again, so that scoring uses exactly the model that a later job will find."""
-    pipeline.fit(examples).write().overwrite().save(path)
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The current version of the model in ``folder``."""
+    current = files.last_written(spark, f"{folder}/current.json")
+    if current is None:
+        raise FileNotFoundError(f"No model has been trained in {folder} yet.")
+    return PipelineModel.load(f"{folder}/{current['version']}")
 
 
 def positive_probability() -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 Position = tuple[float, float]
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 ITEMS_PER_BLOCK = 256
 

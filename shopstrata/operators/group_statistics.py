@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 MAX_VALUES_PER_GROUP = 100_000
 HISTOGRAM_BINS = 1024

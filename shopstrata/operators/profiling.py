@@ -3,14 +3,13 @@
 Each profile takes tables by name and returns one small frame for all of them.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.columns import data_columns, named
+from shopstrata.columns import data_columns, named, quoted
 from shopstrata.functions.measures import percent
 from shopstrata.operators.joins import union_all
 from shopstrata.operators.sketches import distinct_sketch
@@ -18,15 +17,15 @@ from shopstrata.session import concurrently, local_frame
 
 Tables = Mapping[str, DataFrame]
 
-# What text of each type looks like, from the narrowest type to the widest.
-TYPE_PATTERNS = {
-    "int": r"[+-]?\d+",
-    "bigint": r"[+-]?\d+",
-    "double": r" *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+",
-    "date": r"\d{4}-\d\d-\d\d",
-    "timestamp": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?",
-    "boolean": r"(?i:true|false)",
-}
+# The types that text can be inferred to have, from the narrowest to the widest, each with a bit of its own.
+_TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16, "boolean": 32}
+
+_WHOLE_NUMBER = r"^[+-]?\d++\z"
+_NUMBER = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
+_DATE_WITH_OPTIONAL_TIME = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?\z"
+
+# What tells the columns of all tables apart once their values are stacked.
+_COLUMN = ["table_number", "position"]
 
 
 def profile_row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -36,92 +35,99 @@ def profile_row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def profile_schema(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each column, the first type that fits all its values, or ``string``."""
-    return _per_table(spark, tables, _column_types, "column_name string, inferred_type string, total_records long")
+    measures = F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("records")
+    columns = _per_column(spark, tables, lambda cells: cells.groupBy(_COLUMN).agg(*measures))
+    candidates = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
+    return columns.select(
+        "table_name",
+        "column_name",
+        F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
+        F.zeroifnull("records").alias("total_records"),
+    )
 
 
-def with_inferred_types(rows: DataFrame) -> DataFrame:
-    """Convert every column to its type from :func:`profile_schema`, which takes one scan.
+def with_inferred_types(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    """The data columns of each table, converted to their types from :func:`profile_schema`, which takes one scan.
 
     Unlike the CSV reader's ``inferSchema``, this works across files with different headers, and the result
     does not depend on the order of the records.
     """
-    types = _column_types(rows).collect()
-    return rows.withColumns({name: named(name).cast(data_type) for name, data_type, _ in types})
+    types = defaultdict(dict)
+    for table, column, data_type, _ in profile_schema(spark, tables).collect():
+        types[table][column] = data_type
+    return {
+        table: rows.select([named(column).cast(types[table][column]) for column in data_columns(rows)])
+        for table, rows in tables.items()
+    }
 
 
 def profile_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
     """Records, distinct records and their difference. Values compare by inferred type: 1.5 equals 1.50."""
 
     def count_copies(rows: DataFrame) -> DataFrame:
-        record = F.struct(*map(named, data_columns(rows)))
-        copies = with_inferred_types(rows).groupBy(record.alias("record")).count()
-        total = F.coalesce(F.sum("count"), F.lit(0))
-        return copies.agg(total, F.count("*"), total - F.count("*"))
+        fields = [f"field_{position}" for position in range(len(rows.columns))]
+        copies = rows.toDF(*fields).groupBy(fields).count()
+        total, distinct = "zeroifnull(sum(count))", "count_if(count > 0)"
+        return copies.selectExpr(total, distinct, f"{total} - {distinct}")
 
-    return _per_table(
-        spark, tables, count_copies, "total_records long, distinct_records long, duplicate_records long"
-    )
+    schema = "total_records long, distinct_records long, duplicate_records long"
+    return _per_table(spark, with_inferred_types(spark, tables), count_copies, schema)
 
 
 def profile_nulls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The number and percentage of nulls in each column that has any."""
-
-    def count_nulls(rows: DataFrame) -> DataFrame:
-        return _per_column(rows, lambda value: [F.count_if(value.isNull()), F.count("*")])
-
-    counts = _per_table(spark, tables, count_nulls, "column_name string, null_count long, total_records long")
-    return counts.where(F.col("null_count") > 0).withColumn(
-        "null_percent", percent(F.col("null_count"), F.col("total_records"))
+    measures = F.count_if(F.isnull("value")).alias("null_count"), F.count("*").alias("total_records")
+    columns = _per_column(spark, tables, lambda cells: cells.groupBy(_COLUMN).agg(*measures))
+    return columns.where(F.col("null_count") > 0).select(
+        "table_name",
+        "column_name",
+        "null_count",
+        "total_records",
+        percent(F.col("null_count"), F.col("total_records")).alias("null_percent"),
     )
 
 
 def preview(spark: SparkSession, tables: Tables, records: int = 5) -> DataFrame:
-    """Any few records of each table, as JSON objects."""
+    """Any few records of each table, as JSON objects. Only as many files are opened as it takes to find them."""
 
-    def sample(rows: DataFrame) -> DataFrame:
-        shown = rows.limit(records).agg(F.collect_list(F.to_json(F.struct("*"))).alias("shown"))
-        return shown.select(F.posexplode("shown")).select(F.col("pos") + 1, "col")
+    def sample(name: str) -> list[tuple]:
+        shown = tables[name].select(F.to_json(F.struct("*"))).take(records)
+        return [(name, number, record) for number, [record] in enumerate(shown, start=1)]
 
-    return _per_table(spark, tables, sample, "preview_number int, record_json string")
+    rows = [row for samples in concurrently(spark, sample, tables) for row in samples]
+    return local_frame(spark, rows, "table_name string, preview_number int, record_json string")
 
 
 def profile_cardinality(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Exact nulls and longest value, and an estimate of the distinct values, in one scan without a wide shuffle."""
+    """Exact nulls and longest value, and an estimate of the distinct values, in one scan that shuffles no value."""
 
-    def measures(value: Column) -> list[Column]:
+    def summary(name: str) -> Column:
+        value = named(name)
         estimate = F.hll_sketch_estimate(distinct_sketch(value))
-        return [F.count("*"), F.count_if(value.isNull()), F.max(F.length(value)), estimate]
+        return F.struct(F.lit(name), F.count("*"), F.count_if(value.isNull()), F.max(F.length(value)), estimate)
 
-    return _per_table(
-        spark,
-        tables,
-        lambda rows: _per_column(rows, measures),
-        "column_name string, row_count long, null_count long, longest_value int, approx_distinct long",
-    )
+    def summarize(rows: DataFrame) -> DataFrame:
+        return rows.agg(F.array(*map(summary, data_columns(rows))).alias("columns")).select(F.inline("columns"))
+
+    schema = "column_name string, row_count long, null_count long, longest_value int, approx_distinct long"
+    return _per_table(spark, tables, summarize, schema)
 
 
 def profile_stored_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     """Position, stored type, nulls and the exact number of distinct values of each data column."""
 
-    def describe(rows: DataFrame) -> DataFrame:
-        names = data_columns(rows)
-        cells = rows.select(F.posexplode(F.array(*[named(name).cast("string") for name in names])))
-        values = cells.groupBy("pos", "col").count()
-        counts = values.groupBy("pos").agg(
-            F.sum("count").alias("rows"),
-            F.sum(F.when(F.col("col").isNull(), F.col("count"))).alias("nulls"),
-            F.count("col").alias("distinct"),
+    def count_values(cells: DataFrame) -> DataFrame:
+        values = cells.groupBy(*_COLUMN, "value").count()
+        return values.groupBy(_COLUMN).agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_values"),
         )
-        layout = [(position, name, rows.schema[name].dataType.simpleString()) for position, name in enumerate(names)]
-        columns = local_frame(spark, layout, "pos int, name string, type string").join(counts, "pos", "left")
-        return columns.fillna(0).select("name", F.col("pos") + 1, "type", "rows", "nulls", "distinct")
-
-    return _per_table(
-        spark,
-        tables,
-        describe,
-        "column_name string, column_position int, data_type string,"
-        " row_count long, null_count long, distinct_values long",
+
+    columns = _per_column(spark, tables, count_values).fillna(0)
+    position = (F.col("position") + 1).alias("column_position")
+    return columns.select(
+        "table_name", "column_name", position, "data_type", "row_count", "null_count", "distinct_values"
     )
 
 
@@ -130,37 +136,47 @@ def _per_table(
 ) -> DataFrame:
     """Apply ``profile`` to every table and stack the results under ``table_name`` and the names in ``schema``."""
     empty = local_frame(spark, [], f"table_name string, {schema}")
+    profiles = [profile(rows).select(F.lit(name), "*").toDF(*empty.columns) for name, rows in tables.items()]
+    return union_all([empty, *profiles])
 
-    def labelled(name: str) -> DataFrame:
-        return profile(tables[name]).select(F.lit(name), "*").toDF(*empty.columns)
-
-    return union_all([empty, *concurrently(spark, labelled, tables)])
 
+def _per_column(spark: SparkSession, tables: Tables, summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per data column, with what ``summarize`` makes of its values as text, or nulls if it has none.
 
-def _per_column(rows: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
-    """One row per data column, with its name and its aggregated ``measures``, from a single scan."""
-
-    def summary(name: str | None, value: Column) -> Column:
-        parts = [F.lit(name).cast("string"), *measures(value)]
-        return F.struct(*[part.alias(f"part_{position}") for position, part in enumerate(parts)])
-
-    summaries = [summary(name, named(name)) for name in data_columns(rows)]
-    # Files without a header give no column to summarise, yet the result still needs its types.
-    stacked = F.array(*summaries or [summary(None, F.lit(None).cast("string"))])
-    return rows.agg(stacked.alias("summaries")).select(F.inline("summaries")).where("part_0 IS NOT NULL")
-
-
-def _column_types(rows: DataFrame) -> DataFrame:
-    bits = {data_type: 1 << position for position, data_type in enumerate(TYPE_PATTERNS)}
-
-    def fitting_types(text: Column) -> Column:
-        """One bit for each type whose pattern the text has and whose range it is in."""
-        fits = [
-            F.when(text.rlike(rf"^{pattern}\z") & text.try_cast(data_type).isNotNull(), bits[data_type]).otherwise(0)
-            for data_type, pattern in TYPE_PATTERNS.items()
-        ]
-        return F.when(text.isNotNull(), reduce(add, fits))
-
-    masks = _per_column(rows, lambda text: [F.bit_and(fitting_types(text)), F.count("*")])
-    candidates = [F.when(F.col("fits").bitwiseAND(bit) > 0, data_type) for data_type, bit in bits.items()]
-    return masks.toDF("name", "fits", "records").select("name", F.coalesce(*candidates, F.lit("string")), "records")
+    The values of all tables are stacked, so that one small plan serves however many columns there are.
+    """
+    layout, cells = [], [local_frame(spark, [], "table_number int, position int, value string")]
+    for number, (table, rows) in enumerate(tables.items()):
+        if names := data_columns(rows):
+            types = dict(rows.dtypes)
+            layout += [(number, position, table, name, types[name]) for position, name in enumerate(names)]
+            values = ", ".join(f"string({quoted(name)})" for name in names)
+            stacked = f"posexplode(array({values})) AS (position, value)"
+            cells.append(rows.selectExpr(f"{number} AS table_number", stacked))
+    schema = "table_number int, position int, table_name string, column_name string, data_type string"
+    return local_frame(spark, layout, schema).join(summarize(union_all(cells)), _COLUMN, "left")
+
+
+def _fitting_types(text: Column) -> Column:
+    """The bits of all types whose form the text has and whose range it is in; null for null."""
+
+    def bits(*names: str) -> int:
+        return sum(_TYPE_BITS[name] for name in names)
+
+    whole_number = (
+        F.when(text.try_cast("double").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
+        .when(text.try_cast("bigint").isNotNull(), bits("bigint", "double"))
+        .otherwise(bits("double"))
+    )
+    moment = (
+        F.when(text.try_cast("timestamp").isNull(), 0)
+        .when(F.length(text) == len("yyyy-MM-dd"), bits("date", "timestamp"))
+        .otherwise(bits("timestamp"))
+    )
+    return (
+        F.when(text.rlike(_WHOLE_NUMBER), whole_number)
+        .when(text.rlike(_NUMBER), bits("double"))
+        .when(text.rlike(_DATE_WITH_OPTIONAL_TIME), moment)
+        .when(F.lower(text).isin("true", "false"), bits("boolean"))
+        .when(text.isNotNull(), 0)
+    )

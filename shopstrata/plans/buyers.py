@@ -8,7 +8,7 @@ from shopstrata.operators.components import connected_components
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.sketches import distinct_sketch
 from shopstrata.plans.details import delivered_only
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 BUYER = "customer_unique_id"
 TRAILING_DAYS = 30
@@ -16,9 +16,11 @@ TRAILING_DAYS = 30
 
 def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """For the buyers whose first delivered order fell in each month, how many order again months later."""
-    active_months = _purchases(delivered_only(orders), customers).groupBy(BUYER, month_of(PURCHASED_AT).alias("month")).count()
     activity = (
-        active_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(BUYER)))
+        _purchases(delivered_only(orders), customers)
+        .groupBy(BUYER, month_of(PURCHASED_AT).alias("month"))
+        .count()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(BUYER)))
         .groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"))
         .agg(F.sum("count").alias("order_count"), F.count("*").alias("active_buyers"))
     )

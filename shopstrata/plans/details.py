@@ -38,17 +38,18 @@ def attach_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lines, products.select("product_id", "product_category_name"), "product_id", "left")
 
 
-def attach_customer(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def attach_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the customer's state, which is null for an unknown customer."""
-    return lookup(lines, customers.select("customer_id", "customer_state"), "customer_id", "left")
+    return lookup(rows, customers.select("customer_id", "customer_state"), "customer_id", "left")
 
 
-def sales_lines(
-    orders: DataFrame, order_items: DataFrame, products: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """Each delivered item with its category and its customer's state."""
-    lines = order_lines(delivered_only(orders), order_items)
-    return attach_customer(attach_product(lines, products), customers)
+def sales_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each delivered item with its customer's state and its category.
+
+    Customers are joined to the orders rather than to their items, which saves the largest table a shuffle.
+    """
+    located = attach_customer(delivered_only(orders).select(ORDER_COLUMNS), customers)
+    return attach_product(lookup(order_items.select(ITEM_COLUMNS), located, "order_id"), products)
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_A
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.details import customer_orders, delivered_only
 from shopstrata.plans.dimensions import with_coordinates
+from shopstrata.scratch import materialize
+
+STATE = "customer_state"
 
 BAND_KM = 250
 PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
@@ -51,7 +54,7 @@ def approx_delivery_percentiles(orders: DataFrame, customers: DataFrame) -> Data
     timed = customer_orders(delivered_only(orders).dropna(subset=[PURCHASED_AT, DELIVERED_AT]), customers)
     seconds = F.timestamp_diff("SECOND", PURCHASED_AT, DELIVERED_AT)
     estimates = F.percentile_approx(seconds, list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return timed.groupBy("customer_state").agg(
+    return timed.groupBy(STATE).agg(
         F.count("*").alias("order_count"),
         *[estimates[position].alias(name) for position, name in enumerate(PERCENTILES)],
     )
@@ -63,59 +66,47 @@ def open_orders_daily(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Orders are never expanded into their days. Each one moves a counter up when it opens and down when it is
     delivered, and a running sum over a state's calendar gives the backlog.
     """
-    state = "customer_state"
-    cohorts = (
-        customer_orders(delivered_only(orders), customers)
-        .where(delivery_days() > 0)
-        .groupBy(
-            state,
-            sale_date().alias("opened"),
-            F.to_date(DELIVERED_AT).alias("closed"),
-            F.to_date(PROMISED_AT).alias("promised"),
-        )
-        .count()
-    )
-    size = F.col("count")
-    ever_overdue = F.when(F.col("promised") < F.col("closed"), size).otherwise(0)
-
-    def move(day, opening, overdue, open_until=None):
-        return F.struct(
-            day.alias("backlog_date"),
-            F.lit(opening).cast("long").alias("opening"),
-            overdue.alias("overdue"),
-            F.lit(open_until).cast("date").alias("open_until"),
-        )
-
-    moves = F.array(
-        move(F.col("opened"), size, F.lit(0), open_until=F.col("closed")),
-        move(F.greatest("opened", "promised"), 0, ever_overdue),
-        move(F.col("closed"), -size, -ever_overdue),
-    )
-    daily = (
-        cohorts.select(state, F.inline(moves))
-        .groupBy(state, "backlog_date")
-        .agg(F.sum("opening").alias("opening"), F.sum("overdue").alias("overdue"), F.max("open_until").alias("open_until"))
-    )
-    calendar = Window.partitionBy(state).orderBy("backlog_date")
+    calendar = Window.partitionBy(STATE).orderBy("backlog_date")
+    moves = _backlog_moves(customer_orders(delivered_only(orders), customers).where(delivery_days() > 0))
 
     # A day's orders are the oldest from when all earlier ones are delivered until its own last one is.
     earlier_until = F.max("open_until").over(calendar.rowsBetween(Window.unboundedPreceding, -1))
-    spans = daily.withColumn("oldest_from", F.greatest("backlog_date", earlier_until))
-    days_as_oldest = F.when(
-        F.col("oldest_from") < F.col("open_until"), F.sequence("oldest_from", F.date_sub("open_until", 1))
-    )
-    oldest = spans.select(state, F.col("backlog_date").alias("oldest"), F.explode(days_as_oldest).alias("day"))
+    spans = moves.withColumn("oldest_from", F.greatest("backlog_date", earlier_until)).where("oldest_from < open_until")
+    days_as_oldest = F.explode(F.sequence("oldest_from", F.date_sub("open_until", 1)))
+    oldest = spans.withColumnRenamed("backlog_date", "oldest").select(STATE, "oldest", days_as_oldest.alias("day"))
 
     return (
-        union_all([daily, oldest.withColumnRenamed("day", "backlog_date")])
-        .groupBy(state, "backlog_date")
+        union_all([moves, oldest.withColumnRenamed("day", "backlog_date")])
+        .groupBy(STATE, "backlog_date")
         .agg(F.sum("opening").alias("opening"), F.sum("overdue").alias("overdue"), F.min("oldest").alias("oldest"))
         .select(
             "backlog_date",
-            state,
+            STATE,
             F.sum("opening").over(calendar).alias("open_orders"),
             F.sum("overdue").over(calendar).alias("overdue_orders"),
             F.datediff("backlog_date", "oldest").alias("oldest_order_days"),
         )
         .where(F.col("open_orders") > 0)
     )
+
+
+def _backlog_moves(deliveries: DataFrame) -> DataFrame:
+    """Per state and day, the change in open and in overdue orders, and until when that day's orders stay open."""
+    cohorts = deliveries.groupBy(
+        STATE, sale_date().alias("opened"), F.to_date(DELIVERED_AT).alias("closed"), F.to_date(PROMISED_AT).alias("due")
+    ).agg(F.count("*").alias("orders"))
+    moves = cohorts.withColumn("late", F.expr("IF(due < closed, orders, 0)")).selectExpr(
+        STATE,
+        """stack(3,
+            opened,                 orders,     0L,     closed,
+            greatest(opened, due),  0L,         late,   NULL,
+            closed,                 -orders,    -late,  NULL
+        ) AS (backlog_date, opening, overdue, open_until)""",
+    )
+    return materialize(
+        moves.groupBy(STATE, "backlog_date").agg(
+            F.sum("opening").alias("opening"),
+            F.sum("overdue").alias("overdue"),
+            F.max("open_until").alias("open_until"),
+        )
+    )

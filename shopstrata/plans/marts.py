@@ -53,14 +53,12 @@ def mart_logistics_performance(orders: DataFrame, customers: DataFrame) -> DataF
 
 
 def mart_payment_behavior(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payments, volume and mean installments of orders in any status, by day and payment type."""
-    return summarize_payments(details.dated_payments(order_payments, orders))
+    """Payments, volume and mean installments of orders in any status, by day and payment type.
 
-
-def summarize_payments(dated_payments: DataFrame) -> DataFrame:
-    """The payment mart of payments that carry their purchase time. An order paid in two parts counts twice."""
+    An order paid in two parts counts twice.
+    """
     return daily_summary(
-        dated_payments,
+        details.dated_payments(order_payments, orders),
         ["payment_type"],
         total_transactions=F.count("*"),
         total_volume=F.sum("payment_value"),

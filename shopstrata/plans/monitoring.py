@@ -8,13 +8,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, SOURCE_FILE, data_columns, named
+from shopstrata.columns import INGESTED_AT, SOURCE_FILE, data_columns, quoted
 from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.operators.joins import as_of_join, join_null_safe, lookup, union_all
 from shopstrata.plans.cleaning import RULES, clean
 from shopstrata.session import local_frame
 from shopstrata.sources.audit import SUCCESS
 
+ORDER_DATASETS = ("orders", "order_items", "order_payments", "order_reviews")
+ITEM_JOIN_KEYS = ("order_id", "product_id", "seller_id")
+
 USUAL_DAYS = 7
 UNUSUAL_FACTOR = 2
 
@@ -99,7 +102,7 @@ def load_volume_anomalies(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def late_arrivals(bronze: Mapping[str, DataFrame], orders: DataFrame) -> DataFrame:
-    """For bronze tables that have an ``order_id``, how many days after the purchase their records first came."""
+    """How many days after the purchase orders, items, payments and reviews first reached bronze."""
 
     def first_arrivals(name: str) -> DataFrame:
         rule = RULES[name]
@@ -111,7 +114,7 @@ def late_arrivals(bronze: Mapping[str, DataFrame], orders: DataFrame) -> DataFra
 
     purchases = orders.select("order_id", PURCHASED_AT).dropna()
     lags = (
-        lookup(union_all(map(first_arrivals, bronze)), purchases, "order_id")
+        lookup(union_all(map(first_arrivals, ORDER_DATASETS)), purchases, "order_id")
         .groupBy("table_name", F.datediff("arrived_at", PURCHASED_AT).alias("lag_days"))
         .agg(F.count("*").alias("record_count"))
     )
@@ -152,25 +155,22 @@ def file_control_totals(headers: DataFrame, bronze: Mapping[str, DataFrame]) ->
     )
 
     def totals(name: str) -> DataFrame:
-        columns = [
-            F.struct(
-                F.lower(F.lit(column)).alias("stored_name"),
-                F.count("*").alias("record_count"),
-                F.count(named(column)).alias("filled_values"),
-                F.zeroifnull(F.sum(F.length(named(column)))).alias("total_chars"),
-            )
-            for column in data_columns(bronze[name])
-        ]
-        per_file = bronze[name].groupBy(SOURCE_FILE).agg(F.array(*columns).alias("columns"))
-        return per_file.select(F.lit(name).alias("table_name"), SOURCE_FILE, F.inline("columns"))
+        columns = data_columns(bronze[name])
+        figures = ", ".join(
+            f"struct(count({value}) AS filled_values, zeroifnull(sum(length({value}))) AS total_chars)"
+            for value in map(quoted, columns)
+        )
+        by_name = F.map_from_arrays(F.lit([column.lower() for column in columns]), F.expr(f"array({figures})"))
+        per_file = bronze[name].groupBy(SOURCE_FILE).agg(F.count("*").alias("record_count"), by_name.alias("columns"))
+        per_column = F.explode("columns").alias("stored_name", "figures")
+        return per_file.select(F.lit(name).alias("table_name"), SOURCE_FILE, "record_count", per_column)
 
     keys = ["table_name", SOURCE_FILE, "stored_name"]
-    measures = ["record_count", "filled_values", "total_chars"]
-    schema = ", ".join([*(f"{key} string" for key in keys), *(f"{measure} long" for measure in measures)])
-    found = [totals(name) for name, rows in bronze.items() if data_columns(rows)]
-    stored = union_all([local_frame(headers.sparkSession, [], schema), *found])
+    measures = "record_count long, figures struct<filled_values: long, total_chars: long>"
+    nothing = local_frame(headers.sparkSession, [], ", ".join([*(f"{key} string" for key in keys), measures]))
+    stored = union_all([nothing, *(totals(name) for name, rows in bronze.items() if data_columns(rows))])
     matched = declared.withColumn("stored_name", F.lower("column_name")).join(stored, keys)
-    return matched.select(*declared.columns, *measures)
+    return matched.select(*declared.columns, "record_count", "figures.*")
 
 
 def _lineage(bronze: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, data_columns, named
+from shopstrata.columns import INGESTED_AT, data_columns, named, quoted
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.cleaning import RULES, CleaningRule, convert
 from shopstrata.session import local_frame
@@ -90,13 +90,14 @@ def referential_integrity(silver: Mapping[str, DataFrame], relations: Sequence[R
     Instead of one join per relation, every table is scanned once for all keys that it holds or refers to,
     and a single aggregation by relation and value brings the two sides together.
     """
+
+    def mention(relation: int, column: str, is_child: bool) -> Column:
+        return F.expr(f"struct({relation} AS relation, {quoted(column)} AS value, {is_child} AS is_child)")
+
     mentions = defaultdict(list)
     for number, relation in enumerate(relations):
-        sides = (relation.child_table, relation.child_column, True), (relation.parent_table, relation.parent_column, False)
-        for table, column, is_child in sides:
-            mentions[table].append(
-                F.struct(F.lit(number).alias("relation"), named(column).alias("value"), F.lit(is_child).alias("is_child"))
-            )
+        mentions[relation.child_table].append(mention(number, relation.child_column, is_child=True))
+        mentions[relation.parent_table].append(mention(number, relation.parent_column, is_child=False))
     values = (
         union_all(silver[table].select(F.inline(F.array(*keys))) for table, keys in mentions.items())
         .groupBy("relation", "value")
@@ -125,7 +126,9 @@ def duplicate_key_conflicts(bronze: Mapping[str, DataFrame], rules: Mapping[str,
         contents = rows.groupBy(*map(named, data_columns(rows))).agg(
             F.count("*").alias("_rows"), F.max(INGESTED_AT).alias("_last_seen")
         )
-        loads = contents.groupBy(*keys, "_last_seen").agg(F.sum("_rows").alias("_rows"), F.count("*").alias("_contents"))
+        loads = contents.groupBy(*keys, "_last_seen").agg(
+            F.sum("_rows").alias("_rows"), F.count("*").alias("_contents")
+        )
         per_key = loads.groupBy(*keys).agg(
             F.sum("_rows").alias("_rows"),
             F.sum("_contents").alias("_contents"),

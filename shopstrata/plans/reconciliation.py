@@ -78,9 +78,11 @@ def reconcile_sales_and_seller_marts(
     that a mart is stale.
     """
     orphans = lookup(order_items, sellers.select("seller_id"), "seller_id", "anti")
+    sales = mart_sales_performance.select("sale_date", "total_items_sold", "total_revenue")
+    dispatches = mart_seller_performance.select("sale_date", "items_dispatched", "total_revenue")
     parts = [
-        mart_sales_performance.selectExpr("sale_date", "total_items_sold AS sales_items", "total_revenue AS sales_revenue"),
-        mart_seller_performance.selectExpr("sale_date", "items_dispatched AS seller_items", "total_revenue AS seller_revenue"),
+        sales.toDF("sale_date", "sales_items", "sales_revenue"),
+        dispatches.toDF("sale_date", "seller_items", "seller_revenue"),
         daily_summary(
             order_lines(delivered_only(orders), orphans),
             [],

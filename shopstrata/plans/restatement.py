@@ -1,30 +1,59 @@
-"""Which periods of a mart new rows can change, and the rows needed to compute those periods again.
+"""Which dates of the sales mart new rows can change, and those dates computed again.
 
-Both work from every version of the orders and items, not only the current ones. An order that left a period
-still points to it through its older version, so the answer stays the same when an interrupted job repeats.
+Both work from ``versions``: the typed bronze rows of orders, items, products and customers, not only the current
+ones. An order that left a date still points to it through its older version, so that date is found as well.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from shopstrata.columns import INGESTED_AT
+from shopstrata.functions.measures import PURCHASED_AT, sale_date
+from shopstrata.operators.changes import change_feed
 from shopstrata.operators.dedup import newest_per_key
-from shopstrata.operators.joins import lookup
+from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.cleaning import RULES
 from shopstrata.plans.details import delivered_only
-from shopstrata.sources.table import Partitions, distinct_partitions, in_partitions
+from shopstrata.plans.marts import mart_sales_performance
+from shopstrata.sources.partitions import Partitions, distinct_partitions, in_partitions
+
+
+def affected_dates(versions: Mapping[str, DataFrame], read_through: Mapping[str, int]) -> Partitions:
+    """The sale dates that the rows ingested after ``read_through`` (microseconds, by table) can change."""
+
+    def is_new(name: str) -> Column:
+        if name not in read_through:
+            return F.lit(True)
+        return F.col(INGESTED_AT) > F.timestamp_micros(F.lit(read_through[name]))
 
+    def changed(name: str, key: str, attribute: str) -> DataFrame:
+        """A best seller touches every date, so being sent again is not enough: the attribute must differ."""
+        rows = lookup(versions[name], versions[name].where(is_new(name)).select(key).distinct(), key, "semi")
+        old = newest_per_key(rows.where(~is_new(name)), [key]).select(key, attribute)
+        new = newest_per_key(rows, [key]).select(key, attribute)
+        return change_feed(old, new, [key]).select(key)
 
-def periods_of_orders(order_versions: DataFrame, touched: DataFrame, period: Column) -> list[str | None]:
-    """The periods in which any order named in ``touched`` counts as delivered, or once did."""
-    order_ids = touched.select("order_id").distinct()
-    return distinct_partitions(lookup(delivered_only(order_versions), order_ids, "order_id", "semi"), period)
+    orders, items = versions["orders"], versions["order_items"]
+    causes = [
+        orders.where(is_new("orders")),
+        items.where(is_new("order_items")),
+        lookup(orders, changed("customers", "customer_id", "customer_state"), "customer_id", "semi"),
+        lookup(items, changed("products", "product_id", "product_category_name"), "product_id", "semi"),
+    ]
+    touched = union_all(rows.select("order_id") for rows in causes).distinct()
+    return distinct_partitions(lookup(delivered_only(orders), touched, "order_id", "semi"), sale_date())
 
 
-def current_sales(
-    order_versions: DataFrame, item_versions: DataFrame, period: Column, periods: Partitions
-) -> tuple[DataFrame, DataFrame]:
-    """The cleaned orders of ``periods`` and the cleaned items for them. No other order is deduplicated."""
-    in_periods = in_partitions(period, periods)
-    order_ids = delivered_only(order_versions).where(in_periods).select("order_id").distinct()
-    orders = newest_per_key(lookup(order_versions, order_ids, "order_id", "semi"), RULES["orders"].keys)
-    items = newest_per_key(lookup(item_versions, order_ids, "order_id", "semi"), RULES["order_items"].keys)
-    return orders.where(in_periods), items
+def sales_mart(versions: Mapping[str, DataFrame], dates: Partitions | None = None) -> DataFrame:
+    """The rows of ``mart_sales_performance`` on ``dates``, or on all. Other dates' sales are not even cleaned."""
+    versions = dict(versions)
+    is_due = F.lit(True)
+    if dates is not None:
+        is_due = in_partitions(f"date({PURCHASED_AT})", dates)
+        order_ids = delivered_only(versions["orders"]).where(is_due).select("order_id").distinct()
+        for name in ("orders", "order_items"):
+            versions[name] = lookup(versions[name], order_ids, "order_id", "semi")
+    current = {name: newest_per_key(rows, RULES[name].keys) for name, rows in versions.items()}
+    return mart_sales_performance(**{**current, "orders": current["orders"].where(is_due)})

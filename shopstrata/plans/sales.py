@@ -8,7 +8,7 @@ from shopstrata.operators.cooccurrence import repeated_pairs
 from shopstrata.operators.dedup import first_per_key
 from shopstrata.operators.joins import join_null_safe
 from shopstrata.plans.details import delivered_only, order_lines
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 CATEGORY = "product_category_name"
 

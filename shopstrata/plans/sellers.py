@@ -9,7 +9,7 @@ from shopstrata.operators.joins import as_of_join, lookup
 from shopstrata.operators.ranking import rank_descending
 from shopstrata.plans.details import delivered_only, order_lines
 from shopstrata.plans.reviews import mean_score, reviews_per_order
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 
 def seller_scorecard(

@@ -9,10 +9,10 @@ from shopstrata.columns import INGESTED_AT
 from shopstrata.jobs import merge, sales_mart
 from shopstrata.operators.history import VERSION
 from shopstrata.operators.joins import join_null_safe
-from shopstrata.plans.cleaning import RULES, clean, convert
+from shopstrata.plans.cleaning import RULES, convert
 from shopstrata.plans.details import ITEM_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, ingested_before, stored_rows
-from shopstrata.session import materialize
+from shopstrata.scratch import materialize
 
 
 def upsert_order_items(
@@ -32,10 +32,7 @@ def capture_order_changes(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Store the change feed of the silver orders from ``since`` until now, and summarise each change."""
-    snapshot = Snapshot(spark, data_dir)
-    raw, rule = snapshot.raw("orders"), RULES["orders"]
-    old, new = clean(raw.where(ingested_before(since)), rule), clean(raw, rule)
-    feed = merge.store_change_feed(snapshot.lakehouse(), "orders", old, new)
+    feed = merge.capture_changes(Snapshot(spark, data_dir).lakehouse("orders"), "orders", since)
     return feed.read().selectExpr(
         "order_id",
         "change_type",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import RUN_ID, SOURCE_FILE
 from shopstrata.jobs.gold import MARTS
-from shopstrata.jobs.quality import record_schema_versions
+from shopstrata.jobs.monitoring import record_schema_versions
 from shopstrata.jobs.refresh import refresh
 from shopstrata.operators.joins import union_all
 from shopstrata.plans import monitoring, reconciliation
@@ -49,7 +49,7 @@ def ingest_orders_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order files, each by its own header, and return the bronze rows."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.lakehouse()
-    ingest_manifest(lake, snapshot.land("orders"))
+    snapshot.load(lake, snapshot.land("orders"))
     columns = ["order_id", "customer_id", "order_status", *RULES["orders"].timestamps]
     return _loaded(snapshot, lake.bronze("orders"), columns).drop("run_number")
 
@@ -58,7 +58,7 @@ def ingest_reviews_free_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the review files, whose comments hold commas, quotes and line breaks, and return the bronze rows."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.lakehouse()
-    ingest_manifest(lake, snapshot.land("order_reviews"))
+    snapshot.load(lake, snapshot.land("order_reviews"))
     texts = ["review_id", "order_id", "review_score", "review_comment_title", "review_comment_message"]
     columns = [*texts, *RULES["order_reviews"].timestamps]
     return _loaded(snapshot, lake.bronze("order_reviews"), columns).drop("run_number")
@@ -68,8 +68,8 @@ def ingest_new_columns(spark: SparkSession, data_dir: str, second_run_from: date
     """Load the customer files in two runs, the later of which brings a new column, and return the bronze rows."""
     snapshot = Snapshot(spark, data_dir)
     lake, is_early = snapshot.lakehouse(), F.col("modified_at") < second_run_from
-    ingest_manifest(lake, snapshot.land("customers", is_early), LoadOptions(run_id="1"))
-    ingest_manifest(lake, snapshot.land("customers", ~is_early), LoadOptions(run_id="2"))
+    snapshot.load(lake, snapshot.land("customers", is_early), LoadOptions(run_id="1"))
+    snapshot.load(lake, snapshot.land("customers", ~is_early), LoadOptions(run_id="2"))
     return _loaded(snapshot, lake.bronze("customers"), CUSTOMER_COLUMNS)
 
 
@@ -87,11 +87,11 @@ def ingest_restart_after_stop(
 
     snapshot = Snapshot(spark, data_dir)
     lake, is_early = snapshot.lakehouse(), F.col("modified_at") < second_run_from
-    ingest_manifest(lake, snapshot.land("order_items", is_early), LoadOptions(run_id="1"))
+    snapshot.load(lake, snapshot.land("order_items", is_early), LoadOptions(run_id="1"))
     manifest = snapshot.land("order_items", ~is_early)
     ingest_manifest(lake, manifest, LoadOptions(run_id="2", after_write=stop))
-    ingest_manifest(lake, manifest, LoadOptions(run_id="2"))
-    ingest_manifest(lake, manifest, LoadOptions(run_id="3"))
+    snapshot.load(lake, manifest, LoadOptions(run_id="2"))
+    snapshot.load(lake, manifest, LoadOptions(run_id="3"))
     items = _loaded(snapshot, lake.bronze("order_items"), ["order_id"])
     return _count_records(items, "source_file", "run_number")
 
@@ -102,8 +102,8 @@ def ingest_separate_environments(
     """Load the early payment files into ``dev`` and later all of them into ``prod``; count what each holds."""
     snapshot, is_early = Snapshot(spark, data_dir), F.col("modified_at") < second_run_from
     dev, prod = snapshot.lakehouse(env="dev"), snapshot.lakehouse(env="prod")
-    ingest_manifest(dev, snapshot.land("order_payments", is_early))
-    ingest_manifest(prod, snapshot.land("order_payments", ~is_early))
+    snapshot.load(dev, snapshot.land("order_payments", is_early))
+    snapshot.load(prod, snapshot.land("order_payments", ~is_early))
     payments = union_all(
         _loaded(snapshot, lake.bronze("order_payments"), ["order_id"]).withColumn("environment_name", F.lit(lake.env))
         for lake in (dev, prod)
@@ -152,7 +152,7 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, env: str = DEFAULT_EN
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.lakehouse(*RULES, env=env)
     refresh(lake, snapshot.manifest_file(snapshot.land_all()), LoadOptions(arrivals=snapshot.arrivals()))
-    return reconciliation.mart_control_totals({mart.__name__: lake.gold(mart.__name__).read() for mart in MARTS})
+    return reconciliation.mart_control_totals({mart.name: lake.gold(mart.name).read() for mart in MARTS})
 
 
 def _with_relative_file(snapshot: Snapshot, rows: DataFrame) -> DataFrame:

@@ -2,35 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.jobs.gold import Plan, build_gold, inputs_of
-from shopstrata.plans import details, marts
+from shopstrata.jobs.gold import GOLD_TABLES
+from shopstrata.plans import details
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT
 
 
 def mart_sales_performance(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Daily items sold, revenue and freight of delivered orders, by category and customer state."""
-    return _rebuild(spark, data_dir, marts.mart_sales_performance, env)
+    return _rebuild(spark, data_dir, "mart_sales_performance", env)
 
 
 def mart_logistics_performance(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Daily delivered orders, mean delivery time and late deliveries, by customer state."""
-    return _rebuild(spark, data_dir, marts.mart_logistics_performance, env)
+    return _rebuild(spark, data_dir, "mart_logistics_performance", env)
 
 
 def mart_payment_behavior(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Daily payments, volume and mean installments, by payment type."""
-    return _rebuild(spark, data_dir, marts.mart_payment_behavior, env)
+    return _rebuild(spark, data_dir, "mart_payment_behavior", env)
 
 
 def mart_customer_satisfaction(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Daily reviews, mean score and negative reviews, by customer state."""
-    return _rebuild(spark, data_dir, marts.mart_customer_satisfaction, env)
+    return _rebuild(spark, data_dir, "mart_customer_satisfaction", env)
 
 
 def mart_seller_performance(spark: SparkSession, data_dir: str, env: str = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Daily items dispatched, revenue and freight of delivered orders, by seller."""
-    return _rebuild(spark, data_dir, marts.mart_seller_performance, env)
+    return _rebuild(spark, data_dir, "mart_seller_performance", env)
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,6 @@ def seller_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return details.seller_lines(*Snapshot(spark, data_dir).cleaned("sellers", "order_items", "orders"))
 
 
-def _rebuild(spark: SparkSession, data_dir: str, mart: Plan, env: str) -> DataFrame:
-    lake = Snapshot(spark, data_dir).lakehouse_with_silver(*inputs_of(mart), env=env)
-    build_gold(lake, [mart])
-    return stored_rows(lake.gold(mart.__name__))
+def _rebuild(spark: SparkSession, data_dir: str, name: str, env: str) -> DataFrame:
+    mart = GOLD_TABLES[name]
+    return stored_rows(mart.build(Snapshot(spark, data_dir).lakehouse_with_silver(*mart.silver, env=env)))

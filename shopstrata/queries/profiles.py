@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.operators import profiling, sketches
+from shopstrata.plans.monitoring import ITEM_JOIN_KEYS
 from shopstrata.queries.snapshot import Snapshot
 from shopstrata.sources.landing import read_landing_zone
 
@@ -39,7 +40,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, products and sellers that hold at least 1% of the bronze items, and so skew its joins."""
-    return sketches.hot_keys(Snapshot(spark, data_dir).raw("order_items"), ["order_id", "product_id", "seller_id"])
+    return sketches.hot_keys(Snapshot(spark, data_dir).raw("order_items"), ITEM_JOIN_KEYS)
 
 
 def _landed(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.columns import INGESTED_AT, RUN_ID, SOURCE_FILE
-from shopstrata.jobs.gold import build_gold
+from shopstrata.jobs.gold import GOLD_TABLES, build_gold
 from shopstrata.jobs.quality import quarantine_damaged_reviews, quarantine_invalid_items, run_quality_rules
-from shopstrata.plans import marts, monitoring, quality, reconciliation
+from shopstrata.plans import monitoring, quality, reconciliation
 from shopstrata.plans.cleaning import RULES, clean
 from shopstrata.plans.details import ITEM_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
@@ -20,8 +20,7 @@ def quality_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and orphaned foreign keys of every relation between the silver tables."""
-    silver = dict(zip(RULES, Snapshot(spark, data_dir).cleaned(*RULES), strict=True))
-    return quality.referential_integrity(silver)
+    return quality.referential_integrity(Snapshot(spark, data_dir).silver())
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +50,10 @@ def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_and_seller_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales and seller marts, and explain day by day why their totals differ."""
-    lake = Snapshot(spark, data_dir).lakehouse_with_silver(
-        "orders", "order_items", "products", "customers", "sellers"
-    )
-    report = reconciliation.reconcile_sales_and_seller_marts
-    build_gold(lake, [marts.mart_sales_performance, marts.mart_seller_performance, report])
-    return stored_rows(lake.gold(report.__name__))
+    lake = Snapshot(spark, data_dir).lakehouse_with_silver("orders", "order_items", "products", "customers", "sellers")
+    report = GOLD_TABLES["reconcile_sales_and_seller_marts"]
+    build_gold(lake, [GOLD_TABLES[name] for name in report.gold])
+    return stored_rows(report.build(lake))
 
 
 def audit_backfill_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +75,5 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the purchase orders, items, payments and reviews first reach bronze."""
-    bronze = Snapshot(spark, data_dir).bronze(["orders", "order_items", "order_payments", "order_reviews"])
+    bronze = Snapshot(spark, data_dir).bronze(monitoring.ORDER_DATASETS)
     return monitoring.late_arrivals(bronze, clean(bronze["orders"], RULES["orders"]))

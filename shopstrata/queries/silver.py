@@ -11,7 +11,7 @@ from shopstrata.plans.cleaning import RULES
 from shopstrata.queries.ingestion import CUSTOMER_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT
-from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
+from shopstrata.streaming.ingest import LoadOptions
 
 
 def clean_orders(
@@ -80,7 +80,7 @@ def overwrite_with_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the silver customers, load the landed files that add ``customer_channel``, and build them again."""
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.lakehouse_with_silver("customers")
-    ingest_manifest(lake, snapshot.land("customers"), LoadOptions(arrivals=snapshot.arrivals()))
+    snapshot.load(lake, snapshot.land("customers"), LoadOptions(arrivals=snapshot.arrivals()))
     build_silver(lake, ["customers"])
     customers = lake.silver("customers").read()
     never_sent = {name: F.lit(None).cast("string") for name in CUSTOMER_COLUMNS if name not in customers.columns}

@@ -1,6 +1,6 @@
 """A folder of exported tables: the bronze ``raw_*`` tables, the landing archive, the manifest and the audit log."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -13,11 +13,13 @@ from shopstrata.jobs.silver import build_silver
 from shopstrata.plans.cleaning import RULES, clean
 from shopstrata.plans.dimensions import dim_geography
 from shopstrata.plans.marts import mart_sales_performance
-from shopstrata.session import concurrently, configure, materialize, scratch_folder
-from shopstrata.sources import archive
+from shopstrata.scratch import materialize, scratch_folder
+from shopstrata.session import concurrently, configure
+from shopstrata.sources import archive, landing
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT, Lakehouse
 from shopstrata.sources.manifest import Dataset, Manifest, manifest_from_table, write_manifest
 from shopstrata.sources.table import Table
+from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 
 
 def ingested_before(moment: datetime) -> Column:
@@ -60,6 +62,10 @@ class Snapshot:
         """The rows of silver tables, computed from bronze as part of the query that uses them."""
         return concurrently(self.spark, lambda name: clean(self.raw(name), RULES[name]), datasets)
 
+    def silver(self, datasets: Collection[str] = RULES) -> dict[str, DataFrame]:
+        """:meth:`cleaned` by dataset name; all nine by default."""
+        return dict(zip(datasets, self.cleaned(*datasets), strict=True))
+
     def geography(self) -> DataFrame:
         """The rows of ``dim_geography``, which reads the cleaned points several times."""
         return dim_geography(materialize(*self.cleaned("geolocation")))
@@ -102,6 +108,12 @@ class Snapshot:
         archive.unpack(landed if due is None else landed.where(due), self.landing_zone)
         return Manifest(self.landing_zone, (entry,))
 
+    def load(self, lake: Lakehouse, manifest: Manifest, options: LoadOptions | None = None) -> None:
+        """Run the loader, and raise if it failed on files that are there, since a result would lack their rows."""
+        for dataset, outcome in zip(manifest.datasets, ingest_manifest(lake, manifest, options), strict=True):
+            if outcome.error_message and landing.locate(self.spark, self.landing_zone, dataset):
+                raise RuntimeError(f"Loading {dataset.table_name} failed: {outcome.error_message}")
+
     def manifest_file(self, manifest: Manifest) -> str:
         """Save a manifest as the JSON file that the loader reads, and return its path."""
         path = f"{self.workspace}/manifest.json"

@@ -1,18 +1,30 @@
 """What each query must return, stated independently in DuckDB's SQL over the tables of a snapshot folder.
 
-``${other}`` in a statement stands for the result of ``other.sql``. The session's time zone must be UTC.
+There is one folder per query module, and ``shared`` for common parts. ``${other}`` in a statement stands for the
+result of ``other.sql``. The session's time zone must be UTC.
 """
 
-from importlib.resources import files
+from functools import cache
+from pathlib import Path
 from string import Template
 
 
 def names() -> set[str]:
     """The names of all statements."""
-    return {file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql")}
+    return set(_files())
 
 
 def statement(name: str) -> str:
     """A statement, complete with all that it builds on."""
-    template = Template(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """SQL text with the statements that it refers to filled in."""
+    template = Template(text)
     return template.safe_substitute({other: f"(\n{statement(other)})" for other in template.get_identifiers()})
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {file.stem: file for file in Path(__file__).parent.glob("*/*.sql")}

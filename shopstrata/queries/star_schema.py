@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopstrata.jobs.gold import Plan, inputs_of, publish
-from shopstrata.plans import dimensions, facts
+from shopstrata.jobs.gold import GOLD_TABLES, publish
+from shopstrata.plans import dimensions
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the first sale date to the last."""
-    return _from_silver(Snapshot(spark, data_dir), dimensions.dim_date)
+    return _from_silver(Snapshot(spark, data_dir), "dim_date")
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with English category and volume, and placeholders for those known only from items."""
-    return _from_silver(Snapshot(spark, data_dir), dimensions.dim_product)
+    return _from_silver(Snapshot(spark, data_dir), "dim_product")
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,26 +39,27 @@ def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its item, payment and review totals and its delivery outcome."""
-    return _from_silver(Snapshot(spark, data_dir), facts.fact_orders)
+    return _from_silver(Snapshot(spark, data_dir), "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its dimension keys and whether it was shipped late."""
-    return _from_silver(Snapshot(spark, data_dir), facts.fact_order_items)
+    return _from_silver(Snapshot(spark, data_dir), "fact_order_items")
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its dimension keys and its share of its order."""
-    return _from_silver(Snapshot(spark, data_dir), facts.fact_payments)
+    return _from_silver(Snapshot(spark, data_dir), "fact_payments")
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with its dimension keys, score and response time, and whether it is its order's latest."""
-    return _from_silver(Snapshot(spark, data_dir), facts.fact_reviews)
+    return _from_silver(Snapshot(spark, data_dir), "fact_reviews")
 
 
-def _from_silver(snapshot: Snapshot, plan: Plan) -> DataFrame:
-    return _publish(snapshot, plan.__name__, plan(*snapshot.cleaned(*inputs_of(plan))))
+def _from_silver(snapshot: Snapshot, name: str) -> DataFrame:
+    table = GOLD_TABLES[name]
+    return _publish(snapshot, name, table.plan(**snapshot.silver(table.silver)))
 
 
 def _publish(snapshot: Snapshot, name: str, rows: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
-"""The Spark session: its settings, its shared scratch folder and running independent jobs side by side."""
+"""The Spark session: its settings, small frames made from Python values, and running jobs side by side."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -17,59 +15,52 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
-RUNTIME_SETTINGS = {
-    # Sale dates are UTC dates.
-    "spark.sql.session.timeZone": "UTC",
+# Settings that Spark accepts only while a session starts.
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column expression costs more than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A refresh runs more distinct stages than the 100 whose compiled code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that the jobs are designed for. Each applies unless the deployment has chosen a value itself.
+PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # One seller, product or account may hold a large share of a table; joins must split such a key.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One seller, product or account may hold a large share of a table; joins must always split such a key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join needs no sorting once Spark has measured that every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streams remember keys without time limit, so their state must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The jobs add no jars, so streams can share one class loader instead of each compiling its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
-def build_session(app_name: str = "shopstrata", settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str = "shopstrata", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or take the running one. Master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).config(map=settings or {}).getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return configure(builder.getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the jobs rely on."""
-    for name, value in RUNTIME_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Put the session in UTC, since sale dates are UTC dates, and fill in the preferred settings."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # By default Spark lists files with one task per path; one task per core does the same work sooner.
+    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(parallelism(spark))}
+    for name, value in (PREFERRED_SETTINGS | listing_tasks).items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may leave that setting unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shopstrata-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/shopstrata/{label}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared scratch folder and read them from there.
-
-    The copy cuts lineage, survives the loss of executors and tells the planner its true size.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to give work whose cost lies in touching files, which Spark cannot tell from its size."""
+    return max(spark.sparkContext.defaultParallelism, 8)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:

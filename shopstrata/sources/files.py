@@ -1,53 +1,51 @@
 """Small control files on any file system that Spark can reach, using the session's own credentials."""
 
 import json
-import uuid
+from contextlib import suppress
 from typing import Any
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    location = _hadoop_class(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, spelled as Spark reports the files that it scans."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.mkdirs(location)
 
 
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and holds anything."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     return system.exists(location) and system.listStatusIterator(location).hasNext()
 
 
 def has_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches the glob pattern."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def matching_names(spark: SparkSession, pattern: str) -> list[str]:
     """The last parts of the paths that match the glob pattern, sorted."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    system, location = _locate(spark, path)
+    """The content of a JSON file. Raises ``FileNotFoundError`` or, if it is not JSON, ``ValueError``."""
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(f"No such file: {path}")
     stream = system.open(location)
@@ -59,14 +57,30 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a draft and move it into place, so that a stop never leaves half a file."""
-    system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    system, location = locate(spark, path)
+    draft = location.suffix(".draft")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, draft, location, options)
+    rename = _hadoop_class(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    _hadoop_class(spark, "FileUtil").rename(system, draft, location, options)
+
+
+def last_written(spark: SparkSession, path: str) -> Any:
+    """What :func:`write_json` last stored at ``path``, or None.
+
+    Object stores move a file over another in two steps. After a stop between them, only the draft is there.
+    """
+    with suppress(FileNotFoundError):
+        return read_json(spark, path)
+    with suppress(FileNotFoundError, json.JSONDecodeError):
+        return read_json(spark, f"{path}.draft")
+    return None
+
+
+def _hadoop_class(spark: SparkSession, name: str) -> Any:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")

@@ -54,15 +54,17 @@ class Lakehouse:
         return self.table("quarantine", name)
 
     def table_names(self, layer: str) -> list[str]:
+        """The tables that exist in a layer."""
         descriptions = files.matching_names(self.spark, f"{self._folder(layer)}/*.json")
-        return [name.removesuffix(".json") for name in descriptions]
+        names = [name.removesuffix(".json") for name in descriptions]
+        return [name for name in names if self.table(layer, name).exists()]
 
     def checkpoint(self, job: str) -> str:
         """The folder in which an incremental job remembers how far it got."""
         return f"{self._folder('checkpoints')}/{plain_name(job)}"
 
     def model(self, name: str) -> str:
-        """The folder of a saved model."""
+        """The folder that holds the saved versions of a model."""
         return f"{self._folder('models')}/{plain_name(name)}"
 
     def _folder(self, area: str) -> str:

@@ -5,24 +5,27 @@ swap values. The headers are therefore read first, in a distributed job that ope
 and the files of each layout get a scan of their own. Only file names ever leave the executors.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
 
 from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, TECHNICAL, named
 from shopstrata.operators.joins import union_all
-from shopstrata.session import concurrently, local_frame
+from shopstrata.session import concurrently, local_frame, parallelism
 from shopstrata.sources import files, task_io
 from shopstrata.sources.manifest import Dataset, Manifest
 
 # Spark's file stream skips files much older than the newest one. A late copy of an old file must load too.
 _ANY_FILE_AGE = "36500d"
 
+_HEADERS_PER_TASK = 256
+
 _NO_RECORDS = f"{SOURCE_FILE} string, {LANDED_AT} timestamp"
 _MALFORMED_TYPE = "struct<record_text: string, reason: string>"
 
@@ -48,49 +51,45 @@ def stream_files(spark: SparkSession, location: str, dataset: Dataset, files_per
     return _listing(reader.options(**limits), location, dataset)
 
 
-def with_headers(listing: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add ``header``, the names in each CSV file's first record. Files without any record drop out."""
-    schema = StructType(list(listing.schema)).add(StructType.fromDDL("header array<string>")[0])
-    read_headers = partial(task_io.add_first_records, delimiter=dataset.delimiter)
-    return listing.mapInArrow(read_headers, schema).where(F.size("header") > 0)
+def paths_of(listing: DataFrame) -> list[str]:
+    """The listed paths. Spark plans a scan from the names of its files, so they are needed in one place."""
+    return sorted(row.path for row in listing.select("path").collect())
 
 
 def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """``table_name``, ``path``, ``landed_at`` and ``header`` of every landed CSV file that has a header."""
-    found = [local_frame(spark, [], "table_name string, path string, landed_at timestamp, header array<string>")]
+    listings = [local_frame(spark, [], "table_name string, path string, landed_at timestamp, delimiter string")]
     for dataset in manifest.datasets:
         location = locate(spark, manifest.landing_base_path, dataset)
         if location and dataset.format == "csv" and dataset.has_header:
-            listing = with_headers(list_files(spark, location, dataset), dataset)
-            found.append(listing.withColumn("table_name", F.lit(dataset.table_name)))
-    return union_all(found)
+            entry = {"table_name": F.lit(dataset.table_name), "delimiter": F.lit(dataset.delimiter)}
+            listings.append(list_files(spark, location, dataset).withColumns(entry))
+    return _with_headers(union_all(listings).coalesce(parallelism(spark)))
 
 
 def read_files(
     spark: SparkSession,
-    listing: DataFrame,
+    paths: Sequence[str],
     dataset: Dataset,
     known_columns: Iterable[str] = (),
     flag_malformed: bool = False,
 ) -> DataFrame:
-    """The records of the listed files as untrimmed text, with ``_source_file`` and ``_landed_at``.
+    """The records of the files as untrimmed text, with ``_source_file`` and ``_landed_at``.
 
     Empty and missing fields are null; surplus fields and empty lines are dropped. A header name that differs
     only in case from one of ``known_columns`` means that column. With ``flag_malformed``, a record whose
     number of fields is not its header's also carries its original text and ``short`` or ``long``.
     """
     spellings = {name.lower(): name for name in known_columns}
-    if dataset.format == "csv":
-        layouts = defaultdict(list)
-        for path, header in sorted(with_headers(listing.select("path"), dataset).collect()):
-            layouts[tuple(header) if dataset.has_header else ("",) * len(header)].append(path)
+    if not paths:
+        scans = []
+    elif dataset.format == "csv":
         scans = [
-            _scan_csv(spark, paths, _column_names(header, spellings), dataset, flag_malformed)
-            for header, paths in layouts.items()
+            _scan_csv(spark, same_layout, _column_names(header, spellings), dataset, flag_malformed)
+            for header, same_layout in _paths_by_header(spark, paths, dataset).items()
         ]
     else:
-        paths = [row.path for row in listing.select("path").collect()]
-        scans = [_scan_self_describing(spark, paths, dataset, spellings)] if paths else []
+        scans = [_scan_self_describing(spark, paths, dataset, spellings)]
     records = union_all(scans or [local_frame(spark, [], _NO_RECORDS)])
     if flag_malformed and MALFORMED not in records.columns:
         records = records.withColumn(MALFORMED, F.lit(None).cast(_MALFORMED_TYPE))
@@ -99,7 +98,7 @@ def read_files(
 
 def read_dataset(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """The data columns of all records in a folder, a pattern or a single file, as text."""
-    return read_files(spark, list_files(spark, location, dataset), dataset).drop(SOURCE_FILE, LANDED_AT)
+    return read_files(spark, paths_of(list_files(spark, location, dataset)), dataset).drop(SOURCE_FILE, LANDED_AT)
 
 
 def read_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, DataFrame]:
@@ -117,11 +116,26 @@ def relative_source_file(spark: SparkSession, base_path: str) -> Column:
     return F.substr(SOURCE_FILE, F.lit(len(files.qualified(spark, base_path)) + 2))
 
 
-def _listing(reader, location: str, dataset: Dataset) -> DataFrame:
+def _listing(reader: DataFrameReader | DataStreamReader, location: str, dataset: Dataset) -> DataFrame:
     found = reader.format("binaryFile").options(pathGlobFilter=dataset.name_filter, recursiveFileLookup=True)
     return found.load(location).select("path", F.col("modificationTime").alias("landed_at"))
 
 
+def _with_headers(listing: DataFrame) -> DataFrame:
+    """Replace each file's ``delimiter`` by ``header``, the fields of its first record. Empty files drop out."""
+    schema = StructType([*listing.schema, StructField("header", ArrayType(StringType()))])
+    return listing.mapInArrow(task_io.add_first_records, schema).where("size(header) > 0").drop("delimiter")
+
+
+def _paths_by_header(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> dict[tuple, list[str]]:
+    """Group CSV files by their column names, which are blank for a dataset without headers."""
+    listing = local_frame(spark, [(path, dataset.delimiter) for path in paths], "path string, delimiter string")
+    layouts = defaultdict(list)
+    for path, header in _with_headers(listing.coalesce(math.ceil(len(paths) / _HEADERS_PER_TASK))).collect():
+        layouts[tuple(header) if dataset.has_header else ("",) * len(header)].append(path)
+    return layouts
+
+
 def _literal(path: str) -> str:
     """Escape the characters that Spark would take for a glob pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -190,7 +204,7 @@ def _malformed(original_text: Column, header_fields: int, delimiter: str) -> Col
 
 
 def _scan_self_describing(
-    spark: SparkSession, paths: list[str], dataset: Dataset, spellings: dict[str, str]
+    spark: SparkSession, paths: Sequence[str], dataset: Dataset, spellings: dict[str, str]
 ) -> DataFrame:
     """JSON lines, Parquet or ORC, whose records name their own columns. Nested values become JSON text."""
     reader = spark.read.format(dataset.format).options(mergeSchema=True, primitivesAsString=True)

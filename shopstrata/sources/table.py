@@ -1,39 +1,25 @@
-"""A table: a plain Parquet folder, and beside it a small JSON file that describes it.
+"""A table: a plain Parquet folder that any tool can read, and beside it a small JSON file that describes it.
 
 The description holds the schema, so that reading never opens file footers to merge them and an empty table
 still has its columns. It also marks a write that has begun but not finished, which Parquet alone cannot tell.
 """
 
 import uuid
-from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.columns import BATCH, TECHNICAL, named
+from shopstrata.columns import BATCH, TECHNICAL, quoted
 from shopstrata.sources import files
-
-# Partitions are dates, written as ``yyyy-MM-dd``; ``None`` is the partition of the rows without a date.
-Partitions = Collection[str | None]
+from shopstrata.sources.partitions import Partitions, in_partitions
 
 _NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableNotReady(RuntimeError):
-    """The table was never written, or its last overwrite did not finish."""
-
-
-def distinct_partitions(rows: DataFrame, date: Column) -> list[str | None]:
-    """The distinct values of a date expression. The calendar bounds their number, not the data."""
-    return [row[0] for row in rows.select(date.cast("string")).distinct().collect()]
-
-
-def in_partitions(date: Column, partitions: Partitions) -> Column:
-    """Whether a date is among ``partitions``. On a partition column this prunes folders."""
-    listed = date.cast("string").isin([value for value in partitions if value is not None])
-    return listed | date.isNull() if None in partitions else listed
+    """The table was never written, or its last write did not finish."""
 
 
 def evolve_schema(known: StructType, incoming: StructType) -> StructType:
@@ -60,36 +46,41 @@ class Description:
 
 @dataclass(frozen=True)
 class Table:
-    """One table at ``path``. It is either appended to or replaced, and has one writer at a time."""
+    """One table at ``path``. It is either appended to or replaced, and has one writer at a time.
+
+    Writes keep rows in the tasks that hold them, so the caller arranges them for a partitioned table.
+    """
 
     spark: SparkSession
     path: str
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._description_path)
+        return bool(self.describe().schema)
 
     def describe(self) -> Description:
         """The stored description, or an empty one if the table does not exist."""
-        try:
-            stored = files.read_json(self.spark, self._description_path)
-        except FileNotFoundError:
-            return Description()
-        return Description(**{**stored, "schema": StructType.fromJson(stored["schema"])})
+        stored = files.last_written(self.spark, f"{self.path}.json")
+        return Description(**{**stored, "schema": StructType.fromJson(stored["schema"])}) if stored else Description()
 
     def read(self, without_batch: str | None = None) -> DataFrame:
         """All rows. Those written before a column was added are null in it.
 
-        A stream that reads its own output names its current batch, to hide an earlier attempt at it.
+        A stream that reads its own output names its current batch, to see only the batches before it.
         """
         description = self._ready()
-        columns = [named(name) for name in description.schema.names]
+        columns = [quoted(name) for name in description.schema.names]
         reader = self.spark.read.schema(description.schema)
+        if description.staged and description.staged_partitions is None:
+            return reader.parquet(self._staging_path)
         rows = reader.parquet(self.path)
         if without_batch and BATCH in rows.columns:
             rows = rows.where(F.col(BATCH).cast("string") != without_batch)
-        rows = rows.select(columns)
+        rows = rows.selectExpr(*columns)
+        if description.staged:
+            replaced = in_partitions(F.col(description.partition_by), description.staged_partitions)
+            rows = rows.where(~replaced).union(reader.parquet(self._staging_path))
         if description.adopted_path:
-            rows = reader.parquet(description.adopted_path).select(columns).union(rows)
+            rows = reader.parquet(description.adopted_path).selectExpr(*columns).union(rows)
         return rows
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -99,12 +90,11 @@ class Table:
     def stream(self) -> DataFrame:
         """The rows of an append-only table as a stream, adopted rows included."""
         description = self._ready()
-        reader = self.spark.readStream.schema(description.schema).option("recursiveFileLookup", True)
-        rows = reader.parquet(self.path)
+        rows = self.spark.readStream.schema(description.schema).parquet(self.path, recursiveFileLookup=True)
         if description.adopted_path:
             # A stream cannot start from a single file, but it can from a pattern that matches only that file.
             parent, _, name = description.adopted_path.rpartition("/")
-            rows = reader.parquet(f"{parent}/{{{name}}}").union(rows)
+            rows = rows.unionByName(self.spark.readStream.schema(description.schema).parquet(f"{parent}/{{{name}}}"))
         return rows
 
     def create(self, schema: StructType) -> None:
@@ -114,24 +104,25 @@ class Table:
             self._save(Description(schema))
 
     def adopt(self, path: str) -> None:
-        """Create the table with the Parquet data at ``path`` as its first rows, neither copied nor changed."""
+        """Create an append-only table whose first rows are the Parquet data at ``path``, which stay where they are."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists already.")
-        schema = self.spark.read.option("mergeSchema", True).parquet(path).schema
+        schema = self.spark.read.parquet(path, mergeSchema=True).schema
         files.make_folder(self.spark, self.path)
         self._save(Description(schema, adopted_path=files.qualified(self.spark, path)))
 
-    def append(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> None:
-        """Add rows, and any new columns that they bring.
+    def append(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> Partitions:
+        """Add rows, and any new columns that they bring. Returns the partitions that received rows.
 
         Each append has a folder of its own. Appending under the same ``batch`` name again replaces that
         folder, which is what makes the replay of a stream's batch harmless.
         """
         before = self.describe()
         after = replace(before, schema=evolve_schema(before.schema, rows.schema), partition_by=partition_by)
-        _overwriter(rows, partition_by).parquet(f"{self.path}/{BATCH}={batch or uuid.uuid4()}")
+        written = _write(rows, f"{self.path}/{BATCH}={batch or uuid.uuid4()}", partition_by)
         if after != before:
             self._save(after)
+        return written
 
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace all rows. New columns are accepted, and stored columns that ``rows`` lacks stay as nulls.
@@ -139,74 +130,87 @@ class Table:
         ``rows`` must not read this table. If the write stops halfway, reads fail until it is repeated.
         """
         before = self.describe()
-        present = {name.lower() for name in rows.columns}
-        lacking = [old for old in before.schema if old.name.lower() not in present | TECHNICAL]
-        rows = rows.select("*", *[F.lit(None).cast(old.dataType).alias(old.name) for old in lacking])
-        if before.schema:
-            self._save(replace(before, overwriting=True))
-        _overwriter(rows, partition_by).parquet(self.path)
+        if before == Description() and files.has_entries(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds files that are not a table; refusing to overwrite them.")
+        present = {name.lower() for name in rows.columns} | TECHNICAL
+        if lacking := [old for old in before.schema if old.name.lower() not in present]:
+            rows = rows.withColumns({old.name: F.lit(None).cast(old.dataType) for old in lacking})
+        self._save(replace(before, overwriting=True, staged=False))
+        _write(rows, self.path, partition_by)
         self._save(Description(rows.schema, partition_by))
 
-    def rewrite(self, rows: DataFrame, partition_by: str, partitions: Partitions | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions``, or of the table, and leave the rest as stored.
+    def overwrite_partitions(self, rows: DataFrame, partition_by: str, partitions: Partitions) -> None:
+        """Make ``rows`` the whole content of ``partitions`` and leave the others as stored.
 
-        ``rows`` may read this table. They are staged in full before any stored file is touched, so a stop
-        loses nothing: the next read finishes the rewrite from the staged copy.
+        ``rows`` must not read this table. After a stop, the same call puts the partitions right.
         """
-        if not self.exists():
+        before = self.describe()
+        if not before.schema:
             self.overwrite(rows, partition_by)
             return
+        if self._ready().partition_by != partition_by:
+            raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
+        schema = evolve_schema(before.schema, rows.schema)
+        written = _write(rows, self.path, partition_by, mode="dynamic")
+        # A dynamic overwrite skips the partitions that are left without rows.
+        for emptied in set(partitions) - set(written):
+            folder = f"{self.path}/{partition_by}={emptied or _NULL_PARTITION_FOLDER}"
+            if files.has_entries(self.spark, folder):
+                _write(rows.drop(partition_by).limit(0), folder)
+        self._save(Description(schema, partition_by))
+
+    def rewrite(self, rows: DataFrame, partition_by: str, partitions: Partitions | None = None) -> None:
+        """Overwrite ``partitions``, or the whole table, with ``rows`` that were computed from the table itself.
+
+        They are staged in full before any stored file is touched, so a stop loses nothing: readers get the
+        staged copy until :meth:`finish_rewrite` has put it in place.
+        """
         before = self._ready()
-        if partitions is not None:
-            if before.partition_by != partition_by:
-                raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
-            if not partitions:
-                return
-            partitions = list(partitions)
+        if before.staged:
+            raise TableNotReady(f"Call finish_rewrite() before computing new rows from {self.path}.")
+        if partitions is not None and before.partition_by != partition_by:
+            raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
         schema = evolve_schema(before.schema, rows.schema)
-        _overwriter(rows).parquet(self._staging_path)
-        staged = Description(schema, partition_by, staged=True, staged_partitions=partitions)
-        self._save(staged)
-        self._publish(staged)
-
-    def _publish(self, staged: Description) -> Description:
-        column = staged.partition_by
-        rows = self.spark.read.schema(staged.schema).parquet(self._staging_path)
-        if staged.staged_partitions is None:
-            _overwriter(rows, column).parquet(self.path)
+        _write(rows, self._staging_path)
+        staged_partitions = None if partitions is None else list(partitions)
+        self._save(Description(schema, partition_by, staged=True, staged_partitions=staged_partitions))
+        self.finish_rewrite()
+
+    def finish_rewrite(self) -> None:
+        """Put the staged rows in place, if there are any. A merge starts with this, in case the last one stopped."""
+        description = self.describe()
+        if not description.staged:
+            return
+        rows = self.spark.read.schema(description.schema).parquet(self._staging_path)
+        if description.staged_partitions is None:
+            _write(rows, self.path, description.partition_by)
+            self._save(Description(description.schema, description.partition_by))
         else:
-            _overwriter(rows, column).option("partitionOverwriteMode", "dynamic").parquet(self.path)
-            # A dynamic overwrite skips the partitions that are left without rows.
-            for emptied in set(staged.staged_partitions) - set(distinct_partitions(rows, F.col(column))):
-                folder = f"{self.path}/{column}={emptied or _NULL_PARTITION_FOLDER}"
-                if files.exists(self.spark, folder):
-                    _overwriter(rows.drop(column).limit(0)).parquet(folder)
-        published = Description(staged.schema, column)
-        self._save(published)
-        return published
+            self.overwrite_partitions(rows, description.partition_by, description.staged_partitions)
 
     def _ready(self) -> Description:
         description = self.describe()
         if not description.schema:
             raise TableNotReady(f"{self.path} has not been written yet.")
         if description.overwriting:
-            raise TableNotReady(f"The last overwrite of {self.path} did not finish; run its job again.")
-        return self._publish(description) if description.staged else description
+            raise TableNotReady(f"The last overwrite of {self.path} has not finished; if it stopped, run it again.")
+        return description
 
     def _save(self, description: Description) -> None:
         content = {**vars(description), "schema": description.schema.jsonValue()}
-        files.write_json(self.spark, self._description_path, content)
-
-    @property
-    def _description_path(self) -> str:
-        return f"{self.path}.json"
+        files.write_json(self.spark, f"{self.path}.json", content)
 
     @property
     def _staging_path(self) -> str:
         return f"{self.path}.staged"
 
 
-def _overwriter(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
-    # Rebalancing gives a small partition one file, and still spreads a large one over many tasks.
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    return writer.mode("overwrite").option("partitionOverwriteMode", "static")
+def _write(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "static") -> Partitions:
+    """Overwrite a Parquet folder, and note on the way which partitions received rows."""
+    if partition_by is None:
+        rows.write.parquet(path, "overwrite")
+        return []
+    seen = Observation()
+    observed = rows.observe(seen, F.expr(f"transform(collect_set(array({partition_by})), d -> string(d[0])) AS dates"))
+    observed.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", partition_by)
+    return seen.get["dates"]

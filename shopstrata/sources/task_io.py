@@ -40,11 +40,12 @@ def _first_record(system: pyarrow.fs.FileSystem, path: str, delimiter: str) -> l
     return [value.replace(_UNIT_SEPARATOR, delimiter) for value in first]
 
 
-def add_first_records(batches: Iterator[pa.RecordBatch], delimiter: str) -> Iterator[pa.RecordBatch]:
-    """Add ``header``, the fields of the first CSV record of the file at ``path``; empty if it has none."""
+def add_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add ``header``: the first CSV record of the file at ``path``, split at ``delimiter``; empty if it has none."""
     folders = {}
     for batch in batches:
-        headers = [_first_record(*_locate(path, folders), delimiter) for path in batch["path"].to_pylist()]
+        listed = zip(batch["path"].to_pylist(), batch["delimiter"].to_pylist(), strict=True)
+        headers = [_first_record(*_locate(path, folders), delimiter) for path, delimiter in listed]
         yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
 
 

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BatchHandler = Callable[[DataFrame, str], None]
+BatchHandler = Callable[[DataFrame, str], object]
 
 
 def drain_available(stream: DataFrame, checkpoint: str, handle: BatchHandler, mode: str = "append") -> None:

@@ -19,6 +19,7 @@ from shopstrata.streaming.batches import drain_available
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_BATCH = 10_000
 LINEAGE = [INGESTED_AT, SOURCE_FILE, LANDED_AT, RUN_ID]
 
 
@@ -30,13 +31,13 @@ class LoadOptions:
     :param files_per_batch: the most files in one batch, and so the most that a restart has to read again.
     :param quarantine_malformed: set records with too few or too many fields aside, in the quarantine table
         ``malformed_<dataset>``, instead of padding or cutting them.
-    :param arrivals: ``path`` and ``landed_at`` of files whose modification time is not when they landed.
+    :param arrivals: one row of ``path`` and ``landed_at`` for each file whose modification time is not when it landed.
     :param after_write: called with the dataset's name and a batch's record count once the batch is written,
         before the checkpoint records it. If it raises, the load fails and the next one repeats the batch.
     """
 
     run_id: str = field(default_factory=lambda: str(uuid.uuid4()))
-    files_per_batch: int = 10_000
+    files_per_batch: int = FILES_PER_BATCH
     quarantine_malformed: bool = False
     arrivals: DataFrame | None = None
     after_write: Callable[[str, int], None] | None = None
@@ -105,7 +106,8 @@ class _DatasetLoad:
         drain_available(new_files, f"{self.state_folder}/stream", self._load_batch)
 
     def _load_batch(self, listing: DataFrame, batch: str) -> None:
-        records = with_lineage(self._with_arrival_times(self._read(listing), listing), self.options.run_id)
+        records = self._with_arrival_times(self._read(landing.paths_of(listing)), listing)
+        records = with_lineage(records, self.options.run_id)
         if self.options.quarantine_malformed:
             count = self._append_sound_records(records, batch)
         else:
@@ -114,11 +116,11 @@ class _DatasetLoad:
             self.options.after_write(self.name, count)
         self.records_inserted += count
 
-    def _read(self, listing: DataFrame) -> DataFrame:
+    def _read(self, paths: list[str]) -> DataFrame:
         """Read the files, and remember the columns that their headers bring for later runs."""
         spark, schema_path = self.lake.spark, f"{self.state_folder}/columns.json"
-        known = files.read_json(spark, schema_path) if files.exists(spark, schema_path) else []
-        records = landing.read_files(spark, listing, self.dataset, known, self.options.quarantine_malformed)
+        known = files.last_written(spark, schema_path) or []
+        records = landing.read_files(spark, paths, self.dataset, known, self.options.quarantine_malformed)
         if discovered := [name for name in data_columns(records) if name not in known]:
             files.write_json(spark, schema_path, known + discovered)
         return records
@@ -128,7 +130,7 @@ class _DatasetLoad:
             return records
         # One row per file of this batch, so files_per_batch bounds the broadcast.
         of_batch = self.options.arrivals.join(listing.select("path"), "path", "semi")
-        times = of_batch.groupBy(F.col("path").alias(SOURCE_FILE)).agg(F.min("landed_at").alias("_arrived"))
+        times = of_batch.selectExpr(f"path AS {SOURCE_FILE}", "landed_at AS _arrived")
         timed = records.join(F.broadcast(times), SOURCE_FILE, "left")
         return timed.withColumn(LANDED_AT, F.coalesce("_arrived", LANDED_AT)).drop("_arrived")
 

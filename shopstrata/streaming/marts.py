@@ -1,66 +1,73 @@
 """Streams from bronze that keep gold tables current between nightly refreshes.
 
-A correction has to withdraw what it corrects, which a streaming sum cannot do. So each batch is appended to
-a table of the versions seen so far, and the months that it touches are computed again from there. Repeating
-that is harmless, and no rounding error builds up.
+A correction has to withdraw what it corrects, which a streaming sum cannot do. So a batch is stored with the
+versions seen so far, the earlier versions of just its orders are looked up, and the difference is appended to
+a ledger, from which the mart is summed. Both appends are named after the batch, so a replay replaces them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import MONTH, stamp_layer
-from shopstrata.functions.measures import PURCHASED_AT, month_of
+from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import publish
-from shopstrata.operators.dedup import newest_per_key
 from shopstrata.operators.joins import lookup, union_all
-from shopstrata.plans import marts, restatement, reviews
-from shopstrata.plans.cleaning import RULES, clean
+from shopstrata.operators.ledger import before_and_after
+from shopstrata.plans import live_marts, reviews
+from shopstrata.plans.cleaning import RULES, convert
 from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.table import Partitions, Table, distinct_partitions, in_partitions
+from shopstrata.sources.partitions import filed_by_month, in_partitions
+from shopstrata.sources.table import Table
 from shopstrata.streaming.batches import drain_available, drain_first_sightings
 
 
 def stream_payment_mart(lake: Lakehouse) -> Table:
     """Keep the gold table ``live_payment_behavior`` equal to the payment mart over the silver orders.
 
-    Payments are filed by their order's month, so a batch reads back only the months that it touches.
+    A payment is matched with the silver orders as they are when it arrives, and counts nowhere without one.
     """
     rule = RULES["order_payments"]
-    versions, mart = lake.silver("payment_versions"), lake.gold("live_payment_behavior")
+    versions, ledger = lake.silver("payment_versions"), lake.silver("payment_ledger")
     purchases = lake.silver("orders").read().select("order_id", PURCHASED_AT)
 
     def update(rows: DataFrame, batch: str) -> None:
-        dated = lookup(clean(rows, rule), purchases, "order_id").withColumn(MONTH, month_of(PURCHASED_AT))
-        versions.append(dated, batch, partition_by=MONTH)
-        months = distinct_partitions(versions.read_batch(batch), F.col(MONTH))
-        payments = newest_per_key(versions.read().where(in_partitions(F.col(MONTH), months)), rule.keys)
-        _rewrite_months(mart, marts.summarize_payments(payments), months)
+        versions.append(lookup(convert(rows, rule), purchases, "order_id"), batch)
+        arrived = versions.read_batch(batch)
+        earlier = lookup(versions.read(without_batch=batch), arrived.select("order_id").distinct(), "order_id", "semi")
+        ledger.append(live_marts.payment_entries(before_and_after(earlier, arrived, rule.keys)), batch)
+        publish(lake, "live_payment_behavior", live_marts.payment_mart(ledger.read()))
 
     drain_available(lake.bronze("order_payments").stream(), lake.checkpoint("live_payment_behavior"), update)
-    return mart
+    return lake.gold("live_payment_behavior")
 
 
 def stream_seller_mart(lake: Lakehouse) -> Table:
     """Keep the gold table ``live_seller_performance`` equal to the seller mart over the silver sellers.
 
     Orders and items share one checkpoint. An item waits among the stored versions until its order comes.
+    Ledger and mart are kept by month, and a batch rewrites only the months in which a figure changed.
     """
     versions = {"orders": lake.silver("order_versions"), "order_items": lake.silver("item_versions")}
-    mart, sellers = lake.gold("live_seller_performance"), lake.silver("sellers").read()
-    sale_month = month_of(PURCHASED_AT)
+    ledger, mart = lake.silver("seller_ledger"), lake.gold("live_seller_performance")
+    sellers = lake.silver("sellers").read()
 
     def update(rows: DataFrame, batch: str) -> None:
         def store(name: str) -> DataFrame:
-            arrived = rows.where(F.col(name).isNotNull()).select(f"{name}.*")
-            versions[name].append(clean(arrived, RULES[name]), batch)
-            return versions[name].read_batch(batch).select("order_id")
+            versions[name].append(convert(rows.where(F.isnotnull(name)).select(f"{name}.*"), RULES[name]), batch)
+            return versions[name].read_batch(batch)
+
+        arrived = dict(zip(versions, concurrently(lake.spark, store, versions), strict=True))
+        touched = union_all(side.select("order_id") for side in arrived.values()).distinct()
+
+        def signed(name: str) -> DataFrame:
+            earlier = lookup(versions[name].read(without_batch=batch), touched, "order_id", "semi")
+            return before_and_after(earlier, arrived[name], RULES[name].keys)
 
-        touched = union_all(concurrently(lake.spark, store, versions))
-        order_versions, item_versions = (table.read() for table in versions.values())
-        months = restatement.periods_of_orders(order_versions, touched, sale_month)
-        orders, items = restatement.current_sales(order_versions, item_versions, sale_month, months)
-        _rewrite_months(mart, marts.mart_seller_performance(sellers, items, orders), months)
+        entries = live_marts.seller_entries(signed("orders"), signed("order_items"))
+        months = ledger.append(filed_by_month(entries, "sale_date"), batch, MONTH)
+        current = live_marts.seller_mart(ledger.read().where(in_partitions(MONTH, months)), sellers)
+        mart.overwrite_partitions(filed_by_month(stamp_layer(current, "gold"), "sale_date"), MONTH, months)
 
     both = union_all(lake.bronze(name).stream().select(F.struct("*").alias(name)) for name in versions)
     drain_available(both, lake.checkpoint("live_seller_performance"), update)
@@ -81,7 +88,3 @@ def stream_review_windows(lake: Lakehouse) -> Table:
     answers = reviews.review_answers(lake.bronze("order_reviews").stream())
     drain_first_sightings(answers, lake.checkpoint("review_windows"), update)
     return lake.gold("review_windows")
-
-
-def _rewrite_months(table: Table, mart: DataFrame, months: Partitions) -> None:
-    table.rewrite(stamp_layer(mart, "gold").withColumn(MONTH, month_of("sale_date")), MONTH, months)

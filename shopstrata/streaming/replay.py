@@ -1,7 +1,6 @@
 """Feeding loaded history through a streaming job, to build its tables in a new environment."""
 
 from collections.abc import Callable, Mapping
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,22 +13,23 @@ from shopstrata.sources.table import Table
 
 def consecutive_parts(rows: DataFrame, parts: int) -> list[DataFrame]:
     """Cut bronze rows into parts of about equal size, in order of ingestion, never inside a load."""
-    moment = F.unix_micros(INGESTED_AT)
-    shares = [part / parts for part in range(parts + 1)]
-    first, *ends = rows.agg(F.percentile_approx(moment, shares, 100)).first()[0] or [0] * len(shares)
-    return [
-        rows.where(F.col(INGESTED_AT).between(F.timestamp_micros(F.lit(after + 1)), F.timestamp_micros(F.lit(end))))
-        for after, end in pairwise([first - 1, *ends])
-    ]
+    shares = [part / parts for part in range(1, parts)]
+    ends = rows.agg(F.percentile_approx(F.unix_micros(INGESTED_AT), shares, 100)).first()[0] if shares else []
+    cuts = []
+    for end in ends or [0] * len(shares):
+        is_due = F.col(INGESTED_AT) <= F.timestamp_micros(F.lit(end))
+        cuts.append(rows.where(is_due))
+        rows = rows.where(~is_due)
+    return [*cuts, rows]
 
 
 def replay(
     lake: Lakehouse, history: Mapping[str, DataFrame], job: Callable[[Lakehouse], Table], parts: int = 3
 ) -> Table:
     """Append each dataset's ``history`` to bronze part by part, and let ``job`` catch up after each part."""
-    spark = lake.spark
-    deliveries = concurrently(spark, lambda rows: consecutive_parts(rows, parts), history.values())
-    for delivery in zip(*deliveries, strict=True):
-        concurrently(spark, lambda item: lake.bronze(item[0]).append(item[1]), zip(history, delivery, strict=True))
+    cuts = concurrently(lake.spark, lambda rows: consecutive_parts(rows, parts), history.values())
+    waiting = dict(zip(history, cuts, strict=True))
+    for _ in range(parts):
+        concurrently(lake.spark, lambda name: lake.bronze(name).append(waiting[name].pop(0)), history)
         table = job(lake)
     return table

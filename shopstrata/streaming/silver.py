@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shopstrata.jobs.merge import upsert
+from shopstrata.jobs.merge import merge_into_history, upsert
 from shopstrata.plans.cleaning import RULES, CleaningRule, convert
 from shopstrata.plans.order_status import status_changes
 from shopstrata.sources.lakehouse import Lakehouse
@@ -21,6 +21,13 @@ def stream_into_silver(lake: Lakehouse, name: str, rule: CleaningRule | None = N
     return table
 
 
+def stream_into_history(lake: Lakehouse, name: str) -> Table:
+    """Close and add versions in the silver table ``<name>_history`` as new loads arrive."""
+    checkpoint = lake.checkpoint(f"{name}_history")
+    drain_available(lake.bronze(name).stream(), checkpoint, lambda rows, _: merge_into_history(lake, name, rows))
+    return lake.silver(f"{name}_history")
+
+
 def stream_new_points(lake: Lakehouse) -> Table:
     """Append each geolocation point to the silver table ``geolocation_points`` when it first arrives."""
     rule, table = RULES["geolocation"], lake.silver("geolocation_points")

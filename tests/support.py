@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shopstrata.queries import sql
-
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -57,10 +55,10 @@ def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | list[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
-    """The same column names, types and rows as the named SQL statement."""
+def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
+    """The same column names, types and rows as an SQL statement."""
     found = _without_zones(result.toArrow())
-    wanted = _without_zones(connection.sql(sql.statement(name)).to_arrow_table())
+    wanted = _without_zones(connection.sql(statement).to_arrow_table())
     assert found.schema == wanted.schema, f"{found.schema}\n!=\n{wanted.schema}"
     assert_rows(found, rows_of(wanted))
 
