@@ -9,6 +9,8 @@ LANDED_AT = "_landed_at"
 RUN_ID = "_run_id"
 RECORD_HASH = "_record_hash"
 MALFORMED = "_malformed"
+MERGE_ID = "_merge_id"
+MERGE_ACTION = "_merge_action"
 SILVER_AT = "_silver_timestamp"
 GOLD_AT = "_gold_timestamp"
 
@@ -16,9 +18,9 @@ GOLD_AT = "_gold_timestamp"
 BATCH = "_batch"
 MONTH = "_month"
 
-TECHNICAL = frozenset(
-    {INGESTED_AT, SOURCE_FILE, LANDED_AT, RUN_ID, RECORD_HASH, MALFORMED, SILVER_AT, GOLD_AT, BATCH, MONTH}
-)
+LINEAGE = (INGESTED_AT, SOURCE_FILE, LANDED_AT, RUN_ID)
+BOOKKEEPING = (MERGE_ID, MERGE_ACTION, SILVER_AT, GOLD_AT, BATCH, MONTH)
+TECHNICAL = frozenset({*LINEAGE, *BOOKKEEPING, RECORD_HASH, MALFORMED})
 
 
 def quoted(name: str) -> str:

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, MONTH, SILVER_AT, stamp_layer
+from shopstrata.columns import INGESTED_AT, MERGE_ACTION, MERGE_ID, MONTH, stamp_layer
 from shopstrata.functions.measures import month_of
-from shopstrata.operators.changes import change_feed, merge_actions
-from shopstrata.operators.dedup import newest_per_key
+from shopstrata.operators.changes import change_feed
+from shopstrata.operators.dedup import merge_newest, newest_per_key
 from shopstrata.operators.history import END, build_history, extend_history
 from shopstrata.operators.joins import join_null_safe, union_all
 from shopstrata.plans.cleaning import RULES, convert
@@ -35,44 +35,31 @@ TRACKED_COLUMNS = {
 }
 
 
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str], action_log: Table | None = None) -> None:
+def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge_id: str) -> None:
     """Merge typed bronze ``rows`` into a silver table, so that it holds the newest row of each key.
 
     The table is kept by month of ingestion. A scan of its key columns finds the months that hold a key of
     the batch, and only these are rewritten; as corrections mostly concern recent rows, they are few.
-    ``action_log`` is overwritten with what happened to each key of the batch.
+    Each key of the batch gets ``_merge_id``, and in ``_merge_action`` what this merge did to it.
     """
-    batch = stamp_layer(rows, "silver")
+    batch, this_merge = stamp_layer(rows, "silver"), {MERGE_ID: F.lit(merge_id)}
     if not table.exists():
-        first = newest_per_key(batch, keys)
-        if action_log:
-            action_log.overwrite(merge_actions(first.limit(0), first, keys))
+        first = newest_per_key(batch, keys).withColumns({MERGE_ACTION: F.lit("inserted"), **this_merge})
         table.overwrite(filed_by_month(first, INGESTED_AT), MONTH)
         return
 
     table.finish_rewrite()
-    stored, batch_keys, load_month = table.read(), rows.select(*keys).distinct(), month_of(INGESTED_AT)
+    stored, batch_keys = table.read(), rows.select(*keys).distinct()
     if MONTH in stored.columns:
         held_in = join_null_safe(stored, batch_keys, keys, "semi").select(MONTH)
-        months = distinct_partitions(held_in.union(rows.select(load_month)), F.col(MONTH))
+        months = distinct_partitions(held_in.union(rows.select(month_of(INGESTED_AT))), F.col(MONTH))
         stored = stored.where(in_partitions(MONTH, months))
+        untouched = join_null_safe(stored, batch_keys, keys, "anti")
     else:
         # A full rebuild leaves the table in one piece, so the first merge after it rewrites all of it.
-        stored, months = filed_by_month(stored, INGESTED_AT), None
-
-    contested = join_null_safe(stored, batch_keys, keys, "semi")
-    winners = newest_per_key(union_all([contested, batch]), keys, last_resort=[SILVER_AT])
-    if action_log:
-        action_log.overwrite(merge_actions(contested, winners, keys))
-    untouched = join_null_safe(stored, batch_keys, keys, "anti")
-    table.rewrite(union_all([untouched, filed_by_month(winners, INGESTED_AT)]), MONTH, months)
-
-
-def merge_into_silver(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
-    """Upsert new bronze rows into their silver table, and return the metadata table of what each key saw."""
-    log = lake.metadata(f"{name}_last_merge")
-    upsert(lake.silver(name), convert(raw, RULES[name]), RULES[name].keys, log)
-    return log
+        months, untouched = None, filed_by_month(join_null_safe(stored, batch_keys, keys, "anti"), INGESTED_AT)
+    merged = merge_newest(join_null_safe(stored, batch_keys, keys, "semi"), batch, keys).withColumns(this_merge)
+    table.rewrite(union_all([untouched, filed_by_month(merged, INGESTED_AT)]), MONTH, months)
 
 
 def capture_changes(lake: Lakehouse, name: str, since: datetime) -> Table:

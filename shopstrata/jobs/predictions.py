@@ -36,5 +36,5 @@ def score_unrated_reviews(lake: Lakehouse) -> Table:
 
 
 def _features(lake: Lakehouse, orders: DataFrame) -> DataFrame:
-    others = [lake.silver(name).read() for name in ("order_items", "products", "customers", "sellers")]
+    others = [lake.silver(name).read() for name in ("order_items", "customers", "sellers")]
     return delivery.order_features(orders, *others, lake.gold("dim_geography").read())

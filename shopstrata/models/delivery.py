@@ -13,7 +13,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.conversions import finite
 from shopstrata.functions.geo import great_circle_km
 from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days
 from shopstrata.models.training import positive_probability, train_and_save
@@ -25,15 +24,7 @@ from shopstrata.session import local_frame
 
 OPEN_STATUSES = ("created", "processing", "shipped")
 
-NUMERIC_FEATURES = [
-    "distance_100km",
-    "no_distance",
-    "log_sellers",
-    "no_items",
-    "log_weight",
-    "promised_days",
-    "no_promise",
-]
+NUMERIC_FEATURES = ["distance_100km", "no_distance", "several_sellers", "no_items", "promised_days", "no_promise"]
 
 # The most frequent states and sellers get an effect of their own.
 MAX_TAGS = 200
@@ -46,12 +37,7 @@ LONGEST_SPAN_DAYS = 90
 
 
 def order_features(
-    orders: DataFrame,
-    order_items: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    sellers: DataFrame,
-    dim_geography: DataFrame,
+    orders: DataFrame, order_items: DataFrame, customers: DataFrame, sellers: DataFrame, dim_geography: DataFrame
 ) -> DataFrame:
     """One row per order with what is known at purchase, and its outcome where there is one.
 
@@ -63,22 +49,19 @@ def order_features(
         "customer_id",
         "left",
     )
-    lines = order_items.select("order_id", "product_id", "seller_id")
-    lines = lookup(lines, products.select("product_id", "product_weight_g"), "product_id", "left")
+    lines = order_items.select("order_id", "seller_id")
     lines = lookup(lines, positions(sellers, "seller", dim_geography), "seller_id", "left")
     lines = lookup(lines, bought.select("order_id", "customer_position"), "order_id")
     distance = great_circle_km(F.col("seller_position"), F.col("customer_position"))
     baskets = lines.groupBy("order_id").agg(
         F.max(F.struct(distance.alias("km"), "seller_id")).alias("farthest"),
-        F.count_distinct("seller_id").alias("sellers"),
-        F.max(finite(F.col("product_weight_g"))).alias("heaviest"),
+        (F.min("seller_id") != F.max("seller_id")).alias("several_sellers"),
     )
     numbers = {
         "distance_100km": F.col("farthest.km") / 100,
         "no_distance": F.isnull("farthest.km"),
-        "log_sellers": F.log1p("sellers"),
-        "no_items": F.isnull("sellers"),
-        "log_weight": F.log1p(F.greatest("heaviest", F.lit(0))),
+        "several_sellers": F.col("several_sellers"),
+        "no_items": F.isnull("farthest"),
         "promised_days": _plausible(delivery_days(PROMISED_AT)),
         "no_promise": F.isnull(PROMISED_AT),
     }

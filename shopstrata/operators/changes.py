@@ -9,7 +9,7 @@ from shopstrata.columns import data_columns, named
 from shopstrata.operators.joins import join_null_safe
 
 
-def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str = "full") -> DataFrame:
+def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with the structs ``old_values`` and ``new_values``, null where that side has no row.
 
     Only data columns are compared. A column that one side lacks is null there.
@@ -22,7 +22,7 @@ def side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str =
         old.select(*map(named, keys), values.alias("old_values")),
         new.select(*map(named, keys), values.alias("new_values")),
         keys,
-        how,
+        "full",
     )
 
 
@@ -45,13 +45,6 @@ def change_feed(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     )
 
 
-def merge_actions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each key of ``new``, whether it was ``inserted``, ``updated`` or is ``unchanged`` against ``old``."""
-    before, after = F.col("old_values"), F.col("new_values")
-    action = F.when(before.isNull(), "inserted").when(before != after, "updated").otherwise("unchanged")
-    return side_by_side(old, new, keys, "right").select(*map(named, keys), action.alias("merge_action"))
-
-
 def apply_changes(old: DataFrame, feed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The data of the new version, from the old one and its :func:`change_feed`."""
     kept = join_null_safe(old.select(*map(named, data_columns(old))), feed.select(*keys), keys, "anti")

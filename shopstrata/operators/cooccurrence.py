@@ -54,7 +54,7 @@ def _with_basket_size(members: DataFrame) -> DataFrame:
 def _meetings(remaining: DataFrame, items_per_block: int) -> DataFrame:
     """Items ``a`` and ``b`` that remain in one basket. A large basket is cut into blocks that meet pairwise,
     so that no join key yields more than about ``items_per_block`` squared rows."""
-    sized = _with_basket_size(remaining)
+    sized = _with_basket_size(remaining).where(F.col("size") > 1)
     blocks = F.ceil(F.col("size") / items_per_block)
     own_block = F.pmod(F.xxhash64("item"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))

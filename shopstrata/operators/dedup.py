@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, LANDED_AT, RECORD_HASH, SOURCE_FILE, data_columns, named
+from shopstrata.columns import INGESTED_AT, LANDED_AT, MERGE_ACTION, RECORD_HASH, SOURCE_FILE, data_columns, named
 from shopstrata.functions.text import record_hash
 
 
@@ -21,20 +21,34 @@ def first_per_key(
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= count)
 
 
-def recency(rows: DataFrame) -> Column:
-    """How new a row is: the time its file landed or, for rows loaded without that time, the time of its load."""
-    return F.coalesce(LANDED_AT, INGESTED_AT) if LANDED_AT in rows.columns else F.col(INGESTED_AT)
+def newest_first(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[str] = ()) -> list[Column]:
+    """The order of a key's rows: by when their file landed or, where that is not known, by when they were loaded.
+
+    Ties go to the smallest row: data columns in table order, then source file, then ``last_resort``, nulls
+    last. So the winner depends neither on the order of rows nor on how they were split into batches.
+    """
+    recency = F.coalesce(LANDED_AT, INGESTED_AT) if LANDED_AT in rows.columns else F.col(INGESTED_AT)
+    values = [name for name in data_columns(rows) if name not in (*keys, *last_resort)]
+    return [recency.desc(), *[named(name).asc_nulls_last() for name in (*values, SOURCE_FILE, *last_resort)]]
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[str] = ()) -> DataFrame:
-    """The newest whole row of each key.
+    """The newest whole row of each key, in the order of :func:`newest_first`."""
+    return first_per_key(rows, keys, newest_first(rows, keys, last_resort), 1, "_position").drop("_position")
 
-    Ties go to the smallest row: data columns in table order, then source file, then ``last_resort``, nulls
-    last. So the result depends neither on the order of rows nor on how they were split into batches.
+
+def merge_newest(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's newest row among ``batch`` and ``stored``, which has at most one, in a single shuffle.
+
+    ``_merge_action`` tells whether the key was ``inserted``, or its data ``updated`` or ``unchanged``.
     """
-    values = [name for name in data_columns(rows) if name not in (*keys, *last_resort)]
-    ties = [named(name).asc_nulls_last() for name in (*values, SOURCE_FILE, *last_resort)]
-    return first_per_key(rows, keys, [recency(rows).desc(), *ties], 1, "_position").drop("_position")
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+    stored_first = [F.asc_nulls_last("_stored"), *newest_first(both, keys, ["_stored"])]
+    finalists = first_per_key(both, keys, stored_first, 2, "_position").drop("_position")
+    values = F.struct(*map(named, data_columns(both.drop("_stored"))))
+    old_values = F.max(F.when(F.col("_stored"), values)).over(Window.partitionBy(*map(named, keys)))
+    action = F.when(old_values.isNull(), "inserted").when(old_values != values, "updated").otherwise("unchanged")
+    return newest_per_key(finalists.withColumn(MERGE_ACTION, action), keys, ["_stored"]).drop("_stored")
 
 
 def one_row_per_load(rows: DataFrame, key: str) -> DataFrame:

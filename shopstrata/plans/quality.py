@@ -119,32 +119,34 @@ def referential_integrity(silver: Mapping[str, DataFrame], relations: Sequence[R
 
 
 def duplicate_key_conflicts(bronze: Mapping[str, DataFrame], rules: Mapping[str, CleaningRule] = RULES) -> DataFrame:
-    """Per table, how many keys repeat, how many of these disagree, and how many even within their last load."""
+    """Per table, how many keys repeat, how many of these disagree, and how many even within their last load.
+
+    A key's rows are compared by a 64-bit fingerprint, so one narrow aggregation by key answers everything.
+    """
 
     def summarize(name: str) -> DataFrame:
-        rows, keys = convert(bronze[name], rules[name]), rules[name].keys
-        contents = rows.groupBy(*map(named, data_columns(rows))).agg(
-            F.count("*").alias("_rows"), F.max(INGESTED_AT).alias("_last_seen")
-        )
-        loads = contents.groupBy(*keys, "_last_seen").agg(
-            F.sum("_rows").alias("_rows"), F.count("*").alias("_contents")
-        )
-        per_key = loads.groupBy(*keys).agg(
-            F.sum("_rows").alias("_rows"),
-            F.sum("_contents").alias("_contents"),
-            F.max_by("_contents", "_last_seen").alias("_latest_contents"),
+        rows, keys = convert(bronze[name], rules[name]), [quoted(key) for key in rules[name].keys]
+        # The hash skips nulls, so it is also told where they are.
+        content = ", ".join(f"{value}, isnull({value})" for value in map(quoted, data_columns(rows)))
+        prints = rows.selectExpr(*keys, f"xxhash64({content}) AS _print", f"unix_micros({INGESTED_AT}) AS _load")
+        per_key = prints.groupBy(keys).agg(
+            F.expr("count(*) AS _rows"),
+            F.expr("min(_print) != max(_print) AS _conflicting"),
+            F.expr("min(struct(-_load, _print))._print != max(struct(_load, _print))._print AS _tied"),
         )
-        return per_key.agg(
-            F.lit(name).alias("table_name"),
-            F.sum("_rows").alias("raw_rows"),
-            F.count("*").alias("distinct_keys"),
-            F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-            F.count_if(F.col("_contents") > 1).alias("conflicting_keys"),
-            F.count_if(F.col("_latest_contents") > 1).alias("tied_keys"),
-            F.max("_rows").alias("most_rows_per_key"),
-        )
-
-    return union_all(map(summarize, bronze)).fillna(0)
+        return per_key.select(F.lit(name).alias("table_name"), "_rows", "_conflicting", "_tied")
+
+    all_keys = union_all(map(summarize, bronze))
+    counts = all_keys.groupBy("table_name").agg(
+        F.sum("_rows").alias("raw_rows"),
+        F.count("*").alias("distinct_keys"),
+        F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
+        F.count_if("_conflicting").alias("conflicting_keys"),
+        F.count_if("_tied").alias("tied_keys"),
+        F.max("_rows").alias("most_rows_per_key"),
+    )
+    names = local_frame(counts.sparkSession, [(name,) for name in bronze], "table_name string")
+    return names.join(counts, "table_name", "left").fillna(0)
 
 
 def with_item_faults(order_items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:

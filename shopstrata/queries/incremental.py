@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT
+from shopstrata.columns import INGESTED_AT, MERGE_ACTION, MERGE_ID
 from shopstrata.jobs import merge, sales_mart
 from shopstrata.operators.history import VERSION
 from shopstrata.operators.joins import join_null_safe
@@ -20,12 +21,12 @@ def upsert_order_items(
 ) -> DataFrame:
     """Store the silver items as of ``batch_from``, merge the later rows in, and tell what happened to each."""
     snapshot = Snapshot(spark, data_dir)
-    lake, raw, rule = snapshot.lakehouse(), snapshot.raw("order_items"), RULES["order_items"]
-    target = lake.silver("order_items")
-    merge.upsert(target, convert(raw.where(ingested_before(batch_from)), rule), rule.keys)
-    actions = merge.merge_into_silver(lake, "order_items", raw.where(~ingested_before(batch_from)))
-    merged = join_null_safe(target.read().select(*ITEM_COLUMNS, INGESTED_AT), actions.read(), rule.keys, "left")
-    return merged.fillna({"merge_action": "untouched"})
+    target, rule = snapshot.lakehouse().silver("order_items"), RULES["order_items"]
+    items = convert(snapshot.raw("order_items"), rule)
+    merge.upsert(target, items.where(ingested_before(batch_from)), rule.keys, "target")
+    merge.upsert(target, items.where(~ingested_before(batch_from)), rule.keys, "batch")
+    action = F.when(F.col(MERGE_ID) == "batch", F.col(MERGE_ACTION)).otherwise("untouched")
+    return target.read().select(*ITEM_COLUMNS, INGESTED_AT, action.alias("merge_action"))
 
 
 def capture_order_changes(

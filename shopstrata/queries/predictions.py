@@ -44,5 +44,5 @@ def predict_negative_reviews(spark: SparkSession, data_dir: str, cutoff: datetim
 
 
 def _deliveries(snapshot: Snapshot) -> DataFrame:
-    orders, *others = snapshot.cleaned("orders", "order_items", "products", "customers", "sellers")
+    orders, *others = snapshot.cleaned("orders", "order_items", "customers", "sellers")
     return delivery.order_features(delivery.completed_deliveries(orders), *others, snapshot.geography())

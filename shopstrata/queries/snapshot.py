@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstrata.columns import GOLD_AT, INGESTED_AT, MONTH, SILVER_AT
+from shopstrata.columns import BOOKKEEPING, INGESTED_AT
 from shopstrata.jobs.silver import build_silver
 from shopstrata.plans.cleaning import RULES, clean
 from shopstrata.plans.dimensions import dim_geography
@@ -28,7 +28,7 @@ def ingested_before(moment: datetime) -> Column:
 
 def stored_rows(table: Table) -> DataFrame:
     """A table's rows without the columns that only say when and where they were stored."""
-    return table.read().drop(SILVER_AT, GOLD_AT, MONTH)
+    return table.read().drop(*BOOKKEEPING)
 
 
 @dataclass(frozen=True)

@@ -6,22 +6,25 @@ WITH records AS (
     UNION ALL SELECT 'geolocation', to_json(t) FROM ${clean_geolocation} t
     UNION ALL SELECT 'sellers', to_json(t) FROM ${clean_sellers} t
     UNION ALL SELECT 'category_translation', to_json(t) FROM ${clean_category_translation} t
+), layout AS (
+    SELECT table_name[5:] AS table_name, column_name, ordinal_position::INT AS column_position,
+        CASE
+            WHEN column_name IN ('shipping_limit_date', 'review_creation_date', 'review_answer_timestamp')
+                THEN 'timestamp'
+            WHEN column_name IN ('price', 'freight_value', 'payment_value', 'geolocation_lat', 'geolocation_lng')
+                THEN 'double'
+            ELSE 'string'
+        END AS data_type
+    FROM information_schema.columns
+    WHERE starts_with(table_name, 'raw_') AND table_name NOT IN ('raw_orders', 'raw_products')
+        AND NOT starts_with(column_name, '_')
 ), cells AS (
-    SELECT table_name, record, unnest(json_keys(record)) AS column_name,
-        generate_subscripts(json_keys(record), 1)::INT AS column_position
-    FROM records
+    SELECT layout.*, record, record ->> column_name AS cell
+    FROM layout LEFT JOIN records USING (table_name)
 )
-SELECT table_name, column_name, column_position,
-    CASE
-        WHEN column_name IN ('shipping_limit_date', 'review_creation_date', 'review_answer_timestamp')
-            THEN 'timestamp'
-        WHEN column_name IN ('price', 'freight_value', 'payment_value', 'geolocation_lat', 'geolocation_lng')
-            THEN 'double'
-        ELSE 'string'
-    END AS data_type,
-    count(*) AS row_count,
-    count(*) - count(record ->> column_name) AS null_count,
-    count(DISTINCT record ->> column_name) AS distinct_values
+SELECT table_name, column_name, column_position, data_type,
+    count(record) AS row_count,
+    count(record) - count(cell) AS null_count,
+    if(data_type = 'double', count(DISTINCT try_cast(cell AS DOUBLE)), count(DISTINCT cell)) AS distinct_values
 FROM cells
-WHERE NOT starts_with(column_name, '_')
-GROUP BY ALL
+GROUP BY table_name, column_name, column_position, data_type

@@ -36,6 +36,7 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # The jobs add no jars, so streams can share one class loader instead of each compiling its code anew.
     "spark.sql.artifact.isolation.enabled": "false",
 }

@@ -178,8 +178,9 @@ def _scan_csv(
         lineSep="\n",
         columnNameOfCorruptRecord="original_text",
     )
-    # Told about CRLF, the reader would also rewrite it inside quotes, and it allows one line end per file.
-    # So lines are cut at LF, and the CR that this leaves on a record's last field is removed here.
+    # The reader knows one line end per file, and if left to detect it, also rewrites CRLF inside quotes. So lines
+    # are cut at LF, and the CR that this leaves on a record's last field is removed here. The price is that a
+    # quoted value loses a final lone CR if the field after it is empty or missing.
     followers = [*fields[1:], "NULL"]
     values = [
         F.expr(

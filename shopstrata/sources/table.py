@@ -77,7 +77,7 @@ class Table:
             rows = rows.where(F.col(BATCH).cast("string") != without_batch)
         rows = rows.selectExpr(*columns)
         if description.staged:
-            replaced = in_partitions(F.col(description.partition_by), description.staged_partitions)
+            replaced = in_partitions(description.partition_by, description.staged_partitions)
             rows = rows.where(~replaced).union(reader.parquet(self._staging_path))
         if description.adopted_path:
             rows = reader.parquet(description.adopted_path).selectExpr(*columns).union(rows)

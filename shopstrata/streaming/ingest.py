@@ -9,7 +9,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, LANDED_AT, MALFORMED, RUN_ID, SOURCE_FILE, data_columns, named
+from shopstrata.columns import INGESTED_AT, LANDED_AT, LINEAGE, MALFORMED, RUN_ID, SOURCE_FILE, data_columns, named
 from shopstrata.session import concurrently
 from shopstrata.sources import files, landing
 from shopstrata.sources.audit import LoadOutcome, clip_error, ensure_audit_log, record_load
@@ -20,7 +20,6 @@ from shopstrata.streaming.batches import drain_available
 logger = logging.getLogger(__name__)
 
 FILES_PER_BATCH = 10_000
-LINEAGE = [INGESTED_AT, SOURCE_FILE, LANDED_AT, RUN_ID]
 
 
 @dataclass(frozen=True)

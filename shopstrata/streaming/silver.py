@@ -16,7 +16,7 @@ def stream_into_silver(lake: Lakehouse, name: str, rule: CleaningRule | None = N
     drain_available(
         convert(lake.bronze(name).stream(), rule),
         lake.checkpoint(f"silver_{name}"),
-        lambda rows, _: upsert(table, rows, rule.keys),
+        lambda rows, batch: upsert(table, rows, rule.keys, batch),
     )
     return table
 

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    """The folder that holds the sample snapshots ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,19 +1,57 @@
 """Helpers for building small inputs and comparing results."""
 
+import csv
 import math
+import textwrap
+from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+from shopstrata.plans.cleaning import RULES, clean
+from shopstrata.session import local_frame
+from tests.snapshots import COLUMNS
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
 
 
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def bronze(spark: SparkSession, dataset: str, text: str, loaded: str = "2024-01-01") -> DataFrame:
+    """Bronze rows from CSV text. Columns that it omits are null; a column ``loaded`` gives each row's own load."""
+    names = list(COLUMNS[dataset])
+    rows = [
+        (*[record.get(name) or None for name in names], utc(record.get("loaded", loaded)), "sample.csv")
+        for record in csv.DictReader(textwrap.dedent(text).strip("\n").splitlines())
+    ]
+    schema = "".join(f"{name} string, " for name in names) + "_ingestion_timestamp timestamp, _source_file string"
+    return local_frame(spark, rows, schema).coalesce(1)
+
+
+def silver(spark: SparkSession, dataset: str, text: str) -> DataFrame:
+    return clean(bronze(spark, dataset, text), RULES[dataset])
+
+
+def land(folder: Path, files: dict[str, str]) -> None:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+
+
+def stored_files(path: str) -> set[str]:
+    """The Parquet files of a table, relative to its folder. Spark never gives two writes the same file name."""
+    return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
+
+
 def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table of a snapshot folder."""
     connection = duckdb.connect()
@@ -24,20 +62,20 @@ def duckdb_over(folder: Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def _without_zones(table: pa.Table) -> pa.Table:
+def _as_table(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     types = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, types, strict=True)))
 
 
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value + 0.0:.5f}" for value in row if isinstance(value, float)]
+    return exact, [f"{value + 0.0:.5f}" if isinstance(value, float) else "" for value in row]
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with times as naive UTC."""
-    table = _without_zones(result.toArrow() if isinstance(result, DataFrame) else result)
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_order)
+    return sorted(zip(*(column.to_pylist() for column in _as_table(result).columns), strict=True), key=_order)
 
 
 def _same_value(left, right) -> bool:
@@ -55,10 +93,9 @@ def assert_rows(result: DataFrame | pa.Table, expected: DataFrame | list[tuple])
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, connection: duckdb.DuckDBPyConnection, statement: str) -> None:
     """The same column names, types and rows as an SQL statement."""
-    found = _without_zones(result.toArrow())
-    wanted = _without_zones(connection.sql(statement).to_arrow_table())
+    found, wanted = _as_table(result), _as_table(connection.sql(statement).to_arrow_table())
     assert found.schema == wanted.schema, f"{found.schema}\n!=\n{wanted.schema}"
     assert_rows(found, rows_of(wanted))
 
@@ -66,11 +103,11 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
 def executed_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the query."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return result._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0]
 
 
 @contextmanager
-def session_settings(spark, settings: dict[str, str]):
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     previous = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
@@ -79,3 +116,19 @@ def session_settings(spark, settings: dict[str, str]):
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
+    """Expect the block to be killed as soon as ``owner.name`` has run to its end ``calls`` times."""
+    original, finished = getattr(owner, name), []
+
+    def run_then_stop(*args, **kwargs):
+        finished.append(original(*args, **kwargs))
+        if len(finished) >= calls:
+            raise Stop
+        return finished[-1]
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, name, run_then_stop)
+        yield
