@@ -10,7 +10,18 @@ from pyspark.sql import DataFrame
 
 from shopstrata.columns import stamp_layer
 from shopstrata.models import forecast, zones
-from shopstrata.plans import buyers, dimensions, facts, logistics, marts, reconciliation, reviews, sales, sellers
+from shopstrata.plans import (
+    buyers,
+    dimensions,
+    facts,
+    inventory,
+    logistics,
+    marts,
+    reconciliation,
+    reviews,
+    sales,
+    sellers,
+)
 from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
@@ -67,10 +78,12 @@ REPORTS = (
     GoldTable(sellers.seller_revenue_as_of_sale, ("orders", "order_items"), bronze=("raw_sellers",)),
     GoldTable(reviews.reviews_by_lateness, ("orders", "order_reviews")),
     GoldTable(buyers.buyer_cohort_retention, ("orders", "customers")),
+    GoldTable(buyers.buyer_segments, ("orders", "order_payments", "customers")),
     GoldTable(buyers.daily_buyer_sketches, ("orders", "customers")),
     GoldTable(buyers.approx_distinct_buyers, gold=("daily_buyer_sketches",)),
     GoldTable(buyers.resolve_buyer_identities, bronze=("raw_customers",)),
     GoldTable(logistics.freight_by_distance, ("orders", "order_items", "customers", "sellers"), ("dim_geography",)),
+    GoldTable(logistics.delivery_stage_hours, ("orders", "customers")),
     GoldTable(logistics.open_orders_daily, ("orders", "customers")),
     GoldTable(logistics.approx_delivery_percentiles, ("orders", "customers")),
     GoldTable(reconciliation.reconcile_order_payments, ("orders", "order_items", "order_payments")),
@@ -83,7 +96,10 @@ REPORTS = (
     GoldTable(forecast.forecast_category_sales, gold=("mart_sales_performance",)),
 )
 
-GOLD_GROUPS = {"marts": MARTS, "star_schema": STAR_SCHEMA, "reports": REPORTS}
+# Needs a dataset beyond the usual nine, with a cleaning rule of its own.
+INVENTORY = (GoldTable(inventory.inventory_analytics, ("stock_receipts", "order_items", "products", "sellers")),)
+
+GOLD_GROUPS = {"marts": MARTS, "star_schema": STAR_SCHEMA, "reports": REPORTS, "inventory": INVENTORY}
 GOLD_TABLES = {table.name: table for group in GOLD_GROUPS.values() for table in group}
 
 

@@ -48,15 +48,15 @@ def _find_centres(prefixes: DataFrame, zones: int) -> list[Position]:
     ordered = positions.repartition(math.ceil(count / POSITIONS_PER_TASK), *axes).sortWithinPartitions(*axes)
     k_means = KMeans(k=zones, seed=SEED, weightCol="weight", maxIter=MAX_ITERATIONS, tol=SETTLED_DEGREES)
     model = k_means.fit(ordered.select(array_to_vector(F.array(*axes)).alias("features"), "weight"))
-    return _settle(positions, [tuple(centre.tolist()) for centre in model.clusterCenters()], zones)
+    return _settle(positions, [_rounded(centre) for centre in model.clusterCenters()], zones)
 
 
 def _settle(positions: DataFrame, centres: list[Position], zones: int) -> list[Position]:
     """Continue k-means until it has converged with all zones in use, which MLlib does not promise."""
     means = [F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in ("latitude", "longitude")]
     for _ in range(MAX_ITERATIONS):
-        assigned = positions.withColumn("zone", _nearest(centres))
-        moved = {number: tuple(mean) for number, *mean in assigned.groupBy("zone.zone_number").agg(*means).collect()}
+        zone_means = positions.groupBy(_nearest(centres)["zone_number"].alias("number")).agg(*means)
+        moved = {number: _rounded(mean) for number, *mean in zone_means.collect()}
         shift = max(math.dist(mean, centres[number - 1]) for number, mean in moved.items())
         if len(moved) == zones and shift <= SETTLED_DEGREES:
             return centres
@@ -68,6 +68,11 @@ def _settle(positions: DataFrame, centres: list[Position], zones: int) -> list[P
     raise RuntimeError(f"The zones did not settle in {MAX_ITERATIONS} iterations.")
 
 
+def _rounded(position: Sequence[float]) -> Position:
+    """A position without its last digits, which depend on the order in which it was summed."""
+    return round(float(position[0]), 9), round(float(position[1]), 9)
+
+
 def _nearest(centres: Sequence[Position]) -> Column:
     options = [
         F.struct(

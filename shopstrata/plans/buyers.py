@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.functions.measures import PURCHASED_AT, month_of, sale_date
+from shopstrata.functions.measures import PURCHASED_AT, cents, month_of, sale_date
 from shopstrata.operators.components import connected_components
 from shopstrata.operators.joins import lookup
 from shopstrata.operators.sketches import distinct_sketch
@@ -11,6 +11,7 @@ from shopstrata.plans.details import delivered_only
 from shopstrata.scratch import materialize
 
 BUYER = "customer_unique_id"
+ACTIVE_DAYS = 90
 TRAILING_DAYS = 30
 
 
@@ -30,6 +31,36 @@ def buyer_cohort_retention(orders: DataFrame, customers: DataFrame) -> DataFrame
     )
 
 
+def buyer_segments(orders: DataFrame, order_payments: DataFrame, customers: DataFrame) -> DataFrame:
+    """How recently, how often and for how much each buyer had orders delivered, and the segment that follows.
+
+    Recency counts back from the latest sale date of any order. Up to ``ACTIVE_DAYS``, a buyer is ``new`` with one
+    order and ``loyal`` with more; after that, ``lapsed`` with one and ``at_risk`` with more.
+    """
+    dated = orders.where(F.col(PURCHASED_AT).isNotNull())
+    paid = order_payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
+    accounts = (
+        delivered_only(dated)
+        .select("order_id", "customer_id", sale_date().alias("sale_date"))
+        .join(paid, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(F.max("sale_date").alias("last_sale"), F.count("*").alias("orders"), F.sum("paid").alias("paid"))
+    )
+    buyers = (
+        accounts.join(customers.select("customer_id", BUYER).dropna(), "customer_id")
+        .groupBy(BUYER)
+        .agg(
+            F.max("last_sale").alias("last_sale_date"),
+            F.sum("orders").alias("order_count"),
+            cents(F.sum("paid")).alias("total_paid"),
+        )
+        .withColumn("recency_days", F.datediff(dated.agg(F.max(sale_date())).scalar(), "last_sale_date"))
+    )
+    is_active, came_back = F.col("recency_days") <= ACTIVE_DAYS, F.col("order_count") > 1
+    segment = F.when(is_active & came_back, "loyal").when(is_active, "new").when(came_back, "at_risk")
+    return buyers.withColumn("segment", segment.otherwise("lapsed"))
+
+
 def daily_buyer_sketches(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Per sale date, the orders in any status and a summary of their buyers that can be combined with others."""
     return (

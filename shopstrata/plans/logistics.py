@@ -1,10 +1,21 @@
 """Reports on deliveries."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstrata.functions.geo import great_circle_km
-from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days, late_flag, sale_date
+from shopstrata.functions.measures import (
+    DELIVERED_AT,
+    PROMISED_AT,
+    PURCHASED_AT,
+    SHIPPED_AT,
+    delivery_days,
+    late_flag,
+    month_of,
+    sale_date,
+)
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.details import customer_orders, delivered_only
 from shopstrata.plans.dimensions import with_coordinates
@@ -12,6 +23,9 @@ from shopstrata.scratch import materialize
 
 STATE = "customer_state"
 
+MILESTONES = (PURCHASED_AT, "order_approved_at", SHIPPED_AT, DELIVERED_AT)
+STAGES = ("avg_approval_hours", "avg_handling_hours", "avg_transit_hours")
+
 BAND_KM = 250
 PERCENTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 
@@ -60,6 +74,24 @@ def approx_delivery_percentiles(orders: DataFrame, customers: DataFrame) -> Data
     )
 
 
+def delivery_stage_hours(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where deliveries spend their time, by month and customer state, with late ones apart from punctual ones.
+
+    The stages lead from purchase to approval, from there to the carrier, and on to the customer. Each mean
+    skips the orders that lack one of its two times or have them in the wrong order.
+    """
+    deliveries = delivered_only(orders).select("customer_id", PROMISED_AT, *MILESTONES)
+    means = [
+        F.avg(F.when(F.col(start) <= F.col(end), F.timestamp_diff("SECOND", start, end) / 3600)).alias(stage)
+        for stage, (start, end) in zip(STAGES, pairwise(MILESTONES), strict=True)
+    ]
+    return (
+        lookup(deliveries, customers.select("customer_id", STATE), "customer_id")
+        .groupBy(month_of(PURCHASED_AT).alias("sale_month"), STATE, late_flag().alias("is_delayed"))
+        .agg(F.count("*").alias("order_count"), *means)
+    )
+
+
 def open_orders_daily(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The orders on their way at the end of each day, the overdue ones and the oldest, by customer state.
 

@@ -49,6 +49,11 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return buyers.buyer_cohort_retention(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
 
 
+def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's recency, frequency and spend, and whether they are new, loyal, at risk or lapsed."""
+    return buyers.buyer_segments(*Snapshot(spark, data_dir).cleaned("orders", "order_payments", "customers"))
+
+
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of each day's buyers, and estimate from these the buyers of longer periods."""
     snapshot = Snapshot(spark, data_dir)
@@ -68,6 +73,11 @@ def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return logistics.freight_by_distance(*silver, snapshot.geography())
 
 
+def delivery_stage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether late deliveries lose their time in approval, at the seller or with the carrier."""
+    return logistics.delivery_stage_hours(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
+
+
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery backlog at the end of each day."""
     return logistics.open_orders_daily(*Snapshot(spark, data_dir).cleaned("orders", "customers"))

@@ -16,6 +16,11 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(spark, data_dir, lambda lake: silver.stream_into_silver(lake, "orders"), ["orders"])
 
 
+def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type 2 history of customer addresses, extended batch by batch instead of rebuilt."""
+    return _replay(spark, data_dir, lambda lake: silver.stream_into_history(lake, "customers"), ["customers"])
+
+
 def stream_new_geolocation_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geolocation point, passed on once when it first arrives."""
     return _replay(spark, data_dir, silver.stream_new_points, ["geolocation"])

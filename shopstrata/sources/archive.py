@@ -6,27 +6,42 @@ Unpacking it rebuilds the landing zone, for example to load the files of product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.scratch import materialize, scratch_folder
 from shopstrata.sources import files, task_io
 
 _LEAVES_BASE_FOLDER = r"^/|(^|/)\.\.(/|\z)"
 
 
-def _target_path(archive: DataFrame, base_path: str) -> Column:
-    return F.concat(F.lit(files.qualified(archive.sparkSession, base_path) + "/"), "file_path")
-
-
 def unpack(archive: DataFrame, base_path: str) -> None:
     """Write every archived file, unchanged, under ``base_path``. The executors do the writing."""
     refusal = F.raise_error(F.concat(F.lit("Not a path inside the landing zone: "), "file_path"))
-    path = F.when(F.col("file_path").rlike(_LEAVES_BASE_FOLDER), refusal).otherwise(
-        _target_path(archive, base_path)
-    )
-    contents = archive.select(path.alias("path"), F.col("file_text").cast("binary").alias("content"))
-    contents.mapInArrow(task_io.write_files, "path string").write.format("noop").mode("append").save()
+    path = F.when(F.col("file_path").rlike(_LEAVES_BASE_FOLDER), refusal).otherwise(_target_path(archive, base_path))
+    contents = archive.select(path.alias("path"), F.col("file_text").alias("content"))
+    if task_io.can_reach(files.qualified(archive.sparkSession, base_path)):
+        contents.mapInArrow(task_io.write_files, "path string").write.format("noop").mode("append").save()
+    else:
+        _write_and_rename(contents)
 
 
 def arrival_times(archive: DataFrame, base_path: str) -> DataFrame:
     """When each unpacked file first landed (``path``, ``landed_at``); its new copy no longer tells."""
-    return archive.select(
-        _target_path(archive, base_path).alias("path"), F.col("modified_at").alias("landed_at")
-    )
+    return archive.select(_target_path(archive, base_path).alias("path"), F.col("modified_at").alias("landed_at"))
+
+
+def _target_path(archive: DataFrame, base_path: str) -> Column:
+    return F.concat(F.lit(files.qualified(archive.sparkSession, base_path) + "/"), "file_path")
+
+
+def _write_and_rename(contents: DataFrame) -> None:
+    """For a file system that only Spark can reach, and that also holds the scratch folder.
+
+    Spark's writer chooses its own file names, so each file is renamed afterwards. It also ends a last line
+    that had no line end, which changes no record.
+    """
+    spark = contents.sparkSession
+    numbered = materialize(contents.withColumn("number", F.monotonically_increasing_id()))
+    folder = scratch_folder(spark, "files")
+    numbered.select("number", F.regexp_replace("content", r"\n\z", "")).write.partitionBy("number").text(folder)
+    for number, path in numbered.select("number", "path").toLocalIterator():
+        [name] = files.matching_names(spark, f"{folder}/number={number}/part-*")
+        files.rename(spark, f"{folder}/number={number}/{name}", path)

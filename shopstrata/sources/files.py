@@ -25,6 +25,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a path that is not taken yet, on the same file system."""
+    (system, location), (_, target) = locate(spark, path), locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
+        raise OSError(f"Cannot rename {path} to {new_path}.")
+
+
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and holds anything."""
     system, location = locate(spark, folder)

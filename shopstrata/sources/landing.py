@@ -25,6 +25,7 @@ from shopstrata.sources.manifest import Dataset, Manifest
 _ANY_FILE_AGE = "36500d"
 
 _HEADERS_PER_TASK = 256
+_MAX_HEADER_BYTES = 1 << 20
 
 _NO_RECORDS = f"{SOURCE_FILE} string, {LANDED_AT} timestamp"
 _MALFORMED_TYPE = "struct<record_text: string, reason: string>"
@@ -41,14 +42,14 @@ def locate(spark: SparkSession, base_path: str, dataset: Dataset) -> str | None:
 
 def list_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """``path`` and ``landed_at`` of a dataset's files in a folder, a pattern or a single file."""
-    return _listing(spark.read, location, dataset)
+    return _whole_files(spark.read, location, dataset).select("path", "landed_at")
 
 
 def stream_files(spark: SparkSession, location: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """Like :func:`list_files`, as a stream that reports each path once."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
     limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    return _listing(reader.options(**limits), location, dataset)
+    return _whole_files(reader.options(**limits), location, dataset).select("path", "landed_at")
 
 
 def paths_of(listing: DataFrame) -> list[str]:
@@ -58,12 +59,15 @@ def paths_of(listing: DataFrame) -> list[str]:
 
 def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """``table_name``, ``path``, ``landed_at`` and ``header`` of every landed CSV file that has a header."""
-    listings = [local_frame(spark, [], "table_name string, path string, landed_at timestamp, delimiter string")]
+    schema = "table_name string, path string, landed_at timestamp, delimiter string, first_bytes binary"
+    listings = [local_frame(spark, [], schema)]
+    is_reachable = task_io.can_reach(files.qualified(spark, manifest.landing_base_path))
     for dataset in manifest.datasets:
         location = locate(spark, manifest.landing_base_path, dataset)
         if location and dataset.format == "csv" and dataset.has_header:
+            listing = (list_files if is_reachable else _list_with_first_bytes)(spark, location, dataset)
             entry = {"table_name": F.lit(dataset.table_name), "delimiter": F.lit(dataset.delimiter)}
-            listings.append(list_files(spark, location, dataset).withColumns(entry))
+            listings.append(listing.withColumns(entry))
     return _with_headers(union_all(listings).coalesce(parallelism(spark)))
 
 
@@ -116,22 +120,33 @@ def relative_source_file(spark: SparkSession, base_path: str) -> Column:
     return F.substr(SOURCE_FILE, F.lit(len(files.qualified(spark, base_path)) + 2))
 
 
-def _listing(reader: DataFrameReader | DataStreamReader, location: str, dataset: Dataset) -> DataFrame:
+def _whole_files(reader: DataFrameReader | DataStreamReader, location: str | list[str], dataset: Dataset) -> DataFrame:
+    """One row per file. No file is opened unless its ``content`` is selected."""
     found = reader.format("binaryFile").options(pathGlobFilter=dataset.name_filter, recursiveFileLookup=True)
-    return found.load(location).select("path", F.col("modificationTime").alias("landed_at"))
+    return found.load(location).withColumnRenamed("modificationTime", "landed_at")
+
+
+def _list_with_first_bytes(spark: SparkSession, location: str | list[str], dataset: Dataset) -> DataFrame:
+    """For a file system that only Spark can reach. It has to read each file in full to hand over its start."""
+    first_bytes = F.substring("content", 1, _MAX_HEADER_BYTES).alias("first_bytes")
+    return _whole_files(spark.read, location, dataset).select("path", "landed_at", first_bytes)
 
 
 def _with_headers(listing: DataFrame) -> DataFrame:
-    """Replace each file's ``delimiter`` by ``header``, the fields of its first record. Empty files drop out."""
-    schema = StructType([*listing.schema, StructField("header", ArrayType(StringType()))])
+    """Replace ``delimiter`` and ``first_bytes`` by ``header``, a file's first record. Empty files drop out."""
+    schema = StructType([*listing.drop("first_bytes").schema, StructField("header", ArrayType(StringType()))])
     return listing.mapInArrow(task_io.add_first_records, schema).where("size(header) > 0").drop("delimiter")
 
 
 def _paths_by_header(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> dict[tuple, list[str]]:
     """Group CSV files by their column names, which are blank for a dataset without headers."""
-    listing = local_frame(spark, [(path, dataset.delimiter) for path in paths], "path string, delimiter string")
+    if task_io.can_reach(paths[0]):
+        listing = local_frame(spark, [(path, None) for path in paths], "path string, first_bytes binary")
+        listing = listing.coalesce(math.ceil(len(paths) / _HEADERS_PER_TASK))
+    else:
+        listing = _list_with_first_bytes(spark, [_literal(path) for path in paths], dataset).drop("landed_at")
     layouts = defaultdict(list)
-    for path, header in _with_headers(listing.coalesce(math.ceil(len(paths) / _HEADERS_PER_TASK))).collect():
+    for path, header in sorted(_with_headers(listing.withColumn("delimiter", F.lit(dataset.delimiter))).collect()):
         layouts[tuple(header) if dataset.has_header else ("",) * len(header)].append(path)
     return layouts
 

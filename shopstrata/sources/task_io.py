@@ -19,34 +19,39 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
+
 # Python's CSV reader splits at single characters, so this one stands in for a longer delimiter.
 _UNIT_SEPARATOR = "\x1f"
 
 
-def _locate(path: str, known_folders: dict) -> tuple[pyarrow.fs.FileSystem, str]:
-    folder, name = posixpath.split(path)
-    if folder not in known_folders:
-        scheme, _, rest = folder.partition(":")
-        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-        known_folders[folder] = pyarrow.fs.FileSystem.from_uri(uri)
-    system, inner_folder = known_folders[folder]
-    return system, f"{inner_folder}/{name}"
-
-
-def _first_record(system: pyarrow.fs.FileSystem, path: str, delimiter: str) -> list[str]:
-    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace", newline="") as text:
-        lines = (line.replace(delimiter, _UNIT_SEPARATOR) for line in text)
-        first = next(filter(None, csv.reader(lines, delimiter=_UNIT_SEPARATOR)), [])
-    return [value.replace(_UNIT_SEPARATOR, delimiter) for value in first]
+def can_reach(path: str) -> bool:
+    """Whether Arrow knows the path's file system and has access. It does not see Hadoop's settings."""
+    try:
+        system, inner_path = _locate(path, {})
+        system.get_file_info(inner_path)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
 
 
 def add_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``header``: the first CSV record of the file at ``path``, split at ``delimiter``; empty if it has none."""
+    """Add ``header``: the first CSV record of the file at ``path``, split at ``delimiter``; empty if it has none.
+
+    Where ``first_bytes`` holds the start of a file already, the file is not opened.
+    """
     folders = {}
+
+    def header(file: dict) -> list[str]:
+        if file["first_bytes"] is not None:
+            compression = _COMPRESSIONS.get(posixpath.splitext(file["path"])[1])
+            return _first_record(pa.input_stream(memoryview(file["first_bytes"]), compression), file["delimiter"])
+        system, inner_path = _locate(file["path"], folders)
+        return _first_record(system.open_input_stream(inner_path), file["delimiter"])
+
     for batch in batches:
-        listed = zip(batch["path"].to_pylist(), batch["delimiter"].to_pylist(), strict=True)
-        headers = [_first_record(*_locate(path, folders), delimiter) for path, delimiter in listed]
-        yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
+        headers = [header(file) for file in batch.select(["path", "delimiter", "first_bytes"]).to_pylist()]
+        yield batch.drop_columns("first_bytes").append_column("header", pa.array(headers, pa.list_(pa.string())))
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,3 +66,20 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with system.open_output_stream(inner_path, compression=None) as target:
                 target.write(content.as_buffer())
         yield batch.select(["path"])
+
+
+def _locate(path: str, known_folders: dict) -> tuple[pyarrow.fs.FileSystem, str]:
+    folder, name = posixpath.split(path)
+    if folder not in known_folders:
+        scheme, _, rest = folder.partition(":")
+        uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+        known_folders[folder] = pyarrow.fs.FileSystem.from_uri(uri)
+    system, inner_folder = known_folders[folder]
+    return system, f"{inner_folder}/{name}"
+
+
+def _first_record(stream: pa.NativeFile, delimiter: str) -> list[str]:
+    with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
+        lines = (line.replace(delimiter, _UNIT_SEPARATOR) for line in text)
+        first = next(filter(None, csv.reader(lines, delimiter=_UNIT_SEPARATOR)), [])
+    return [value.replace(_UNIT_SEPARATOR, delimiter) for value in first]

@@ -1,13 +1,16 @@
 """Loading landed files into bronze."""
 
+import gzip
 import json
 import os
 import uuid
 
 import pytest
 
-from shopstrata import Dataset, Lakehouse, Manifest
+from shopstrata import Dataset, Lakehouse, Manifest, scratch
+from shopstrata.sources.archive import unpack
 from shopstrata.sources.audit import AUDIT_SCHEMA, audit_log
+from shopstrata.sources.landing import read_headers
 from shopstrata.sources.manifest import ManifestError
 from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 from tests.support import assert_rows, land, stored_files, utc
@@ -108,6 +111,21 @@ def test_malformed_records_go_to_quarantine_once(lake, zone):
     assert_rows(set_aside, [("2", "short"), ("3,c,surplus", "long")])
 
 
+def test_a_file_system_that_only_spark_can_reach(spark, tmp_path, monkeypatch):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: "viewfs://shop/data/scratch")
+    lake, zone = Lakehouse(spark, "viewfs://shop/data/lake"), "viewfs://shop/data/landing"
+    files = {"notes/a b.csv": "id,text\r\n1,a\r\n", "notes/b.csv": "text,id\nb,2", "notes/empty.csv": ""}
+    unpack(spark.createDataFrame(files.items(), "file_path string, file_text string"), zone)
+    assert (tmp_path / "landing/notes/a b.csv").read_bytes().decode() == files["notes/a b.csv"]
+
+    (tmp_path / "landing/notes/c.csv.gz").write_bytes(gzip.compress(b"id\n3\n"))
+    manifest = Manifest(zone, (Dataset("notes", "notes*.csv*"),))
+    ingest_manifest(lake, manifest)
+    assert_rows(lake.bronze("notes").read().select("id", "text"), [("1", "a"), ("2", "b"), ("3", None)])
+    assert_rows(read_headers(spark, manifest).select("header"), [(["id", "text"],), (["text", "id"],), (["id"],)])
+
+
 def test_the_manifest_is_read_from_json(lake, zone, tmp_path):
     entry = {"table_name": "notes", "file_pattern": "notes*.csv", "has_header": "true", "delimiter": ";"}
     manifest = json.dumps({"source_system": "shop", "landing_base_path": f"{zone}/", "datasets": [entry]})

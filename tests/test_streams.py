@@ -23,7 +23,7 @@ IN_ANY_ORDER = [
 ]
 IN_LOAD_ORDER = [
     ("stream_order_status_changes", silver.stream_status_changes, ["orders"], "append"),
-    ("scd2_customers", partial(silver.stream_into_history, name="customers"), ["customers"], "rewrite"),
+    ("stream_customer_history", partial(silver.stream_into_history, name="customers"), ["customers"], "rewrite"),
 ]
 
 
