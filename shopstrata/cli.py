@@ -1,10 +1,12 @@
 """The command line: one command per job, for a scheduler or a person to run on an environment.
 
 A command exits with 1 if a dataset failed to load or a rule was not met, after doing all the rest of its work.
+It exits with 2 if it could not do its work, for example because a file or table that it needs is missing.
 """
 
 import argparse
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
@@ -20,7 +22,8 @@ from shopstrata.session import build_session
 from shopstrata.sources.audit import FAILED, LoadOutcome
 from shopstrata.sources.catalog import register_views
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT, LAYERS, Lakehouse
-from shopstrata.sources.manifest import read_manifest
+from shopstrata.sources.manifest import ManifestError, read_manifest
+from shopstrata.sources.table import TableNotReady
 from shopstrata.streaming import marts as mart_streams
 from shopstrata.streaming import silver as silver_streams
 from shopstrata.streaming.ingest import FILES_PER_BATCH, LoadOptions, ingest_manifest
@@ -43,9 +46,13 @@ STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    lake = Lakehouse(build_session(f"shopstrata {arguments.command}"), arguments.root, arguments.env)
-    with temporary_scratch(lake.spark):
-        return arguments.run(lake, arguments) or 0
+    spark = build_session(f"shopstrata {arguments.command}")
+    try:
+        with temporary_scratch(spark):
+            return arguments.run(Lakehouse(spark, arguments.root, arguments.env), arguments) or 0
+    except (ManifestError, TableNotReady, silver.UnreadableValues, FileNotFoundError, FileExistsError) as error:
+        print(f"shopstrata: {error}", file=sys.stderr)
+        return 2
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -67,6 +67,9 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write a draft and move it into place, so that a stop never leaves half a file."""
     system, location = locate(spark, path)
     draft = location.suffix(".draft")
+    if system.exists(draft) and not system.exists(location) and last_written(spark, path) is not None:
+        # An earlier write stopped just short of its end, so its draft is the only copy.
+        system.rename(draft, location)
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content, indent=2).encode())

@@ -55,8 +55,8 @@ class Lakehouse:
 
     def table_names(self, layer: str) -> list[str]:
         """The tables that exist in a layer."""
-        descriptions = files.matching_names(self.spark, f"{self._folder(layer)}/*.json")
-        names = [name.removesuffix(".json") for name in descriptions]
+        descriptions = files.matching_names(self.spark, f"{self._folder(layer)}/*.json*")
+        names = sorted({name.partition(".json")[0] for name in descriptions})
         return [name for name in names if self.table(layer, name).exists()]
 
     def checkpoint(self, job: str) -> str:

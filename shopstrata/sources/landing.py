@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
 
-from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, TECHNICAL, named
+from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, TECHNICAL, named, quoted
 from shopstrata.operators.joins import union_all
 from shopstrata.session import concurrently, local_frame, parallelism
 from shopstrata.sources import files, task_io
@@ -158,7 +158,7 @@ def _literal(path: str) -> str:
 
 def _column_names(header: Sequence[str], spellings: dict[str, str]) -> list[str]:
     """Usable column names for a header. Blank, repeated and reserved names get their position as a suffix."""
-    names, taken = [], set(TECHNICAL)
+    names, taken = [], {*TECHNICAL, "_metadata"}
     for position, name in enumerate(header):
         while not name or name.lower() in taken:
             name = f"{name}_c{position}"
@@ -179,8 +179,8 @@ def _file_lineage() -> list[Column]:
 def _scan_csv(
     spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, flag_malformed: bool
 ) -> DataFrame:
-    fields = [f"field_{position}" for position in range(len(names))]
-    scanned = fields + ["original_text"] if flag_malformed else fields
+    fields = [quoted(name) for name in names]
+    scanned = [*names, MALFORMED] if flag_malformed else names
     # The reader counts a record's fields only when it parses them all.
     reader = spark.read.option("columnPruning", False) if flag_malformed else spark.read
     records = reader.csv(
@@ -191,23 +191,20 @@ def _scan_csv(
         multiLine=dataset.multiline,
         escape='"',
         lineSep="\n",
-        columnNameOfCorruptRecord="original_text",
+        columnNameOfCorruptRecord=MALFORMED,
     )
     # The reader knows one line end per file, and if left to detect it, also rewrites CRLF inside quotes. So lines
     # are cut at LF, and the CR that this leaves on a record's last field is removed here. The price is that a
     # quoted value loses a final lone CR if the field after it is empty or missing.
     followers = [*fields[1:], "NULL"]
     values = [
-        F.expr(
-            rf"IF({follower} IS NULL AND endswith({field}, '\r'),"
-            f" nullif(substring({field}, 1, length({field}) - 1), ''), {field})"
-        ).alias(name)
-        for field, follower, name in zip(fields, followers, names, strict=True)
+        rf"IF({follower} IS NULL AND endswith({field}, '\r'), nullif(left({field}, length({field}) - 1), ''), {field})"
+        f" AS {field}"
+        for field, follower in zip(fields, followers, strict=True)
     ]
-    if flag_malformed:
-        values.append(_malformed(F.col("original_text"), len(names), dataset.delimiter).alias(MALFORMED))
-    is_empty_line = F.expr(rf"field_0 <=> '\r' AND {followers[0]} IS NULL")
-    return records.where(~is_empty_line).select(*values, *_file_lineage())
+    flags = [_malformed(F.col(MALFORMED), len(names), dataset.delimiter).alias(MALFORMED)] if flag_malformed else []
+    is_empty_line = F.expr(rf"{fields[0]} <=> '\r' AND {followers[0]} IS NULL")
+    return records.where(~is_empty_line).select(*map(F.expr, values), *flags, *_file_lineage())
 
 
 def _malformed(original_text: Column, header_fields: int, delimiter: str) -> Column:

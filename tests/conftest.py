@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shopstrata import Lakehouse, build_session
+from shopstrata.scratch import temporary_scratch
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +19,8 @@ def spark(tmp_path_factory):
     }
     session = build_session("shopstrata-tests", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    with temporary_scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

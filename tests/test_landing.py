@@ -75,9 +75,10 @@ def test_untidy_text(spark, tmp_path, text, expected):
 
 
 def test_unusable_header_names_are_repaired(spark, tmp_path):
-    rows = read(spark, tmp_path, {"a.csv": "a.b,,id,ID,_source_file,`q`\n1,2,3,4,5,6\n", "b.csv": "Id\n7\n"})
-    assert rows.columns == ["a.b", "_c1", "id", "ID_c3", "_source_file_c4", "`q`"]
-    assert_rows(rows, [("1", "2", "3", "4", "5", "6"), (None, None, "7", None, None, None)])
+    files = {"a.csv": "a.b,,id,ID,_source_file,_metadata,`q`\n1,2,3,4,5,6,7\n", "b.csv": "Id\n8\n"}
+    rows = read(spark, tmp_path, files)
+    assert rows.columns == ["a.b", "_c1", "id", "ID_c3", "_source_file_c4", "_metadata_c5", "`q`"]
+    assert_rows(rows, [tuple("1234567"), (None, None, "8", None, None, None, None)])
 
 
 def test_files_without_a_header_get_positional_names(spark, tmp_path):

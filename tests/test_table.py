@@ -103,9 +103,12 @@ def test_a_stopped_rewrite_happens_in_full_or_not_at_all(sales, partitions, owne
     assert_rows(sales.spark.read.parquet(sales.path).select("day", "sold"), expected)
 
 
-def test_a_description_that_was_being_moved_into_place_is_found(sales):
+def test_a_description_that_was_being_moved_into_place_is_found(lake, sales):
     Path(f"{sales.path}.json").rename(f"{sales.path}.json.draft")
     assert sales.read().count() == 3
+    assert lake.table_names("gold") == ["sales"]
+    sales.overwrite_partitions(days(lake.spark), "day", [None])
+    assert sales.read().count() == 2
 
 
 def test_a_folder_that_is_not_a_table_is_never_overwritten(spark, lake):
