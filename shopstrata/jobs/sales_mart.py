@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from shopstrata.columns import INGESTED_AT, stamp_layer
 from shopstrata.operators.joins import union_all
 from shopstrata.plans import restatement
-from shopstrata.plans.cleaning import RULES, convert
+from shopstrata.plans.cleaning import RULES, versions_of
+from shopstrata.plans.marts import SALES_INPUTS
 from shopstrata.session import parallelism
 from shopstrata.sources import files
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
 
-INPUTS = ("orders", "order_items", "products", "customers")
-
 
 def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table:
     """Update ``mart_sales_performance`` from bronze, rewriting only the sale dates that new rows can affect.
@@ -26,7 +25,7 @@ def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table
     """
     mart = lake.gold("mart_sales_performance")
     progress_path = f"{lake.checkpoint('mart_sales_performance')}/read_through.json"
-    versions = {name: convert(lake.bronze(name).read(), RULES[name]) for name in INPUTS}
+    versions = {name: versions_of(lake.bronze(name).read(), RULES[name], used) for name, used in SALES_INPUTS.items()}
     if before:
         versions = {name: rows.where(F.col(INGESTED_AT) < before) for name, rows in versions.items()}
 

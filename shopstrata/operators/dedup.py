@@ -29,7 +29,19 @@ def newest_first(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[str
     """
     recency = F.coalesce(LANDED_AT, INGESTED_AT) if LANDED_AT in rows.columns else F.col(INGESTED_AT)
     values = [name for name in data_columns(rows) if name not in (*keys, *last_resort)]
-    return [recency.desc(), *[named(name).asc_nulls_last() for name in (*values, SOURCE_FILE, *last_resort)]]
+    source = [SOURCE_FILE] if SOURCE_FILE in rows.columns else []
+    return [recency.desc(), *[named(name).asc_nulls_last() for name in (*values, *source, *last_resort)]]
+
+
+def deciding_columns(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
+    """Drop all that cannot change what the newest row holds in the ``wanted`` columns, which include its key.
+
+    Ties are settled from left to right, so nothing after the last wanted column matters. Spark cannot know
+    that, and would read, convert and shuffle every column because it appears in the sort order.
+    """
+    names = data_columns(rows)
+    deciding = names[: max(map(names.index, wanted)) + 1]
+    return rows.select(*map(named, deciding), *[name for name in (INGESTED_AT, LANDED_AT) if name in rows.columns])
 
 
 def newest_per_key(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[str] = ()) -> DataFrame:

@@ -23,6 +23,7 @@ _TYPE_BITS = {"int": 1, "bigint": 2, "double": 4, "date": 8, "timestamp": 16, "b
 _WHOLE_NUMBER = r"^[+-]?\d++\z"
 _NUMBER = r"^ *+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *+\z"
 _DATE_WITH_OPTIONAL_TIME = r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d:\d\d)?)?\z"
+_TRUTH_VALUE = r"^(?i:true|false)\z"
 
 # What tells the columns of all tables apart once their values are stacked.
 _COLUMN = ["table_number", "position"]
@@ -177,6 +178,6 @@ def _fitting_types(text: Column) -> Column:
         F.when(text.rlike(_WHOLE_NUMBER), whole_number)
         .when(text.rlike(_NUMBER), bits("double"))
         .when(text.rlike(_DATE_WITH_OPTIONAL_TIME), moment)
-        .when(F.lower(text).isin("true", "false"), bits("boolean"))
+        .when(text.rlike(_TRUTH_VALUE), bits("boolean"))
         .when(text.isNotNull(), 0)
     )

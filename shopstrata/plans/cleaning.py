@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from shopstrata.operators.casting import cast_columns, fill_defaults
-from shopstrata.operators.dedup import newest_per_key
+from shopstrata.operators.dedup import deciding_columns, newest_per_key
 
 
 @dataclass(frozen=True)
@@ -67,3 +67,15 @@ def convert(raw: DataFrame, rule: CleaningRule, strict: bool = False) -> DataFra
 def clean(raw: DataFrame, rule: CleaningRule, strict: bool = False) -> DataFrame:
     """The newest row of each key, compared after conversion. No column is dropped and nothing is filtered."""
     return newest_per_key(convert(raw, rule, strict), rule.keys)
+
+
+def versions_of(raw: DataFrame, rule: CleaningRule, columns: Sequence[str]) -> DataFrame:
+    """All bronze rows, typed, and only as wide as it takes to tell each key's newest ``columns``."""
+    return deciding_columns(convert(raw, rule), [*rule.keys, *columns])
+
+
+def clean_columns(raw: DataFrame, rule: CleaningRule, columns: Sequence[str]) -> DataFrame:
+    """The keys and ``columns`` of :func:`clean`, at less cost, for a job that does not store the silver table."""
+    if not columns:
+        return convert(raw, rule).select(*rule.keys).distinct()
+    return newest_per_key(versions_of(raw, rule, columns), rule.keys).select(*rule.keys, *columns)

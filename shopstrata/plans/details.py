@@ -4,6 +4,8 @@ Each side is narrowed to the columns that are used, so a column that a source ad
 another table's. No side is broadcast by force, since customers, products and sellers all grow with the data.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def delivered_only(orders: DataFrame) -> DataFrame:
 
 def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Each item with its order. Orders without items and items without an order drop out."""
-    return lookup(order_items.select(ITEM_COLUMNS), orders.select(ORDER_COLUMNS), "order_id")
+    return lookup(_at_most(order_items, ITEM_COLUMNS), _at_most(orders, ORDER_COLUMNS), "order_id")
 
 
 def attach_product(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,13 +50,13 @@ def sales_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame,
 
     Customers are joined to the orders rather than to their items, which saves the largest table a shuffle.
     """
-    located = attach_customer(delivered_only(orders).select(ORDER_COLUMNS), customers)
-    return attach_product(lookup(order_items.select(ITEM_COLUMNS), located, "order_id"), products)
+    located = attach_customer(_at_most(delivered_only(orders), ORDER_COLUMNS), customers)
+    return attach_product(lookup(_at_most(order_items, ITEM_COLUMNS), located, "order_id"), products)
 
 
 def customer_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Each order with its customer's state. Orders of unknown customers drop out."""
-    return lookup(orders.select(ORDER_COLUMNS), customers.select("customer_id", "customer_state"), "customer_id")
+    return lookup(_at_most(orders, ORDER_COLUMNS), customers.select("customer_id", "customer_state"), "customer_id")
 
 
 def dated_payments(order_payments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -72,3 +74,8 @@ def seller_lines(sellers: DataFrame, order_items: DataFrame, orders: DataFrame)
     """Each delivered item of a known seller, with that seller's state."""
     lines = order_lines(delivered_only(orders), order_items)
     return lookup(lines, sellers.select("seller_id", "seller_state"), "seller_id")
+
+
+def _at_most(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Those of ``columns`` that are there; a caller may have left out the ones that it has no use for."""
+    return rows.select([name for name in columns if name in rows.columns])

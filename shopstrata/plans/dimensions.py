@@ -1,6 +1,6 @@
 """The five dimensions of the star schema. Every non-null key of a fact matches exactly one of their rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.geo import is_valid_point
@@ -8,6 +8,8 @@ from shopstrata.functions.measures import sale_date
 from shopstrata.operators.group_statistics import medians, modes
 from shopstrata.operators.joins import lookup
 
+ZIP_PREFIX = "zip_code_prefix"
+
 
 def dim_date(orders: DataFrame) -> DataFrame:
     """Every day from the first sale date to the last, with its calendar and ISO week attributes."""
@@ -28,27 +30,31 @@ def dim_date(orders: DataFrame) -> DataFrame:
     )
 
 
+def zip_locations(geolocation: DataFrame) -> DataFrame:
+    """The median of each zip prefix's valid points, which a few points with a wrong sign cannot drag away."""
+    points = geolocation.where(_is_valid_point()).selectExpr(
+        f"geolocation_zip_code_prefix AS {ZIP_PREFIX}", "geolocation_lat AS latitude", "geolocation_lng AS longitude"
+    )
+    return medians(points, ZIP_PREFIX, ["latitude", "longitude"])
+
+
 def dim_geography(geolocation: DataFrame) -> DataFrame:
     """One location, city and state per zip prefix, so that facts can join it without multiplying.
 
-    The location is the median of the valid points, which a few points with a wrong sign cannot drag away.
-    City and state are the most frequent spellings among all points.
+    City and state are the most frequent spellings among all points, valid or not.
     """
-    key = "zip_code_prefix"
-    is_valid = is_valid_point(F.col("geolocation_lat"), F.col("geolocation_lng"))
     points = geolocation.select(
-        F.col("geolocation_zip_code_prefix").alias(key),
-        F.when(is_valid, F.col("geolocation_lat")).alias("latitude"),
-        F.when(is_valid, F.col("geolocation_lng")).alias("longitude"),
+        F.col("geolocation_zip_code_prefix").alias(ZIP_PREFIX),
+        _is_valid_point().alias("is_valid"),
         F.col("geolocation_city").alias("city_name"),
         F.col("geolocation_state").alias("state_code"),
-    ).where(F.col(key).isNotNull())
+    ).dropna(subset=[ZIP_PREFIX])
     return (
-        points.groupBy(key)
-        .agg(F.count("latitude").alias("valid_points"))
-        .join(medians(points, key, ["latitude", "longitude"]), key, "left")
-        .join(modes(points, key, ["city_name", "state_code"]), key, "left")
-        .select(key, "latitude", "longitude", "valid_points", "city_name", "state_code")
+        points.groupBy(ZIP_PREFIX)
+        .agg(F.count_if("is_valid").alias("valid_points"))
+        .join(zip_locations(geolocation), ZIP_PREFIX, "left")
+        .join(modes(points, ZIP_PREFIX, ["city_name", "state_code"]), ZIP_PREFIX, "left")
+        .select(ZIP_PREFIX, "latitude", "longitude", "valid_points", "city_name", "state_code")
     )
 
 
@@ -83,10 +89,14 @@ def dim_product(products: DataFrame, category_translation: DataFrame, order_item
 
 def with_coordinates(rows: DataFrame, zip_prefix: str, dim_geography: DataFrame) -> DataFrame:
     """Add the ``latitude`` and ``longitude`` of the column ``zip_prefix``, null if it has none."""
-    places = dim_geography.select(F.col("zip_code_prefix").alias(zip_prefix), "latitude", "longitude")
+    places = dim_geography.select(F.col(ZIP_PREFIX).alias(zip_prefix), "latitude", "longitude")
     return lookup(rows, places, zip_prefix, "left").select(*rows.columns, "latitude", "longitude")
 
 
+def _is_valid_point() -> Column:
+    return is_valid_point(F.col("geolocation_lat"), F.col("geolocation_lng"))
+
+
 def _with_placeholders(known: DataFrame, facts: DataFrame, key: str) -> DataFrame:
     has_key = F.col(key).isNotNull()
     referenced = facts.where(has_key).select(key).distinct()

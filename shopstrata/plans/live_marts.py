@@ -6,11 +6,15 @@ Each mart has one function from signed rows to ledger entries, and one from all
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.functions.measures import installments, sale_date
+from shopstrata.functions.measures import PURCHASED_AT, installments, sale_date
 from shopstrata.operators import ledger
 from shopstrata.operators.joins import lookup
 from shopstrata.plans.details import delivered_only
 
+# The columns besides the keys that each mart uses.
+PAYMENT_INPUT = ("payment_type", "payment_installments", "payment_value")
+SELLER_INPUTS = {"orders": ("order_status", PURCHASED_AT), "order_items": ("seller_id", "price", "freight_value")}
+
 _PAYMENT_GROUPS = ("sale_date", "payment_type")
 _SELLER_GROUPS = ("sale_date", "seller_id")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.measures import (
+    PURCHASED_AT,
     delivery_days,
     installments,
     late_flag,
@@ -15,6 +16,14 @@ from shopstrata.functions.measures import (
 )
 from shopstrata.plans import details
 
+# The columns besides the keys that the sales mart uses, for the jobs that compute it straight from bronze.
+SALES_INPUTS = {
+    "orders": ("customer_id", "order_status", PURCHASED_AT),
+    "order_items": ("product_id", "price", "freight_value"),
+    "products": ("product_category_name",),
+    "customers": ("customer_state",),
+}
+
 
 def daily_summary(rows: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Aggregate by day of purchase and ``dimensions``. Null is a group of its own; empty days give no row."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopstrata.columns import INGESTED_AT, SOURCE_FILE, data_columns, quoted
 from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.operators.joins import as_of_join, join_null_safe, lookup, union_all
-from shopstrata.plans.cleaning import RULES, clean
+from shopstrata.plans.cleaning import RULES, clean_columns
 from shopstrata.session import local_frame
 from shopstrata.sources.audit import SUCCESS
 
@@ -108,7 +108,7 @@ def late_arrivals(bronze: Mapping[str, DataFrame], orders: DataFrame) -> DataFra
         rule = RULES[name]
         arrivals = bronze[name].groupBy(*rule.keys).agg(F.min(INGESTED_AT).alias("arrived_at"))
         if "order_id" not in rule.keys:
-            current_order = clean(bronze[name], rule).select(*rule.keys, "order_id")
+            current_order = clean_columns(bronze[name], rule, ["order_id"])
             arrivals = join_null_safe(arrivals, current_order, rule.keys, "inner")
         return arrivals.select(F.lit(name).alias("table_name"), "order_id", "arrived_at")
 

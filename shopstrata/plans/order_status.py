@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from shopstrata.operators.dedup import first_per_key
 from shopstrata.operators.history import START, VERSION, build_history, extend_history
 from shopstrata.operators.joins import lookup
-from shopstrata.plans.cleaning import RULES, convert
 
 
-def status_changes(raw_orders: DataFrame, earlier_events: DataFrame | None = None) -> DataFrame:
+def status_changes(loads: DataFrame, earlier_events: DataFrame | None = None) -> DataFrame:
     """An event for each order's first load and for each load whose status differs from the one before.
 
-    Given the events of all earlier loads, only the further events are returned, numbered on from them.
+    ``loads`` are typed bronze orders. Given the events of all earlier loads, only the further events are
+    returned, numbered on from them.
     """
-    loads = convert(raw_orders, RULES["orders"])
     timeline = Window.partitionBy("order_id").orderBy(START)
     if earlier_events is None:
         history = build_history(loads, "order_id", ["order_status"]).withColumn("is_new", F.lit(True))

@@ -12,6 +12,7 @@ from shopstrata.operators.history import VERSION
 from shopstrata.operators.joins import join_null_safe
 from shopstrata.plans.cleaning import RULES, convert
 from shopstrata.plans.details import ITEM_COLUMNS
+from shopstrata.plans.marts import SALES_INPUTS
 from shopstrata.queries.snapshot import Snapshot, ingested_before, stored_rows
 from shopstrata.scratch import materialize
 
@@ -66,7 +67,7 @@ def refresh_sales_mart_incrementally(
     spark: SparkSession, data_dir: str, since: datetime = datetime(2024, 12, 29, tzinfo=UTC)
 ) -> DataFrame:
     """Store the sales mart as of ``since``, bring it up to date, and show each group's earlier item count."""
-    lake = Snapshot(spark, data_dir).lakehouse(*sales_mart.INPUTS)
+    lake = Snapshot(spark, data_dir).lakehouse(*SALES_INPUTS)
     groups = ["sale_date", "product_category_name", "customer_state"]
     first = sales_mart.refresh_sales_mart(lake, before=since).read()
     previous = materialize(first.selectExpr(*groups, "total_items_sold AS previous_items_sold"))

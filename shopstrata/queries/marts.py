@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import GOLD_TABLES
 from shopstrata.plans import details
+from shopstrata.plans.details import ITEM_COLUMNS, ORDER_COLUMNS, PAYMENT_COLUMNS
+from shopstrata.plans.marts import SALES_INPUTS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT
 
@@ -34,30 +37,35 @@ def mart_seller_performance(spark: SparkSession, data_dir: str, env: str = DEFAU
 
 
 def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items behind the sales mart, each with its order, category and customer state."""
-    inputs = Snapshot(spark, data_dir).cleaned("orders", "order_items", "products", "customers")
-    return details.sales_lines(*inputs)
+    """The items behind the sales mart, each with its order, customer state and category."""
+    columns = SALES_INPUTS | {"orders": ORDER_COLUMNS, "order_items": ITEM_COLUMNS}
+    return details.sales_lines(**Snapshot(spark, data_dir).cleaned(**columns))
 
 
 def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered orders behind the logistics mart, each with its customer's state."""
-    orders, customers = Snapshot(spark, data_dir).cleaned("orders", "customers")
-    return details.customer_orders(details.delivered_only(orders), customers)
+    silver = Snapshot(spark, data_dir).cleaned(orders=ORDER_COLUMNS, customers=["customer_state"])
+    return details.delivered_only(details.customer_orders(**silver))
 
 
 def dated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments behind the payment mart, each with its order's purchase time."""
-    return details.dated_payments(*Snapshot(spark, data_dir).cleaned("order_payments", "orders"))
+    silver = Snapshot(spark, data_dir).cleaned(order_payments=PAYMENT_COLUMNS, orders=[PURCHASED_AT])
+    return details.dated_payments(**silver)
 
 
 def located_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews behind the satisfaction mart, each with its order and customer state."""
-    return details.located_reviews(*Snapshot(spark, data_dir).cleaned("order_reviews", "orders", "customers"))
+    silver = Snapshot(spark, data_dir).cleaned(
+        order_reviews=["order_id", "review_score"], orders=ORDER_COLUMNS, customers=["customer_state"]
+    )
+    return details.located_reviews(**silver)
 
 
 def seller_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items behind the seller mart, each with its order and its seller's state."""
-    return details.seller_lines(*Snapshot(spark, data_dir).cleaned("sellers", "order_items", "orders"))
+    silver = Snapshot(spark, data_dir).cleaned(sellers=["seller_state"], order_items=ITEM_COLUMNS, orders=ORDER_COLUMNS)
+    return details.seller_lines(**silver)
 
 
 def _rebuild(spark: SparkSession, data_dir: str, name: str, env: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.jobs.gold import publish
 from shopstrata.models import delivery, forecast, sentiment, zones
+from shopstrata.plans.details import ORDER_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 
 CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
@@ -14,7 +15,8 @@ CUTOFF = datetime(2024, 10, 1, tzinfo=UTC)
 def cluster_delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve compact zones of the customers' zip prefixes."""
     snapshot = Snapshot(spark, data_dir)
-    return zones.cluster_delivery_zones(*snapshot.cleaned("customers"), snapshot.geography())
+    silver = snapshot.cleaned(customers=["customer_zip_code_prefix"])
+    return zones.cluster_delivery_zones(**silver, dim_geography=snapshot.locations())
 
 
 def forecast_category_sales(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
@@ -39,10 +41,16 @@ def predict_late_delivery(spark: SparkSession, data_dir: str, cutoff: datetime =
 def predict_negative_reviews(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
     """How likely each commented review is to be negative, for those from ``cutoff`` on or without a score."""
     snapshot = Snapshot(spark, data_dir)
-    [reviews] = snapshot.cleaned("order_reviews")
-    return sentiment.backtest_sentiment(reviews, cutoff, snapshot.lakehouse().model("negative_reviews"))
+    silver = snapshot.cleaned(order_reviews=["review_score", sentiment.MESSAGE, "review_creation_date"])
+    return sentiment.backtest_sentiment(silver["order_reviews"], cutoff, snapshot.lakehouse().model("negative_reviews"))
 
 
 def _deliveries(snapshot: Snapshot) -> DataFrame:
-    orders, *others = snapshot.cleaned("orders", "order_items", "customers", "sellers")
-    return delivery.order_features(delivery.completed_deliveries(orders), *others, snapshot.geography())
+    silver = snapshot.cleaned(
+        orders=ORDER_COLUMNS,
+        order_items=["seller_id"],
+        customers=["customer_zip_code_prefix", "customer_state"],
+        sellers=["seller_zip_code_prefix", "seller_state"],
+    )
+    completed = delivery.completed_deliveries(silver.pop("orders"))
+    return delivery.order_features(completed, **silver, dim_geography=snapshot.locations())

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.columns import INGESTED_AT, RUN_ID, SOURCE_FILE
+from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import GOLD_TABLES, build_gold
 from shopstrata.jobs.quality import quarantine_damaged_reviews, quarantine_invalid_items, run_quality_rules
 from shopstrata.plans import monitoring, quality, reconciliation
-from shopstrata.plans.cleaning import RULES, clean
+from shopstrata.plans.cleaning import RULES, clean_columns
 from shopstrata.plans.details import ITEM_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 
@@ -20,7 +21,8 @@ def quality_rule_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and orphaned foreign keys of every relation between the silver tables."""
-    return quality.referential_integrity(Snapshot(spark, data_dir).silver())
+    columns = {name: [link.child_column for link in quality.RELATIONS if link.child_table == name] for name in RULES}
+    return quality.referential_integrity(Snapshot(spark, data_dir).cleaned(**columns))
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +46,10 @@ def quarantine_shifted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose payments do not match their prices plus freight."""
-    inputs = Snapshot(spark, data_dir).cleaned("orders", "order_items", "order_payments")
-    return reconciliation.reconcile_order_payments(*inputs)
+    silver = Snapshot(spark, data_dir).cleaned(
+        orders=["order_status"], order_items=["price", "freight_value"], order_payments=["payment_value"]
+    )
+    return reconciliation.reconcile_order_payments(**silver)
 
 
 def reconcile_sales_and_seller_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +80,4 @@ def load_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after the purchase orders, items, payments and reviews first reach bronze."""
     bronze = Snapshot(spark, data_dir).bronze(monitoring.ORDER_DATASETS)
-    return monitoring.late_arrivals(bronze, clean(bronze["orders"], RULES["orders"]))
+    return monitoring.late_arrivals(bronze, clean_columns(bronze["orders"], RULES["orders"], [PURCHASED_AT]))

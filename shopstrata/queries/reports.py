@@ -2,10 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import publish
 from shopstrata.plans import buyers, logistics, reviews, sales, sellers
+from shopstrata.plans.details import ORDER_COLUMNS
 from shopstrata.queries.snapshot import Snapshot
 
+_PURCHASE_COLUMNS = ("customer_id", "order_status", PURCHASED_AT)
+_SCORE_COLUMNS = ("order_id", "review_score")
+
 
 def sales_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales by category and state, with subtotals and a grand total."""
@@ -19,45 +24,57 @@ def category_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most delivered revenue in each category."""
-    return sales.top_products_per_category(*Snapshot(spark, data_dir).cleaned("orders", "order_items", "products"))
+    silver = Snapshot(spark, data_dir).cleaned(
+        orders=["order_status"], order_items=["product_id", "price"], products=[sales.CATEGORY]
+    )
+    return sales.top_products_per_category(**silver)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share orders, and how much more often than chance."""
-    return sales.products_bought_together(*Snapshot(spark, data_dir).cleaned("orders", "order_items"))
+    silver = Snapshot(spark, data_dir).cleaned(orders=["order_status"], order_items=["product_id"])
+    return sales.products_bought_together(**silver)
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, lateness and review scores in one ranked row per seller."""
-    inputs = Snapshot(spark, data_dir).cleaned("orders", "order_items", "sellers", "order_reviews")
-    return sellers.seller_scorecard(*inputs)
+    silver = Snapshot(spark, data_dir).cleaned(
+        orders=ORDER_COLUMNS, order_items=["seller_id", "price"], sellers=["seller_state"], order_reviews=_SCORE_COLUMNS
+    )
+    return sellers.seller_scorecard(**silver)
 
 
 def seller_revenue_as_of_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the state in which each seller was at the time of the sale."""
     snapshot = Snapshot(spark, data_dir)
-    return sellers.seller_revenue_as_of_sale(*snapshot.cleaned("orders", "order_items"), snapshot.raw("sellers"))
+    silver = snapshot.cleaned(orders=_PURCHASE_COLUMNS, order_items=["seller_id", "price"])
+    return sellers.seller_revenue_as_of_sale(**silver, raw_sellers=snapshot.raw("sellers"))
 
 
 def reviews_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries miss the promised date."""
-    return reviews.reviews_by_lateness(*Snapshot(spark, data_dir).cleaned("orders", "order_reviews"))
+    silver = Snapshot(spark, data_dir).cleaned(orders=ORDER_COLUMNS, order_reviews=_SCORE_COLUMNS)
+    return reviews.reviews_by_lateness(**silver)
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many buyers of each monthly cohort order again in later months."""
-    return buyers.buyer_cohort_retention(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
+    silver = Snapshot(spark, data_dir).cleaned(orders=_PURCHASE_COLUMNS, customers=[buyers.BUYER])
+    return buyers.buyer_cohort_retention(**silver)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's recency, frequency and spend, and whether they are new, loyal, at risk or lapsed."""
-    return buyers.buyer_segments(*Snapshot(spark, data_dir).cleaned("orders", "order_payments", "customers"))
+    silver = Snapshot(spark, data_dir).cleaned(
+        orders=_PURCHASE_COLUMNS, order_payments=["payment_value"], customers=[buyers.BUYER]
+    )
+    return buyers.buyer_segments(**silver)
 
 
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary of each day's buyers, and estimate from these the buyers of longer periods."""
     snapshot = Snapshot(spark, data_dir)
-    sketches = buyers.daily_buyer_sketches(*snapshot.cleaned("orders", "customers"))
+    sketches = buyers.daily_buyer_sketches(**snapshot.cleaned(orders=_PURCHASE_COLUMNS, customers=[buyers.BUYER]))
     return buyers.approx_distinct_buyers(publish(snapshot.lakehouse(), "daily_buyer_sketches", sketches).read())
 
 
@@ -69,20 +86,29 @@ def resolve_buyer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
 def freight_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freight and delivery time by the distance between seller and customer."""
     snapshot = Snapshot(spark, data_dir)
-    silver = snapshot.cleaned("orders", "order_items", "customers", "sellers")
-    return logistics.freight_by_distance(*silver, snapshot.geography())
+    silver = snapshot.cleaned(
+        orders=ORDER_COLUMNS,
+        order_items=["seller_id", "freight_value"],
+        customers=["customer_zip_code_prefix", "customer_state"],
+        sellers=["seller_zip_code_prefix", "seller_state"],
+    )
+    return logistics.freight_by_distance(**silver, dim_geography=snapshot.locations())
 
 
 def delivery_stage_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether late deliveries lose their time in approval, at the seller or with the carrier."""
-    return logistics.delivery_stage_hours(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
+    milestones = [*ORDER_COLUMNS, "order_approved_at"]
+    silver = Snapshot(spark, data_dir).cleaned(orders=milestones, customers=[logistics.STATE])
+    return logistics.delivery_stage_hours(**silver)
 
 
 def open_orders_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery backlog at the end of each day."""
-    return logistics.open_orders_daily(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
+    silver = Snapshot(spark, data_dir).cleaned(orders=ORDER_COLUMNS, customers=[logistics.STATE])
+    return logistics.open_orders_daily(**silver)
 
 
 def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail delivery times per customer state."""
-    return logistics.approx_delivery_percentiles(*Snapshot(spark, data_dir).cleaned("orders", "customers"))
+    silver = Snapshot(spark, data_dir).cleaned(orders=ORDER_COLUMNS, customers=[logistics.STATE])
+    return logistics.approx_delivery_percentiles(**silver)

@@ -94,7 +94,8 @@ def distinct_item_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_customer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer addresses in a standard spelling, so that equal places compare equal."""
-    return normalization.normalize_customer_addresses(*Snapshot(spark, data_dir).cleaned("customers"))
+    silver = Snapshot(spark, data_dir).cleaned(customers=list(normalization.ADDRESS_STANDARDS))
+    return normalization.normalize_customer_addresses(**silver)
 
 
 def normalize_item_formats(spark: SparkSession, data_dir: str) -> DataFrame:

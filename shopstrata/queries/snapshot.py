@@ -1,6 +1,6 @@
 """A folder of exported tables: the bronze ``raw_*`` tables, the landing archive, the manifest and the audit log."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import BOOKKEEPING, INGESTED_AT
 from shopstrata.jobs.silver import build_silver
-from shopstrata.plans.cleaning import RULES, clean
-from shopstrata.plans.dimensions import dim_geography
-from shopstrata.plans.marts import mart_sales_performance
+from shopstrata.plans.cleaning import RULES, clean_columns
+from shopstrata.plans.dimensions import zip_locations
+from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
 from shopstrata.scratch import materialize, scratch_folder
 from shopstrata.session import concurrently, configure
 from shopstrata.sources import archive, landing
@@ -58,21 +58,22 @@ class Snapshot:
         """Bronze tables by dataset name; all nine by default."""
         return dict(concurrently(self.spark, lambda name: (name, self.raw(name)), datasets))
 
-    def cleaned(self, *datasets: str) -> list[DataFrame]:
-        """The rows of silver tables, computed from bronze as part of the query that uses them."""
-        return concurrently(self.spark, lambda name: clean(self.raw(name), RULES[name]), datasets)
+    def cleaned(self, **columns: Sequence[str]) -> dict[str, DataFrame]:
+        """The keys and the given columns of silver tables, computed from bronze by the query that uses them."""
 
-    def silver(self, datasets: Collection[str] = RULES) -> dict[str, DataFrame]:
-        """:meth:`cleaned` by dataset name; all nine by default."""
-        return dict(zip(datasets, self.cleaned(*datasets), strict=True))
+        def compute(name: str) -> tuple[str, DataFrame]:
+            wanted = [column for column in columns[name] if column not in RULES[name].keys]
+            return name, clean_columns(self.raw(name), RULES[name], wanted)
 
-    def geography(self) -> DataFrame:
-        """The rows of ``dim_geography``, which reads the cleaned points several times."""
-        return dim_geography(materialize(*self.cleaned("geolocation")))
+        return dict(concurrently(self.spark, compute, columns))
+
+    def locations(self) -> DataFrame:
+        """The coordinates of ``dim_geography``. Its medians read the cleaned points several times."""
+        return zip_locations(materialize(clean_columns(self.raw("geolocation"), RULES["geolocation"], [])))
 
     def sales_mart(self) -> DataFrame:
         """The rows of ``mart_sales_performance``, for the reports that start from it."""
-        return mart_sales_performance(*self.cleaned("orders", "order_items", "products", "customers"))
+        return mart_sales_performance(**self.cleaned(**SALES_INPUTS))
 
     def lakehouse(self, *datasets: str, env: str = DEFAULT_ENVIRONMENT) -> Lakehouse:
         """A new environment whose bronze layer starts with the snapshot's ``datasets``, without copying them."""

@@ -2,64 +2,92 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopstrata.functions.measures import PURCHASED_AT, SHIPPED_AT
 from shopstrata.jobs.gold import GOLD_TABLES, publish
-from shopstrata.plans import dimensions
+from shopstrata.plans import dimensions, facts
+from shopstrata.plans.cleaning import RULES
+from shopstrata.plans.details import ITEM_COLUMNS, ORDER_COLUMNS, PAYMENT_COLUMNS
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar from the first sale date to the last."""
-    return _from_silver(Snapshot(spark, data_dir), "dim_date")
+    snapshot = Snapshot(spark, data_dir)
+    return _publish(snapshot, "dim_date", dimensions.dim_date(**snapshot.cleaned(orders=[PURCHASED_AT])))
 
 
 def dim_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """One location, city and state per zip prefix."""
-    snapshot = Snapshot(spark, data_dir)
-    return _publish(snapshot, "dim_geography", snapshot.geography())
+    lake = Snapshot(spark, data_dir).lakehouse_with_silver("geolocation")
+    return stored_rows(GOLD_TABLES["dim_geography"].build(lake))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with coordinates, and placeholders for those known only from orders."""
     snapshot = Snapshot(spark, data_dir)
-    rows = dimensions.dim_customer(*snapshot.cleaned("customers", "orders"), snapshot.geography())
-    return _publish(snapshot, "dim_customer", rows)
+    silver = snapshot.cleaned(
+        customers=["customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state"],
+        orders=["customer_id"],
+    )
+    return _publish(snapshot, "dim_customer", dimensions.dim_customer(**silver, dim_geography=snapshot.locations()))
 
 
 def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products with English category and volume, and placeholders for those known only from items."""
-    return _from_silver(Snapshot(spark, data_dir), "dim_product")
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(
+        products=["product_category_name", *RULES["products"].doubles],
+        category_translation=["product_category_name_english"],
+        order_items=["product_id"],
+    )
+    return _publish(snapshot, "dim_product", dimensions.dim_product(**silver))
 
 
 def dim_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers with coordinates, and placeholders for those known only from items."""
     snapshot = Snapshot(spark, data_dir)
-    rows = dimensions.dim_seller(*snapshot.cleaned("sellers", "order_items"), snapshot.geography())
-    return _publish(snapshot, "dim_seller", rows)
+    silver = snapshot.cleaned(
+        sellers=["seller_zip_code_prefix", "seller_city", "seller_state"], order_items=["seller_id"]
+    )
+    return _publish(snapshot, "dim_seller", dimensions.dim_seller(**silver, dim_geography=snapshot.locations()))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its item, payment and review totals and its delivery outcome."""
-    return _from_silver(Snapshot(spark, data_dir), "fact_orders")
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(
+        orders=ORDER_COLUMNS,
+        order_items=["price", "freight_value"],
+        order_payments=["payment_value"],
+        order_reviews=["order_id", "review_score"],
+    )
+    return _publish(snapshot, "fact_orders", facts.fact_orders(**silver))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order line with its dimension keys and whether it was shipped late."""
-    return _from_silver(Snapshot(spark, data_dir), "fact_order_items")
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(
+        orders=["customer_id", "order_status", PURCHASED_AT, SHIPPED_AT], order_items=ITEM_COLUMNS
+    )
+    return _publish(snapshot, "fact_order_items", facts.fact_order_items(**silver))
 
 
 def fact_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment with its dimension keys and its share of its order."""
-    return _from_silver(Snapshot(spark, data_dir), "fact_payments")
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(orders=["customer_id", PURCHASED_AT], order_payments=PAYMENT_COLUMNS)
+    return _publish(snapshot, "fact_payments", facts.fact_payments(**silver))
 
 
 def fact_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review with its dimension keys, score and response time, and whether it is its order's latest."""
-    return _from_silver(Snapshot(spark, data_dir), "fact_reviews")
-
-
-def _from_silver(snapshot: Snapshot, name: str) -> DataFrame:
-    table = GOLD_TABLES[name]
-    return _publish(snapshot, name, table.plan(**snapshot.silver(table.silver)))
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(
+        orders=["customer_id", PURCHASED_AT],
+        order_reviews=["order_id", "review_score", "review_comment_message", *RULES["order_reviews"].timestamps],
+    )
+    return _publish(snapshot, "fact_reviews", facts.fact_reviews(**silver))
 
 
 def _publish(snapshot: Snapshot, name: str, rows: DataFrame) -> DataFrame:

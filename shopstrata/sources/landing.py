@@ -8,7 +8,7 @@ and the files of each layout get a scan of their own. Only file names ever leave
 import math
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from shopstrata.sources.manifest import Dataset, Manifest
 # Spark's file stream skips files much older than the newest one. A late copy of an old file must load too.
 _ANY_FILE_AGE = "36500d"
 
+_LARGE_FILE_BYTES = 256 << 20
 _HEADERS_PER_TASK = 256
 _MAX_HEADER_BYTES = 1 << 20
 
@@ -41,20 +42,20 @@ def locate(spark: SparkSession, base_path: str, dataset: Dataset) -> str | None:
 
 
 def list_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
-    """``path`` and ``landed_at`` of a dataset's files in a folder, a pattern or a single file."""
-    return _whole_files(spark.read, location, dataset).select("path", "landed_at")
+    """``path``, ``landed_at`` and ``length`` of a dataset's files in a folder, a pattern or a single file."""
+    return _whole_files(spark.read, location, dataset).drop("content")
 
 
 def stream_files(spark: SparkSession, location: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """Like :func:`list_files`, as a stream that reports each path once."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
     limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    return _whole_files(reader.options(**limits), location, dataset).select("path", "landed_at")
+    return _whole_files(reader.options(**limits), location, dataset).drop("content")
 
 
-def paths_of(listing: DataFrame) -> list[str]:
-    """The listed paths. Spark plans a scan from the names of its files, so they are needed in one place."""
-    return sorted(row.path for row in listing.select("path").collect())
+def sizes_of(listing: DataFrame) -> dict[str, int]:
+    """The listed files' sizes by path. Spark plans a scan from these, so they are needed in one place."""
+    return dict(sorted(listing.select("path", "length").collect()))
 
 
 def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
@@ -67,33 +68,33 @@ def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
         if location and dataset.format == "csv" and dataset.has_header:
             listing = (list_files if is_reachable else _list_with_first_bytes)(spark, location, dataset)
             entry = {"table_name": F.lit(dataset.table_name), "delimiter": F.lit(dataset.delimiter)}
-            listings.append(listing.withColumns(entry))
+            listings.append(listing.withColumns(entry).drop("length"))
     return _with_headers(union_all(listings).coalesce(parallelism(spark)))
 
 
 def read_files(
     spark: SparkSession,
-    paths: Sequence[str],
+    sizes: Mapping[str, int],
     dataset: Dataset,
     known_columns: Iterable[str] = (),
     flag_malformed: bool = False,
 ) -> DataFrame:
-    """The records of the files as untrimmed text, with ``_source_file`` and ``_landed_at``.
+    """The records of the files in ``sizes`` as untrimmed text, with ``_source_file`` and ``_landed_at``.
 
     Empty and missing fields are null; surplus fields and empty lines are dropped. A header name that differs
     only in case from one of ``known_columns`` means that column. With ``flag_malformed``, a record whose
     number of fields is not its header's also carries its original text and ``short`` or ``long``.
     """
     spellings = {name.lower(): name for name in known_columns}
-    if not paths:
-        scans = []
-    elif dataset.format == "csv":
-        scans = [
-            _scan_csv(spark, same_layout, _column_names(header, spellings), dataset, flag_malformed)
-            for header, same_layout in _paths_by_header(spark, paths, dataset).items()
-        ]
-    else:
-        scans = [_scan_self_describing(spark, paths, dataset, spellings)]
+    scans = []
+    if sizes and dataset.format == "csv":
+        splittable, groups = _splittable(spark, sizes, dataset.delimiter), defaultdict(list)
+        for path, header in _headers_of(spark, list(sizes), dataset):
+            groups[header, path in splittable].append(path)
+        for (header, by_line), paths in groups.items():
+            scans.append(_scan_csv(spark, paths, _column_names(header, spellings), dataset, by_line, flag_malformed))
+    elif sizes:
+        scans.append(_scan_self_describing(spark, list(sizes), dataset, spellings))
     records = union_all(scans or [local_frame(spark, [], _NO_RECORDS)])
     if flag_malformed and MALFORMED not in records.columns:
         records = records.withColumn(MALFORMED, F.lit(None).cast(_MALFORMED_TYPE))
@@ -102,7 +103,7 @@ def read_files(
 
 def read_dataset(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """The data columns of all records in a folder, a pattern or a single file, as text."""
-    return read_files(spark, paths_of(list_files(spark, location, dataset)), dataset).drop(SOURCE_FILE, LANDED_AT)
+    return read_files(spark, sizes_of(list_files(spark, location, dataset)), dataset).drop(SOURCE_FILE, LANDED_AT)
 
 
 def read_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, DataFrame]:
@@ -138,17 +139,32 @@ def _with_headers(listing: DataFrame) -> DataFrame:
     return listing.mapInArrow(task_io.add_first_records, schema).where("size(header) > 0").drop("delimiter")
 
 
-def _paths_by_header(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> dict[tuple, list[str]]:
-    """Group CSV files by their column names, which are blank for a dataset without headers."""
+def _headers_of(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> list[tuple[str, tuple[str, ...]]]:
+    """The CSV files that are not empty, with their column names, which are blank for a dataset without headers."""
     if task_io.can_reach(paths[0]):
         listing = local_frame(spark, [(path, None) for path in paths], "path string, first_bytes binary")
         listing = listing.coalesce(math.ceil(len(paths) / _HEADERS_PER_TASK))
     else:
         listing = _list_with_first_bytes(spark, [_literal(path) for path in paths], dataset).drop("landed_at")
-    layouts = defaultdict(list)
-    for path, header in sorted(_with_headers(listing.withColumn("delimiter", F.lit(dataset.delimiter))).collect()):
-        layouts[tuple(header) if dataset.has_header else ("",) * len(header)].append(path)
-    return layouts
+    headers = sorted(_with_headers(listing.withColumn("delimiter", F.lit(dataset.delimiter))).collect())
+    return [(path, tuple(header) if dataset.has_header else ("",) * len(header)) for path, header in headers]
+
+
+def _splittable(spark: SparkSession, sizes: Mapping[str, int], delimiter: str) -> set[str]:
+    """The large files in which every line is one record, so that many tasks can share the reading.
+
+    A file with line breaks inside quotes has to be read from its start. So has one with a line of only white
+    space, which Spark would skip when it reads by line.
+    """
+    large = [_literal(path) for path, size in sizes.items() if size > _LARGE_FILE_BYTES]
+    if not large:
+        return set()
+    lines = spark.read.text(large, lineSep="\n").select("value", *_file_lineage())
+    line = F.col("value")
+    has_open_quote = line.contains('"') & _outside_quotes(line, delimiter).contains('"')
+    is_record = ~has_open_quote & ~line.rlike(r"^(?!\r\z)[\x00- ]+\z")
+    verdicts = lines.groupBy(SOURCE_FILE).agg(F.every(is_record))
+    return {path for path, by_line in verdicts.collect() if by_line}
 
 
 def _literal(path: str) -> str:
@@ -177,7 +193,7 @@ def _file_lineage() -> list[Column]:
 
 
 def _scan_csv(
-    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, flag_malformed: bool
+    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, by_line: bool, flag_malformed: bool
 ) -> DataFrame:
     fields = [quoted(name) for name in names]
     scanned = [*names, MALFORMED] if flag_malformed else names
@@ -188,7 +204,7 @@ def _scan_csv(
         schema=StructType([StructField(name, StringType()) for name in scanned]),
         sep=dataset.delimiter,
         header=dataset.has_header,
-        multiLine=dataset.multiline,
+        multiLine=not by_line,
         escape='"',
         lineSep="\n",
         columnNameOfCorruptRecord=MALFORMED,
@@ -207,11 +223,14 @@ def _scan_csv(
     return records.where(~is_empty_line).select(*map(F.expr, values), *flags, *_file_lineage())
 
 
+def _outside_quotes(text: Column, delimiter: str) -> Column:
+    """The text without its quoted fields."""
+    return F.regexp_replace(text, rf'(?<=^|\Q{delimiter}\E)"(?:[^"]++|"")*+"', "")
+
+
 def _malformed(original_text: Column, header_fields: int, delimiter: str) -> Column:
     text = F.btrim(original_text, F.lit("\r\n"))
-    separator = rf"\Q{delimiter}\E"
-    outside_quotes = F.regexp_replace(text, rf'(?<=^|{separator})"(?:[^"]++|"")*+"', "")
-    field_count = F.regexp_count(outside_quotes, F.lit(separator)) + 1
+    field_count = F.regexp_count(_outside_quotes(text, delimiter), F.lit(rf"\Q{delimiter}\E")) + 1
     reason = F.when(field_count > header_fields, "long").otherwise("short")
     return F.when(original_text.isNotNull(), F.struct(text, reason).cast(_MALFORMED_TYPE))
 

@@ -16,8 +16,6 @@ class Dataset:
     """One kind of record that the marketplace exports.
 
     With ``file_pattern`` ``shop_orders*.csv``, its files are the ``*.csv`` in the folder ``shop_orders``.
-    ``multiline`` allows line breaks inside quoted fields, at the price of reading each file in one task.
-    Turn it off for a dataset that has none and comes in very large files.
     """
 
     table_name: str
@@ -25,7 +23,6 @@ class Dataset:
     format: str = "csv"
     has_header: bool = True
     delimiter: str = ","
-    multiline: bool = True
 
     @property
     def folder(self) -> str:
@@ -57,8 +54,7 @@ def _flag(value: bool | str) -> bool:
 
 
 def _dataset(entry: dict) -> Dataset:
-    flags = {name: _flag(entry[name]) for name in ("has_header", "multiline") if name in entry}
-    return Dataset(**{**entry, **flags})
+    return Dataset(**{**entry, "has_header": _flag(entry.get("has_header", True))})
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
@@ -66,7 +62,7 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
     try:
         content = files.read_json(spark, path)
         return Manifest(content["landing_base_path"], tuple(map(_dataset, content["datasets"])))
-    except (OSError, ValueError, KeyError, TypeError) as error:
+    except (OSError, ValueError, KeyError, TypeError, AttributeError) as error:
         raise ManifestError(f"Cannot read the manifest {path}: {error!r}") from error
 
 

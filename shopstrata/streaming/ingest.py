@@ -105,7 +105,7 @@ class _DatasetLoad:
         drain_available(new_files, f"{self.state_folder}/stream", self._load_batch)
 
     def _load_batch(self, listing: DataFrame, batch: str) -> None:
-        records = self._with_arrival_times(self._read(landing.paths_of(listing)), listing)
+        records = self._with_arrival_times(self._read(landing.sizes_of(listing)), listing)
         records = with_lineage(records, self.options.run_id)
         if self.options.quarantine_malformed:
             count = self._append_sound_records(records, batch)
@@ -115,11 +115,11 @@ class _DatasetLoad:
             self.options.after_write(self.name, count)
         self.records_inserted += count
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, sizes: dict[str, int]) -> DataFrame:
         """Read the files, and remember the columns that their headers bring for later runs."""
         spark, schema_path = self.lake.spark, f"{self.state_folder}/columns.json"
         known = files.last_written(spark, schema_path) or []
-        records = landing.read_files(spark, paths, self.dataset, known, self.options.quarantine_malformed)
+        records = landing.read_files(spark, sizes, self.dataset, known, self.options.quarantine_malformed)
         if discovered := [name for name in data_columns(records) if name not in known]:
             files.write_json(spark, schema_path, known + discovered)
         return records

@@ -14,7 +14,7 @@ from shopstrata.jobs.gold import publish
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.operators.ledger import before_and_after
 from shopstrata.plans import live_marts, reviews
-from shopstrata.plans.cleaning import RULES, convert
+from shopstrata.plans.cleaning import RULES, versions_of
 from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.partitions import filed_by_month, in_partitions
@@ -32,13 +32,14 @@ def stream_payment_mart(lake: Lakehouse) -> Table:
     purchases = lake.silver("orders").read().select("order_id", PURCHASED_AT)
 
     def update(rows: DataFrame, batch: str) -> None:
-        versions.append(lookup(convert(rows, rule), purchases, "order_id"), batch)
+        versions.append(lookup(rows, purchases, "order_id"), batch)
         arrived = versions.read_batch(batch)
         earlier = lookup(versions.read(without_batch=batch), arrived.select("order_id").distinct(), "order_id", "semi")
         ledger.append(live_marts.payment_entries(before_and_after(earlier, arrived, rule.keys)), batch)
         publish(lake, "live_payment_behavior", live_marts.payment_mart(ledger.read()))
 
-    drain_available(lake.bronze("order_payments").stream(), lake.checkpoint("live_payment_behavior"), update)
+    payments = versions_of(lake.bronze("order_payments").stream(), rule, live_marts.PAYMENT_INPUT)
+    drain_available(payments, lake.checkpoint("live_payment_behavior"), update)
     return lake.gold("live_payment_behavior")
 
 
@@ -54,7 +55,7 @@ def stream_seller_mart(lake: Lakehouse) -> Table:
 
     def update(rows: DataFrame, batch: str) -> None:
         def store(name: str) -> DataFrame:
-            versions[name].append(convert(rows.where(F.isnotnull(name)).select(f"{name}.*"), RULES[name]), batch)
+            versions[name].append(rows.where(F.isnotnull(name)).select(f"{name}.*"), batch)
             return versions[name].read_batch(batch)
 
         arrived = dict(zip(versions, concurrently(lake.spark, store, versions), strict=True))
@@ -69,7 +70,10 @@ def stream_seller_mart(lake: Lakehouse) -> Table:
         current = live_marts.seller_mart(ledger.read().where(in_partitions(MONTH, months)), sellers)
         mart.overwrite_partitions(filed_by_month(stamp_layer(current, "gold"), "sale_date"), MONTH, months)
 
-    both = union_all(lake.bronze(name).stream().select(F.struct("*").alias(name)) for name in versions)
+    both = union_all(
+        versions_of(lake.bronze(name).stream(), RULES[name], used).select(F.struct("*").alias(name))
+        for name, used in live_marts.SELLER_INPUTS.items()
+    )
     drain_available(both, lake.checkpoint("live_seller_performance"), update)
     return mart
 

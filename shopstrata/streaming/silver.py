@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shopstrata.jobs.merge import merge_into_history, upsert
-from shopstrata.plans.cleaning import RULES, CleaningRule, convert
+from shopstrata.plans.cleaning import RULES, CleaningRule, convert, versions_of
 from shopstrata.plans.order_status import status_changes
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
@@ -47,5 +47,6 @@ def stream_status_changes(lake: Lakehouse) -> Table:
         earlier = table.read(without_batch=batch) if table.exists() else None
         table.append(status_changes(rows, earlier), batch)
 
-    drain_available(lake.bronze("orders").stream(), lake.checkpoint("order_status_changes"), append_events)
+    statuses = versions_of(lake.bronze("orders").stream(), RULES["orders"], ["order_status"])
+    drain_available(statuses, lake.checkpoint("order_status_changes"), append_events)
     return table

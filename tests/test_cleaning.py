@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstrata.functions.conversions import as_double, as_number, as_timestamp
 from shopstrata.functions.text import record_hash, standard_city, standard_zip_prefix
 from shopstrata.jobs.silver import UnreadableValues, build_silver
-from shopstrata.plans.cleaning import RULES, CleaningRule, clean
+from shopstrata.plans.cleaning import RULES, CleaningRule, clean, clean_columns
 from shopstrata.queries.snapshot import Snapshot
 from shopstrata.session import local_frame
 from tests.snapshots import write_odd_snapshot
@@ -66,6 +66,14 @@ def test_cleaning_ignores_row_order_and_repeats_and_leaves_keys_unique(spark, tm
     assert cleaned.group_by(list(rule.keys)).aggregate([]).num_rows == cleaned.num_rows
 
 
+@pytest.mark.parametrize("columns", [[], ["customer_id"], ["order_status", "order_approved_at"]])
+@pytest.mark.parametrize("step", [1, -1], ids=["key first", "key last"])
+def test_cleaning_some_columns_gives_those_of_the_whole_table(spark, tmp_path, columns, step):
+    raw, rule = Snapshot(spark, str(write_odd_snapshot(tmp_path, seed=2))).raw("orders"), RULES["orders"]
+    raw = raw.select(raw.columns[::step])
+    assert_rows(clean_columns(raw, rule, columns), clean(raw, rule).select("order_id", *columns))
+
+
 def test_a_further_table_needs_only_a_rule(spark, lake):
     schema = "id string, `sent.at` string, extra string, _ingestion_timestamp timestamp, _source_file string"
     lake.bronze("returns").append(local_frame(spark, [("1", "2024-03-01", "x", utc("2024-03-02"), "a")] * 2, schema))

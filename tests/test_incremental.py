@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import data_columns
 from shopstrata.jobs import merge
-from shopstrata.jobs.sales_mart import INPUTS, refresh_sales_mart
+from shopstrata.jobs.sales_mart import refresh_sales_mart
 from shopstrata.operators.changes import apply_changes, change_feed
 from shopstrata.plans.cleaning import RULES, clean, convert
-from shopstrata.plans.marts import mart_sales_performance
+from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
 from shopstrata.queries.snapshot import Snapshot, ingested_before, stored_rows
 from shopstrata.session import local_frame
 from shopstrata.sources import files
@@ -140,7 +140,7 @@ def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset
         refresh_sales_mart(lake)
     refresh_sales_mart(lake)
 
-    rebuilt = mart_sales_performance(*[clean(lake.bronze(name).read(), RULES[name]) for name in INPUTS])
+    rebuilt = mart_sales_performance(*[clean(lake.bronze(name).read(), RULES[name]) for name in SALES_INPUTS])
     assert_rows(stored_rows(mart), rebuilt)
     folders = {name.partition("/")[0] for name in stored_files(mart.path) - first_files}
     assert folders == {f"sale_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in rewritten}

@@ -7,11 +7,12 @@ import io
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from shopstrata import Dataset
 from shopstrata.sources import landing
 from shopstrata.sources.archive import unpack
-from tests.support import assert_rows, land
+from tests.support import assert_rows, land, session_settings
 
 NOTES = Dataset("notes", "notes*.csv")
 
@@ -44,9 +45,9 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path_factory, files):
             fault = "short" if len(record) < 3 else "long" if len(record) > 3 else None
             expected.append((*[values.get(name) or None for name in "xyz"], fault))
 
-    paths = landing.paths_of(landing.list_files(spark, str(folder), NOTES))
-    assert_rows(landing.read_files(spark, paths, NOTES).select(*"xyz"), [row[:3] for row in expected])
-    flagged = landing.read_files(spark, paths, NOTES, flag_malformed=True)
+    sizes = landing.sizes_of(landing.list_files(spark, str(folder), NOTES))
+    assert_rows(landing.read_files(spark, sizes, NOTES).select(*"xyz"), [row[:3] for row in expected])
+    flagged = landing.read_files(spark, sizes, NOTES, flag_malformed=True)
     assert_rows(flagged.select(*"xyz", "_malformed.reason"), expected)
 
 
@@ -70,10 +71,25 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path_factory, files):
         pytest.param(f"x,y\n{'a' * 3_000_000},2\n", [("a" * 3_000_000, "2")], id="very long field"),
     ],
 )
-def test_untidy_text(spark, tmp_path, text, expected):
+@pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
+def test_untidy_text(spark, tmp_path, monkeypatch, text, expected, is_large):
+    if is_large:
+        monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", 0)
     assert_rows(read(spark, tmp_path, {"a.csv": text}).select("x", "y"), expected)
 
 
+@pytest.mark.parametrize(("last_comment", "is_split"), [("plain", True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, last_comment, is_split):
+    monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", 1000)
+    records = [(str(number), 'a "b", c') for number in range(2000)] + [("last", last_comment)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("x", "y"), *records])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read(spark, tmp_path, {"a b.csv": text.getvalue()})
+        assert_rows(rows, records)
+        assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_unusable_header_names_are_repaired(spark, tmp_path):
     files = {"a.csv": "a.b,,id,ID,_source_file,_metadata,`q`\n1,2,3,4,5,6,7\n", "b.csv": "Id\n8\n"}
     rows = read(spark, tmp_path, files)
@@ -100,8 +116,8 @@ def test_other_formats_are_read_as_text(spark, tmp_path):
 
 def test_a_malformed_record_keeps_its_original_text(spark, tmp_path):
     land(tmp_path, {"a.csv": 'x,y\r\n1,2\r\n\r\n"a,\nb"\r\n1,2,\r\n'})
-    paths = landing.paths_of(landing.list_files(spark, str(tmp_path), NOTES))
-    flags = landing.read_files(spark, paths, NOTES, flag_malformed=True).select("x", "_malformed.*")
+    sizes = landing.sizes_of(landing.list_files(spark, str(tmp_path), NOTES))
+    flags = landing.read_files(spark, sizes, NOTES, flag_malformed=True).select("x", "_malformed.*")
     assert_rows(flags, [("1", None, None), ("a,\nb", '"a,\nb"', "short"), ("1", "1,2,", "long")])
 
 

@@ -11,6 +11,7 @@ from shopstrata.models import delivery, sentiment
 from shopstrata.models.forecast import forecast_category_sales
 from shopstrata.models.training import load_model, positive_probability
 from shopstrata.models.zones import cluster_delivery_zones
+from shopstrata.plans.cleaning import RULES, clean
 from shopstrata.queries import predictions
 from shopstrata.queries.snapshot import Snapshot
 from shopstrata.session import local_frame
@@ -42,7 +43,8 @@ def test_the_risk_of_delay_ranks_orders_and_is_calibrated(spark, sample):
 
 def test_features_know_nothing_of_what_happened_after_the_purchase(spark, data_root):
     snapshot = Snapshot(spark, str(data_root / "sf0.001"))
-    orders, *others = [*snapshot.cleaned("orders", "order_items", "customers", "sellers"), snapshot.geography()]
+    silver = [clean(snapshot.raw(name), RULES[name]) for name in ("orders", "order_items", "customers", "sellers")]
+    orders, *others = [*silver, snapshot.locations()]
     later = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
     at_purchase = orders.withColumns(dict.fromkeys(later, F.lit(None).cast("timestamp")))
     known, unknown = (

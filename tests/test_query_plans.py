@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shopstrata.jobs.gold import GOLD_TABLES, MARTS, REPORTS, STAR_SCHEMA, build_gold
-from shopstrata.plans.cleaning import RULES, clean
+from shopstrata.plans.cleaning import RULES, clean, clean_columns
 from shopstrata.plans.monitoring import late_arrivals
 from shopstrata.queries.snapshot import Snapshot
 from shopstrata.scratch import materialize
@@ -77,6 +77,11 @@ def test_cleaning_shuffles_once_and_only_each_tasks_best_row_per_key(sample):
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_scores_are_cleaned_without_reading_the_comments(sample):
+    scores = clean_columns(sample.bronze("order_reviews").read(), RULES["order_reviews"], ["review_score"])
+    assert "review_comment" not in executed_plan(scores)
+
+
 @pytest.mark.parametrize(
     ("name", "joins_on_a_hot_key"),
     [
