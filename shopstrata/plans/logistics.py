@@ -81,10 +81,8 @@ def delivery_stage_hours(orders: DataFrame, customers: DataFrame) -> DataFrame:
     skips the orders that lack one of its two times or have them in the wrong order.
     """
     deliveries = delivered_only(orders).select("customer_id", PROMISED_AT, *MILESTONES)
-    means = [
-        F.avg(F.when(F.col(start) <= F.col(end), F.timestamp_diff("SECOND", start, end) / 3600)).alias(stage)
-        for stage, (start, end) in zip(STAGES, pairwise(MILESTONES), strict=True)
-    ]
+    spans = [(F.col(end).cast("double") - F.col(start).cast("double")) / 3600 for start, end in pairwise(MILESTONES)]
+    means = [F.avg(F.when(hours >= 0, hours)).alias(stage) for stage, hours in zip(STAGES, spans, strict=True)]
     return (
         lookup(deliveries, customers.select("customer_id", STATE), "customer_id")
         .groupBy(month_of(PURCHASED_AT).alias("sale_month"), STATE, late_flag().alias("is_delayed"))

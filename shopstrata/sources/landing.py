@@ -1,109 +1,76 @@
-"""Reading landed files as text, with every value under the name that its own file's header gives it.
+"""Finding the files of a landing zone, and reading their records as text."""
 
-Spark's CSV reader binds fields by position, so one scan over files with different headers would silently
-swap values. The headers are therefore read first, in a distributed job that opens each file only briefly,
-and the files of each layout get a scan of their own. Only file names ever leave the executors.
-"""
-
-import math
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, AtomicType, StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StructField
 
-from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, TECHNICAL, named, quoted
+from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, named
 from shopstrata.operators.joins import union_all
 from shopstrata.session import concurrently, local_frame, parallelism
-from shopstrata.sources import files, task_io
+from shopstrata.sources import csv_files, files, task_io
 from shopstrata.sources.manifest import Dataset, Manifest
+from shopstrata.sources.scans import column_names, file_lineage, literal_path
 
 # Spark's file stream skips files much older than the newest one. A late copy of an old file must load too.
 _ANY_FILE_AGE = "36500d"
 
-_LARGE_FILE_BYTES = 256 << 20
-_HEADERS_PER_TASK = 256
-_MAX_HEADER_BYTES = 1 << 20
-
-_NO_RECORDS = f"{SOURCE_FILE} string, {LANDED_AT} timestamp"
-_MALFORMED_TYPE = "struct<record_text: string, reason: string>"
-
 
 def locate(spark: SparkSession, base_path: str, dataset: Dataset) -> str | None:
     """Where a dataset's files are: in its folder, or else directly in the landing zone. None if nowhere."""
     base = base_path.rstrip("/")
-    if files.has_entries(spark, f"{base}/{dataset.folder}"):
-        return _literal(f"{base}/{dataset.folder}")
-    pattern = f"{_literal(base)}/{dataset.file_pattern}"
+    if "*" in dataset.file_pattern and files.has_entries(spark, f"{base}/{dataset.folder}"):
+        return literal_path(f"{base}/{dataset.folder}")
+    # The braces make even a plain file name a pattern, which a stream needs in order to start from it.
+    pattern = f"{literal_path(base)}/{{{dataset.file_pattern}}}"
     return pattern if files.has_matches(spark, pattern) else None
 
 
 def list_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
-    """``path``, ``landed_at`` and ``length`` of a dataset's files in a folder, a pattern or a single file."""
-    return _whole_files(spark.read, location, dataset).drop("content")
+    """``path`` and ``length`` of a dataset's files in a folder, a pattern or a single file."""
+    return _whole_files(spark.read, location, dataset).select("path", "length")
 
 
 def stream_files(spark: SparkSession, location: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
     """Like :func:`list_files`, as a stream that reports each path once."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
-    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_FILE_AGE}
-    return _whole_files(reader.options(**limits), location, dataset).drop("content")
-
-
-def sizes_of(listing: DataFrame) -> dict[str, int]:
-    """The listed files' sizes by path. Spark plans a scan from these, so they are needed in one place."""
-    return dict(sorted(listing.select("path", "length").collect()))
-
-
-def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
-    """``table_name``, ``path``, ``landed_at`` and ``header`` of every landed CSV file that has a header."""
-    schema = "table_name string, path string, landed_at timestamp, delimiter string, first_bytes binary"
-    listings = [local_frame(spark, [], schema)]
-    is_reachable = task_io.can_reach(files.qualified(spark, manifest.landing_base_path))
-    for dataset in manifest.datasets:
-        location = locate(spark, manifest.landing_base_path, dataset)
-        if location and dataset.format == "csv" and dataset.has_header:
-            listing = (list_files if is_reachable else _list_with_first_bytes)(spark, location, dataset)
-            entry = {"table_name": F.lit(dataset.table_name), "delimiter": F.lit(dataset.delimiter)}
-            listings.append(listing.withColumns(entry).drop("length"))
-    return _with_headers(union_all(listings).coalesce(parallelism(spark)))
+    limited = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return _whole_files(limited, location, dataset).select("path", "length")
 
 
 def read_files(
     spark: SparkSession,
-    sizes: Mapping[str, int],
+    listing: DataFrame,
     dataset: Dataset,
     known_columns: Iterable[str] = (),
     flag_malformed: bool = False,
 ) -> DataFrame:
-    """The records of the files in ``sizes`` as untrimmed text, with ``_source_file`` and ``_landed_at``.
+    """The records of the listed files as untrimmed text, with ``_source_file`` and ``_landed_at``.
 
     Empty and missing fields are null; surplus fields and empty lines are dropped. A header name that differs
     only in case from one of ``known_columns`` means that column. With ``flag_malformed``, a record whose
     number of fields is not its header's also carries its original text and ``short`` or ``long``.
     """
+    # Spark plans every scan from the names and sizes of its files, so these are needed in one place anyway.
+    sizes = dict(sorted(listing.collect()))
     spellings = {name.lower(): name for name in known_columns}
-    scans = []
-    if sizes and dataset.format == "csv":
-        splittable, groups = _splittable(spark, sizes, dataset.delimiter), defaultdict(list)
-        for path, header in _headers_of(spark, list(sizes), dataset):
-            groups[header, path in splittable].append(path)
-        for (header, by_line), paths in groups.items():
-            scans.append(_scan_csv(spark, paths, _column_names(header, spellings), dataset, by_line, flag_malformed))
-    elif sizes:
-        scans.append(_scan_self_describing(spark, list(sizes), dataset, spellings))
-    records = union_all(scans or [local_frame(spark, [], _NO_RECORDS)])
+    if not sizes:
+        scans = []
+    elif dataset.format == "csv":
+        scans = csv_files.scan_by_layout(spark, sizes, dataset, spellings, flag_malformed)
+    else:
+        scans = [_scan_self_describing(spark, sizes, dataset, spellings)]
+    records = union_all(scans or [local_frame(spark, [], f"{SOURCE_FILE} string, {LANDED_AT} timestamp")])
     if flag_malformed and MALFORMED not in records.columns:
-        records = records.withColumn(MALFORMED, F.lit(None).cast(_MALFORMED_TYPE))
+        records = records.withColumn(MALFORMED, F.lit(None).cast(csv_files.MALFORMED_TYPE))
     return records
 
 
 def read_dataset(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """The data columns of all records in a folder, a pattern or a single file, as text."""
-    return read_files(spark, sizes_of(list_files(spark, location, dataset)), dataset).drop(SOURCE_FILE, LANDED_AT)
+    return read_files(spark, list_files(spark, location, dataset), dataset).drop(SOURCE_FILE, LANDED_AT)
 
 
 def read_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, DataFrame]:
@@ -116,136 +83,41 @@ def read_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, Data
     return {name: rows for name, rows in concurrently(spark, read, manifest.datasets) if rows is not None}
 
 
+def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
+    """``table_name``, ``path``, ``landed_at`` and ``header`` of every landed CSV file that has a header."""
+    schema = "table_name string, delimiter string, path string, landed_at timestamp, first_bytes binary"
+    listings = [local_frame(spark, [], schema)]
+    first_bytes = csv_files.first_bytes(task_io.can_reach(files.qualified(spark, manifest.landing_base_path)))
+    for dataset in manifest.datasets:
+        location = locate(spark, manifest.landing_base_path, dataset)
+        if location and dataset.format == "csv" and dataset.has_header:
+            columns = F.lit(dataset.table_name), F.lit(dataset.delimiter), "path", "modificationTime", first_bytes
+            listings.append(_whole_files(spark.read, location, dataset).select(*columns).toDF(*listings[0].columns))
+    return csv_files.with_headers(union_all(listings).coalesce(parallelism(spark)))
+
+
 def relative_source_file(spark: SparkSession, base_path: str) -> Column:
     """``_source_file`` without the landing zone's own path."""
     return F.substr(SOURCE_FILE, F.lit(len(files.qualified(spark, base_path)) + 2))
 
 
-def _whole_files(reader: DataFrameReader | DataStreamReader, location: str | list[str], dataset: Dataset) -> DataFrame:
+def _whole_files(reader: DataFrameReader | DataStreamReader, location: str, dataset: Dataset) -> DataFrame:
     """One row per file. No file is opened unless its ``content`` is selected."""
     found = reader.format("binaryFile").options(pathGlobFilter=dataset.name_filter, recursiveFileLookup=True)
-    return found.load(location).withColumnRenamed("modificationTime", "landed_at")
-
-
-def _list_with_first_bytes(spark: SparkSession, location: str | list[str], dataset: Dataset) -> DataFrame:
-    """For a file system that only Spark can reach. It has to read each file in full to hand over its start."""
-    first_bytes = F.substring("content", 1, _MAX_HEADER_BYTES).alias("first_bytes")
-    return _whole_files(spark.read, location, dataset).select("path", "landed_at", first_bytes)
-
-
-def _with_headers(listing: DataFrame) -> DataFrame:
-    """Replace ``delimiter`` and ``first_bytes`` by ``header``, a file's first record. Empty files drop out."""
-    schema = StructType([*listing.drop("first_bytes").schema, StructField("header", ArrayType(StringType()))])
-    return listing.mapInArrow(task_io.add_first_records, schema).where("size(header) > 0").drop("delimiter")
-
-
-def _headers_of(spark: SparkSession, paths: Sequence[str], dataset: Dataset) -> list[tuple[str, tuple[str, ...]]]:
-    """The CSV files that are not empty, with their column names, which are blank for a dataset without headers."""
-    if task_io.can_reach(paths[0]):
-        listing = local_frame(spark, [(path, None) for path in paths], "path string, first_bytes binary")
-        listing = listing.coalesce(math.ceil(len(paths) / _HEADERS_PER_TASK))
-    else:
-        listing = _list_with_first_bytes(spark, [_literal(path) for path in paths], dataset).drop("landed_at")
-    headers = sorted(_with_headers(listing.withColumn("delimiter", F.lit(dataset.delimiter))).collect())
-    return [(path, tuple(header) if dataset.has_header else ("",) * len(header)) for path, header in headers]
-
-
-def _splittable(spark: SparkSession, sizes: Mapping[str, int], delimiter: str) -> set[str]:
-    """The large files in which every line is one record, so that many tasks can share the reading.
-
-    A file with line breaks inside quotes has to be read from its start. So has one with a line of only white
-    space, which Spark would skip when it reads by line.
-    """
-    large = [_literal(path) for path, size in sizes.items() if size > _LARGE_FILE_BYTES]
-    if not large:
-        return set()
-    lines = spark.read.text(large, lineSep="\n").select("value", *_file_lineage())
-    line = F.col("value")
-    has_open_quote = line.contains('"') & _outside_quotes(line, delimiter).contains('"')
-    is_record = ~has_open_quote & ~line.rlike(r"^(?!\r\z)[\x00- ]+\z")
-    verdicts = lines.groupBy(SOURCE_FILE).agg(F.every(is_record))
-    return {path for path, by_line in verdicts.collect() if by_line}
-
-
-def _literal(path: str) -> str:
-    """Escape the characters that Spark would take for a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
-def _column_names(header: Sequence[str], spellings: dict[str, str]) -> list[str]:
-    """Usable column names for a header. Blank, repeated and reserved names get their position as a suffix."""
-    names, taken = [], {*TECHNICAL, "_metadata"}
-    for position, name in enumerate(header):
-        while not name or name.lower() in taken:
-            name = f"{name}_c{position}"
-        taken.add(name.lower())
-        names.append(spellings.setdefault(name.lower(), name))
-    return names
-
-
-def _file_lineage() -> list[Column]:
-    encoded = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return [
-        F.when(encoded.contains("%"), decoded).otherwise(encoded).alias(SOURCE_FILE),
-        F.col("_metadata.file_modification_time").alias(LANDED_AT),
-    ]
-
-
-def _scan_csv(
-    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, by_line: bool, flag_malformed: bool
-) -> DataFrame:
-    fields = [quoted(name) for name in names]
-    scanned = [*names, MALFORMED] if flag_malformed else names
-    # The reader counts a record's fields only when it parses them all.
-    reader = spark.read.option("columnPruning", False) if flag_malformed else spark.read
-    records = reader.csv(
-        [_literal(path) for path in paths],
-        schema=StructType([StructField(name, StringType()) for name in scanned]),
-        sep=dataset.delimiter,
-        header=dataset.has_header,
-        multiLine=not by_line,
-        escape='"',
-        lineSep="\n",
-        columnNameOfCorruptRecord=MALFORMED,
-    )
-    # The reader knows one line end per file, and if left to detect it, also rewrites CRLF inside quotes. So lines
-    # are cut at LF, and the CR that this leaves on a record's last field is removed here. The price is that a
-    # quoted value loses a final lone CR if the field after it is empty or missing.
-    followers = [*fields[1:], "NULL"]
-    values = [
-        rf"IF({follower} IS NULL AND endswith({field}, '\r'), nullif(left({field}, length({field}) - 1), ''), {field})"
-        f" AS {field}"
-        for field, follower in zip(fields, followers, strict=True)
-    ]
-    flags = [_malformed(F.col(MALFORMED), len(names), dataset.delimiter).alias(MALFORMED)] if flag_malformed else []
-    is_empty_line = F.expr(rf"{fields[0]} <=> '\r' AND {followers[0]} IS NULL")
-    return records.where(~is_empty_line).select(*map(F.expr, values), *flags, *_file_lineage())
-
-
-def _outside_quotes(text: Column, delimiter: str) -> Column:
-    """The text without its quoted fields."""
-    return F.regexp_replace(text, rf'(?<=^|\Q{delimiter}\E)"(?:[^"]++|"")*+"', "")
-
-
-def _malformed(original_text: Column, header_fields: int, delimiter: str) -> Column:
-    text = F.btrim(original_text, F.lit("\r\n"))
-    field_count = F.regexp_count(_outside_quotes(text, delimiter), F.lit(rf"\Q{delimiter}\E")) + 1
-    reason = F.when(field_count > header_fields, "long").otherwise("short")
-    return F.when(original_text.isNotNull(), F.struct(text, reason).cast(_MALFORMED_TYPE))
+    return found.load(location)
 
 
 def _scan_self_describing(
-    spark: SparkSession, paths: Sequence[str], dataset: Dataset, spellings: dict[str, str]
+    spark: SparkSession, paths: Iterable[str], dataset: Dataset, spellings: dict[str, str]
 ) -> DataFrame:
     """JSON lines, Parquet or ORC, whose records name their own columns. Nested values become JSON text."""
     reader = spark.read.format(dataset.format).options(mergeSchema=True, primitivesAsString=True)
-    records = reader.load([_literal(path) for path in paths])
+    records = reader.load([literal_path(path) for path in paths])
 
     def as_text(field: StructField) -> Column:
         value = named(field.name)
         return value.cast("string") if isinstance(field.dataType, AtomicType) else F.to_json(value)
 
-    names = _column_names(records.columns, spellings)
+    names = column_names(records.columns, spellings)
     values = [as_text(field).alias(name) for field, name in zip(records.schema, names, strict=True)]
-    return records.select(*values, *_file_lineage())
+    return records.select(*values, *file_lineage())

@@ -163,7 +163,7 @@ class Table:
         """Overwrite ``partitions``, or the whole table, with ``rows`` that were computed from the table itself.
 
         They are staged in full before any stored file is touched, so a stop loses nothing: readers get the
-        staged copy until :meth:`finish_rewrite` has put it in place.
+        staged copy until :meth:`finish_rewrite` has put it in place. The copy stays until the next rewrite.
         """
         before = self._ready()
         if before.staged:

@@ -160,7 +160,7 @@ def _landed_files(chance: random.Random, name: str, columns: dict[str, list[str]
     texts = [_csv_text(chance, dict(layout), _delimiter(name), 12) for layout in layouts]
     texts += [texts[0], _csv_text(chance, columns, _delimiter(name), 0), ""]
     landed = [datetime(2025, 1, 12 + number // 2 * 4, tzinfo=UTC) for number in range(len(texts))]
-    files = [(f"shop_{name}/part {at}+%20é.csv", landed[at], text) for at, text in enumerate(texts)]
+    files = [(f"shop_{name}/part [{at}]{{a,b}}*+%20é.csv", landed[at], text) for at, text in enumerate(texts)]
     return [*files, (f"shop_{name}_old/unlisted.csv", landed[0], texts[0])]
 
 

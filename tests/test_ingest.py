@@ -126,8 +126,9 @@ def test_a_file_system_that_only_spark_can_reach(spark, tmp_path, monkeypatch):
     assert_rows(read_headers(spark, manifest).select("header"), [(["id", "text"],), (["text", "id"],), (["id"],)])
 
 
-def test_the_manifest_is_read_from_json(lake, zone, tmp_path):
-    entry = {"table_name": "notes", "file_pattern": "notes*.csv", "has_header": "true", "delimiter": ";"}
+@pytest.mark.parametrize("pattern", ["notes*.csv", "notes_1.csv"])
+def test_the_manifest_is_read_from_json(lake, zone, tmp_path, pattern):
+    entry = {"table_name": "notes", "file_pattern": pattern, "has_header": "true", "delimiter": ";"}
     manifest = json.dumps({"source_system": "shop", "landing_base_path": f"{zone}/", "datasets": [entry]})
     land(tmp_path, {"manifest.json": manifest, "landing/notes_1.csv": "id;text\n1;a,b\n"})
     ingest_manifest(lake, str(tmp_path / "manifest.json"))

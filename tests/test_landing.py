@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopstrata import Dataset
-from shopstrata.sources import landing
+from shopstrata.sources import csv_files, landing
 from shopstrata.sources.archive import unpack
 from tests.support import assert_rows, land, session_settings
 
@@ -45,9 +45,9 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path_factory, files):
             fault = "short" if len(record) < 3 else "long" if len(record) > 3 else None
             expected.append((*[values.get(name) or None for name in "xyz"], fault))
 
-    sizes = landing.sizes_of(landing.list_files(spark, str(folder), NOTES))
-    assert_rows(landing.read_files(spark, sizes, NOTES).select(*"xyz"), [row[:3] for row in expected])
-    flagged = landing.read_files(spark, sizes, NOTES, flag_malformed=True)
+    listing = landing.list_files(spark, str(folder), NOTES)
+    assert_rows(landing.read_files(spark, listing, NOTES).select(*"xyz"), [row[:3] for row in expected])
+    flagged = landing.read_files(spark, listing, NOTES, flag_malformed=True)
     assert_rows(flagged.select(*"xyz", "_malformed.reason"), expected)
 
 
@@ -74,13 +74,13 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path_factory, files):
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
 def test_untidy_text(spark, tmp_path, monkeypatch, text, expected, is_large):
     if is_large:
-        monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
     assert_rows(read(spark, tmp_path, {"a.csv": text}).select("x", "y"), expected)
 
 
 @pytest.mark.parametrize(("last_comment", "is_split"), [("plain", True), ("two\nlines", False)])
 def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, last_comment, is_split):
-    monkeypatch.setattr(landing, "_LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
     records = [(str(number), 'a "b", c') for number in range(2000)] + [("last", last_comment)]
     text = io.StringIO()
     csv.writer(text).writerows([("x", "y"), *records])
@@ -116,11 +116,20 @@ def test_other_formats_are_read_as_text(spark, tmp_path):
 
 def test_a_malformed_record_keeps_its_original_text(spark, tmp_path):
     land(tmp_path, {"a.csv": 'x,y\r\n1,2\r\n\r\n"a,\nb"\r\n1,2,\r\n'})
-    sizes = landing.sizes_of(landing.list_files(spark, str(tmp_path), NOTES))
-    flags = landing.read_files(spark, sizes, NOTES, flag_malformed=True).select("x", "_malformed.*")
+    listing = landing.list_files(spark, str(tmp_path), NOTES)
+    flags = landing.read_files(spark, listing, NOTES, flag_malformed=True).select("x", "_malformed.*")
     assert_rows(flags, [("1", None, None), ("a,\nb", '"a,\nb"', "short"), ("1", "1,2,", "long")])
 
 
+def test_malformed_records_are_told_apart_throughout_a_long_file(spark, tmp_path):
+    texts = [f'{number},"{"é," * (number * 37 % 9000)}\n"' + ",c,surplus" * (number % 2) for number in range(700)]
+    land(tmp_path, {"a.csv": "\n".join(["x,y,z", *texts])})
+    records = landing.read_files(spark, landing.list_files(spark, str(tmp_path), NOTES), NOTES, flag_malformed=True)
+    found = records.select("_malformed.*").collect()
+    assert [row.reason for row in found] == ["short", "long"] * 350
+    assert sum(row.record_text != text for row, text in zip(found, texts, strict=True)) == 0
+
+
 def test_a_dataset_is_found_in_its_folder_or_else_beside_the_others(spark, tmp_path):
     land(tmp_path, {"nested/notes/a.csv": "x\n1\n", "nested/notes_old/a.csv": "x\n2\n", "flat/notes_7.csv": "x\n3\n"})
     for zone, value in ("nested", "1"), ("flat", "3"):
