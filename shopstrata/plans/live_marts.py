@@ -3,6 +3,8 @@
 Each mart has one function from signed rows to ledger entries, and one from all entries to the mart's rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,21 @@ from shopstrata.operators.joins import lookup
 from shopstrata.plans.details import delivered_only
 
 # The columns besides the keys that each mart uses.
-PAYMENT_INPUT = ("payment_type", "payment_installments", "payment_value")
+PAYMENT_INPUTS = {
+    "orders": (PURCHASED_AT,),
+    "order_payments": ("payment_type", "payment_installments", "payment_value"),
+}
 SELLER_INPUTS = {"orders": ("order_status", PURCHASED_AT), "order_items": ("seller_id", "price", "freight_value")}
 
 _PAYMENT_GROUPS = ("sale_date", "payment_type")
 _SELLER_GROUPS = ("sale_date", "seller_id")
 
 
-def payment_entries(dated_payments: DataFrame) -> DataFrame:
-    """The entries of signed payments that carry their purchase time."""
+def payment_entries(orders: DataFrame, order_payments: DataFrame) -> DataFrame:
+    """The entries of signed orders and payments."""
     amounts = {"amount": F.col("payment_value"), "installments": installments()}
-    return ledger.entries(dated_payments.withColumn("sale_date", sale_date()), _PAYMENT_GROUPS, amounts)
+    payments = _dated(order_payments, PAYMENT_INPUTS["order_payments"], orders)
+    return ledger.entries(payments, _PAYMENT_GROUPS, amounts)
 
 
 def payment_mart(entries: DataFrame) -> DataFrame:
@@ -36,10 +42,8 @@ def payment_mart(entries: DataFrame) -> DataFrame:
 
 
 def seller_entries(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """The entries of signed orders and items. An item counts, before and after, as its order stood then."""
-    keys = ["order_id", ledger.SIGN]
-    deliveries = delivered_only(orders).select(*keys, sale_date().alias("sale_date"))
-    lines = lookup(order_items.select(*keys, "order_item_id", "seller_id", "price", "freight_value"), deliveries, keys)
+    """The entries of signed orders and items."""
+    lines = _dated(order_items, ["order_item_id", *SELLER_INPUTS["order_items"]], delivered_only(orders))
     amounts = {
         "units": F.when(F.col("order_item_id").isNotNull(), 1.0),
         "revenue": F.col("price"),
@@ -58,3 +62,9 @@ def seller_mart(entries: DataFrame, sellers: DataFrame) -> DataFrame:
         "revenue_sum AS total_revenue",
         "freight_sum AS total_freight_managed",
     )
+
+
+def _dated(rows: DataFrame, columns: Sequence[str], orders: DataFrame) -> DataFrame:
+    """Give signed rows the ``sale_date`` that their order had, before or after, and drop those without an order."""
+    keys = ["order_id", ledger.SIGN]
+    return lookup(rows.select(*keys, *columns), orders.select(*keys, sale_date().alias("sale_date")), keys)

@@ -13,46 +13,43 @@ from shopstrata.streaming.replay import replay
 
 def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver orders, kept current by merging each batch of bronze rows into the stored table."""
-    return _replay(spark, data_dir, lambda lake: silver.stream_into_silver(lake, "orders"), ["orders"])
+    return _replay(spark, data_dir, lambda lake: silver.stream_into_silver(lake, "orders"), "orders")
 
 
 def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history of customer addresses, extended batch by batch instead of rebuilt."""
-    return _replay(spark, data_dir, lambda lake: silver.stream_into_history(lake, "customers"), ["customers"])
+    return _replay(spark, data_dir, lambda lake: silver.stream_into_history(lake, "customers"), "customers")
 
 
 def stream_new_geolocation_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each geolocation point, passed on once when it first arrives."""
-    return _replay(spark, data_dir, silver.stream_new_points, ["geolocation"])
+    return _replay(spark, data_dir, silver.stream_new_points, "geolocation")
 
 
 def stream_order_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every load that shows an order in a new status."""
-    return _replay(spark, data_dir, silver.stream_status_changes, ["orders"])
+    return _replay(spark, data_dir, silver.stream_status_changes, "orders")
 
 
 def stream_payment_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment mart, kept current from a stream of payments and their corrections."""
-    return _replay(spark, data_dir, marts.stream_payment_mart, ["order_payments"], fixed=["orders"])
+    """The payment mart, kept current from a stream of payments and corrections. The orders are fixed."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.lakehouse("orders")
+    return stored_rows(replay(lake, snapshot.bronze(["order_payments"]), marts.stream_payment_mart))
 
 
 def stream_seller_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller mart, kept current from streams of orders and items, whichever side of a sale comes first."""
-    return _replay(spark, data_dir, marts.stream_seller_mart, ["orders", "order_items"], fixed=["sellers"])
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.lakehouse_with_silver("sellers")
+    return stored_rows(replay(lake, snapshot.bronze(["orders", "order_items"]), marts.stream_seller_mart))
 
 
 def stream_review_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of negative review answers in sliding seven-day windows."""
-    return _replay(spark, data_dir, marts.stream_review_windows, ["order_reviews"])
+    return _replay(spark, data_dir, marts.stream_review_windows, "order_reviews")
 
 
-def _replay(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[Lakehouse], Table],
-    streamed: list[str],
-    fixed: list[str] | None = None,
-) -> DataFrame:
+def _replay(spark: SparkSession, data_dir: str, job: Callable[[Lakehouse], Table], dataset: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lakehouse_with_silver(*fixed or [])
-    return stored_rows(replay(lake, snapshot.bronze(streamed), job))
+    return stored_rows(replay(snapshot.lakehouse(), snapshot.bronze([dataset]), job))

@@ -5,11 +5,12 @@ versions seen so far, the earlier versions of just its orders are looked up, and
 a ledger, from which the mart is summed. Both appends are named after the batch, so a replay replaces them.
 """
 
+from collections.abc import Callable, Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import MONTH, stamp_layer
-from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import publish
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.operators.ledger import before_and_after
@@ -23,58 +24,33 @@ from shopstrata.streaming.batches import drain_available, drain_first_sightings
 
 
 def stream_payment_mart(lake: Lakehouse) -> Table:
-    """Keep the gold table ``live_payment_behavior`` equal to the payment mart over the silver orders.
-
-    A payment is matched with the silver orders as they are when it arrives, and counts nowhere without one.
-    """
-    rule = RULES["order_payments"]
-    versions, ledger = lake.silver("payment_versions"), lake.silver("payment_ledger")
-    purchases = lake.silver("orders").read().select("order_id", PURCHASED_AT)
+    """Keep the gold table ``live_payment_behavior`` equal to the payment mart, from streams of orders and payments."""
+    name = "live_payment_behavior"
+    ledger = lake.silver(f"{name}_ledger")
 
-    def update(rows: DataFrame, batch: str) -> None:
-        versions.append(lookup(rows, purchases, "order_id"), batch)
-        arrived = versions.read_batch(batch)
-        earlier = lookup(versions.read(without_batch=batch), arrived.select("order_id").distinct(), "order_id", "semi")
-        ledger.append(live_marts.payment_entries(before_and_after(earlier, arrived, rule.keys)), batch)
-        publish(lake, "live_payment_behavior", live_marts.payment_mart(ledger.read()))
+    def update(signed: Mapping[str, DataFrame], batch: str) -> None:
+        ledger.append(live_marts.payment_entries(**signed), batch)
+        publish(lake, name, live_marts.payment_mart(ledger.read()))
 
-    payments = versions_of(lake.bronze("order_payments").stream(), rule, live_marts.PAYMENT_INPUT)
-    drain_available(payments, lake.checkpoint("live_payment_behavior"), update)
-    return lake.gold("live_payment_behavior")
+    _follow_orders(lake, name, live_marts.PAYMENT_INPUTS, update)
+    return lake.gold(name)
 
 
 def stream_seller_mart(lake: Lakehouse) -> Table:
-    """Keep the gold table ``live_seller_performance`` equal to the seller mart over the silver sellers.
+    """Keep the gold table ``live_seller_performance`` equal to the seller mart, from streams of orders and items.
 
-    Orders and items share one checkpoint. An item waits among the stored versions until its order comes.
-    Ledger and mart are kept by month, and a batch rewrites only the months in which a figure changed.
+    Ledger and mart are kept by month. A batch rewrites only the months in which a figure changed, with the
+    silver sellers as they are then.
     """
-    versions = {"orders": lake.silver("order_versions"), "order_items": lake.silver("item_versions")}
-    ledger, mart = lake.silver("seller_ledger"), lake.gold("live_seller_performance")
-    sellers = lake.silver("sellers").read()
-
-    def update(rows: DataFrame, batch: str) -> None:
-        def store(name: str) -> DataFrame:
-            versions[name].append(rows.where(F.isnotnull(name)).select(f"{name}.*"), batch)
-            return versions[name].read_batch(batch)
+    name = "live_seller_performance"
+    ledger, mart, sellers = lake.silver(f"{name}_ledger"), lake.gold(name), lake.silver("sellers").read()
 
-        arrived = dict(zip(versions, concurrently(lake.spark, store, versions), strict=True))
-        touched = union_all(side.select("order_id") for side in arrived.values()).distinct()
-
-        def signed(name: str) -> DataFrame:
-            earlier = lookup(versions[name].read(without_batch=batch), touched, "order_id", "semi")
-            return before_and_after(earlier, arrived[name], RULES[name].keys)
-
-        entries = live_marts.seller_entries(signed("orders"), signed("order_items"))
-        months = ledger.append(filed_by_month(entries, "sale_date"), batch, MONTH)
+    def update(signed: Mapping[str, DataFrame], batch: str) -> None:
+        months = ledger.append(filed_by_month(live_marts.seller_entries(**signed), "sale_date"), batch, MONTH)
         current = live_marts.seller_mart(ledger.read().where(in_partitions(MONTH, months)), sellers)
         mart.overwrite_partitions(filed_by_month(stamp_layer(current, "gold"), "sale_date"), MONTH, months)
 
-    both = union_all(
-        versions_of(lake.bronze(name).stream(), RULES[name], used).select(F.struct("*").alias(name))
-        for name, used in live_marts.SELLER_INPUTS.items()
-    )
-    drain_available(both, lake.checkpoint("live_seller_performance"), update)
+    _follow_orders(lake, name, live_marts.SELLER_INPUTS, update)
     return mart
 
 
@@ -92,3 +68,34 @@ def stream_review_windows(lake: Lakehouse) -> Table:
     answers = reviews.review_answers(lake.bronze("order_reviews").stream())
     drain_first_sightings(answers, lake.checkpoint("review_windows"), update)
     return lake.gold("review_windows")
+
+
+def _follow_orders(
+    lake: Lakehouse,
+    job: str,
+    inputs: Mapping[str, Sequence[str]],
+    update: Callable[[Mapping[str, DataFrame], str], None],
+) -> None:
+    """Stream datasets that have an ``order_id``, and give ``update`` the signed rows of each batch's orders.
+
+    The datasets share one checkpoint. An item or payment waits among the stored versions until its order comes.
+    """
+    versions = {name: lake.silver(f"{job}_{name}") for name in inputs}
+
+    def handle(rows: DataFrame, batch: str) -> None:
+        def store(name: str) -> tuple[str, DataFrame]:
+            versions[name].append(rows.where(F.isnotnull(name)).select(f"{name}.*"), batch)
+            return name, versions[name].read_batch(batch)
+
+        arrived, signed = dict(concurrently(lake.spark, store, inputs)), {}
+        touched = union_all(side.select("order_id") for side in arrived.values()).distinct()
+        for name, table in versions.items():
+            earlier = lookup(table.read(without_batch=batch), touched, "order_id", "semi")
+            signed[name] = before_and_after(earlier, arrived[name], RULES[name].keys)
+        update(signed, batch)
+
+    streams = [
+        versions_of(lake.bronze(name).stream(), RULES[name], used).select(F.struct("*").alias(name))
+        for name, used in inputs.items()
+    ]
+    drain_available(union_all(streams), lake.checkpoint(job), handle)

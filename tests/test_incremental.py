@@ -129,6 +129,7 @@ def test_a_merged_history_equals_a_rebuilt_one_also_after_repeats(lake, odd):
         ("customers", "customer_id,customer_state\nc1,AA\nc2,BB", {"2024-03-02"}),
         ("products", "product_id,product_category_name\np1,toys\np3,garden", {None}),
     ],
+    ids=["late items", "changed orders", "moved customer", "new product"],
 )
 def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset, late_rows, rewritten):
     for name, text in THREE_SALES.items():

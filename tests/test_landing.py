@@ -20,7 +20,7 @@ PIECES = ["a", " ", ",", ";", '"', "\\", "\n", "\r\n", "\t", "#", "é", "🎉",
 TEXT = st.lists(st.sampled_from(PIECES)).map("".join)
 CSV_FILE = st.tuples(
     st.permutations("xyz"),
-    st.lists(st.lists(TEXT, max_size=5).filter(lambda record: record != [""]), max_size=8),
+    st.lists(st.lists(TEXT, max_size=5), max_size=8),
     st.sampled_from(["\n", "\r\n"]),
     st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
     st.booleans(),

@@ -20,7 +20,8 @@ def test_configuring_forces_utc_but_respects_other_choices(spark):
     assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
-def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
+def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(monkeypatch):
+    monkeypatch.setattr("shopstrata.scratch._own_folders", [])
     cluster = MagicMock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
     assert scratch_folder(cluster, "step").startswith("hdfs:///shared/shopstrata/step-")

@@ -17,7 +17,7 @@ from tests.support import assert_matches_sql, assert_rows, bronze, duckdb_over,
 IN_ANY_ORDER = [
     ("stream_clean_orders", partial(silver.stream_into_silver, name="orders"), ["orders"], "rewrite"),
     ("stream_new_geolocation_points", silver.stream_new_points, ["geolocation"], "append"),
-    ("stream_payment_mart", marts.stream_payment_mart, ["order_payments"], "overwrite"),
+    ("stream_payment_mart", marts.stream_payment_mart, ["orders", "order_payments"], "overwrite"),
     ("stream_seller_mart", marts.stream_seller_mart, ["orders", "order_items"], "overwrite_partitions"),
     ("stream_review_windows", marts.stream_review_windows, ["order_reviews"], "append"),
 ]
@@ -40,7 +40,7 @@ def scattered_parts(rows, parts):
 )
 def test_a_stream_that_is_stopped_in_its_second_batch_recovers(spark, tmp_path, cut, statement, job, datasets, write):
     snapshot = Snapshot(spark, str(write_odd_snapshot(tmp_path, seed=4)))
-    lake = snapshot.lakehouse_with_silver(*{"orders", "sellers"}.difference(datasets))
+    lake = snapshot.lakehouse_with_silver("sellers")
     parts = {name: cut(snapshot.raw(name), 3) for name in datasets}
 
     def deliver(number: int) -> None:
