@@ -32,6 +32,16 @@ Arguments = argparse.Namespace
 
 REPORT_ROWS = 1000
 
+# Errors whose message says all there is to know, so that a traceback would only hide it.
+EXPECTED_ERRORS = (
+    ManifestError,
+    config.RulesError,
+    TableNotReady,
+    silver.UnreadableValues,
+    FileNotFoundError,
+    FileExistsError,
+)
+
 STREAMS = {
     **{name: partial(silver_streams.stream_into_silver, name=name) for name in RULES},
     **{f"{name}_history": partial(silver_streams.stream_into_history, name=name) for name in merge.TRACKED_COLUMNS},
@@ -50,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         with temporary_scratch(spark):
             return arguments.run(Lakehouse(spark, arguments.root, arguments.env), arguments) or 0
-    except (ManifestError, TableNotReady, silver.UnreadableValues, FileNotFoundError, FileExistsError) as error:
+    except EXPECTED_ERRORS as error:
         print(f"shopstrata: {error}", file=sys.stderr)
         return 2
 
@@ -123,6 +133,8 @@ def _ingest(lake: Lakehouse, arguments: Arguments) -> int:
 def _silver(lake: Lakehouse, arguments: Arguments) -> None:
     """Rebuild silver tables from bronze."""
     rules = config.read_cleaning_rules(lake.spark, arguments.rules)
+    if unknown := [name for name in arguments.tables if name not in rules]:
+        raise config.RulesError(f"No cleaning rule for {', '.join(unknown)}; there are rules for {', '.join(rules)}.")
     silver.build_silver(lake, arguments.tables or None, rules, arguments.strict)
 
 

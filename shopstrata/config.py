@@ -1,5 +1,8 @@
 """Cleaning and acceptance rules from JSON files, so that a new table or check needs no new code."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 from shopstrata.plans.cleaning import RULES, CleaningRule
@@ -7,10 +10,14 @@ from shopstrata.plans.quality import MAX_FAILED_SHARE, QUALITY_RULES, QualityRul
 from shopstrata.sources import files
 
 
+class RulesError(ValueError):
+    """A rules file is missing or makes no sense."""
+
+
 def read_cleaning_rules(spark: SparkSession, path: str | None) -> dict[str, CleaningRule]:
     """The built-in rules by table name, and those of the file, which add tables or replace a table's rule."""
-    entries = files.read_json(spark, path) if path else {}
-    return RULES | {name: CleaningRule(**entry) for name, entry in entries.items()}
+    with _content_of(spark, path) as content:
+        return RULES | {name: CleaningRule(**entry) for name, entry in content.items()}
 
 
 def read_quality_rules(spark: SparkSession, path: str | None) -> tuple[list[QualityRule], float]:
@@ -18,7 +25,15 @@ def read_quality_rules(spark: SparkSession, path: str | None) -> tuple[list[Qual
 
     A rule of the file replaces the built-in one with the same table and name.
     """
-    content = files.read_json(spark, path) if path else {}
-    rules = [*QUALITY_RULES, *(QualityRule(**entry) for entry in content.get("rules", []))]
-    by_name = {(rule.table_name, rule.rule_name): rule for rule in rules}
-    return list(by_name.values()), content.get("max_failed_share", MAX_FAILED_SHARE)
+    with _content_of(spark, path) as content:
+        rules = [*QUALITY_RULES, *(QualityRule(**entry) for entry in content.get("rules", []))]
+        by_name = {(rule.table_name, rule.rule_name): rule for rule in rules}
+        return list(by_name.values()), float(content.get("max_failed_share", MAX_FAILED_SHARE))
+
+
+@contextmanager
+def _content_of(spark: SparkSession, path: str | None) -> Iterator[dict]:
+    try:
+        yield files.read_json(spark, path) if path else {}
+    except (OSError, ValueError, TypeError, AttributeError) as error:
+        raise RulesError(f"Cannot read the rules {path}: {error!r}") from error

@@ -3,22 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.operators import profiling
+from shopstrata.scratch import materialize
 from shopstrata.sources.landing import read_dataset, read_landing_zone
 from shopstrata.sources.manifest import Dataset, Manifest
 
 
 def read_csv_inferred(spark: SparkSession, path: str, delimiter: str = ",") -> DataFrame:
     """The records of one CSV file with a header, or of a folder of them, in the types that their values suggest."""
-    records = read_dataset(spark, path, Dataset(path, "*", delimiter=delimiter))
-    return profiling.with_inferred_types(spark, {path: records})[path]
+    tables = {path: read_dataset(spark, path, Dataset(path, "*", delimiter=delimiter))}
+    return profiling.with_inferred_types(tables, profiling.profile_columns(spark, tables))[path]
 
 
 def profile_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, DataFrame]:
-    """The column types, sample records, duplicates and missing values of every dataset that has files."""
+    """The column types and missing values, sample records and duplicates of every dataset, in two scans."""
     datasets = read_landing_zone(spark, manifest)
+    columns = materialize(profiling.profile_columns(spark, datasets))
     return {
-        "schema": profiling.profile_schema(spark, datasets),
+        "columns": columns,
         "preview": profiling.preview(spark, datasets),
-        "duplicates": profiling.profile_duplicates(spark, datasets),
-        "nulls": profiling.profile_nulls(spark, datasets),
+        "duplicates": profiling.profile_duplicates(spark, datasets, columns),
     }

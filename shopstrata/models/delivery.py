@@ -97,7 +97,7 @@ def train_days_model(features: DataFrame, path: str) -> PipelineModel:
 
 def train_delay_model(features: DataFrame, path: str) -> PipelineModel:
     """Save at ``path`` a model that adds ``predicted_days`` and the ``probability`` of a delay."""
-    examples = _examples(features.dropna(subset=["is_delayed"]))
+    examples = _examples(features)
     margins = SQLTransformer(
         statement="SELECT *, promised_days - predicted_days AS margin,"
         " ln(greatest(promised_days, 1) / greatest(predicted_days, 1)) AS relative_margin FROM __THIS__"
@@ -106,7 +106,9 @@ def train_delay_model(features: DataFrame, path: str) -> PipelineModel:
         *_days_stages(examples),
         margins,
         VectorAssembler(inputCols=["margin", "relative_margin"], outputCol="margins"),
-        LogisticRegression(featuresCol="margins", labelCol="delay_label", regParam=1e-3, tol=1e-4),
+        LogisticRegression(
+            featuresCol="margins", labelCol="delay_label", weightCol="delay_weight", regParam=1e-3, tol=1e-4
+        ),
     ]
     return train_and_save(Pipeline(stages=stages), examples, path)
 
@@ -137,15 +139,20 @@ def _plausible(days: Column) -> Column:
 
 
 def _examples(features: DataFrame) -> DataFrame:
-    """The labelled rows, and one neutral row of either outcome so that a model exists for any history."""
+    """The labelled rows. One without a promise teaches about days but not about delays.
+
+    One almost weightless row of either outcome is added, so that a model exists for any history.
+    """
     labelled = features.select(
         *NUMERIC_FEATURES,
         "tags",
         _plausible(F.col("actual_days")).cast("double").alias("days_label"),
-        F.col("is_delayed").cast("double").alias("delay_label"),
+        F.lit(1.0).alias("days_weight"),
+        F.zeroifnull(F.col("is_delayed").cast("double")).alias("delay_label"),
+        F.col("is_delayed").isNotNull().cast("double").alias("delay_weight"),
     )
     nothing_known = [float(name.startswith("no_")) for name in NUMERIC_FEATURES]
-    neutral = [(*nothing_known, ["state"], days, delayed) for days, delayed in ((7.0, 0.0), (14.0, 1.0))]
+    neutral = [(*nothing_known, ["state"], days, 1e-6, delayed, 1e-6) for days, delayed in ((7.0, 0.0), (14.0, 1.0))]
     return labelled.union(local_frame(features.sparkSession, neutral, labelled.schema).coalesce(1))
 
 
@@ -155,6 +162,7 @@ def _days_stages(examples: DataFrame) -> list:
         VectorAssembler(inputCols=[*NUMERIC_FEATURES, "tag_flags"], outputCol="features"),
         LinearRegression(
             labelCol="days_label",
+            weightCol="days_weight",
             predictionCol="predicted_days",
             solver="normal",
             standardization=False,

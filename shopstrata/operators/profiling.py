@@ -3,7 +3,6 @@
 Each profile takes tables by name and returns one small frame for all of them.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,36 +33,53 @@ def profile_row_counts(spark: SparkSession, tables: Tables) -> DataFrame:
     return _per_table(spark, tables, lambda rows: rows.groupBy().count(), "total_records long")
 
 
-def profile_schema(spark: SparkSession, tables: Tables) -> DataFrame:
-    """For each column, the first type that fits all its values, or ``string``."""
-    measures = F.bit_and(_fitting_types(F.col("value"))).alias("fits"), F.count("*").alias("records")
-    columns = _per_column(spark, tables, lambda cells: cells.groupBy(_COLUMN).agg(*measures))
+def profile_columns(spark: SparkSession, tables: Tables) -> DataFrame:
+    """For each column, the first type that fits all its values (or ``string``) and its nulls, in one scan.
+
+    Unlike the CSV reader's ``inferSchema``, this works across files with different headers, and the type
+    does not depend on the order of the records.
+    """
+    measures = F.bit_and(_fitting_types(F.col("value"))), F.count("*"), F.count_if(F.isnull("value"))
+
+    def summarize(cells: DataFrame) -> DataFrame:
+        return cells.groupBy(_COLUMN).agg(*measures).toDF(*_COLUMN, "fits", "records", "nulls")
+
     candidates = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    return columns.select(
+    return _per_column(spark, tables, summarize).select(
         "table_name",
         "column_name",
         F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
+        F.zeroifnull("nulls").alias("null_count"),
         F.zeroifnull("records").alias("total_records"),
+        percent(F.col("nulls"), F.col("records")).alias("null_percent"),
     )
 
 
-def with_inferred_types(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
-    """The data columns of each table, converted to their types from :func:`profile_schema`, which takes one scan.
+def profile_schema(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The inferred type of each column, and its table's records."""
+    return profile_columns(spark, tables).drop("null_count", "null_percent")
 
-    Unlike the CSV reader's ``inferSchema``, this works across files with different headers, and the result
-    does not depend on the order of the records.
-    """
-    types = defaultdict(dict)
-    for table, column, data_type, _ in profile_schema(spark, tables).collect():
-        types[table][column] = data_type
+
+def profile_nulls(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The number and percentage of nulls in each column that has any."""
+    return profile_columns(spark, tables).where(F.col("null_count") > 0).drop("inferred_type")
+
+
+def with_inferred_types(tables: Tables, columns: DataFrame) -> dict[str, DataFrame]:
+    """The data columns of each table, converted to their types in ``columns``, the tables' :func:`profile_columns`."""
+    described = columns.select("table_name", "column_name", "inferred_type").collect()
+    types = {(table, column): data_type for table, column, data_type in described}
     return {
-        table: rows.select([named(column).cast(types[table][column]) for column in data_columns(rows)])
+        table: rows.select([named(column).cast(types[table, column]) for column in data_columns(rows)])
         for table, rows in tables.items()
     }
 
 
-def profile_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Records, distinct records and their difference. Values compare by inferred type: 1.5 equals 1.50."""
+def profile_duplicates(spark: SparkSession, tables: Tables, columns: DataFrame | None = None) -> DataFrame:
+    """Records, distinct records and their difference. Values compare by inferred type: 1.5 equals 1.50.
+
+    Passing the stored result of :func:`profile_columns` saves a scan.
+    """
 
     def count_copies(rows: DataFrame) -> DataFrame:
         fields = [f"field_{position}" for position in range(len(rows.columns))]
@@ -71,21 +87,8 @@ def profile_duplicates(spark: SparkSession, tables: Tables) -> DataFrame:
         total, distinct = "zeroifnull(sum(count))", "count_if(count > 0)"
         return copies.selectExpr(total, distinct, f"{total} - {distinct}")
 
-    schema = "total_records long, distinct_records long, duplicate_records long"
-    return _per_table(spark, with_inferred_types(spark, tables), count_copies, schema)
-
-
-def profile_nulls(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The number and percentage of nulls in each column that has any."""
-    measures = F.count_if(F.isnull("value")).alias("null_count"), F.count("*").alias("total_records")
-    columns = _per_column(spark, tables, lambda cells: cells.groupBy(_COLUMN).agg(*measures))
-    return columns.where(F.col("null_count") > 0).select(
-        "table_name",
-        "column_name",
-        "null_count",
-        "total_records",
-        percent(F.col("null_count"), F.col("total_records")).alias("null_percent"),
-    )
+    typed = with_inferred_types(tables, profile_columns(spark, tables) if columns is None else columns)
+    return _per_table(spark, typed, count_copies, "total_records long, distinct_records long, duplicate_records long")
 
 
 def preview(spark: SparkSession, tables: Tables, records: int = 5) -> DataFrame:

@@ -18,6 +18,11 @@ class CleaningRule:
     doubles: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Without a key all rows would count as one, and cleaning would keep a single row of the table.
+        if not self.keys or isinstance(self.keys, str):
+            raise ValueError("A cleaning rule needs a list of one or more key columns.")
+
     @property
     def types(self) -> dict[str, str]:
         return dict.fromkeys(self.timestamps, "timestamp") | dict.fromkeys(self.doubles, "double")

@@ -45,6 +45,11 @@ def attach_customer(rows: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(rows, customers.select("customer_id", "customer_state"), "customer_id", "left")
 
 
+def attach_seller(rows: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Add the seller's state. Rows of unknown sellers drop out."""
+    return lookup(rows, sellers.select("seller_id", "seller_state"), "seller_id")
+
+
 def sales_lines(orders: DataFrame, order_items: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Each delivered item with its customer's state and its category.
 
@@ -72,8 +77,7 @@ def located_reviews(order_reviews: DataFrame, orders: DataFrame, customers: Data
 
 def seller_lines(sellers: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Each delivered item of a known seller, with that seller's state."""
-    lines = order_lines(delivered_only(orders), order_items)
-    return lookup(lines, sellers.select("seller_id", "seller_state"), "seller_id")
+    return attach_seller(order_lines(delivered_only(orders), order_items), sellers)
 
 
 def _at_most(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -90,11 +90,14 @@ def mart_customer_satisfaction(order_reviews: DataFrame, orders: DataFrame, cust
 
 
 def mart_seller_performance(sellers: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Items dispatched, revenue and freight of delivered orders, by day and known seller."""
-    return daily_summary(
-        details.seller_lines(sellers, order_items, orders),
-        ["seller_id", "seller_state"],
-        items_dispatched=F.count("order_item_id"),
-        total_revenue=F.sum("price"),
-        total_freight_managed=F.sum("freight_value"),
-    )
+    """Items dispatched, revenue and freight of delivered orders, by day and known seller.
+
+    Sellers are joined after the aggregation, when even the busiest has only one row per day.
+    """
+    measures = {
+        "items_dispatched": F.count("order_item_id"),
+        "total_revenue": F.sum("price"),
+        "total_freight_managed": F.sum("freight_value"),
+    }
+    days = daily_summary(details.order_lines(details.delivered_only(orders), order_items), ["seller_id"], **measures)
+    return details.attach_seller(days, sellers).select("sale_date", "seller_id", "seller_state", *measures)

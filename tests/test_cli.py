@@ -80,6 +80,13 @@ def test_something_missing_is_named_in_one_line(lake, command, capsys):
     assert "missing" in message
 
 
+@pytest.mark.parametrize("text", ["[]", '{"notes": {"key": ["id"]}}', '{"notes": {"keys": []}}'])
+def test_senseless_rules_are_refused(lake, tmp_path, text, capsys):
+    land(tmp_path, {"rules.json": text})
+    assert run(lake, "silver", "--rules", tmp_path / "rules.json") == 2
+    assert "Cannot read the rules" in capsys.readouterr().err
+
+
 def test_a_further_dataset_needs_only_configuration(prod, tmp_path):
     land(tmp_path, {"receipts/1.csv": "receipt_id,product_id,seller_id,received_at,units\nr1,p1,s1,2024-06-01,40\n"})
     receipts = write_manifest(tmp_path, datasets=[{"table_name": "stock_receipts", "file_pattern": "receipts*.csv"}])

@@ -7,15 +7,27 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_AT
 from shopstrata.models import delivery, sentiment
 from shopstrata.models.forecast import forecast_category_sales
 from shopstrata.models.training import load_model, positive_probability
 from shopstrata.models.zones import cluster_delivery_zones
 from shopstrata.plans.cleaning import RULES, clean
-from shopstrata.queries import predictions
+from shopstrata.queries import predictions, sql
 from shopstrata.queries.snapshot import Snapshot
+from shopstrata.scratch import materialize
 from shopstrata.session import local_frame
-from tests.support import assert_rows, rows_of
+from tests.snapshots import write_odd_snapshot
+from tests.support import assert_rows, duckdb_over, rows_of, silver
+
+# The SQL statement of the rows and columns of each query that do not depend on its model.
+FIXED_PARTS = {
+    "cluster_delivery_zones": "located_demand",
+    "forecast_category_sales": "held_out_sales",
+    "predict_delivery_days": "held_out_delivery_days",
+    "predict_late_delivery": "held_out_delays",
+    "predict_negative_reviews": "held_out_reviews",
+}
 
 
 @pytest.fixture
@@ -28,6 +40,38 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float:
     return (scores.rank()[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
+@pytest.mark.parametrize("name", FIXED_PARTS)
+def test_all_but_the_estimate_is_exact_on_odd_rows(spark, tmp_path, name):
+    folder = write_odd_snapshot(tmp_path, seed=6)
+    expected = duckdb_over(folder).sql(sql.statement(FIXED_PARTS[name])).to_arrow_table()
+    assert expected.num_rows
+    assert_rows(getattr(predictions, name)(spark, str(folder)).select(expected.column_names), rows_of(expected))
+
+
+def test_a_planted_pattern_is_learned_despite_odd_orders(spark, tmp_path):
+    """Deliveries to the far customer take ten days longer. Some orders lack parts, and one has a mistyped year."""
+    lines = ["order_id,customer_id,order_status," + ",".join([PURCHASED_AT, DELIVERED_AT, PROMISED_AT])]
+    for number in range(360):
+        bought, customer = date(2024, 1, 1) + timedelta(number), ("near", "far", "unknown")[number % 3]
+        delivered = bought + timedelta(3 + number % 2 + 10 * (customer == "far")) if number != 3 else "2204-01-04"
+        due = bought + timedelta(9) if number % 7 else ""
+        lines.append(f"o{number},{customer},delivered,{bought},{delivered},{due}")
+    items = "".join(f"\no{number},1,s1" for number in range(360) if number % 5)
+    features = delivery.order_features(
+        silver(spark, "orders", "\n".join(lines)),
+        silver(spark, "order_items", "order_id,order_item_id,seller_id" + items),
+        silver(spark, "customers", "customer_id,customer_zip_code_prefix,customer_state\nnear,1,AA\nfar,2,BB"),
+        silver(spark, "sellers", "seller_id,seller_zip_code_prefix\ns1,1"),
+        spark.sql("SELECT string(id) AS zip_code_prefix, id * 9d AS latitude, 1d AS longitude FROM range(1, 3)"),
+    )
+    past, later = (materialize(features).where(f"{PURCHASED_AT} {side} '2024-10-01'") for side in ("<", ">="))
+    scored = delivery.train_delay_model(past, str(tmp_path)).transform(later)
+    orders = scored.select("actual_days", "predicted_days", "is_delayed", positive_probability().alias("p")).toPandas()
+    assert len(orders) == 86 and (orders.predicted_days - orders.actual_days).abs().mean() < 1.5
+    promised = orders.dropna()
+    assert area_under_roc(promised.is_delayed.astype(bool), promised.p) == 1
+
+
 def test_predicted_days_beat_the_median(spark, sample):
     orders = predictions.predict_delivery_days(spark, sample).toPandas()
     errors = orders[["predicted_days", "baseline_days"]].sub(orders.actual_days, axis=0).abs().mean()

@@ -71,6 +71,11 @@ def test_the_sales_mart_reads_only_delivered_orders_and_the_columns_that_it_uses
     assert "partial_sum" in plan
 
 
+def test_sellers_are_joined_only_after_their_items_are_summed(sample):
+    plan = planned(sample, GOLD_TABLES["mart_seller_performance"])
+    assert plan.index("Join [seller_id") < plan.index("HashAggregate")
+
+
 def test_cleaning_shuffles_once_and_only_each_tasks_best_row_per_key(sample):
     plan = executed_plan(clean(sample.bronze("order_items").read(), RULES["order_items"]))
     _, before_shuffle = plan.split("Exchange")
@@ -87,7 +92,7 @@ def test_scores_are_cleaned_without_reading_the_comments(sample):
     [
         ("mart_sales_performance", 3),
         ("mart_customer_satisfaction", 2),
-        ("mart_seller_performance", 2),
+        ("mart_seller_performance", 1),
         ("fact_payments", 1),
         ("buyer_cohort_retention", 1),
         ("seller_revenue_as_of_sale", 3),
