@@ -54,6 +54,7 @@ STREAMS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     spark = build_session(f"shopstrata {arguments.command}")
@@ -66,6 +67,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The commands and their options. A command's help text is the docstring of the function that runs it."""
     parser = argparse.ArgumentParser(prog="shopstrata", description=__doc__)
     parser.add_argument("--root", required=True, help="the folder that holds the tables of all environments")
     parser.add_argument("--env", default=DEFAULT_ENVIRONMENT, help="the environment (default: %(default)s)")

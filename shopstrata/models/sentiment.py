@@ -42,7 +42,7 @@ def train_sentiment_model(reviews: DataFrame, path: str) -> PipelineModel:
 
 
 def backtest_sentiment(order_reviews: DataFrame, cutoff: datetime, path: str) -> DataFrame:
-    """Train on the scored reviews created before ``cutoff`` and judge all other reviews that have a comment."""
+    """Train on the scored reviews created before ``cutoff`` and rate all other reviews that have a comment."""
     reviews = materialize(commented_reviews(order_reviews))
     is_past = F.col("is_negative").isNotNull() & (F.col("review_creation_date") < cutoff).eqNullSafe(True)
     scored = train_sentiment_model(reviews.where(is_past), path).transform(reviews.where(~is_past))

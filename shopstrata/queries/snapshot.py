@@ -23,6 +23,7 @@ from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 
 
 def ingested_before(moment: datetime) -> Column:
+    """Whether a row was in bronze already at ``moment``."""
     return F.col(INGESTED_AT) < moment
 
 
@@ -82,6 +83,7 @@ class Snapshot:
         return lake
 
     def lakehouse_with_silver(self, *datasets: str, env: str = DEFAULT_ENVIRONMENT) -> Lakehouse:
+        """Like :meth:`lakehouse`, with the silver tables of ``datasets`` built and stored."""
         lake = self.lakehouse(*datasets, env=env)
         build_silver(lake, datasets)
         return lake

@@ -28,6 +28,7 @@ AUDIT_SCHEMA = StructType(
 
 
 def new_log_id() -> str:
+    """A random UUID, so that loads running side by side need not agree on ids."""
     return str(uuid.uuid4())
 
 
@@ -53,6 +54,7 @@ class LoadOutcome:
 
 
 def audit_log(lake: Lakehouse) -> Table:
+    """The environment's audit table."""
     return lake.table("bronze", "ingestion_audit_log")
 
 

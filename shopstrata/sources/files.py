@@ -21,6 +21,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, location = locate(spark, path)
     system.mkdirs(location)
 

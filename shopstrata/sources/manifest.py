@@ -1,6 +1,6 @@
 """The manifest: which datasets land where, and in what form."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,7 +54,8 @@ def _flag(value: bool | str) -> bool:
 
 
 def _dataset(entry: dict) -> Dataset:
-    return Dataset(**{**entry, "has_header": _flag(entry.get("has_header", True))})
+    given = Dataset(**entry)
+    return replace(given, format=given.format.lower(), has_header=_flag(given.has_header))
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:
@@ -67,6 +68,7 @@ def read_manifest(spark: SparkSession, path: str) -> Manifest:
 
 
 def write_manifest(spark: SparkSession, manifest: Manifest, path: str) -> None:
+    """Save a manifest in the form that :func:`read_manifest` reads."""
     files.write_json(spark, path, asdict(manifest))
 
 

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from shopstrata.jobs.gold import GOLD_TABLES, MARTS, REPORTS, STAR_SCHEMA, build_gold
-from shopstrata.plans.cleaning import RULES, clean, clean_columns
+from shopstrata.operators.dedup import merge_newest
+from shopstrata.plans.cleaning import RULES, clean, clean_columns, convert
 from shopstrata.plans.monitoring import late_arrivals
 from shopstrata.queries.snapshot import Snapshot
 from shopstrata.scratch import materialize
@@ -82,6 +83,14 @@ def test_cleaning_shuffles_once_and_only_each_tasks_best_row_per_key(sample):
     assert re.search("WindowGroupLimit .* Partial", before_shuffle)
 
 
+def test_merging_shuffles_once_and_only_each_tasks_two_best_rows_per_key(sample):
+    rule = RULES["order_items"]
+    batch = convert(sample.bronze("order_items").read(), rule)
+    plan = executed_plan(merge_newest(sample.silver("order_items").read(), batch, rule.keys))
+    _, before_shuffle = plan.split("Exchange")
+    assert re.search("WindowGroupLimit .* 2, Partial", before_shuffle)
+
+
 def test_scores_are_cleaned_without_reading_the_comments(sample):
     scores = clean_columns(sample.bronze("order_reviews").read(), RULES["order_reviews"], ["review_score"])
     assert "review_comment" not in executed_plan(scores)
