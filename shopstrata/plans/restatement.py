@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT
 from shopstrata.functions.measures import PURCHASED_AT, sale_date
-from shopstrata.operators.changes import change_feed
 from shopstrata.operators.dedup import newest_per_key
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.cleaning import RULES
@@ -31,9 +30,9 @@ def affected_dates(versions: Mapping[str, DataFrame], read_through: Mapping[str,
     def changed(name: str, key: str, attribute: str) -> DataFrame:
         """A best seller touches every date, so being sent again is not enough: the attribute must differ."""
         rows = lookup(versions[name], versions[name].where(is_new(name)).select(key).distinct(), key, "semi")
-        old = newest_per_key(rows.where(~is_new(name)), [key]).select(key, attribute)
-        new = newest_per_key(rows, [key]).select(key, attribute)
-        return change_feed(old, new, [key]).select(key)
+        old_and_new = newest_per_key(rows.withColumn("_is_new", is_new(name)), [key, "_is_new"])
+        differs = F.expr(f"every(_is_new) OR min(struct({attribute})) != max(struct({attribute}))")
+        return old_and_new.groupBy(key).agg(differs.alias("differs")).where("differs").select(key)
 
     orders, items = versions["orders"], versions["order_items"]
     causes = [

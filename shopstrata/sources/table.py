@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopstrata.columns import BATCH, TECHNICAL, quoted
+from shopstrata.operators.joins import union_all
 from shopstrata.sources import files
 from shopstrata.sources.partitions import Partitions, in_partitions
 
@@ -72,16 +73,16 @@ class Table:
         reader = self.spark.read.schema(description.schema)
         if description.staged and description.staged_partitions is None:
             return reader.parquet(self._staging_path)
-        rows = reader.parquet(self.path)
-        if without_batch and BATCH in rows.columns:
-            rows = rows.where(F.col(BATCH).cast("string") != without_batch)
-        rows = rows.selectExpr(*columns)
-        if description.staged:
-            replaced = in_partitions(description.partition_by, description.staged_partitions)
-            rows = rows.where(~replaced).union(reader.parquet(self._staging_path))
-        if description.adopted_path:
-            rows = reader.parquet(description.adopted_path).selectExpr(*columns).union(rows)
-        return rows
+        parts = [reader.parquet(description.adopted_path)] if description.adopted_path else []
+        if not parts or files.has_entries(self.spark, self.path):
+            stored = reader.parquet(self.path)
+            if without_batch and BATCH in stored.columns:
+                stored = stored.where(F.col(BATCH).cast("string") != without_batch)
+            if description.staged:
+                stored = stored.where(~in_partitions(description.partition_by, description.staged_partitions))
+                parts.append(reader.parquet(self._staging_path))
+            parts.append(stored)
+        return union_all(part.selectExpr(*columns) for part in parts)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended under the name ``batch``."""
