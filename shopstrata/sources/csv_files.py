@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shopstrata.columns import MALFORMED, SOURCE_FILE, quoted
-from shopstrata.session import local_frame
+from shopstrata.session import local_frame, parallelism
 from shopstrata.sources import task_io
 from shopstrata.sources.manifest import Dataset
 from shopstrata.sources.scans import column_names, file_lineage, literal_path
 
 MALFORMED_TYPE = "struct<record_text: string, reason: string>"
 
+# Between these sizes, a file counts as large if it is more than twice a core's share of all files.
+SMALL_FILE_BYTES = 16 << 20
 LARGE_FILE_BYTES = 256 << 20
+
 MAX_HEADER_BYTES = 1 << 20
 HEADERS_PER_TASK = 256
 
@@ -71,7 +74,8 @@ def _splittable(spark: SparkSession, sizes: Mapping[str, int], delimiter: str) -
     A file with line breaks inside quotes has to be read from its start. So has one with a line of only white
     space, which Spark would skip when it reads by line.
     """
-    large = [literal_path(path) for path, size in sizes.items() if size > LARGE_FILE_BYTES]
+    limit = min(LARGE_FILE_BYTES, max(SMALL_FILE_BYTES, 2 * sum(sizes.values()) / parallelism(spark)))
+    large = [literal_path(path) for path, size in sizes.items() if size > limit]
     if not large:
         return set()
     line = F.col("value")

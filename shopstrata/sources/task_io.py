@@ -7,6 +7,7 @@ import io
 import posixpath
 import sys
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,6 +20,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Opening a file in an object store is mostly waiting, so a task opens several at a time.
+_OPEN_FILES_PER_TASK = 8
+
 _COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 
 # Python's CSV reader splits at single characters, so this one stands in for a longer delimiter.
@@ -49,23 +53,29 @@ def add_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         system, inner_path = _locate(file["path"], folders)
         return _first_record(system.open_input_stream(inner_path), file["delimiter"])
 
-    for batch in batches:
-        headers = [header(file) for file in batch.select(["path", "delimiter", "first_bytes"]).to_pylist()]
-        yield batch.drop_columns("first_bytes").append_column("header", pa.array(headers, pa.list_(pa.string())))
+    with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+        for batch in batches:
+            headers = list(pool.map(header, batch.select(["path", "delimiter", "first_bytes"]).to_pylist()))
+            yield batch.drop_columns("first_bytes").append_column("header", pa.array(headers, pa.list_(pa.string())))
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Write each ``content`` to its ``path`` and pass the paths on. A retried task writes the same bytes."""
-    folders = {}
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-            is_new_folder = posixpath.dirname(path) not in folders
-            system, inner_path = _locate(path, folders)
-            if is_new_folder:
-                system.create_dir(posixpath.dirname(inner_path))
-            with system.open_output_stream(inner_path, compression=None) as target:
-                target.write(content.as_buffer())
-        yield batch.select(["path"])
+    folders, created = {}, set()
+
+    def write(path: str, content: pa.StringScalar) -> str:
+        system, inner_path = _locate(path, folders)
+        if (folder := posixpath.dirname(inner_path)) not in created:
+            system.create_dir(folder)
+            created.add(folder)
+        with system.open_output_stream(inner_path, compression=None) as target:
+            target.write(content.as_buffer())
+        return path
+
+    with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+        for batch in batches:
+            written = list(pool.map(write, batch["path"].to_pylist(), batch["content"]))
+            yield pa.record_batch([pa.array(written, pa.string())], ["path"])
 
 
 def _locate(path: str, known_folders: dict) -> tuple[pyarrow.fs.FileSystem, str]:
