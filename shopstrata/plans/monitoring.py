@@ -5,7 +5,7 @@ Bronze rows are always aggregated first. The windows that follow see one row per
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, SOURCE_FILE, data_columns, quoted
@@ -150,27 +150,36 @@ def file_control_totals(headers: DataFrame, bronze: Mapping[str, DataFrame]) ->
 
     The exporting system can compute the same figures, to prove that nothing was lost, trimmed or swapped.
     """
-    declared = headers.select(
-        "table_name", F.col("path").alias(SOURCE_FILE), F.explode(F.array_distinct("header")).alias("column_name")
+    spark, keys = headers.sparkSession, ["table_name", SOURCE_FILE]
+    stored = {name: data_columns(rows) for name, rows in bronze.items()}
+    layouts = local_frame(
+        spark,
+        [(name, columns, [column.lower() for column in columns]) for name, columns in stored.items()],
+        "table_name string, names array<string>, lower_names array<string>",
     )
-
-    def totals(name: str) -> DataFrame:
-        columns = data_columns(bronze[name])
-        figures = ", ".join(
-            f"struct(count({value}) AS filled_values, zeroifnull(sum(length({value}))) AS total_chars)"
-            for value in map(quoted, columns)
-        )
-        by_name = F.map_from_arrays(F.lit([column.lower() for column in columns]), F.expr(f"array({figures})"))
-        per_file = bronze[name].groupBy(SOURCE_FILE).agg(F.count("*").alias("record_count"), by_name.alias("columns"))
-        per_column = F.explode("columns").alias("stored_name", "figures")
-        return per_file.select(F.lit(name).alias("table_name"), SOURCE_FILE, "record_count", per_column)
-
-    keys = ["table_name", SOURCE_FILE, "stored_name"]
-    measures = "record_count long, figures struct<filled_values: long, total_chars: long>"
-    nothing = local_frame(headers.sparkSession, [], ", ".join([*(f"{key} string" for key in keys), measures]))
-    stored = union_all([nothing, *(totals(name) for name, rows in bronze.items() if data_columns(rows))])
-    matched = declared.withColumn("stored_name", F.lower("column_name")).join(stored, keys)
-    return matched.select(*declared.columns, "record_count", "figures.*")
+    files = headers.withColumnRenamed("path", SOURCE_FILE).join(_totals_by_position(spark, bronze), keys)
+    columns = files.join(layouts, "table_name").withColumn("column_name", F.explode(F.array_distinct("header")))
+    # A header may spell a stored column's name in another case.
+    exactly, in_any_case = "array_position(names, column_name)", "array_position(lower_names, lower(column_name))"
+    total = F.expr(f"get(totals, int(IF({exactly} > 0, {exactly}, {in_any_case})) - 1)")
+    matched = columns.withColumn("total", total).where(F.isnotnull("total"))
+    return matched.select(*keys, "column_name", "record_count", "total.*")
+
+
+def _totals_by_position(spark: SparkSession, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Per file, ``record_count`` and the ``totals`` of its table's data columns, from one aggregation for all."""
+    measured, width = [local_frame(spark, [], f"table_name string, {SOURCE_FILE} string, lengths array<int>")], 1
+    for name, rows in bronze.items():
+        lengths = [f"length({quoted(column)})" for column in data_columns(rows)]
+        as_array = F.expr(f"array({', '.join(lengths)})").cast("array<int>").alias("lengths")
+        measured.append(rows.select(F.lit(name).alias("table_name"), SOURCE_FILE, as_array))
+        width = max(width, len(lengths))
+    totals = ", ".join(
+        f"struct(count(get(lengths, {at})) AS filled_values, zeroifnull(sum(get(lengths, {at}))) AS total_chars)"
+        for at in range(width)
+    )
+    files = union_all(measured).groupBy("table_name", SOURCE_FILE)
+    return files.agg(F.count("*").alias("record_count"), F.expr(f"array({totals})").alias("totals"))
 
 
 def _lineage(bronze: Mapping[str, DataFrame]) -> DataFrame:

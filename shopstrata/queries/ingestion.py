@@ -1,6 +1,6 @@
 """Loading the archived landing files into bronze, and the whole nightly refresh."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,13 @@ from shopstrata.operators.joins import union_all
 from shopstrata.plans import monitoring, reconciliation
 from shopstrata.plans.cleaning import RULES
 from shopstrata.queries.snapshot import Snapshot
-from shopstrata.session import local_frame
+from shopstrata.session import concurrently, local_frame
 from shopstrata.sources import landing
 from shopstrata.sources.audit import audit_log
 from shopstrata.sources.lakehouse import DEFAULT_ENVIRONMENT
+from shopstrata.sources.manifest import Manifest
 from shopstrata.sources.table import Table
-from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
+from shopstrata.streaming.ingest import LoadOptions, ingest_manifest, malformed_records
 
 # The jobs that load in two runs give the first one the files that landed before this moment.
 SECOND_RUN_FROM = datetime(2025, 1, 16, tzinfo=UTC)
@@ -39,8 +40,7 @@ def ingest_landing_to_bronze(spark: SparkSession, data_dir: str, env: str = DEFA
     snapshot = Snapshot(spark, data_dir)
     lake, manifest = snapshot.lakehouse(env=env), snapshot.land_all()
     ingest_manifest(lake, snapshot.manifest_file(manifest))
-    tables = {dataset.table_name: lake.bronze(dataset.table_name) for dataset in manifest.datasets}
-    loaded = {name: table.read() for name, table in tables.items() if table.exists()}
+    loaded = _read_all(spark, manifest, lake.bronze)
     totals = monitoring.file_control_totals(landing.read_headers(spark, manifest), loaded)
     return _with_relative_file(snapshot, totals)
 
@@ -133,10 +133,10 @@ def quarantine_malformed_records(spark: SparkSession, data_dir: str) -> DataFram
     lake, manifest = snapshot.lakehouse(), snapshot.land_all()
     ingest_manifest(lake, manifest, LoadOptions(quarantine_malformed=True))
     records = [local_frame(spark, [], f"table_name string, {SOURCE_FILE} string, reason string")]
-    for name in (dataset.table_name for dataset in manifest.datasets):
-        for table, kind in (lake.bronze(name), F.lit("good")), (lake.quarantine(f"malformed_{name}"), "reason"):
-            if table.exists():
-                records.append(table.read().select(F.lit(name), SOURCE_FILE, kind).toDF(*records[0].columns))
+    for name, rows in _read_all(spark, manifest, lake.bronze).items():
+        records.append(rows.select(F.lit(name).alias("table_name"), SOURCE_FILE, F.lit("good").alias("reason")))
+    for name, rows in _read_all(spark, manifest, lambda dataset: malformed_records(lake, dataset)).items():
+        records.append(rows.select(F.lit(name).alias("table_name"), SOURCE_FILE, "reason"))
     counts = [F.count_if(F.col("reason") == kind).alias(f"{kind}_records") for kind in ("good", "short", "long")]
     return _with_relative_file(snapshot, union_all(records).groupBy("table_name", SOURCE_FILE).agg(*counts))
 
@@ -155,6 +155,12 @@ def refresh_all_layers(spark: SparkSession, data_dir: str, env: str = DEFAULT_EN
     return reconciliation.mart_control_totals({mart.name: lake.gold(mart.name).read() for mart in MARTS})
 
 
+def _read_all(spark: SparkSession, manifest: Manifest, table_of: Callable[[str], Table]) -> dict[str, DataFrame]:
+    """The rows of each dataset's table, for the datasets that have one."""
+    names = [dataset.table_name for dataset in manifest.datasets if table_of(dataset.table_name).exists()]
+    return dict(concurrently(spark, lambda name: (name, table_of(name).read()), names))
+
+
 def _with_relative_file(snapshot: Snapshot, rows: DataFrame) -> DataFrame:
     relative = landing.relative_source_file(snapshot.spark, snapshot.landing_zone)
     return rows.withColumn(SOURCE_FILE, relative).withColumnRenamed(SOURCE_FILE, "source_file")

@@ -15,6 +15,7 @@ from shopstrata.sources import files, landing
 from shopstrata.sources.audit import LoadOutcome, clip_error, ensure_audit_log, record_load
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import Dataset, Manifest, read_manifest
+from shopstrata.sources.table import Table
 from shopstrata.streaming.batches import drain_available
 
 logger = logging.getLogger(__name__)
@@ -57,6 +58,11 @@ def ingest_manifest(
     return concurrently(lake.spark, _DatasetLoad.run_and_record, loads)
 
 
+def malformed_records(lake: Lakehouse, dataset: str) -> Table:
+    """The quarantine table of a dataset's short and long records."""
+    return lake.quarantine(f"malformed_{dataset}")
+
+
 def with_lineage(records: DataFrame, run_id: str) -> DataFrame:
     """Put the load's time and run beside the file and landing time that the records carry."""
     stamped = records.withColumns({INGESTED_AT: F.current_timestamp(), RUN_ID: F.lit(run_id)})
@@ -142,7 +148,7 @@ class _DatasetLoad:
         records.persist()
         try:
             malformed = records.where(~is_sound).select(f"{MALFORMED}.*", *LINEAGE)
-            self.lake.quarantine(f"malformed_{self.name}").append(malformed, batch)
+            malformed_records(self.lake, self.name).append(malformed, batch)
             return self._append(records.where(is_sound).drop(MALFORMED), batch)
         finally:
             records.unpersist()

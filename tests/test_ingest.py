@@ -8,6 +8,7 @@ import uuid
 import pytest
 
 from shopstrata import Dataset, Lakehouse, Manifest, scratch
+from shopstrata.plans.monitoring import file_control_totals
 from shopstrata.sources.archive import unpack
 from shopstrata.sources.audit import AUDIT_SCHEMA, audit_log
 from shopstrata.sources.landing import read_headers
@@ -63,6 +64,15 @@ def test_a_new_column_widens_the_table_without_rewriting_it(lake, zone):
     assert first_files < stored_files(lake.bronze("notes").path)
 
 
+def test_control_totals_cover_the_columns_of_each_files_own_header(spark, lake, zone):
+    land(zone, {"notes/a.csv": "id,text\n1,é🎉\n22,\n", "notes/b.csv": "TEXT,more\nabc\n", "blank/a.csv": ""})
+    manifest = Manifest(str(zone), (Dataset("notes", "notes*.csv"), Dataset("blank", "blank*.csv")))
+    ingest_manifest(lake, manifest)
+    loaded = {name: lake.bronze(name).read() for name in ("notes", "blank")}
+    totals = file_control_totals(read_headers(spark, manifest), loaded).drop("table_name", "_source_file")
+    assert_rows(totals, [("id", 2, 2, 3), ("text", 2, 1, 2), ("TEXT", 1, 1, 3), ("more", 1, 0, 0)])
+
+
 def test_a_stop_between_writing_and_recording_loses_and_doubles_nothing(lake, zone):
     land(zone, {f"notes/{number}.csv": f"id\n{number}\n" for number in range(3)})
     assert load(lake, zone, files_per_batch=2, after_write=refuse) == [("FAILED", 0)]
