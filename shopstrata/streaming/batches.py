@@ -34,7 +34,7 @@ def drain_available(stream: DataFrame, checkpoint: str, handle: BatchHandler, mo
     except StreamingQueryException as wrapped:
         # The handler's own error says what went wrong; Spark's wrapper starts with ids and a stack trace.
         if errors:
-            raise errors[0] from wrapped
+            raise errors.pop() from wrapped
         raise
     finally:
         query.stop()

@@ -10,7 +10,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.plans.cleaning import RULES, clean
@@ -18,10 +17,6 @@ from shopstrata.session import local_frame
 from tests.snapshots import COLUMNS
 
 
-class Stop(Exception):
-    """Stands for a job being killed."""
-
-
 def utc(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
@@ -116,19 +111,3 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
     finally:
         for name, value in previous.items():
             spark.conf.set(name, value)
-
-
-@contextmanager
-def stopped_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
-    """Expect the block to be killed as soon as ``owner.name`` has run to its end ``calls`` times."""
-    original, finished = getattr(owner, name), []
-
-    def run_then_stop(*args, **kwargs):
-        finished.append(original(*args, **kwargs))
-        if len(finished) >= calls:
-            raise Stop
-        return finished[-1]
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(owner, name, run_then_stop)
-        yield

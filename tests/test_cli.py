@@ -15,7 +15,8 @@ from shopstrata.plans.reconciliation import mart_control_totals
 from shopstrata.queries import sql
 from shopstrata.queries.snapshot import stored_rows
 from shopstrata.sources.table import Table
-from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, rows_of, stopped_after
+from tests.stops import stopped_after
+from tests.support import assert_matches_sql, assert_rows, duckdb_over, land, rows_of
 
 EXAMPLES = Path(__file__).parent.parent / "examples"
 

@@ -16,7 +16,8 @@ from shopstrata.session import local_frame
 from shopstrata.sources import files
 from shopstrata.sources.table import Table
 from tests.snapshots import write_odd_snapshot
-from tests.support import assert_rows, bronze, rows_of, stopped_after, stored_files, utc
+from tests.stops import stopped_after
+from tests.support import assert_rows, bronze, rows_of, stored_files, utc
 
 ORDERS = "order_id,customer_id,order_status,order_purchase_timestamp\n"
 ITEMS = "order_id,order_item_id,product_id,price\n"

@@ -11,7 +11,8 @@ from shopstrata.sources.table import Table
 from shopstrata.streaming import marts, silver
 from shopstrata.streaming.replay import consecutive_parts
 from tests.snapshots import write_odd_snapshot
-from tests.support import assert_matches_sql, assert_rows, bronze, duckdb_over, stopped_after, stored_files
+from tests.stops import stopped_after
+from tests.support import assert_matches_sql, assert_rows, bronze, duckdb_over, stored_files
 
 # The statement of each stream's result, the stream, the datasets that it streams, and the write to stop it after.
 IN_ANY_ORDER = [

@@ -12,7 +12,8 @@ from shopstrata.sources import files
 from shopstrata.sources import table as table_module
 from shopstrata.sources.catalog import register_views
 from shopstrata.sources.table import TableNotReady
-from tests.support import assert_rows, land, stopped_after, stored_files
+from tests.stops import stopped_after
+from tests.support import assert_rows, land, stored_files
 
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
