@@ -1,22 +1,23 @@
 """Intermediate results, kept in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.sources import files
 
-# The folders that this process has named. Each name is new, so nobody else's files can be in one.
-_own_folders: list[str] = []
+# The folders that this process has named, and in which thread. Each name is new, so nobody else's files can be in one.
+_own_folders: dict[str, int] = {}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name an unused folder that every executor can reach."""
     folder = f"{_shared_folder(spark)}/shopstrata/{label}-{uuid.uuid4().hex}"
-    _own_folders.append(folder)
+    _own_folders[folder] = threading.get_ident()
     return folder
 
 
@@ -31,19 +32,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def condense(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, then remove the scratch folders that this thread made on the way."""
+    older, this_thread = set(_own_folders), threading.get_ident()
+    rows = compute()
+    steps = {folder for folder, thread in _own_folders.copy().items() if thread == this_thread} - older
+    result = materialize(rows)
+    _remove(rows.sparkSession, steps)
+    return result
+
+
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, the scratch folders that this process made during it.
 
     It is meant to enclose a whole job: a frame that reads such a folder cannot be used afterwards.
     """
-    older = len(_own_folders)
+    older = set(_own_folders)
     try:
         yield
     finally:
-        while len(_own_folders) > older:
-            system, location = files.locate(spark, _own_folders.pop())
-            system.delete(location, True)
+        _remove(spark, set(_own_folders) - older)
+
+
+def _remove(spark: SparkSession, folders: Iterable[str]) -> None:
+    for folder in folders:
+        del _own_folders[folder]
+        system, location = files.locate(spark, folder)
+        system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
