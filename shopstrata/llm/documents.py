@@ -6,6 +6,7 @@ hash of its text, so rows with a null or repeated id are still judged by their o
 that they read before they add any, so further columns never clash with theirs.
 """
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark import Broadcast, cloudpickle
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import join_null_safe
-from shopstrata.scratch import materialize
+from shopstrata.scratch import condense, materialize
 
 KEY = ["doc_id", "text_hash"]
 
@@ -55,10 +56,14 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_null_safe(keyed_rows(docs), measured(unwanted.select(KEY)), KEY, "left_anti").select("row.*")
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """One unchanged row of ``docs`` per key that is ``kept``. ``verdicts`` has a row for each row of ``docs``."""
-    by_key = verdicts.groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
-    exceptions = materialize(by_key.where(~F.col("kept") | (F.col("n_rows") > 1)))
+def kept_rows(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One unchanged row of ``docs`` per key that is ``kept``. ``judge`` gives a verdict for each row of ``docs``."""
+
+    def dropped_or_repeated() -> DataFrame:
+        by_key = judge(docs).groupBy(KEY).agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
+        return by_key.where(~F.col("kept") | (F.col("n_rows") > 1))
+
+    exceptions = condense(dropped_or_repeated)
     single, repeated = without(docs, exceptions), exceptions.where("kept")
     if repeated.isEmpty():
         return single

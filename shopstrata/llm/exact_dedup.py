@@ -116,7 +116,7 @@ def exact_duplicates(docs: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame
 
 def drop_exact_duplicates(docs: DataFrame, page_bytes: int = PAGE_BYTES) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged."""
-    return kept_rows(docs, exact_duplicates(docs, page_bytes))
+    return kept_rows(docs, lambda rows: exact_duplicates(rows, page_bytes))
 
 
 def _leading_bits(depth: int) -> Column:

@@ -80,7 +80,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns unchanged."""
-    return kept_rows(docs, near_duplicates(docs, similarity))
+    return kept_rows(docs, lambda rows: near_duplicates(rows, similarity))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,8 +183,10 @@ def _similar_groups(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.nd
     registers, sizes = sets.registers(), sets.sizes
     estimates = hyperminhash.estimate_jaccard(registers[left], sizes[left], registers[right], sizes[right])
     likely = (estimates >= hyperminhash.lowest_estimate(threshold)) & (groups[left, None] != groups[right])
-    left, right = left[likely.any(axis=1)], right[likely.any(axis=0)]
+    if not likely.any():
+        return groups[:0], groups[:0]
 
+    left, right = left[likely.any(axis=1)], right[likely.any(axis=0)]
     common, ratio = sets.take(left).intersections(sets.take(right)), Fraction(threshold).limit_denominator(10**6)
     union = sizes[left, None] + sizes[right] - common
     rows, columns = np.nonzero(common * ratio.denominator >= union * ratio.numerator)

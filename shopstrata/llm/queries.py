@@ -24,12 +24,17 @@ CORPUS_SETTINGS = {
 }
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
-    """A table of the folder, in a session that is set up for corpus work."""
+def configure_for_corpus(spark: SparkSession) -> SparkSession:
+    """Fill in the library's preferred settings, and those for corpus work."""
     for name, value in CORPUS_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return configure(spark).read.parquet(f"{data_dir}/{table}.parquet")
+    return configure(spark)
+
+
+def read_table(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
+    """A table of the folder, in a session that is set up for corpus work."""
+    return configure_for_corpus(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
