@@ -14,7 +14,7 @@ from shopstrata import build_session
 from shopstrata.llm.decontamination import drop_leaks
 from shopstrata.llm.exact_dedup import drop_exact_duplicates
 from shopstrata.llm.near_dedup import Similarity, drop_near_duplicates
-from shopstrata.llm.queries import piece_layout, quality_model, read_table
+from shopstrata.llm.queries import configure_for_corpus, piece_layout, quality_model, read_table
 from shopstrata.scratch import materialize, temporary_scratch
 
 
@@ -25,11 +25,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts equal but for white space, repeated rows included, keep the longest, then the smallest id."""
+    configure_for_corpus(spark)
     return drop_exact_duplicates(docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by a similarity of 0.8 on five-word shingles, keep the smallest id. Blank texts all stay."""
+    configure_for_corpus(spark)
     return drop_near_duplicates(docs, Similarity(threshold=0.8, words=5))
 
 
@@ -40,6 +42,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's tokens, and an end after them, in sequences of 1,024. Returns one row per piece."""
+    configure_for_corpus(spark)
     return piece_layout(docs)
 
 
