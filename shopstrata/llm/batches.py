@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays are some tens of times as large as their text, so texts are taken this much at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 640 << 10
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
@@ -40,10 +40,13 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type | None = None)
     return sums
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches of about ``SLICE_BYTES`` of ``text``."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, in batches of about ``size`` bytes of ``text``."""
+    # Workers outlive their tasks, and their allocators would keep the peak of every earlier one.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
-        for span in spans(pc.binary_length(batch["text"]).to_numpy(), SLICE_BYTES):
+        for span in spans(pc.binary_length(batch["text"]).to_numpy(), size):
             yield batch[span]
 
 

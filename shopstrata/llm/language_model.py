@@ -34,6 +34,9 @@ _LONGEST_LISTED_WORD = 64
 _COPIES_PER_AVERAGE = 24
 _TOKENS_PER_BLOCK = 6_000_000
 
+# Words are counted and looked up once per slice in which they occur, so larger slices pay off here.
+_SLICE_BYTES = 2200 << 10
+
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -123,7 +126,7 @@ def count_words(texts: DataFrame) -> DataFrame:
     """The ``count`` of each ``word`` in ``text``. Tasks add up their own words, so a common one is no hot key."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.of(batch["text"])
             distinct = pa.concat_arrays([words.distinct, pa.array([_END_WORD], words.distinct.type)])
             yield pa.record_batch({"word": distinct, "count": np.append(np.bincount(words.codes), len(batch))})
@@ -156,7 +159,7 @@ def _encode(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
         known = shared.value
         by_rank = np.append(np.log10((known.counts + SMOOTHING) / known.total_mass), 0)
         end_score = math.log10(known.id_masses[END] / known.total_mass)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, _SLICE_BYTES):
             words = Words.of(batch["text"])
             ranks = pc.index_in(words.distinct, known.words).fill_null(len(known.words)).to_numpy()[words.codes]
             is_rare, is_unlisted, scores = ranks >= known.n_modelled, ranks == len(known.words), by_rank[ranks]

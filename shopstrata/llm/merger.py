@@ -6,7 +6,8 @@ and check each against the one before. The subset construction makes it determin
 that are still open. There are far too many states to list, so transitions are compiled when text first takes them.
 """
 
-import marshal
+import zlib
+from array import array
 from collections.abc import Mapping, Sequence
 
 import numpy as np
@@ -31,7 +32,7 @@ class Merger:
         size = max(tokens.values()) + 1
         self._max_states = max_states
         self._ranks = {tokens[left] << 32 | tokens[right]: rank for rank, (left, right) in enumerate(merges)}
-        self._made_at, self._left, self._right = [-1] * size, [_NO_TOKEN] * size, [_NO_TOKEN] * size
+        self._made_at, self._left, self._right = (array("i", [-1]) * size for _ in range(3))
         usable = {text: token for text, token in tokens.items() if len(text) == 1}
         for rank, (left, right) in enumerate(merges):
             if left in usable and right in usable and self._stay_apart(usable[left], usable[right], rank):
@@ -44,7 +45,7 @@ class Merger:
         nodes = {prefix: node for node, prefix in enumerate(prefixes, _ROOT)}
         self._longer = {nodes[prefix[:-1]] << 8 | prefix[-1]: node for prefix, node in nodes.items() if prefix}
         self._completed = {nodes[text[:-1]] << 8 | text[-1]: token for text, token in usable.items()}
-        self._states = []
+        self._guess_ends = array("i")
 
     def run(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each byte of some pieces, by how many tokens it lengthens the encoding, and the last token by then.
@@ -102,19 +103,21 @@ class Merger:
     def _compile(self, state: int, byte: int) -> int:
         """Advance every guess. Exactly one of them completes a token that may follow the token before it.
 
-        A guess is the last whole token, the prefix of a token read since, and how many tokens precede that prefix,
-        relative to the encoding of all bytes so far.
+        A guess is three numbers: the last whole token, the prefix of a token read since, and how many tokens precede
+        that prefix, relative to the encoding of all bytes so far.
         """
-        guesses, last, count = [], _NO_TOKEN, 0
-        for before, prefix, behind in marshal.loads(self._states[state]):
+        numbers, guesses, last, count = iter(self._guesses_of(state)), array("i"), _NO_TOKEN, 0
+        for before, prefix, behind in zip(numbers, numbers, numbers, strict=True):
             edge = prefix << 8 | byte
             if edge in self._longer:
-                guesses.append((before, self._longer[edge], behind))
+                guesses.extend((before, self._longer[edge], behind))
             if last == _NO_TOKEN and (token := self._completed.get(edge)) is not None:
                 if before == _NO_TOKEN or self._stay_apart(before, token, len(self._ranks)):
                     last, count = token, behind + 1
-        guesses = [(before, prefix, behind - count) for before, prefix, behind in guesses]
-        return self._number([*guesses, (last, _ROOT, 0)]) << _COUNT_BITS | count + _COUNT_ZERO
+        for at in range(2, len(guesses), 3):
+            guesses[at] -= count
+        guesses.extend((last, _ROOT, 0))
+        return self._number(guesses) << _COUNT_BITS | count + _COUNT_ZERO
 
     def _stay_apart(self, left: int, right: int, limit: int) -> bool:
         """Whether no merge of a rank below ``limit`` crosses between two tokens. Undoes their merges, latest first."""
@@ -127,23 +130,31 @@ class Merger:
                 return True
         return False
 
-    def _number(self, guesses: list[tuple[int, int, int]]) -> int:
-        packed = marshal.dumps(guesses, 2)
-        state = self._numbers.setdefault(packed, len(self._states))
-        if state == len(self._states):
-            self._states.append(packed)
-            self._last_token[state] = guesses[-1][0]
+    def _guesses_of(self, state: int) -> array:
+        return self._guesses[self._guess_ends[state - 1] : self._guess_ends[state]]
+
+    def _number(self, guesses: array) -> int:
+        """Find or add a state. Flat arrays take a fifth of the memory that a dictionary of objects would."""
+        slot = zlib.crc32(guesses) % len(self._slots)
+        while state := self._slots.item(slot):
+            if self._guesses_of(state) == guesses:
+                return state
+            slot -= 1
+        state = self._slots[slot] = len(self._guess_ends)
+        self._guesses.extend(guesses)
+        self._guess_ends.append(len(self._guesses))
+        self._last_token[state] = guesses[-3]
         return state
 
     def _make_room(self, state: int) -> int:
         """See to it that one more run fits in the table, and return the number that ``state`` has afterwards."""
-        if 0 < len(self._states) <= self._max_states and self._rows <= 2 * self._max_states:
+        if 0 < len(self._guess_ends) <= self._max_states and self._rows <= 2 * self._max_states:
             return state
-        start = [(_NO_TOKEN, _ROOT, 0)]
-        guesses = start if state == _START else marshal.loads(self._states[state])
-        capacity = self._max_states + 2 * _BYTES_PER_RUN
-        self._states, self._numbers, self._rows = [b""], {}, 0
-        self._last_token = np.zeros(capacity, np.int32)
+        start = array("i", [_NO_TOKEN, _ROOT, 0])
+        guesses = start if state == _START else self._guesses_of(state)
+        capacity = self._max_states + 3 * _BYTES_PER_RUN
+        self._guesses, self._guess_ends, self._rows = array("i"), array("i", [0]), 0
+        self._slots, self._last_token = np.zeros(2 * capacity, np.int32), np.zeros(capacity, np.int32)
         self._by_high_half, self._by_low_half = np.zeros(16 * capacity, np.int32), np.zeros(32 * capacity, np.int32)
         self._number(start)
         return self._number(guesses)
