@@ -3,39 +3,56 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from shopstrata.columns import quoted
+from shopstrata.columns import COPY, quoted
 from shopstrata.sources import files
 from shopstrata.sources.lakehouse import LAYERS, Lakehouse
-from shopstrata.sources.table import Table
+from shopstrata.sources.table import NULL_PARTITION, Table
 
 
 def register_views(lake: Lakehouse) -> list[str]:
     """Create or replace a view of every table in the session's catalog, and return the views' names.
 
-    A view reads the table's folders as they are, so no partitions have to be kept in step in a metastore.
-    Register again once there are new tables or columns.
+    A view looks up the table's current folders whenever it is read, so nothing has to be kept in step in a
+    metastore. Register again once there are new tables or columns, or a table is partitioned differently.
     """
     registered = []
     for layer in LAYERS:
         database = f"{lake.env}_{layer}"
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
         for name in lake.table_names(layer):
-            rows = _select_all(lake.table(layer, name))
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{quoted(name)} AS {rows}")
+            table = lake.table(layer, name)
+            view = f"{quoted(database)}.{quoted(name)} {_comments(table)}"
+            lake.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_select_all(table)}")
             registered.append(f"{database}.{name}")
     return registered
 
 
-def _select_all(table: Table) -> str:
+def _comments(table: Table) -> str:
+    def comment(text: str | None) -> str:
+        return " COMMENT '{}'".format(text.replace("\\", "\\\\").replace("'", "\\'")) if text else ""
+
     description = table.describe()
-    folders = filter(None, [description.adopted_path, files.qualified(table.spark, table.path)])
-    return " UNION ALL ".join(_select_folder(table.spark, folder, description.schema) for folder in folders)
+    columns = [quoted(column.name) + comment(column.metadata.get("comment")) for column in description.schema]
+    return f"({', '.join(columns)}){comment(description.comment)}"
 
 
-def _select_folder(spark: SparkSession, folder: str, schema: StructType) -> str:
+def _select_all(table: Table) -> str:
+    description, path = table.describe(), files.qualified(table.spark, table.path)
+    if description.current is None:
+        folders = filter(None, [description.adopted_path, path])
+        return " UNION ALL ".join(_select_folder(table.spark, folder, description.schema) for folder in folders)
+    folder = f"'{COPY}=' || {COPY}"
+    if column := description.partition_by:
+        folder = f"'{column}=' || coalesce(string({column}), '{NULL_PARTITION}') || '/' || {folder}"
+    current = f"SELECT `current` FROM json.{quoted(f'{path}.json')} WITH (multiLine = true)"
+    is_current = f"array_contains(({current}), {folder})"
+    return _select_folder(table.spark, f"{path}/{description.layout}", description.schema, is_current)
+
+
+def _select_folder(spark: SparkSession, folder: str, schema: StructType, condition: str = "true") -> str:
     """The folder's rows in all of the table's columns, with nulls for those that none of its files has."""
-    is_empty = spark.read.schema(schema).parquet(folder).isEmpty()
-    source = "range(0)" if is_empty else f"parquet.{quoted(folder)} WITH (mergeSchema = true)"
+    is_empty = not files.has_entries(spark, folder) or spark.read.schema(schema).parquet(folder).isEmpty()
+    source = "range(0)" if is_empty else f"parquet.{quoted(folder)} WITH (mergeSchema = true) WHERE {condition}"
     present = [] if is_empty else spark.sql(f"SELECT * FROM {source}").columns
 
     def value(name: str) -> str:

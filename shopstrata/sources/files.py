@@ -1,6 +1,7 @@
 """Small control files on any file system that Spark can reach, using the session's own credentials."""
 
 import json
+from collections.abc import Iterator
 from contextlib import suppress
 from typing import Any
 
@@ -34,6 +35,25 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}.")
 
 
+def copy(spark: SparkSession, path: str, new_path: str) -> int:
+    """Copy a file, and return when the original was last modified, in milliseconds."""
+    (system, location), (new_system, target) = locate(spark, path), locate(spark, new_path)
+    if location.toUri().getScheme() == "file":
+        # Looking for a local file's checksum fails if its name has a colon.
+        system = _hadoop_class(spark, "FileSystem").getLocal(system.getConf()).getRawFileSystem()
+    _hadoop_class(spark, "FileUtil").copy(system, location, new_system, target, False, system.getConf())
+    return system.getFileStatus(location).getModificationTime()
+
+
+def sizes_in(spark: SparkSession, folder: str, recursive: bool) -> Iterator[tuple[str, int]]:
+    """The relative path and size of every file in a folder that is given with its scheme."""
+    system, location = locate(spark, folder)
+    listing = system.listFiles(location, recursive)
+    while listing.hasNext():
+        status = listing.next()
+        yield status.getPath().toString()[len(folder) + 1 :], status.getLen()
+
+
 def has_entries(spark: SparkSession, folder: str) -> bool:
     """Whether the folder exists and holds anything."""
     system, location = locate(spark, folder)
@@ -70,12 +90,16 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
     draft = location.suffix(".draft")
     if system.exists(draft) and not system.exists(location) and last_written(spark, path) is not None:
         # An earlier write stopped just short of its end, so its draft is the only copy.
-        system.rename(draft, location)
+        _move_over(spark, system, draft, location)
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
+    _move_over(spark, system, draft, location)
+
+
+def _move_over(spark: SparkSession, system: JavaObject, draft: JavaObject, location: JavaObject) -> None:
     rename = _hadoop_class(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

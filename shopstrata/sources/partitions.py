@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import MONTH
 from shopstrata.functions.measures import month_of
+from shopstrata.session import parallelism
 
 # Dates as ``yyyy-MM-dd``; ``None`` is the partition of the rows without a date.
 Partitions = Collection[str | None]
@@ -31,3 +32,8 @@ def filed_by_month(rows: DataFrame, moment: str) -> DataFrame:
     Rebalancing gives a small month one file, and still spreads a large one over many tasks.
     """
     return rows.withColumn(MONTH, month_of(moment)).hint("rebalance", MONTH)
+
+
+def filed_by_date(mart: DataFrame) -> DataFrame:
+    """Arrange the sales mart for one file per date. However much sold, a date has one row per category and state."""
+    return mart.repartition(parallelism(mart.sparkSession), "sale_date")

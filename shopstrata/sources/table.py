@@ -1,7 +1,9 @@
-"""A table: a plain Parquet folder that any tool can read, and beside it a small JSON file that describes it.
+"""A table: plain Parquet folders, and beside them a small JSON file that describes it.
 
 The description holds the schema, so that reading never opens file footers to merge them and an empty table
-still has its columns. It also marks a write that has begun but not finished, which Parquet alone cannot tell.
+still has its columns. A table that gets replaced has two copies of itself, or of each partition. A write fills the
+spare ones, and then one small write of the description makes them current. So a reader gets all old rows or all new
+ones, a write that fails changes nothing, and each row is written once even if it was computed from the table itself.
 """
 
 import uuid
@@ -11,16 +13,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.columns import BATCH, TECHNICAL, quoted
+from shopstrata.columns import BATCH, COPY, TECHNICAL, quoted
 from shopstrata.operators.joins import union_all
+from shopstrata.session import local_frame
 from shopstrata.sources import files
 from shopstrata.sources.partitions import Partitions, in_partitions
 
-_NULL_PARTITION_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+# A stream that has much to catch up on takes it in batches of about this size.
+BYTES_PER_BATCH = 64 << 30
 
 
 class TableNotReady(RuntimeError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written."""
 
 
 def evolve_schema(known: StructType, incoming: StructType) -> StructType:
@@ -35,14 +41,21 @@ def evolve_schema(known: StructType, incoming: StructType) -> StructType:
 
 @dataclass(frozen=True)
 class Description:
-    """What is known about a table without reading it."""
+    """What is known about a table without reading it.
+
+    ``current`` lists the folders that hold the rows of a replaced table, and is None for an appended one.
+    """
 
     schema: StructType = field(default_factory=StructType)
     partition_by: str | None = None
     adopted_path: str | None = None
-    overwriting: bool = False
-    staged: bool = False
-    staged_partitions: list[str | None] | None = None
+    current: list[str] | None = None
+    comment: str | None = None
+
+    @property
+    def layout(self) -> str:
+        """The folder, within the table's own, to which ``current`` is relative."""
+        return f"by_{self.partition_by.lstrip('_')}" if self.partition_by else "whole"
 
 
 @dataclass(frozen=True)
@@ -61,48 +74,66 @@ class Table:
     def describe(self) -> Description:
         """The stored description, or an empty one if the table does not exist."""
         stored = files.last_written(self.spark, f"{self.path}.json")
-        return Description(**{**stored, "schema": StructType.fromJson(stored["schema"])}) if stored else Description()
+        if not stored:
+            return Description()
+        known = {name: stored.get(name) for name in vars(Description())}
+        return Description(**known | {"schema": StructType.fromJson(stored["schema"])})
+
+    def is_stored_by(self, column: str) -> bool:
+        """Whether partitions of this column can be replaced one by one."""
+        description = self.describe()
+        return description.current is not None and description.partition_by == column
+
+    def folders(self) -> list[str]:
+        """The Parquet folders that hold the rows now, for other tools to read."""
+        description = self._ready()
+        if description.current is None:
+            return list(filter(None, [description.adopted_path, self.path]))
+        return [f"{self.path}/{description.layout}/{folder}" for folder in description.current]
 
     def read(self, without_batch: str | None = None) -> DataFrame:
         """All rows. Those written before a column was added are null in it.
 
-        A stream that reads its own output names its current batch, to see only the batches before it.
+        The frame outlasts one replacement of its rows, but not two. A stream that reads its own output names its
+        current batch, to see only the batches before it.
         """
         description = self._ready()
-        columns = [quoted(name) for name in description.schema.names]
-        reader = self.spark.read.schema(description.schema)
-        if description.staged and description.staged_partitions is None:
-            return reader.parquet(self._staging_path)
+        reader, root = self.spark.read.schema(description.schema), f"{self.path}/{description.layout}"
         parts = [reader.parquet(description.adopted_path)] if description.adopted_path else []
-        if not parts or files.has_entries(self.spark, self.path):
+        if description.current:
+            parts.append(reader.option("basePath", root).parquet(*[f"{root}/{name}" for name in description.current]))
+        elif description.current is None and files.has_entries(self.spark, self.path):
             stored = reader.parquet(self.path)
             if without_batch and BATCH in stored.columns:
                 stored = stored.where(F.col(BATCH).cast("string") != without_batch)
-            if description.staged:
-                stored = stored.where(~in_partitions(description.partition_by, description.staged_partitions))
-                parts.append(reader.parquet(self._staging_path))
             parts.append(stored)
-        return union_all(part.selectExpr(*columns) for part in parts)
+        parts = parts or [local_frame(self.spark, [], description.schema.toNullable())]
+        return union_all(part.selectExpr(*map(quoted, description.schema.names)) for part in parts)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that were appended under the name ``batch``."""
         return self.spark.read.schema(self._ready().schema).parquet(f"{self.path}/{BATCH}={batch}")
 
-    def stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream, adopted rows included."""
+    def stream(self, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
+        """The rows of an append-only table as a stream, adopted rows included. None takes all new rows at once."""
         description = self._ready()
-        rows = self.spark.readStream.schema(description.schema).parquet(self.path, recursiveFileLookup=True)
+        limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+        reader = self.spark.readStream.schema(description.schema).options(**limit)
+        parts = []
         if description.adopted_path:
             # A stream cannot start from a single file, but it can from a pattern that matches only that file.
             parent, _, name = description.adopted_path.rpartition("/")
-            rows = rows.unionByName(self.spark.readStream.schema(description.schema).parquet(f"{parent}/{{{name}}}"))
-        return rows
+            parts.append(reader.parquet(f"{parent}/{{{name}}}"))
+        return union_all([reader.parquet(self.path, recursiveFileLookup=True), *parts])
 
-    def create(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
-        if not self.exists():
+    def create(self, schema: StructType, comment: str | None = None) -> None:
+        """Create the table without rows. If it exists, it only gains the comments of the table and its columns."""
+        before = self.describe()
+        if not before.schema:
             files.make_folder(self.spark, self.path)
-            self._save(Description(schema))
+        columns = [schema[old.name] if old.name in schema.names else old for old in evolve_schema(before.schema, schema)]
+        if (after := replace(before, schema=StructType(columns), comment=comment)) != before:
+            self._save(after)
 
     def adopt(self, path: str) -> None:
         """Create an append-only table whose first rows are the Parquet data at ``path``, which stay where they are."""
@@ -120,98 +151,73 @@ class Table:
         """
         before = self.describe()
         after = replace(before, schema=evolve_schema(before.schema, rows.schema), partition_by=partition_by)
-        written = _write(rows, f"{self.path}/{BATCH}={batch or uuid.uuid4()}", partition_by)
+        _, written = _write(rows, f"{self.path}/{BATCH}={batch or uuid.uuid4()}", [partition_by] if partition_by else [])
         if after != before:
             self._save(after)
         return written
 
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace all rows. New columns are accepted, and stored columns that ``rows`` lacks stay as nulls.
-
-        ``rows`` must not read this table. If the write stops halfway, reads fail until it is repeated.
-        """
+    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> int:
+        """Replace all rows and count them. New columns are accepted; stored ones that ``rows`` lacks stay as nulls."""
         before = self.describe()
-        if before == Description() and files.has_entries(self.spark, self.path):
-            raise FileExistsError(f"{self.path} holds files that are not a table; refusing to overwrite them.")
+        if before == Description():
+            if files.has_entries(self.spark, self.path):
+                raise FileExistsError(f"{self.path} holds files that are not a table; refusing to overwrite them.")
+            # This claims the folder, so that a first write which fails can be repeated.
+            self._save(Description(current=[]))
         present = {name.lower() for name in rows.columns} | TECHNICAL
         if lacking := [old for old in before.schema if old.name.lower() not in present]:
             rows = rows.withColumns({old.name: F.lit(None).cast(old.dataType) for old in lacking})
-        self._save(replace(before, overwriting=True, staged=False))
-        _write(rows, self.path, partition_by)
-        self._save(Description(rows.schema, partition_by))
-
-    def overwrite_partitions(self, rows: DataFrame, partition_by: str, partitions: Partitions) -> None:
-        """Make ``rows`` the whole content of ``partitions`` and leave the others as stored.
+        return self._write_and_switch(rows, before, Description(rows.schema, partition_by, None, [], before.comment))
 
-        ``rows`` must not read this table. After a stop, the same call puts the partitions right.
-        """
+    def overwrite_partitions(self, rows: DataFrame, partition_by: str, partitions: Partitions) -> int:
+        """Make ``rows`` the whole content of ``partitions``, count them, and leave the other partitions as stored."""
         before = self.describe()
         if not before.schema:
-            self.overwrite(rows, partition_by)
-            return
-        if self._ready().partition_by != partition_by:
-            raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
-        schema = evolve_schema(before.schema, rows.schema)
-        written = _write(rows, self.path, partition_by, mode="dynamic")
-        # A dynamic overwrite skips the partitions that are left without rows.
-        for emptied in set(partitions) - set(written):
-            folder = f"{self.path}/{partition_by}={emptied or _NULL_PARTITION_FOLDER}"
-            if files.has_entries(self.spark, folder):
-                _write(rows.drop(partition_by).limit(0), folder)
-        self._save(Description(schema, partition_by))
-
-    def rewrite(self, rows: DataFrame, partition_by: str, partitions: Partitions | None = None) -> None:
-        """Overwrite ``partitions``, or the whole table, with ``rows`` that were computed from the table itself.
-
-        They are staged in full before any stored file is touched, so a stop loses nothing: readers get the
-        staged copy until :meth:`finish_rewrite` has put it in place. The copy stays until the next rewrite.
-        """
-        before = self._ready()
-        if before.staged:
-            raise TableNotReady(f"Call finish_rewrite() before computing new rows from {self.path}.")
-        if partitions is not None and before.partition_by != partition_by:
+            return self.overwrite(rows, partition_by)
+        if not self.is_stored_by(partition_by):
             raise ValueError(f"{self.path} is not partitioned by {partition_by}.")
-        schema = evolve_schema(before.schema, rows.schema)
-        _write(rows, self._staging_path)
-        staged_partitions = None if partitions is None else list(partitions)
-        self._save(Description(schema, partition_by, staged=True, staged_partitions=staged_partitions))
-        self.finish_rewrite()
-
-    def finish_rewrite(self) -> None:
-        """Put the staged rows in place, if there are any. A merge starts with this, in case the last one stopped."""
-        description = self.describe()
-        if not description.staged:
-            return
-        rows = self.spark.read.schema(description.schema).parquet(self._staging_path)
-        if description.staged_partitions is None:
-            _write(rows, self.path, description.partition_by)
-            self._save(Description(description.schema, description.partition_by))
+        staying = [folder for folder in before.current if _partition_of(folder) not in partitions]
+        after = replace(before, schema=evolve_schema(before.schema, rows.schema), current=staying)
+        return self._write_and_switch(rows, before, after)
+
+    def _write_and_switch(self, rows: DataFrame, before: Description, after: Description) -> int:
+        """Write to the copies that ``before`` does not use, then save ``after`` with those folders added."""
+        root, column = f"{self.path}/{after.layout}", after.partition_by
+        in_use = before.current or [] if before.layout == after.layout else []
+        in_first_copy = {_partition_of(folder) for folder in in_use if folder.endswith(f"{COPY}=0")}
+        if column is None:
+            folders = [f"{COPY}={len(in_first_copy)}"]
+            count, _ = _write(rows, f"{root}/{folders[0]}", [])
         else:
-            self.overwrite_partitions(rows, description.partition_by, description.staged_partitions)
+            spare = in_partitions(column, in_first_copy).cast("int")
+            count, written = _write(rows.withColumn(COPY, spare), root, [column, COPY], mode="dynamic")
+            folders = [f"{column}={value or NULL_PARTITION}/{COPY}={int(value in in_first_copy)}" for value in written]
+            folders += [folder for folder in after.current if _partition_of(folder) not in written]
+        self._save(replace(after, current=sorted(folders)))
+        return count
 
     def _ready(self) -> Description:
         description = self.describe()
         if not description.schema:
             raise TableNotReady(f"{self.path} has not been written yet.")
-        if description.overwriting:
-            raise TableNotReady(f"The last overwrite of {self.path} has not finished; if it stopped, run it again.")
         return description
 
     def _save(self, description: Description) -> None:
         content = {**vars(description), "schema": description.schema.jsonValue()}
         files.write_json(self.spark, f"{self.path}.json", content)
 
-    @property
-    def _staging_path(self) -> str:
-        return f"{self.path}.staged"
-
-
-def _write(rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "static") -> Partitions:
-    """Overwrite a Parquet folder, and note on the way which partitions received rows."""
-    if partition_by is None:
-        rows.write.parquet(path, "overwrite")
-        return []
-    seen = Observation()
-    observed = rows.observe(seen, F.expr(f"transform(collect_set(array({partition_by})), d -> string(d[0])) AS dates"))
-    observed.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", partition_by)
-    return seen.get["dates"]
+
+def _partition_of(folder: str) -> str | None:
+    value = folder.rpartition("/")[0].partition("=")[2]
+    return None if value == NULL_PARTITION else value
+
+
+def _write(rows: DataFrame, path: str, partition_by: list[str], mode: str = "static") -> tuple[int, Partitions]:
+    """Overwrite a Parquet folder, noting on the way the number of rows and the values of the first partition column."""
+    seen, measures = Observation(), ["count(*) AS rows"]
+    if partition_by:
+        measures.append(f"transform(collect_set(array({partition_by[0]})), d -> string(d[0])) AS dates")
+    writer = rows.observe(seen, *map(F.expr, measures)).write.option("partitionOverwriteMode", mode)
+    writer.parquet(path, "overwrite", partition_by or None)
+    noted = seen.get
+    return noted["rows"], noted.get("dates", [])

@@ -5,7 +5,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from shopstrata.scratch import materialize, scratch_folder, temporary_scratch
+from shopstrata.scratch import condense, materialize, scratch_folder, temporary_scratch
 from shopstrata.session import concurrently, configure
 from tests.support import land
 
@@ -21,7 +21,7 @@ def test_configuring_forces_utc_but_respects_other_choices(spark):
 
 
 def test_a_cluster_uses_its_shared_folder_and_never_a_local_one(monkeypatch):
-    monkeypatch.setattr("shopstrata.scratch._own_folders", [])
+    monkeypatch.setattr("shopstrata.scratch._own_folders", {})
     cluster = MagicMock(**{"sparkContext.master": "yarn", "sparkContext.getCheckpointDir.return_value": None})
     cluster.conf = {"spark.checkpoint.dir": "hdfs:///shared/"}
     assert scratch_folder(cluster, "step").startswith("hdfs:///shared/shopstrata/step-")
@@ -44,3 +44,16 @@ def test_every_job_finishes_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda number: finished.append(12 // number), [0, 3, 4])
     assert sorted(finished) == [3, 4]
+
+
+def test_condensing_keeps_only_the_outcome_and_what_other_threads_made(spark):
+    def step(_: int):
+        return materialize(spark.range(1))
+
+    def compute():
+        steps.extend([step(0), *concurrently(spark, step, [0])])
+        return steps[-2]
+
+    steps = [step(0)]
+    assert condense(compute).count() == 1
+    assert [Path(rows.inputFiles()[0].removeprefix("file:")).exists() for rows in steps] == [True, False, True]

@@ -37,7 +37,7 @@ def test_overwriting_accepts_new_columns_and_keeps_old_ones(spark, lake):
 
 
 def test_a_table_is_plain_parquet(spark, sales):
-    assert_rows(spark.read.parquet(sales.path).select("day", "sold"), sales.read())
+    assert_rows(spark.read.parquet(*sales.folders()), sales.read().select("sold"))
 
 
 def test_an_empty_table_keeps_its_columns(spark, sales):
@@ -76,32 +76,51 @@ def test_only_the_named_partitions_are_replaced_or_emptied(spark, sales):
     assert tuesday_files and tuesday_files < stored_files(sales.path)
 
 
-def test_an_interrupted_overwrite_is_not_mistaken_for_an_empty_table(spark, sales):
-    with pytest.raises(Exception, match="disk full"):
-        sales.overwrite(spark.range(1).select(F.raise_error("disk full").cast("int").alias("sold")))
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_a_failed_overwrite_leaves_the_last_good_table(spark, lake, partition_by):
+    table = lake.gold("sales")
+    failing = spark.range(8).selectExpr("current_date() AS day", "IF(id < 7, 1, raise_error('disk full')) AS other")
+
+    def fail() -> None:
+        with pytest.raises(Exception, match="disk full"):
+            table.overwrite(failing.coalesce(1), partition_by)
+
+    fail()
     with pytest.raises(TableNotReady):
-        sales.read()
-    sales.overwrite(days(spark, (MONDAY, 5)))
-    assert_rows(sales.read(), [(MONDAY, 5)])
+        table.read()
+    table.overwrite(days(spark, (MONDAY, 5)), partition_by)
+    opened_before = table.read()
+    register_views(lake)
+    fail()
+    for rows in (table.read(), spark.table("dev_gold.sales")):
+        assert_rows(rows, [(MONDAY, 5)])
+    assert table.overwrite(days(spark, (MONDAY, 6), (None, 7)), partition_by) == 2
+    assert_rows(table.read(), [(MONDAY, 6), (None, 7)])
+    assert_rows(opened_before, [(MONDAY, 5)])
 
 
 @pytest.mark.parametrize("partitions", [None, ["2024-01-01", None]])
 @pytest.mark.parametrize(
-    ("owner", "step", "calls", "is_rewritten"),
-    [(table_module, "_write", 1, False), (files, "write_json", 1, True), (table_module, "_write", 2, True)],
-    ids=["staged", "marked", "copied"],
+    ("owner", "step", "is_rewritten"),
+    [(table_module, "_write", False), (files, "write_json", True)],
+    ids=["written", "switched"],
 )
-def test_a_stopped_rewrite_happens_in_full_or_not_at_all(sales, partitions, owner, step, calls, is_rewritten):
+def test_a_stopped_rewrite_happens_once_in_full_or_not_at_all(sales, partitions, owner, step, is_rewritten):
     monday = sales.read().where(F.col("day") == MONDAY).withColumn("sold", F.col("sold") * 10)
     rewritten = [(MONDAY, 10), (TUESDAY, 2)] if partitions else [(MONDAY, 10)]
-    expected = rewritten if is_rewritten else [(MONDAY, 1), (TUESDAY, 2), (None, 3)]
-    with stopped_after(owner, step, calls):
-        sales.rewrite(monday, "day", partitions)
-    files_after_stop = stored_files(sales.path)
-    assert_rows(sales.read(), expected)
-    assert stored_files(sales.path) == files_after_stop
-    sales.finish_rewrite()
-    assert_rows(sales.spark.read.parquet(sales.path).select("day", "sold"), expected)
+    files_before = stored_files(sales.path)
+    with stopped_after(owner, step):
+        sales.overwrite_partitions(monday, "day", partitions) if partitions else sales.overwrite(monday, "day")
+    assert_rows(sales.read(), rewritten if is_rewritten else [(MONDAY, 1), (TUESDAY, 2), (None, 3)])
+    assert len(stored_files(sales.path) ^ files_before) == 1
+
+
+def test_a_stream_catches_up_in_batches_of_bounded_size(spark, lake):
+    table, sizes = lake.bronze("notes"), []
+    table.append(spark.range(0, 30, numPartitions=3))
+    writer = table.stream(bytes_per_batch=1).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    assert sizes == [10, 10, 10]
 
 
 def test_a_description_that_was_being_moved_into_place_is_found(lake, sales):
@@ -130,9 +149,13 @@ def test_registered_tables_answer_sql(spark, lake, sales, tmp_path):
     spark.sql("SELECT 1 AS id").write.parquet(str(tmp_path / "export"))
     lake.bronze("notes").adopt(str(tmp_path / "export"))
     lake.bronze("notes").append(spark.sql("SELECT 2 AS id, 'b' AS `odd.name`"))
-    lake.silver("nothing").create(days(spark).schema)
-    assert register_views(lake) == ["dev_bronze.raw_notes", "dev_silver.nothing", "dev_gold.sales"]
+    lake.silver("nothing").create(days(spark).schema, comment="It's empty")
+    lake.gold("total").overwrite(spark.range(1))
+    assert register_views(lake) == ["dev_bronze.raw_notes", "dev_silver.nothing", "dev_gold.sales", "dev_gold.total"]
     assert_rows(spark.table("dev_bronze.raw_notes"), [(1, None), (2, "b")])
     assert spark.table("dev_silver.nothing").dtypes == days(spark).dtypes
+    assert spark.catalog.getTable("dev_silver.nothing").description == "It's empty"
+    lake.gold("total").overwrite(spark.range(5, 6))
+    assert_rows(spark.table("dev_gold.total"), [(5,)])
     sales.overwrite(days(spark, (MONDAY, 7)), "day")
     assert_rows(spark.sql("SELECT * FROM dev_gold.sales"), [(MONDAY, 7)])
