@@ -4,6 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopstrata.operators.casting import cast_columns, fill_defaults
 from shopstrata.operators.dedup import deciding_columns, newest_per_key
@@ -63,10 +64,20 @@ RULES = {
     "category_translation": CleaningRule(keys=("product_category_name",)),
 }
 
+# Stock receipts are loaded apart from the nine datasets.
+STOCK_RECEIPTS = CleaningRule(keys=("receipt_id",), timestamps=("received_at",), doubles=("units",))
+
 
 def convert(raw: DataFrame, rule: CleaningRule, strict: bool = False) -> DataFrame:
     """All bronze rows with the rule's defaults and types."""
-    return cast_columns(fill_defaults(raw, rule.defaults), rule.types, strict)
+    return cast_columns(fill_defaults(with_rule_columns(raw, rule), rule.defaults), rule.types, strict)
+
+
+def with_rule_columns(raw: DataFrame, rule: CleaningRule) -> DataFrame:
+    """Add as nulls the columns that the rule names and that no file has brought yet."""
+    present = {name.lower() for name in raw.columns}
+    missing = [name for name in (*rule.keys, *rule.defaults, *rule.types) if name.lower() not in present]
+    return raw.withColumns(dict.fromkeys(missing, F.lit(None).cast("string"))) if missing else raw
 
 
 def clean(raw: DataFrame, rule: CleaningRule, strict: bool = False) -> DataFrame:

@@ -3,12 +3,16 @@
 Unpacking it rebuilds the landing zone, for example to load the files of production into another environment.
 """
 
-from pyspark.sql import Column, DataFrame
+from itertools import islice
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shopstrata.scratch import materialize, scratch_folder
+from shopstrata.session import concurrently
 from shopstrata.sources import files, task_io
 
+_RENAMES_AT_A_TIME = 1000
 _LEAVES_BASE_FOLDER = r"^/|(^|/)\.\.(/|\z)"
 
 
@@ -42,6 +46,11 @@ def _write_and_rename(contents: DataFrame) -> None:
     numbered = materialize(contents.withColumn("number", F.monotonically_increasing_id()))
     folder = scratch_folder(spark, "files")
     numbered.select("number", F.regexp_replace("content", r"\n\z", "")).write.partitionBy("number").text(folder)
-    for number, path in numbered.select("number", "path").toLocalIterator():
-        [name] = files.matching_names(spark, f"{folder}/number={number}/part-*")
-        files.rename(spark, f"{folder}/number={number}/{name}", path)
+
+    def put_in_place(file: Row) -> None:
+        [name] = files.matching_names(spark, f"{folder}/number={file.number}/part-*")
+        files.rename(spark, f"{folder}/number={file.number}/{name}", file.path)
+
+    waiting = numbered.select("number", "path").toLocalIterator()
+    while group := list(islice(waiting, _RENAMES_AT_A_TIME)):
+        concurrently(spark, put_in_place, group)

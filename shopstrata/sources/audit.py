@@ -14,13 +14,14 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 MAX_ERROR_LENGTH = 200
 
+AUDIT_COMMENT = "One row for each attempt to load a dataset into bronze"
 AUDIT_SCHEMA = StructType(
     [
-        StructField("log_id", StringType()),
+        StructField("log_id", StringType(), metadata={"comment": "A random UUID for this attempt"}),
         StructField("table_name", StringType()),
         StructField("load_start_time", TimestampType()),
         StructField("load_end_time", TimestampType()),
-        StructField("status", StringType()),
+        StructField("status", StringType(), metadata={"comment": f"{SUCCESS} or {FAILED}"}),
         StructField("records_inserted", LongType()),
         StructField("error_message", StringType()),
     ]
@@ -33,8 +34,15 @@ def new_log_id() -> str:
 
 
 def clip_error(error: Exception) -> str:
-    """The start of an error's message, for the log. It is never empty, since that means success."""
-    return (str(error) or type(error).__name__)[:MAX_ERROR_LENGTH]
+    """The start of the message of an error's root cause, for the log. It is never empty, since that means success."""
+    message = str(error)
+    # Spark wraps what went wrong in errors that only say where.
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        message, cause = cause.getMessage() or cause.toString(), cause.getCause()
+    if "Traceback (most recent call last)" in message:
+        message = message.strip().splitlines()[-1]
+    return (message or type(error).__name__)[:MAX_ERROR_LENGTH]
 
 
 @dataclass(frozen=True)
@@ -59,8 +67,8 @@ def audit_log(lake: Lakehouse) -> Table:
 
 
 def ensure_audit_log(lake: Lakehouse) -> None:
-    """Create the environment's audit table if it is missing."""
-    audit_log(lake).create(AUDIT_SCHEMA)
+    """Create the environment's audit table if it is missing, and see to its comments."""
+    audit_log(lake).create(AUDIT_SCHEMA, AUDIT_COMMENT)
 
 
 def record_load(lake: Lakehouse, outcome: LoadOutcome) -> None:

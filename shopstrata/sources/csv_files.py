@@ -1,92 +1,99 @@
 """Reading CSV files with every value under the name that its own file's header gives it.
 
 Spark's CSV reader binds fields by position, so one scan over files with different headers would silently
-swap values. The headers are therefore read first, in a distributed job that opens each file only briefly,
-and the files of each layout get a scan of their own. Only file and column names ever leave the executors.
+swap values. It also damages or refuses some rare but valid text. So a distributed job first looks into the files and
+groups them by their header and by how they can be read. Each group gets a scan of its own, all of which give the
+same rows for the same text. Only file names, and each task's distinct headers, ever leave the executors.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from shopstrata.columns import MALFORMED, SOURCE_FILE, quoted
-from shopstrata.session import local_frame, parallelism
-from shopstrata.sources import task_io
+from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, quoted
+from shopstrata.session import local_frame
+from shopstrata.sources import csv_text, task_io
+from shopstrata.sources.csv_text import BY_LINE, IRREGULAR
 from shopstrata.sources.manifest import Dataset
 from shopstrata.sources.scans import column_names, file_lineage, literal_path
 
 MALFORMED_TYPE = "struct<record_text: string, reason: string>"
 
-# Between these sizes, a file counts as large if it is more than twice a core's share of all files.
-SMALL_FILE_BYTES = 16 << 20
-LARGE_FILE_BYTES = 256 << 20
+# What one task looks into: so many bytes of a large file, or so many small files.
+BYTES_PER_TASK = 32 << 20
+FILES_PER_TASK = 256
 
-MAX_HEADER_BYTES = 1 << 20
-HEADERS_PER_TASK = 256
+Layouts = dict[tuple[tuple[str, ...], str], set[str]]
 
 
-def first_bytes(is_reachable: bool) -> Column:
-    """The input ``first_bytes`` of :func:`with_headers`, for a listing of whole files.
-
-    It is null where tasks can open a file themselves. Elsewhere Spark reads all of it to hand over its start.
-    """
-    start = F.lit(None).cast("binary") if is_reachable else F.substring("content", 1, MAX_HEADER_BYTES)
-    return start.alias("first_bytes")
+def content(is_reachable: bool) -> Column:
+    """The ``content`` for tasks to read, from a listing of whole files. It is null where they can open the file."""
+    return F.lit(None).cast("binary").alias("content") if is_reachable else F.col("content")
 
 
 def with_headers(listing: DataFrame) -> DataFrame:
-    """Replace ``delimiter`` and ``first_bytes`` by ``header``, the first record at ``path``. Empty files drop out."""
-    schema = StructType([*listing.drop("first_bytes").schema, StructField("header", ArrayType(StringType()))])
-    return listing.mapInArrow(task_io.add_first_records, schema).where("size(header) > 0").drop("delimiter")
+    """Replace ``delimiter`` and ``content`` by ``header``, the first record at ``path``. Empty files drop out."""
+    schema = StructType([*listing.drop("content").schema, StructField("header", ArrayType(StringType()))])
+    return listing.mapInArrow(csv_text.add_headers, schema).where("size(header) > 0").drop("delimiter")
 
 
 def scan_by_layout(
     spark: SparkSession, sizes: Mapping[str, int], dataset: Dataset, spellings: dict[str, str], flag_malformed: bool
 ) -> list[DataFrame]:
     """The records of the files in ``sizes``, as one frame for each group of files that can be read alike."""
-    splittable, groups = _splittable(spark, sizes, dataset.delimiter), defaultdict(list)
-    for path, header in _headers_of(spark, list(sizes), dataset.delimiter):
-        names = tuple(header) if dataset.has_header else ("",) * len(header)
-        groups[names, path in splittable].append(path)
-    return [
-        _scan(spark, paths, column_names(names, spellings), dataset, by_line, flag_malformed)
-        for (names, by_line), paths in groups.items()
-    ]
-
-
-def _headers_of(spark: SparkSession, paths: Sequence[str], delimiter: str) -> list[tuple[str, list[str]]]:
-    is_reachable = task_io.can_reach(paths[0])
-    if is_reachable:
-        listing = local_frame(spark, zip(paths), "path string").coalesce(math.ceil(len(paths) / HEADERS_PER_TASK))
+    groups = defaultdict(list)
+    for (header, kind), paths in _layouts(spark, sizes, dataset).items():
+        groups[header if dataset.has_header else ("",) * len(header), kind] += paths
+    scans = []
+    for (header, kind), paths in sorted(groups.items(), key=lambda group: min(group[1])):
+        scan = _scan_irregular if kind == IRREGULAR else partial(_scan, by_line=kind == BY_LINE)
+        scans.append(scan(spark, sorted(paths), column_names(header, spellings), dataset, flag_malformed))
+    return scans
+
+
+def _layouts(spark: SparkSession, sizes: Mapping[str, int], dataset: Dataset) -> Layouts:
+    """Many tasks share a large file. Unless all find a record in every line, one looks again from its start."""
+    layouts = _inspect(spark, sizes, dataset, in_stretches=True)
+    multi_line = {path for (_, kind), paths in layouts.items() if kind != BY_LINE for path in paths}
+    if doubtful := {path: sizes[path] for path in multi_line if len(_stretches(path, sizes[path])) > 1}:
+        layouts = {layout: rest for layout, paths in layouts.items() if (rest := paths - set(doubtful))}
+        for layout, paths in _inspect(spark, doubtful, dataset, in_stretches=False).items():
+            layouts.setdefault(layout, set()).update(paths)
+    return layouts
+
+
+def _stretches(path: str, size: int) -> list[tuple[str, int, int | None]]:
+    if size <= BYTES_PER_TASK or task_io.compression_of(path):
+        return [(path, 0, None)]
+    return [(path, start, start + BYTES_PER_TASK) for start in range(0, size, BYTES_PER_TASK)]
+
+
+def _inspect(spark: SparkSession, sizes: Mapping[str, int], dataset: Dataset, in_stretches: bool) -> Layouts:
+    if is_reachable := task_io.can_reach(next(iter(sizes))):
+        cut = in_stretches and not dataset.plain
+        stretches = [stretch for path, size in sizes.items() for stretch in _stretches(path, size if cut else 0)]
+        n_tasks = math.ceil(len(sizes) / FILES_PER_TASK + (0 if dataset.plain else sum(sizes.values()) / BYTES_PER_TASK))
+        listing = local_frame(spark, stretches, "path string, start long, end long").coalesce(n_tasks)
     else:
-        listing = spark.read.format("binaryFile").load([literal_path(path) for path in paths])
-    listing = listing.select("path", F.lit(delimiter).alias("delimiter"), first_bytes(is_reachable))
-    return sorted(with_headers(listing).collect())
-
+        listing = _whole_files(spark, list(sizes)).withColumns({"start": F.lit(0), "end": F.lit(None).cast("long")})
+    listing = listing.select("path", "start", "end", F.lit(dataset.delimiter).alias("delimiter"), content(is_reachable))
+    inspect, layouts = partial(csv_text.group_by_layout, is_plain=dataset.plain), defaultdict(set)
+    for row in listing.mapInArrow(inspect, "header array<string>, kind string, paths array<string>").collect():
+        layouts[tuple(row.header), row.kind].update(row.paths)
+    return layouts
 
-def _splittable(spark: SparkSession, sizes: Mapping[str, int], delimiter: str) -> set[str]:
-    """The large files in which every line is one record, so that many tasks can share the reading.
 
-    A file with line breaks inside quotes has to be read from its start. So has one with a line of only white
-    space, which Spark would skip when it reads by line.
-    """
-    limit = min(LARGE_FILE_BYTES, max(SMALL_FILE_BYTES, 2 * sum(sizes.values()) / parallelism(spark)))
-    large = [literal_path(path) for path, size in sizes.items() if size > limit]
-    if not large:
-        return set()
-    line = F.col("value")
-    has_open_quote = line.contains('"') & _outside_quotes(line, delimiter).contains('"')
-    is_record = ~has_open_quote & ~line.rlike(r"^(?!\r\z)[\x00- ]+\z")
-    lines = spark.read.text(large, lineSep="\n").select(is_record.alias("is_record"), *file_lineage())
-    return {path for path, by_line in lines.groupBy(SOURCE_FILE).agg(F.every("is_record")).collect() if by_line}
+def _whole_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.format("binaryFile").load([literal_path(path) for path in paths])
 
 
 def _scan(
-    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, by_line: bool, flag_malformed: bool
+    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, flag_malformed: bool, by_line: bool
 ) -> DataFrame:
     scanned = [*names, MALFORMED] if flag_malformed else names
     # The reader counts a record's fields only when it parses them all.
@@ -98,33 +105,49 @@ def _scan(
         header=dataset.has_header,
         multiLine=not by_line,
         escape='"',
-        lineSep="\n",
+        lineSep=None if by_line else "\n",
+        maxColumns=csv_text.MAX_FIELDS + 1,
         columnNameOfCorruptRecord=MALFORMED,
     )
-    fields = [quoted(name) for name in names]
-    followers = [*fields[1:], "NULL"]
-    is_empty_line = F.expr(rf"{fields[0]} <=> '\r' AND {followers[0]} IS NULL")
-    flags = [_malformed(F.col(MALFORMED), len(names), dataset.delimiter).alias(MALFORMED)] if flag_malformed else []
-    return records.where(~is_empty_line).select(*map(_without_line_end, fields, followers), *flags, *file_lineage())
+    values = fields = [quoted(name) for name in names]
+    if not by_line:
+        records, values = records.where(rf"NOT {fields[0]} <=> '\r'"), map(_without_line_end, fields)
+    flags = [_malformed(F.col(MALFORMED), len(names), dataset.delimiter)] if flag_malformed else []
+    return records.select(*values, *flags, *file_lineage())
 
 
-def _without_line_end(field: str, follower: str) -> Column:
-    """Remove the CR that cutting lines at LF leaves on the last field of a CRLF record.
+def _scan_irregular(
+    spark: SparkSession, paths: list[str], names: list[str], dataset: Dataset, flag_malformed: bool
+) -> DataFrame:
+    listing = _whole_files(spark, paths).select(
+        "path",
+        F.col("modificationTime").alias("landed_at"),
+        F.lit(dataset.delimiter).alias("delimiter"),
+        content(task_io.can_reach(paths[0])),
+    )
+    read = partial(csv_text.read_records, has_header=dataset.has_header)
+    records = listing.mapInArrow(read, "path string, landed_at timestamp, fields array<string>, text string")
+    values = [F.expr(f"nullif(get(fields, {position}), '')").alias(name) for position, name in enumerate(names)]
+    flag = F.when(F.size("fields") != len(names), _fault(F.col("text"), F.size("fields"), len(names)))
+    flags = [flag.alias(MALFORMED)] if flag_malformed else []
+    return records.select(*values, *flags, F.col("path").alias(SOURCE_FILE), F.col("landed_at").alias(LANDED_AT))
 
-    Lines are cut at LF because the reader knows one line end per file, and if left to detect it, also rewrites
-    CRLF inside quotes. The price is that a quoted value loses a final lone CR if no value follows it.
-    """
-    shortened = f"nullif(left({field}, length({field}) - 1), '')"
-    return F.expr(rf"IF({follower} IS NULL AND endswith({field}, '\r'), {shortened}, {field}) AS {field}")
 
+def _without_line_end(field: str) -> Column:
+    """Remove the CR that cutting lines at LF leaves on the last field of a CRLF record.
 
-def _outside_quotes(text: Column, delimiter: str) -> Column:
-    """The text without its quoted fields."""
-    return F.regexp_replace(text, rf'(?<=^|\Q{delimiter}\E)"(?:[^"]++|"")*+"', "")
+    Lines are cut at LF because the reader, if left to detect the line end, also rewrites CRLF inside quotes. In these
+    files every CR has its LF, so no value ends in a CR of its own.
+    """
+    return F.expr(rf"IF(endswith({field}, '\r'), nullif(left({field}, length({field}) - 1), ''), {field}) AS {field}")
 
 
 def _malformed(original_text: Column, header_fields: int, delimiter: str) -> Column:
     text = F.btrim(original_text, F.lit("\r\n"))
-    field_count = F.regexp_count(_outside_quotes(text, delimiter), F.lit(rf"\Q{delimiter}\E")) + 1
-    reason = F.when(field_count > header_fields, "long").otherwise("short")
-    return F.when(original_text.isNotNull(), F.struct(text, reason).cast(MALFORMED_TYPE))
+    outside_quotes = F.regexp_replace(text, rf'(?<=^|\Q{delimiter}\E)"(?:[^"]++|"")*+"', "")
+    field_count = F.regexp_count(outside_quotes, F.lit(rf"\Q{delimiter}\E")) + 1
+    return F.when(original_text.isNotNull(), _fault(text, field_count, header_fields)).alias(MALFORMED)
+
+
+def _fault(text: Column, field_count: Column, header_fields: int) -> Column:
+    return F.struct(text, F.when(field_count > header_fields, "long").otherwise("short")).cast(MALFORMED_TYPE)

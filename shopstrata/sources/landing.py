@@ -1,6 +1,8 @@
 """Finding the files of a landing zone, and reading their records as text."""
 
-from collections.abc import Iterable
+import hashlib
+import re
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +13,15 @@ from shopstrata.columns import LANDED_AT, MALFORMED, SOURCE_FILE, named
 from shopstrata.operators.joins import union_all
 from shopstrata.session import concurrently, local_frame, parallelism
 from shopstrata.sources import csv_files, files, task_io
+from shopstrata.sources.awkward_files import PlainCopies, hidden_files
 from shopstrata.sources.manifest import Dataset, Manifest
 from shopstrata.sources.scans import column_names, file_lineage, literal_path
 
 # Spark's file stream skips files much older than the newest one. A late copy of an old file must load too.
 _ANY_FILE_AGE = "36500d"
 
+_LISTING = "path string, length long"
+
 
 def locate(spark: SparkSession, base_path: str, dataset: Dataset) -> str | None:
     """Where a dataset's files are: in its folder, or else directly in the landing zone. None if nowhere."""
@@ -30,16 +35,33 @@ def locate(spark: SparkSession, base_path: str, dataset: Dataset) -> str | None:
 
 def list_files(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
     """``path`` and ``length`` of a dataset's files in a folder, a pattern or a single file."""
-    return _whole_files(spark.read, location, dataset).select("path", "length")
+    listed = _whole_files(spark.read, location, dataset).select("path", "length")
+    hidden = _hidden_files(spark, location, dataset)
+    return listed.union(local_frame(spark, hidden.items(), _LISTING)) if hidden else listed
 
 
 def stream_files(spark: SparkSession, location: str, dataset: Dataset, files_per_batch: int) -> DataFrame:
-    """Like :func:`list_files`, as a stream that reports each path once."""
+    """Like :func:`list_files`, as a stream that reports each path once, but for the files that Spark hides."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
     limited = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
     return _whole_files(limited, location, dataset).select("path", "length")
 
 
+def stream_hidden_files(
+    spark: SparkSession, location: str, dataset: Dataset, files_per_batch: int, notes: str
+) -> DataFrame | None:
+    """The files that :func:`stream_files` leaves out, through one note for each in the folder ``notes``; or None."""
+    hidden = _hidden_files(spark, location, dataset)
+    if not hidden:
+        return None
+    noted = set(files.matching_names(spark, f"{literal_path(notes)}/*.json"))
+    for path, length in hidden.items():
+        if (name := f"{hashlib.sha256(path.encode()).hexdigest()}.json") not in noted:
+            files.write_json(spark, f"{notes}/{name}", {"path": path, "length": length})
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return reader.json(literal_path(notes), _LISTING, multiLine=True, pathGlobFilter="*.json")
+
+
 def read_files(
     spark: SparkSession,
     listing: DataFrame,
@@ -54,7 +76,14 @@ def read_files(
     number of fields is not its header's also carries its original text and ``short`` or ``long``.
     """
     # Spark plans every scan from the names and sizes of its files, so these are needed in one place anyway.
-    sizes = dict(sorted(listing.collect()))
+    return _read(spark, dict(sorted(listing.collect())), dataset, known_columns, flag_malformed)
+
+
+def _read(
+    spark: SparkSession, listed: dict[str, int], dataset: Dataset, known_columns: Iterable[str], flag_malformed: bool
+) -> DataFrame:
+    copies = PlainCopies(spark, listed)
+    sizes = {copies.readable(path): size for path, size in listed.items()}
     spellings = {name.lower(): name for name in known_columns}
     if not sizes:
         scans = []
@@ -65,7 +94,7 @@ def read_files(
     records = union_all(scans or [local_frame(spark, [], f"{SOURCE_FILE} string, {LANDED_AT} timestamp")])
     if flag_malformed and MALFORMED not in records.columns:
         records = records.withColumn(MALFORMED, F.lit(None).cast(csv_files.MALFORMED_TYPE))
-    return records
+    return copies.restore(records)
 
 
 def read_dataset(spark: SparkSession, location: str, dataset: Dataset) -> DataFrame:
@@ -83,17 +112,36 @@ def read_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, Data
     return {name: rows for name, rows in concurrently(spark, read, manifest.datasets) if rows is not None}
 
 
+def read_in_steps(spark: SparkSession, base_path: str, dataset: Dataset) -> Iterator[DataFrame]:
+    """The rows of :func:`read_dataset` in ever larger groups of files, none of which is opened before it is due."""
+    location = locate(spark, base_path, dataset)
+    if location is None:
+        return
+    listing, done = list_files(spark, location, dataset).orderBy("path"), 0
+    while due := listing.offset(done).take(3 * done + 2):
+        yield _read(spark, dict(due), dataset, (), False).drop(SOURCE_FILE, LANDED_AT)
+        done += len(due)
+
+
 def read_headers(spark: SparkSession, manifest: Manifest) -> DataFrame:
     """``table_name``, ``path``, ``landed_at`` and ``header`` of every landed CSV file that has a header."""
-    schema = "table_name string, delimiter string, path string, landed_at timestamp, first_bytes binary"
+    base_path = manifest.landing_base_path
+    with_header = [dataset for dataset in manifest.datasets if dataset.format == "csv" and dataset.has_header]
+    locations = {dataset: location for dataset in with_header if (location := locate(spark, base_path, dataset))}
+    hidden = {dataset: _hidden_files(spark, location, dataset) for dataset, location in locations.items()}
+    copies = PlainCopies(spark, [path for paths in hidden.values() for path in paths])
+
+    schema = f"table_name string, delimiter string, {SOURCE_FILE} string, {LANDED_AT} timestamp, content binary"
     listings = [local_frame(spark, [], schema)]
-    first_bytes = csv_files.first_bytes(task_io.can_reach(files.qualified(spark, manifest.landing_base_path)))
-    for dataset in manifest.datasets:
-        location = locate(spark, manifest.landing_base_path, dataset)
-        if location and dataset.format == "csv" and dataset.has_header:
-            columns = F.lit(dataset.table_name), F.lit(dataset.delimiter), "path", "modificationTime", first_bytes
-            listings.append(_whole_files(spark.read, location, dataset).select(*columns).toDF(*listings[0].columns))
-    return csv_files.with_headers(union_all(listings).coalesce(parallelism(spark)))
+    content = csv_files.content(task_io.can_reach(files.qualified(spark, base_path)))
+    for dataset, location in locations.items():
+        found = _whole_files(spark.read, location, dataset)
+        if paths := [literal_path(copies.readable(path)) for path in hidden[dataset]]:
+            found = found.union(spark.read.format("binaryFile").load(paths))
+        columns = F.lit(dataset.table_name), F.lit(dataset.delimiter), "path", "modificationTime", content
+        listings.append(found.select(*columns).toDF(*listings[0].columns))
+    listing = copies.restore(union_all(listings)).withColumnsRenamed({SOURCE_FILE: "path", LANDED_AT: "landed_at"})
+    return csv_files.with_headers(listing.coalesce(parallelism(spark)))
 
 
 def relative_source_file(spark: SparkSession, base_path: str) -> Column:
@@ -101,6 +149,12 @@ def relative_source_file(spark: SparkSession, base_path: str) -> Column:
     return F.substr(SOURCE_FILE, F.lit(len(files.qualified(spark, base_path)) + 2))
 
 
+def _hidden_files(spark: SparkSession, location: str, dataset: Dataset) -> dict[str, int]:
+    folder = location.removesuffix(f"/{{{dataset.file_pattern}}}")
+    pattern = dataset.name_filter if folder == location else dataset.file_pattern
+    return hidden_files(spark, re.sub(r"\\(.)", r"\1", folder), pattern, recursive=folder == location)
+
+
 def _whole_files(reader: DataFrameReader | DataStreamReader, location: str, dataset: Dataset) -> DataFrame:
     """One row per file. No file is opened unless its ``content`` is selected."""
     found = reader.format("binaryFile").options(pathGlobFilter=dataset.name_filter, recursiveFileLookup=True)

@@ -16,6 +16,7 @@ class Dataset:
     """One kind of record that the marketplace exports.
 
     With ``file_pattern`` ``shop_orders*.csv``, its files are the ``*.csv`` in the folder ``shop_orders``.
+    ``plain`` promises well-formed CSV with one record per line, which saves reading each file twice to find out.
     """
 
     table_name: str
@@ -23,6 +24,7 @@ class Dataset:
     format: str = "csv"
     has_header: bool = True
     delimiter: str = ","
+    plain: bool = False
 
     @property
     def folder(self) -> str:
@@ -55,7 +57,7 @@ def _flag(value: bool | str) -> bool:
 
 def _dataset(entry: dict) -> Dataset:
     given = Dataset(**entry)
-    return replace(given, format=given.format.lower(), has_header=_flag(given.has_header))
+    return replace(given, format=given.format.lower(), has_header=_flag(given.has_header), plain=_flag(given.plain))
 
 
 def read_manifest(spark: SparkSession, path: str) -> Manifest:

@@ -1,8 +1,7 @@
-"""File access inside executor tasks, for the two things that Spark's readers and writers do not offer:
-reading only the header of a file, and writing a file under a name of our choice.
+"""File access through Arrow, mostly inside executor tasks, for what Spark's readers and writers do not offer:
+reading a file as a stream of bytes, listing hidden files, and writing a file under a name of our choice.
 """
 
-import csv
 import io
 import posixpath
 import sys
@@ -21,13 +20,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 # Opening a file in an object store is mostly waiting, so a task opens several at a time.
-_OPEN_FILES_PER_TASK = 8
+OPEN_FILES_PER_TASK = 8
 
 _COMPRESSIONS = {".gz": "gzip", ".bz2": "bz2", ".zst": "zstd"}
 
-# Python's CSV reader splits at single characters, so this one stands in for a longer delimiter.
-_UNIT_SEPARATOR = "\x1f"
-
 
 def can_reach(path: str) -> bool:
     """Whether Arrow knows the path's file system and has access. It does not see Hadoop's settings."""
@@ -39,24 +35,29 @@ def can_reach(path: str) -> bool:
     return True
 
 
-def add_first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add ``header``: the first CSV record of the file at ``path``, split at ``delimiter``; empty if it has none.
+def sizes_in(folder: str, recursive: bool) -> Iterator[tuple[str, int]]:
+    """The relative path and size of every file in a folder; nothing if the path is not a folder."""
+    system, inner_folder = _locate(folder, {})
+    if system.get_file_info(inner_folder).type == pyarrow.fs.FileType.Directory:
+        for entry in system.get_file_info(pyarrow.fs.FileSelector(inner_folder, recursive=recursive)):
+            if entry.is_file:
+                yield entry.path[len(inner_folder) + 1 :], entry.size
 
-    Where ``first_bytes`` holds the start of a file already, the file is not opened.
-    """
-    folders = {}
 
-    def header(file: dict) -> list[str]:
-        if file["first_bytes"] is not None:
-            compression = _COMPRESSIONS.get(posixpath.splitext(file["path"])[1])
-            return _first_record(pa.input_stream(memoryview(file["first_bytes"]), compression), file["delimiter"])
-        system, inner_path = _locate(file["path"], folders)
-        return _first_record(system.open_input_stream(inner_path), file["delimiter"])
+def compression_of(path: str) -> str | None:
+    """The codec that a file's name points to."""
+    return _COMPRESSIONS.get(posixpath.splitext(path)[1])
 
-    with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
-        for batch in batches:
-            headers = list(pool.map(header, batch.select(["path", "delimiter", "first_bytes"]).to_pylist()))
-            yield batch.drop_columns("first_bytes").append_column("header", pa.array(headers, pa.list_(pa.string())))
+
+def open_file(file: dict, known_folders: dict) -> io.BufferedReader:
+    """The uncompressed bytes of the file at ``path``. Where Spark has read its ``content``, it is not opened again."""
+    if file["content"] is not None:
+        stored = pa.BufferReader(file["content"])
+    else:
+        system, inner_path = _locate(file["path"], known_folders)
+        stored = system.open_input_file(inner_path)
+    compression = compression_of(file["path"])
+    return io.BufferedReader(pa.CompressedInputStream(stored, compression) if compression else stored)
 
 
 def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             target.write(content.as_buffer())
         return path
 
-    with ThreadPoolExecutor(_OPEN_FILES_PER_TASK) as pool:
+    with ThreadPoolExecutor(OPEN_FILES_PER_TASK) as pool:
         for batch in batches:
             written = list(pool.map(write, batch["path"].to_pylist(), batch["content"]))
             yield pa.record_batch([pa.array(written, pa.string())], ["path"])
@@ -86,10 +87,3 @@ def _locate(path: str, known_folders: dict) -> tuple[pyarrow.fs.FileSystem, str]
         known_folders[folder] = pyarrow.fs.FileSystem.from_uri(uri)
     system, inner_folder = known_folders[folder]
     return system, f"{inner_folder}/{name}"
-
-
-def _first_record(stream: pa.NativeFile, delimiter: str) -> list[str]:
-    with io.TextIOWrapper(stream, "utf-8-sig", "replace", newline="") as text:
-        lines = (line.replace(delimiter, _UNIT_SEPARATOR) for line in text)
-        first = next(filter(None, csv.reader(lines, delimiter=_UNIT_SEPARATOR)), [])
-    return [value.replace(_UNIT_SEPARATOR, delimiter) for value in first]

@@ -107,12 +107,16 @@ class _DatasetLoad:
         location = landing.locate(spark, self.base_path, self.dataset)
         if location is None:
             raise FileNotFoundError(f"No file matches '{self.dataset.file_pattern}' in {self.base_path}")
-        new_files = landing.stream_files(spark, location, self.dataset, self.options.files_per_batch)
-        drain_available(new_files, f"{self.state_folder}/stream", self._load_batch)
+        source = spark, location, self.dataset, self.options.files_per_batch
+        drain_available(landing.stream_files(*source), f"{self.state_folder}/stream", self._load_batch)
+        if (hidden := landing.stream_hidden_files(*source, f"{self.state_folder}/hidden_files")) is not None:
+            drain_available(hidden, f"{self.state_folder}/hidden_stream", self._load_batch)
 
     def _load_batch(self, listing: DataFrame, batch: str) -> None:
         records = with_lineage(self._with_arrival_times(self._read(listing), listing), self.options.run_id)
-        if self.options.quarantine_malformed:
+        if not data_columns(records):
+            count = 0
+        elif self.options.quarantine_malformed:
             count = self._append_sound_records(records, batch)
         else:
             count = self._append(records, batch)

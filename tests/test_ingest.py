@@ -68,7 +68,8 @@ def test_control_totals_cover_the_columns_of_each_files_own_header(spark, lake,
     land(zone, {"notes/a.csv": "id,text\n1,é🎉\n22,\n", "notes/b.csv": "TEXT,more\nabc\n", "blank/a.csv": ""})
     manifest = Manifest(str(zone), (Dataset("notes", "notes*.csv"), Dataset("blank", "blank*.csv")))
     ingest_manifest(lake, manifest)
-    loaded = {name: lake.bronze(name).read() for name in ("notes", "blank")}
+    assert not lake.bronze("blank").exists()
+    loaded = {"notes": lake.bronze("notes").read()}
     totals = file_control_totals(read_headers(spark, manifest), loaded).drop("table_name", "_source_file")
     assert_rows(totals, [("id", 2, 2, 3), ("text", 2, 1, 2), ("TEXT", 1, 1, 3), ("more", 1, 0, 0)])
 
@@ -121,11 +122,36 @@ def test_malformed_records_go_to_quarantine_once(lake, zone):
     assert_rows(set_aside, [("2", "short"), ("3,c,surplus", "long")])
 
 
+def test_files_with_awkward_names_are_loaded_once_under_their_own_names(spark, lake, zone):
+    names = ["notes/_late.csv", "notes/.dot.csv", "notes/_old/a.csv", "notes/2025-01-02T03:00:00.csv"]
+    land(zone, {name: f"id\n{name}\n" for name in [*names, "notes/_temporary/0.csv"]})
+    for name in names:
+        os.utime(zone / name, (0, utc("2024-05-06").timestamp()))
+    assert [load(lake, zone) for _ in range(2)] == [[("SUCCESS", 4)], [("SUCCESS", 0)]]
+    rows = lake.bronze("notes").read().selectExpr("id", "_source_file", "string(_landed_at)")
+    assert_rows(rows, [(name, f"file:{zone}/{name}", "2024-05-06 00:00:00") for name in names])
+    headers = read_headers(spark, Manifest(str(zone), (Dataset("notes", "notes*.csv"),)))
+    assert_rows(headers.select("path"), rows.select("_source_file"))
+
+
+def test_a_record_of_very_many_fields_is_quarantined_like_any_long_one(lake, zone):
+    land(zone, {"notes/a.csv": "id,text\n" + "," * 21_000 + "\n1,a\n"})
+    assert load(lake, zone, quarantine_malformed=True) == [("SUCCESS", 1)]
+    assert_rows(lake.quarantine("malformed_notes").read().select("record_text", "reason"), [("," * 21_000, "long")])
+
+
+def test_the_log_names_the_root_cause_and_explains_its_columns(lake, zone):
+    land(zone, {"notes/a.csv.gz": "not gzip"})
+    [outcome] = ingest_manifest(lake, Manifest(str(zone), (Dataset("notes", "notes*.gz"),)))
+    assert "inflate failed" in outcome.error_message
+    assert audit_log(lake).describe().comment and audit_log(lake).read().schema["status"].metadata["comment"]
+
+
 def test_a_file_system_that_only_spark_can_reach(spark, tmp_path, monkeypatch):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.shop.link./data", tmp_path.as_uri())
     monkeypatch.setattr(scratch, "_shared_folder", lambda _: "viewfs://shop/data/scratch")
     lake, zone = Lakehouse(spark, "viewfs://shop/data/lake"), "viewfs://shop/data/landing"
-    files = {"notes/a b.csv": "id,text\r\n1,a\r\n", "notes/b.csv": "text,id\nb,2", "notes/empty.csv": ""}
+    files = {"notes/a b.csv": "id,text\r\n1,a\r\n", "notes/_b.csv": "text,id\nb,2", "notes/empty.csv": ""}
     unpack(spark.createDataFrame(files.items(), "file_path string, file_text string"), zone)
     assert (tmp_path / "landing/notes/a b.csv").read_bytes().decode() == files["notes/a b.csv"]
 

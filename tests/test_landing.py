@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shopstrata import Dataset
-from shopstrata.sources import csv_files, landing
+from shopstrata.operators.profiling import preview
+from shopstrata.sources import csv_files, csv_text, landing
 from shopstrata.sources.archive import unpack
 from tests.support import assert_rows, land, session_settings
 
@@ -62,25 +63,24 @@ def test_whatever_a_csv_writer_wrote_comes_back(spark, tmp_path_factory, files):
         pytest.param("x,y\n#1,\x00a\n\x00b,2\n", [("#1", "\x00a"), ("\x00b", "2")], id="no comment character"),
         pytest.param('x,y\n5" nail,2\n', [('5" nail', "2")], id="quote inside a bare field"),
         pytest.param('x,y\n"a\r","b\rc"\n', [("a\r", "b\rc")], id="lone CR inside a record"),
-        pytest.param(
-            'x,y\n"a\r",\n1,"b\r"\n',
-            [("a\r", None), ("1", "b\r")],
-            id="lone CR at the end of a record",
-            marks=pytest.mark.xfail(strict=True, reason="Spark's reader gives the same value as for a CRLF line end"),
-        ),
+        pytest.param('x,y\n"a\r",\n1,"b\r"\n', [("a\r", None), ("1", "b\r")], id="lone CR at the end of a record"),
+        pytest.param('x,y,z\n"\r",,3\n', [("\r", None)], id="lone CR as a value"),
+        pytest.param("x,y\r1,2\r\r3,4", [("1", "2"), ("3", "4")], id="CR line ends"),
+        pytest.param("\r\nx,y\r\n1,2\r\n", [("1", "2")], id="empty line before the header"),
+        pytest.param("x,y\n1,2" + ",3" * 21_000 + "\n4,5\n", [("1", "2"), ("4", "5")], id="very many fields"),
         pytest.param(f"x,y\n{'a' * 3_000_000},2\n", [("a" * 3_000_000, "2")], id="very long field"),
     ],
 )
 @pytest.mark.parametrize("is_large", [False, True], ids=["small", "large"])
 def test_untidy_text(spark, tmp_path, monkeypatch, text, expected, is_large):
     if is_large:
-        monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_files, "BYTES_PER_TASK", len(text) // 3)
     assert_rows(read(spark, tmp_path, {"a.csv": text}).select("x", "y"), expected)
 
 
 @pytest.mark.parametrize(("last_comment", "is_split"), [("plain", True), ("two\nlines", False)])
 def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, last_comment, is_split):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_files, "BYTES_PER_TASK", 1000)
     records = [(str(number), 'a "b", c') for number in range(2000)] + [("last", last_comment)]
     text = io.StringIO()
     csv.writer(text).writerows([("x", "y"), *records])
@@ -90,6 +90,31 @@ def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, monk
         assert (rows.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
 
+@given(st.lists(st.sampled_from(['a,"b"\n', "\r\n", '"a\nb"\n', " \n", 'a"\n', "a\rb\n"])), st.integers(1, 9))
+def test_stretches_of_a_file_are_all_line_by_line_exactly_if_the_whole_is(lines, size):
+    data = "".join(["x,y\n", *lines]).encode()
+
+    def is_by_line(*stretch: int) -> bool:
+        return csv_text.regularity(io.BufferedReader(io.BytesIO(data)), ",", *stretch) == csv_text.BY_LINE
+
+    expected = set(lines) <= {'a,"b"\n', "\r\n"}
+    assert all(is_by_line(start, start + size) for start in range(0, len(data), size)) == is_by_line() == expected
+
+
+@pytest.mark.parametrize("is_declared_plain", [False, True])
+def test_ordinary_files_are_parsed_without_python(spark, tmp_path, is_declared_plain):
+    text = 'x,y\r\n"a""",2\r\n' if is_declared_plain else 'x,y\r\n"a""","\r\n"\r\n'
+    rows = read(spark, tmp_path, {"a.csv": text}, Dataset("notes", "*.csv", plain=is_declared_plain))
+    assert_rows(rows.select("x"), [('a"',)])
+    assert "Arrow" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_preview_opens_only_the_files_that_it_needs(spark, tmp_path):
+    land(tmp_path, {f"notes/{number:02}.csv": f"x\n{number}\n" for number in range(20)} | {"notes/z.csv.gz": "not gzip"})
+    steps = landing.read_in_steps(spark, str(tmp_path), Dataset("notes", "notes*"))
+    assert preview(spark, {"notes": steps}).count() == 5
+
+
 def test_unusable_header_names_are_repaired(spark, tmp_path):
     files = {"a.csv": "a.b,,id,ID,_source_file,_metadata,`q`\n1,2,3,4,5,6,7\n", "b.csv": "Id\n8\n"}
     rows = read(spark, tmp_path, files)
