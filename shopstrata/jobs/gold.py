@@ -24,6 +24,7 @@ from shopstrata.plans import (
 )
 from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
+from shopstrata.sources.partitions import filed_by_date
 from shopstrata.sources.table import Table
 
 
@@ -45,8 +46,17 @@ class GoldTable:
         return {name: lake.table(layer, name) for layer, names in layers.items() for name in names}
 
     def build(self, lake: Lakehouse) -> Table:
-        """Overwrite the table from its stored inputs."""
-        return publish(lake, self.name, self.plan(**{name: table.read() for name, table in self.inputs(lake).items()}))
+        """The table, freshly written by :meth:`write`."""
+        self.write(lake)
+        return lake.gold(self.name)
+
+    def write(self, lake: Lakehouse) -> int:
+        """Overwrite the table from its stored inputs and count its rows. One that is kept by date stays that way."""
+        table = lake.gold(self.name)
+        rows = stamp_layer(self.plan(**{name: source.read() for name, source in self.inputs(lake).items()}), "gold")
+        if table.is_stored_by("sale_date"):
+            return table.overwrite(filed_by_date(rows), "sale_date")
+        return table.overwrite(rows)
 
 
 MARTS = (
@@ -97,7 +107,9 @@ REPORTS = (
 )
 
 # Needs a dataset beyond the usual nine, with a cleaning rule of its own.
-INVENTORY = (GoldTable(inventory.inventory_analytics, ("stock_receipts", "order_items", "products", "sellers")),)
+INVENTORY = (
+    GoldTable(inventory.inventory_analytics, ("stock_receipts", "orders", "order_items", "products", "sellers")),
+)
 
 GOLD_GROUPS = {"marts": MARTS, "star_schema": STAR_SCHEMA, "reports": REPORTS, "inventory": INVENTORY}
 GOLD_TABLES = {table.name: table for group in GOLD_GROUPS.values() for table in group}
@@ -110,8 +122,13 @@ def publish(lake: Lakehouse, name: str, rows: DataFrame) -> Table:
     return table
 
 
-def build_gold(lake: Lakehouse, tables: Iterable[GoldTable] = MARTS) -> None:
-    """Overwrite gold tables side by side: first those that read no other gold table, then those that do."""
+def in_build_order(tables: Iterable[GoldTable]) -> list[list[GoldTable]]:
+    """Groups that can be built side by side: first those that read no other gold table, then those that do."""
     tables = list(tables)
-    concurrently(lake.spark, lambda table: table.build(lake), [table for table in tables if not table.gold])
-    concurrently(lake.spark, lambda table: table.build(lake), [table for table in tables if table.gold])
+    return [[table for table in tables if bool(table.gold) == reads_gold] for reads_gold in (False, True)]
+
+
+def build_gold(lake: Lakehouse, tables: Iterable[GoldTable] = MARTS) -> None:
+    """Overwrite gold tables."""
+    for group in in_build_order(tables):
+        concurrently(lake.spark, lambda table: table.build(lake), group)

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from shopstrata.columns import INGESTED_AT, MERGE_ACTION, MERGE_ID, MONTH, stamp_layer
 from shopstrata.functions.measures import month_of
 from shopstrata.operators.changes import change_feed
-from shopstrata.operators.dedup import merge_newest, newest_per_key
-from shopstrata.operators.history import END, build_history, extend_history
-from shopstrata.operators.joins import join_null_safe, union_all
+from shopstrata.operators.dedup import load_time, merge_newest, newest_per_key
+from shopstrata.operators.history import IS_CURRENT, START, build_history, extend_history
+from shopstrata.operators.joins import join_null_safe, lookup, union_all
 from shopstrata.plans.cleaning import RULES, convert
+from shopstrata.scratch import materialize
+from shopstrata.sources import files
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.partitions import distinct_partitions, filed_by_month, in_partitions
 from shopstrata.sources.table import Table
@@ -48,18 +50,19 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge_id: str) ->
         table.overwrite(filed_by_month(first, INGESTED_AT), MONTH)
         return
 
-    table.finish_rewrite()
     stored, batch_keys = table.read(), rows.select(*keys).distinct()
-    if MONTH in stored.columns:
+    months = None
+    if table.is_stored_by(MONTH):
         held_in = join_null_safe(stored, batch_keys, keys, "semi").select(MONTH)
         months = distinct_partitions(held_in.union(rows.select(month_of(INGESTED_AT))), F.col(MONTH))
         stored = stored.where(in_partitions(MONTH, months))
-        untouched = join_null_safe(stored, batch_keys, keys, "anti")
+    contested, untouched = (join_null_safe(stored, batch_keys, keys, how) for how in ("semi", "anti"))
+    merged = merge_newest(contested, batch, keys).withColumns(this_merge)
+    if months is None:
+        # The first merge into a table files it by month, and later rebuilds keep it that way.
+        table.overwrite(filed_by_month(union_all([untouched, merged]), INGESTED_AT), MONTH)
     else:
-        # A full rebuild leaves the table in one piece, so the first merge after it rewrites all of it.
-        months, untouched = None, filed_by_month(join_null_safe(stored, batch_keys, keys, "anti"), INGESTED_AT)
-    merged = merge_newest(join_null_safe(stored, batch_keys, keys, "semi"), batch, keys).withColumns(this_merge)
-    table.rewrite(union_all([untouched, filed_by_month(merged, INGESTED_AT)]), MONTH, months)
+        table.overwrite_partitions(union_all([untouched, filed_by_month(merged, INGESTED_AT)]), MONTH, months)
 
 
 def capture_changes(lake: Lakehouse, name: str, since: datetime) -> Table:
@@ -82,28 +85,63 @@ def rebuild_history(lake: Lakehouse, name: str) -> Table:
 
 
 def merge_into_history(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
-    """Close and add versions in ``<name>_history`` for bronze rows that are later than all merged so far.
+    """Close and add versions in ``<name>_history`` for a batch of bronze rows, so that it equals a rebuild.
 
-    Versions are kept by the month in which they ended. So a merge rewrites the current versions and the
-    months of its own loads, and never touches what was closed before.
+    Rows that are later than all merged so far need only the stored history. A key with any other row is worked out
+    again from bronze, which must then exist. Versions are kept by the month in which they began, and only months in
+    which one changes are rewritten, so rows that repeat the tracked values cost no write.
     """
-    table = lake.silver(f"{name}_history")
+    table, rule, tracked = lake.silver(f"{name}_history"), RULES[name], TRACKED_COLUMNS[name]
     if not table.exists():
         return _start_history(lake, name, raw)
-    table.finish_rewrite()
-    [key] = RULES[name].keys
-    stored, batch_keys = table.read(), raw.select(key).distinct()
-    current = stored.where(F.isnull(MONTH))
-    contested, untouched = (join_null_safe(current, batch_keys, [key], how) for how in ("semi", "anti"))
-    extended = extend_history(contested, convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]).drop("is_new")
-    months = distinct_partitions(raw, month_of(INGESTED_AT))
-    closed_before = stored.where(in_partitions(MONTH, months))
-    table.rewrite(union_all([closed_before, untouched, filed_by_month(extended, END)]), MONTH, [None, *months])
+    merged = files.last_written(lake.spark, _progress_path(lake, name))
+    if merged is None:
+        return rebuild_history(lake, name)
+    [key], stored, batch, span = rule.keys, table.read(), convert(raw, rule), _load_span(raw)
+    is_repeat = span == merged["latest_batch"] and not lake.bronze(name).exists()
+    old, new, through = [], [], [*merged["through"], *span]
+
+    def of_keys(rows: DataFrame, others: DataFrame, how: str = "semi") -> DataFrame:
+        return lookup(rows, others.select(key).distinct(), key, how)
+
+    if span and merged["through"] and span[0] <= merged["through"][0] and not is_repeat:
+        late = materialize(batch.where(F.unix_micros(load_time(batch)) <= merged["through"][0]).select(key).distinct())
+        all_loads = of_keys(convert(lake.bronze(name).read(), rule), late)
+        old, new = [of_keys(stored, late)], [build_history(all_loads, key, tracked)]
+        batch, through = of_keys(batch, late, "anti"), [*through, *_load_span(all_loads)]
+    current = of_keys(stored.where(IS_CURRENT), batch)
+    extended = extend_history(current, batch, key, tracked).drop("is_new")
+
+    signed = [rows.drop(MONTH).withColumn("_sign", F.lit(-1)) for rows in (*old, current)]
+    signed += [rows.withColumn("_sign", F.lit(1)) for rows in (*new, extended)]
+    balances = union_all(signed).groupBy(extended.columns).agg(F.sum("_sign").alias("_sign"))
+    changes = materialize(balances.where("_sign != 0"))
+    # Noted before the write: a batch that comes again after a stop then counts as late, which is always safe.
+    _note_progress(lake, name, through, span)
+    if months := distinct_partitions(changes, month_of(START)):
+        untouched = stored.where(in_partitions(MONTH, months)).join(changes, [key, START], "anti")
+        added = filed_by_month(changes.where("_sign > 0").drop("_sign"), START)
+        table.overwrite_partitions(union_all([added, untouched]), MONTH, months)
     return table
 
 
 def _start_history(lake: Lakehouse, name: str, raw: DataFrame) -> Table:
     [key] = RULES[name].keys
-    table = lake.silver(f"{name}_history")
-    table.overwrite(filed_by_month(build_history(convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]), END), MONTH)
+    table, span = lake.silver(f"{name}_history"), _load_span(raw)
+    _note_progress(lake, name, span, span)
+    table.overwrite(filed_by_month(build_history(convert(raw, RULES[name]), key, TRACKED_COLUMNS[name]), START), MONTH)
     return table
+
+
+def _load_span(rows: DataFrame) -> list[int]:
+    """The first and the last load time in microseconds, or nothing without rows."""
+    moment = F.unix_micros(load_time(rows))
+    return [bound for bound in rows.agg(F.min(moment), F.max(moment)).first() if bound is not None]
+
+
+def _note_progress(lake: Lakehouse, name: str, load_times: list[int], span: list[int]) -> None:
+    files.write_json(lake.spark, _progress_path(lake, name), {"through": sorted(load_times)[-1:], "latest_batch": span})
+
+
+def _progress_path(lake: Lakehouse, name: str) -> str:
+    return f"{lake.checkpoint(f'{name}_history_loads')}/merged.json"

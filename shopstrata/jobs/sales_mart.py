@@ -11,9 +11,9 @@ from shopstrata.operators.joins import union_all
 from shopstrata.plans import restatement
 from shopstrata.plans.cleaning import RULES, versions_of
 from shopstrata.plans.marts import SALES_INPUTS
-from shopstrata.session import parallelism
 from shopstrata.sources import files
 from shopstrata.sources.lakehouse import Lakehouse
+from shopstrata.sources.partitions import filed_by_date
 from shopstrata.sources.table import Table
 
 
@@ -29,8 +29,8 @@ def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table
     if before:
         versions = {name: rows.where(F.col(INGESTED_AT) < before) for name, rows in versions.items()}
 
-    stored, read_through = mart.describe(), files.last_written(lake.spark, progress_path)
-    if read_through is None or stored.partition_by != "sale_date" or stored.overwriting:
+    read_through = files.last_written(lake.spark, progress_path)
+    if read_through is None or not mart.is_stored_by("sale_date"):
         mart.overwrite(_by_date(restatement.sales_mart(versions)), "sale_date")
     elif dates := restatement.affected_dates(versions, read_through):
         mart.overwrite_partitions(_by_date(restatement.sales_mart(versions, dates)), "sale_date", dates)
@@ -39,8 +39,7 @@ def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table
 
 
 def _by_date(mart: DataFrame) -> DataFrame:
-    """One file per date. However much sold on it, a date has only one row per category and state."""
-    return stamp_layer(mart, "gold").repartition(parallelism(mart.sparkSession), "sale_date")
+    return filed_by_date(stamp_layer(mart, "gold"))
 
 
 def _latest_loads(versions: Mapping[str, DataFrame]) -> dict[str, int]:

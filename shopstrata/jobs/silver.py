@@ -4,13 +4,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
-from shopstrata.columns import stamp_layer
+from shopstrata.columns import INGESTED_AT, MONTH, stamp_layer
 from shopstrata.operators.casting import unreadable_values
-from shopstrata.plans.cleaning import RULES, CleaningRule, clean
+from shopstrata.plans.cleaning import RULES, CleaningRule, clean, with_rule_columns
 from shopstrata.plans.normalization import normalize_customer_addresses, normalize_item_formats
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.audit import FAILED, SUCCESS
 from shopstrata.sources.lakehouse import Lakehouse
+from shopstrata.sources.partitions import filed_by_month
 
 STRICT_REPORT_SCHEMA = (
     "table_name string, column_name string, target_type string,"
@@ -35,7 +36,7 @@ def build_silver(
     """
     names = list(rules if names is None else names)
     if not strict:
-        concurrently(lake.spark, lambda name: _store(lake, name, lake.bronze(name).read(), rules[name]), names)
+        concurrently(lake.spark, lambda name: rebuild_table(lake, name, rules[name]), names)
     elif faults := build_silver_strictly(lake, names, rules).where("unreadable_values > 0").collect():
         listed = ", ".join(f"{row.table_name}.{row.column_name} ({row.smallest_unreadable!r})" for row in faults)
         raise UnreadableValues(f"Unreadable values in {listed}")
@@ -46,15 +47,15 @@ def build_silver_strictly(
 ) -> DataFrame:
     """Overwrite the silver tables whose every bronze value is readable, and report on each converted column.
 
-    The check is a scan of its own, because a cast that failed during the write would cost the old table.
+    The check is a scan of its own, because a cast that failed during the write would name only one value.
     """
 
     def check_and_store(name: str) -> list[tuple]:
-        raw, rule = lake.bronze(name).read(), rules[name]
+        raw, rule = with_rule_columns(lake.bronze(name).read(), rules[name]), rules[name]
         columns: list[Row] = unreadable_values(raw, rule.types).collect() if rule.types else []
         refused = any(column.unreadable_values for column in columns)
         if not refused:
-            _store(lake, name, raw, rule)
+            store_silver(lake, name, clean(raw, rule))
         return [(name, *column, FAILED if refused else SUCCESS) for column in columns]
 
     reports = concurrently(lake.spark, check_and_store, names)
@@ -70,5 +71,14 @@ def build_normalized(lake: Lakehouse) -> None:
     concurrently(lake.spark, lambda name: lake.silver(name).overwrite(stamp_layer(tables[name], "silver")), tables)
 
 
-def _store(lake: Lakehouse, name: str, raw: DataFrame, rule: CleaningRule) -> None:
-    lake.silver(name).overwrite(stamp_layer(clean(raw, rule), "silver"))
+def store_silver(lake: Lakehouse, name: str, cleaned: DataFrame) -> int:
+    """Overwrite a silver table and count its rows. One that merges have filed by month stays that way."""
+    table, rows = lake.silver(name), stamp_layer(cleaned, "silver")
+    if table.is_stored_by(MONTH):
+        return table.overwrite(filed_by_month(rows, INGESTED_AT), MONTH)
+    return table.overwrite(rows)
+
+
+def rebuild_table(lake: Lakehouse, name: str, rule: CleaningRule) -> int:
+    """Overwrite one silver table with its cleaned bronze rows, and count them."""
+    return store_silver(lake, name, clean(lake.bronze(name).read(), rule))

@@ -21,16 +21,20 @@ def first_per_key(
     return rows.withColumn(position, F.row_number().over(window)).where(F.col(position) <= count)
 
 
+def load_time(rows: DataFrame) -> Column:
+    """When a row's file landed or, where that is not known, when it was ingested. Silver and histories both use it."""
+    return F.coalesce(LANDED_AT, INGESTED_AT) if LANDED_AT in rows.columns else F.col(INGESTED_AT)
+
+
 def newest_first(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[str] = ()) -> list[Column]:
-    """The order of a key's rows: by when their file landed or, where that is not known, by when they were loaded.
+    """The order of a key's rows: the latest :func:`load_time` first.
 
     Ties go to the smallest row: data columns in table order, then source file, then ``last_resort``, nulls
     last. So the winner depends neither on the order of rows nor on how they were split into batches.
     """
-    recency = F.coalesce(LANDED_AT, INGESTED_AT) if LANDED_AT in rows.columns else F.col(INGESTED_AT)
     values = [name for name in data_columns(rows) if name not in (*keys, *last_resort)]
     source = [SOURCE_FILE] if SOURCE_FILE in rows.columns else []
-    return [recency.desc(), *[named(name).asc_nulls_last() for name in (*values, *source, *last_resort)]]
+    return [load_time(rows).desc(), *[named(name).asc_nulls_last() for name in (*values, *source, *last_resort)]]
 
 
 def deciding_columns(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
@@ -64,8 +68,9 @@ def merge_newest(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def one_row_per_load(rows: DataFrame, key: str) -> DataFrame:
-    """What each load said about each key: one row per non-null key and ingestion time."""
-    return newest_per_key(rows.where(named(key).isNotNull()), [key, INGESTED_AT])
+    """What each load said about each key: one row per non-null key and :func:`load_time`, now in ``_landed_at``."""
+    timed = rows.where(named(key).isNotNull()).withColumn(LANDED_AT, load_time(rows))
+    return newest_per_key(timed, [key, LANDED_AT])
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT
+from shopstrata.columns import LANDED_AT
 from shopstrata.operators.dedup import one_row_per_load
 
 START = "effective_start_date"
@@ -42,7 +42,7 @@ def extend_history(current: DataFrame, rows: DataFrame, key: str, tracked: Seque
 
 def _sightings(rows: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     return one_row_per_load(rows, key).select(
-        key, *tracked, F.col(INGESTED_AT).alias(START), F.lit(None).cast("int").alias(VERSION)
+        key, *tracked, F.col(LANDED_AT).alias(START), F.lit(None).cast("int").alias(VERSION)
     )
 
 

@@ -22,7 +22,7 @@ def stream_into_silver(lake: Lakehouse, name: str, rule: CleaningRule | None = N
 
 
 def stream_into_history(lake: Lakehouse, name: str) -> Table:
-    """Close and add versions in the silver table ``<name>_history`` as new loads arrive."""
+    """Close and add versions in the silver table ``<name>_history`` as loads arrive, in whatever order."""
     checkpoint = lake.checkpoint(f"{name}_history")
     drain_available(lake.bronze(name).stream(), checkpoint, lambda rows, _: merge_into_history(lake, name, rows))
     return lake.silver(f"{name}_history")
@@ -47,6 +47,7 @@ def stream_status_changes(lake: Lakehouse) -> Table:
         earlier = table.read(without_batch=batch) if table.exists() else None
         table.append(status_changes(rows, earlier), batch)
 
-    statuses = versions_of(lake.bronze("orders").stream(), RULES["orders"], ["order_status"])
+    # Events depend on the order of loads, so a batch must not end in the middle of what has arrived.
+    statuses = versions_of(lake.bronze("orders").stream(bytes_per_batch=None), RULES["orders"], ["order_status"])
     drain_available(statuses, lake.checkpoint("order_status_changes"), append_events)
     return table

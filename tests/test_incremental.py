@@ -1,13 +1,17 @@
 """Merges and partial refreshes must give what a full rebuild gives, also when repeated or stopped."""
 
+import os
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from shopstrata import Dataset, Manifest
 from shopstrata.columns import data_columns
 from shopstrata.jobs import merge
+from shopstrata.jobs.gold import GOLD_TABLES
 from shopstrata.jobs.sales_mart import refresh_sales_mart
+from shopstrata.jobs.silver import build_silver
 from shopstrata.operators.changes import apply_changes, change_feed
 from shopstrata.plans.cleaning import RULES, clean, convert
 from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
@@ -15,9 +19,10 @@ from shopstrata.queries.snapshot import Snapshot, ingested_before, stored_rows
 from shopstrata.session import local_frame
 from shopstrata.sources import files
 from shopstrata.sources.table import Table
+from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 from tests.snapshots import write_odd_snapshot
 from tests.stops import stopped_after
-from tests.support import assert_rows, bronze, rows_of, stored_files, utc
+from tests.support import assert_rows, bronze, land, rows_of, stored_files, utc
 
 ORDERS = "order_id,customer_id,order_status,order_purchase_timestamp\n"
 ITEMS = "order_id,order_item_id,product_id,price\n"
@@ -136,7 +141,7 @@ def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset
     for name, text in THREE_SALES.items():
         lake.bronze(name).append(bronze(spark, name, text, "2024-04-01"))
     mart = refresh_sales_mart(lake)
-    first_files = stored_files(mart.path)
+    first_files = set(mart.read().inputFiles())
     lake.bronze(dataset).append(bronze(spark, dataset, late_rows, "2024-04-02"))
     with stopped_after(Table, "overwrite_partitions"):
         refresh_sales_mart(lake)
@@ -144,7 +149,7 @@ def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset
 
     rebuilt = mart_sales_performance(*[clean(lake.bronze(name).read(), RULES[name]) for name in SALES_INPUTS])
     assert_rows(stored_rows(mart), rebuilt)
-    folders = {name.partition("/")[0] for name in stored_files(mart.path) - first_files}
+    folders = {name.split("/")[-3] for name in set(mart.read().inputFiles()) ^ first_files}
     assert folders == {f"sale_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in rewritten}
 
 
@@ -155,3 +160,41 @@ def test_the_sales_mart_is_left_alone_when_nothing_is_new(spark, lake):
     mart = refresh_sales_mart(lake)
     assert stored_files(mart.path) == first_files
     assert_rows(mart.read().select("sale_date"), [(date(2024, 3, 1),), (date(2024, 3, 2),), (None,)])
+
+
+def test_a_rebuild_keeps_the_layout_that_incremental_jobs_need(spark, lake):
+    for name, text in THREE_SALES.items():
+        lake.bronze(name).append(bronze(spark, name, text))
+    merge.upsert(lake.silver("customers"), lake.bronze("customers").read(), ["customer_id"], "first")
+    refresh_sales_mart(lake)
+    build_silver(lake, THREE_SALES)
+    assert GOLD_TABLES["mart_sales_performance"].build(lake).is_stored_by("sale_date")
+    assert lake.silver("customers").is_stored_by("_month")
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10_000])
+def test_silver_and_history_agree_on_the_newest_row_however_files_are_loaded(lake, tmp_path, files_per_batch):
+    manifest = Manifest(str(tmp_path), (Dataset("customers", "customers*.csv"),))
+    for arrivals in ({"AA": "01", "BB": "03", "CC": "04"}, {"ZZ": "02"}):
+        for state, month in arrivals.items():
+            text = f"customer_id,customer_zip_code_prefix,customer_city,customer_state\nc1,,,{state}\n"
+            land(tmp_path, {f"customers/{state}.csv": text})
+            os.utime(tmp_path / f"customers/{state}.csv", (0, utc(f"2024-{month}-01").timestamp()))
+        ingest_manifest(lake, manifest, LoadOptions(files_per_batch=files_per_batch))
+    build_silver(lake, ["customers"])
+    history = merge.rebuild_history(lake, "customers").read().select("version_number", "customer_state", "is_current")
+    assert_rows(history, [(1, "AA", False), (2, "ZZ", False), (3, "BB", False), (4, "CC", True)])
+    assert_rows(lake.silver("customers").read().select("customer_state"), [("CC",)])
+
+
+def test_a_history_merge_writes_only_the_months_in_which_a_version_changes(spark, lake):
+    def merged(lines: str) -> Table:
+        return merge.merge_into_history(lake, "sellers", bronze(spark, "sellers", f"seller_id,seller_state,loaded{lines}"))
+
+    table = merged("".join(f"\ns{number},AA,2024-0{1 + number % 6}-01" for number in range(600)))
+    first_files = stored_files(table.path)
+    merged("".join(f"\ns{number},AA,2024-07-01" for number in range(600)))
+    assert stored_files(table.path) == first_files
+    merged("\ns0,BB,2024-08-01\ns1,AA,2024-08-01")
+    written = spark.read.parquet(*[f"{table.path}/{name}" for name in stored_files(table.path) - first_files])
+    assert (written.count(), table.read().count()) == (101, 601)

@@ -16,15 +16,15 @@ from tests.support import assert_matches_sql, assert_rows, bronze, duckdb_over,
 
 # The statement of each stream's result, the stream, the datasets that it streams, and the write to stop it after.
 IN_ANY_ORDER = [
-    ("stream_clean_orders", partial(silver.stream_into_silver, name="orders"), ["orders"], "rewrite"),
+    ("stream_clean_orders", partial(silver.stream_into_silver, name="orders"), ["orders"], "overwrite_partitions"),
     ("stream_new_geolocation_points", silver.stream_new_points, ["geolocation"], "append"),
     ("stream_payment_mart", marts.stream_payment_mart, ["orders", "order_payments"], "overwrite"),
     ("stream_seller_mart", marts.stream_seller_mart, ["orders", "order_items"], "overwrite_partitions"),
     ("stream_review_windows", marts.stream_review_windows, ["order_reviews"], "append"),
+    ("stream_customer_history", partial(silver.stream_into_history, name="customers"), ["customers"], "_save"),
 ]
 IN_LOAD_ORDER = [
     ("stream_order_status_changes", silver.stream_status_changes, ["orders"], "append"),
-    ("stream_customer_history", partial(silver.stream_into_history, name="customers"), ["customers"], "rewrite"),
 ]
 
 
