@@ -22,8 +22,8 @@ def train_models(lake: Lakehouse) -> None:
 def score_open_orders(lake: Lakehouse) -> Table:
     """Overwrite the gold table ``open_order_outlook`` with the expected days and risk of each order under way."""
     features = _features(lake, delivery.open_orders(lake.silver("orders").read()))
-    scored = load_model(lake.spark, lake.model("late_delivery")).transform(features)
-    outlook = scored.select("order_id", "predicted_days", positive_probability().alias("delay_probability"))
+    scored = delivery.DeliveryModel.load(lake.spark, lake.model("late_delivery")).transform(features)
+    outlook = scored.select("order_id", "predicted_days", "delay_probability")
     return publish(lake, "open_order_outlook", outlook)
 
 

@@ -1,39 +1,68 @@
 """Predicting at purchase how long a delivery will take, and whether it will miss its promised date.
 
-A ridge regression estimates the days. Late deliveries are too rare to learn every state's and seller's effect
-from, so the second model reuses that estimate and only learns how the margin to the promise turns into risk.
+A regression estimates the days from a few numbers. Every state and every seller then gets an effect of its own, by
+aggregation, in a table that is saved with the model and joined back. Late deliveries are too rare to learn all that
+from, so the second model reuses the estimate and only learns how the margin to the promise turns into risk.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstrata.functions.geo import great_circle_km
 from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivery_days
-from shopstrata.models.training import positive_probability, train_and_save
-from shopstrata.operators.joins import lookup
+from shopstrata.models.training import current_version, new_version
+from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.details import delivered_only
 from shopstrata.plans.logistics import positions
 from shopstrata.scratch import materialize
 from shopstrata.session import local_frame
+from shopstrata.sources import files
 
 OPEN_STATUSES = ("created", "processing", "shipped")
 
 NUMERIC_FEATURES = ["distance_100km", "no_distance", "several_sellers", "no_items", "promised_days", "no_promise"]
 
-# The most frequent states and sellers get an effect of their own.
-MAX_TAGS = 200
+# The entries of ``tags``.
+TAG_KINDS = ("state", "seller")
 
-# Each effect is shrunk as if this many more orders had shown none.
-SHRINKAGE = 20.0
+_MARGINS = {
+    "margin": "promised_days - predicted_days",
+    "relative_margin": "ln(greatest(promised_days, 1) / greatest(predicted_days, 1))",
+}
 
-# A mistyped year must not bend the fit, so spans are held to this many days.
-LONGEST_SPAN_DAYS = 90
+
+@dataclass(frozen=True)
+class DeliveryModel:
+    """The coefficients of the days and of the delay, each ending in its intercept, and the ``effect`` of each ``tag``."""
+
+    days: Sequence[float]
+    delay: Sequence[float] | None
+    effects: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "DeliveryModel":
+        path = current_version(spark, folder)
+        effects = spark.read.schema("tag string, effect double").parquet(f"{path}/effects")
+        return cls(**files.read_json(spark, f"{path}/coefficients.json"), effects=effects)
+
+    def transform(self, features: DataFrame) -> DataFrame:
+        """Add ``predicted_days`` to :func:`order_features`, and ``delay_probability`` if delays were learned."""
+        scored = features.withColumn("predicted_days", _linear(self.days, NUMERIC_FEATURES))
+        for position in range(len(TAG_KINDS)):
+            joined = lookup(scored.withColumn("tag", F.col("tags")[position]), self.effects, "tag", "left")
+            improved = F.col("predicted_days") + F.zeroifnull("effect")
+            scored = joined.withColumn("predicted_days", improved).drop("tag", "effect")
+        if self.delay is None:
+            return scored
+        return scored.withColumn("delay_probability", 1 / (1 + F.exp(-_linear(self.delay, list(_MARGINS.values())))))
 
 
 def order_features(
@@ -62,7 +91,7 @@ def order_features(
         "no_distance": F.isnull("farthest.km"),
         "several_sellers": F.col("several_sellers"),
         "no_items": F.isnull("farthest"),
-        "promised_days": _plausible(delivery_days(PROMISED_AT)),
+        "promised_days": delivery_days(PROMISED_AT),
         "no_promise": F.isnull(PROMISED_AT),
     }
     tags = F.array(
@@ -89,28 +118,14 @@ def open_orders(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status").isin(*OPEN_STATUSES)).dropna(subset=["order_id", PURCHASED_AT])
 
 
-def train_days_model(features: DataFrame, path: str) -> PipelineModel:
-    """Save at ``path`` a model that adds ``predicted_days`` to :func:`order_features`."""
-    examples = _examples(features)
-    return train_and_save(Pipeline(stages=_days_stages(examples)), examples, path)
+def train_days_model(features: DataFrame, path: str) -> DeliveryModel:
+    """Save at ``path``, and load again, a model of the delivery days."""
+    return _train(features, path, with_delays=False)
 
 
-def train_delay_model(features: DataFrame, path: str) -> PipelineModel:
-    """Save at ``path`` a model that adds ``predicted_days`` and the ``probability`` of a delay."""
-    examples = _examples(features)
-    margins = SQLTransformer(
-        statement="SELECT *, promised_days - predicted_days AS margin,"
-        " ln(greatest(promised_days, 1) / greatest(predicted_days, 1)) AS relative_margin FROM __THIS__"
-    )
-    stages = [
-        *_days_stages(examples),
-        margins,
-        VectorAssembler(inputCols=["margin", "relative_margin"], outputCol="margins"),
-        LogisticRegression(
-            featuresCol="margins", labelCol="delay_label", weightCol="delay_weight", regParam=1e-3, tol=1e-4
-        ),
-    ]
-    return train_and_save(Pipeline(stages=stages), examples, path)
+def train_delay_model(features: DataFrame, path: str) -> DeliveryModel:
+    """Save at ``path``, and load again, a model of the delivery days and of the risk of a delay."""
+    return _train(features, path, with_delays=True)
 
 
 def backtest_days(features: DataFrame, cutoff: datetime, path: str) -> DataFrame:
@@ -126,7 +141,7 @@ def backtest_delays(features: DataFrame, cutoff: datetime, path: str) -> DataFra
     """Train on the promised deliveries purchased before ``cutoff`` and score the others."""
     past, later = _split(features.dropna(subset=["is_delayed"]), cutoff)
     scored = train_delay_model(past, path).transform(later)
-    return scored.select("order_id", "is_delayed", positive_probability().alias("delay_probability"))
+    return scored.select("order_id", "is_delayed", "delay_probability")
 
 
 def _split(features: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:
@@ -134,38 +149,70 @@ def _split(features: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]
     return stored.where(is_past), stored.where(~is_past)
 
 
-def _plausible(days: Column) -> Column:
-    return F.least(F.greatest(days, F.lit(0)), F.lit(LONGEST_SPAN_DAYS))
-
-
-def _examples(features: DataFrame) -> DataFrame:
-    """The labelled rows. One without a promise teaches about days but not about delays.
-
-    One almost weightless row of either outcome is added, so that a model exists for any history.
+def _train(features: DataFrame, folder: str, with_delays: bool) -> DeliveryModel:
+    spark, examples = features.sparkSession, features.withColumn("weight", _trust(features))
+    regression = LinearRegression(weightCol="weight", solver="normal", regParam=1e-4)
+    days = _fit(regression, examples.withColumn("label", F.col("actual_days")), NUMERIC_FEATURES, (7.0, 14.0))
+    examples, effects, delay = examples.withColumn("predicted_days", _linear(days, NUMERIC_FEATURES)), [], None
+    for position in range(len(TAG_KINDS)):
+        examples, learned = _learn_effects(examples.withColumn("tag", F.col("tags")[position]))
+        effects.append(learned)
+    if with_delays:
+        margins = [f"{formula} AS {name}" for name, formula in _MARGINS.items()]
+        promised = examples.dropna(subset="is_delayed").selectExpr(*margins, "is_delayed AS label", "weight")
+        classifier = LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-4)
+        delay = _fit(classifier, materialize(promised), list(_MARGINS), (0.0, 1.0))
+    with new_version(spark, folder) as path:
+        union_all(effects).write.parquet(f"{path}/effects")
+        files.write_json(spark, f"{path}/coefficients.json", {"days": days, "delay": delay})
+    return DeliveryModel.load(spark, folder)
+
+
+def _trust(features: DataFrame) -> Column:
+    """An order's weight: 1 within three times the usual range of days, then falling fast enough to mute a wrong year."""
+    spans = [F.col("actual_days"), F.when(F.col("no_promise") == 0, F.col("promised_days"))]
+    weight, ranges = F.lit(1.0), features.agg(*[F.percentile(span, [0.05, 0.5, 0.95]) for span in spans]).first()
+    for span, usual in zip(spans, ranges, strict=True):
+        if usual:
+            low, middle, high = usual
+            weight /= F.pow(F.greatest(F.abs(span - middle) / (3 * (high - low + 1)), F.lit(1)), 4)
+    return weight
+
+
+def _fit(estimator: Estimator, examples: DataFrame, inputs: list[str], labels: tuple[float, float]) -> list[float]:
+    """Coefficients and intercept. An almost weightless row for each of ``labels`` gives a model for any history."""
+    labelled = examples.select([F.col(name).cast("double") for name in (*inputs, "label", "weight")])
+    neutral = [(*[0.0] * len(inputs), label, 1e-6) for label in labels]
+    padded = labelled.union(local_frame(examples.sparkSession, neutral, labelled.schema).coalesce(1))
+    model = estimator.fit(VectorAssembler(inputCols=inputs, outputCol="features").transform(padded))
+    return [*model.coefficients.toArray().tolist(), model.intercept]
+
+
+def _linear(coefficients: Sequence[float], terms: Sequence[str]) -> Column:
+    return sum(factor * F.expr(term) for factor, term in zip(coefficients, [*terms, "1"], strict=True))
+
+
+def _learn_effects(examples: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``tag``'s mean error, shrunk the more the fewer orders it has and the less tags differ at all.
+
+    Also returns the examples with the effect that the other orders of their tag show, as a new order would get it.
     """
-    labelled = features.select(
-        *NUMERIC_FEATURES,
-        "tags",
-        _plausible(F.col("actual_days")).cast("double").alias("days_label"),
-        F.lit(1.0).alias("days_weight"),
-        F.zeroifnull(F.col("is_delayed").cast("double")).alias("delay_label"),
-        F.col("is_delayed").isNotNull().cast("double").alias("delay_weight"),
-    )
-    nothing_known = [float(name.startswith("no_")) for name in NUMERIC_FEATURES]
-    neutral = [(*nothing_known, ["state"], days, 1e-6, delayed, 1e-6) for days, delayed in ((7.0, 0.0), (14.0, 1.0))]
-    return labelled.union(local_frame(features.sparkSession, neutral, labelled.schema).coalesce(1))
-
-
-def _days_stages(examples: DataFrame) -> list:
-    return [
-        CountVectorizer(inputCol="tags", outputCol="tag_flags", vocabSize=MAX_TAGS),
-        VectorAssembler(inputCols=[*NUMERIC_FEATURES, "tag_flags"], outputCol="features"),
-        LinearRegression(
-            labelCol="days_label",
-            weightCol="days_weight",
-            predictionCol="predicted_days",
-            solver="normal",
-            standardization=False,
-            regParam=SHRINKAGE / examples.count(),
-        ),
-    ]
+    error = F.col("actual_days") - F.col("predicted_days")
+    mean, mean_square = (F.sum(F.col("weight") * value) / F.sum("weight") for value in (error, error * error))
+    measures = F.count("*"), F.sum("weight"), mean, mean_square - mean * mean
+    tags = materialize(examples.groupBy("tag").agg(*measures).toDF("tag", "n", "total_weight", "mean", "variance"))
+    noise, spread, tags_per_order = tags.selectExpr(
+        "try_divide(sum(total_weight * variance), sum(total_weight * (1 - 1 / n)))",
+        "sum(total_weight * mean * mean) / sum(total_weight)",
+        "sum(total_weight / n) / sum(total_weight)",
+    ).first()
+    # As if so many more orders had shown no effect: the variance within tags over that between them.
+    shrinkage = 1e9 if noise is None else max(noise, 1e-3) / max(spread - noise * tags_per_order, 1e-9)
+
+    n, others_weight = F.col("n"), F.col("total_weight") - F.col("weight")
+    of_others = F.try_divide(F.col("mean") * F.col("total_weight") - F.col("weight") * error, others_weight)
+    improved = F.col("predicted_days") + F.zeroifnull(of_others) * (n - 1) / (n - 1 + shrinkage)
+    examples = lookup(examples, tags, "tag").withColumn("predicted_days", improved).select(examples.columns)
+    # One order that is not trusted proves nothing about its tag, but several that agree do.
+    evidence = F.greatest("total_weight", n - 1)
+    return examples, tags.select("tag", (F.col("mean") * evidence / (evidence + shrinkage)).alias("effect"))

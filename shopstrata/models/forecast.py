@@ -6,6 +6,7 @@ learned from all sales together, and each category gets its recent share of that
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +15,13 @@ from shopstrata.scratch import materialize
 CATEGORY = "product_category_name"
 WEEK = 7
 
-# The trend looks this far back. In shares and in the weekly rhythm, a day's weight halves every so many days.
-TREND_WEEKS = 26
+# All history counts, with a weight that halves at these ages: in the trend, and in shares and the weekly rhythm.
+TREND_HALF_LIFE_WEEKS = 8
 HALF_LIFE_DAYS = 90
 
+# Keeps the slope of a history of very few weeks near zero.
+_SLOPE_DAMPING = 26
+
 
 def forecast_category_sales(
     mart_sales_performance: DataFrame, *, first_day: date | None = None, days: int = 28
@@ -69,15 +73,13 @@ def _weekday_totals(past: DataFrame) -> list[float]:
 
 
 def _trend(past: DataFrame) -> Column:
-    """Total items per ``day`` on the least-squares line through the last weeks, empty ones included."""
-    week = F.floor(F.col("day") / WEEK)
-    recent = F.when(week >= -TREND_WEEKS, F.col("items")).otherwise(0)
-    first_week, items, moment = past.agg(F.min(week), F.sum(recent), F.sum(recent * week)).first()
-    if not items:
+    """Total items per ``day`` on the weighted least-squares line through all weeks, empty ones included."""
+    totals = dict(past.groupBy(F.floor(F.col("day") / WEEK)).sum("items").collect())
+    if not totals:
         return F.lit(0.0)
-    weeks = min(-first_week, TREND_WEEKS)
-    middle = -(weeks + 1) / 2
-    # The added constant keeps the slope of a history of very few weeks near zero.
-    slope = (moment - middle * items) / (weeks * (weeks**2 - 1) / 12 + TREND_WEEKS)
-    weeks_from_middle = (F.col("day") - WEEK // 2) / WEEK - middle
-    return (items / weeks + slope * weeks_from_middle) / WEEK
+    weeks = np.arange(min(totals), 0)
+    items, weights = np.array([totals.get(week, 0) for week in weeks]), 2 ** (weeks / TREND_HALF_LIFE_WEEKS)
+    middle, level = np.average(weeks, weights=weights), np.average(items, weights=weights)
+    slope = weights @ ((weeks - middle) * (items - level)) / (weights @ (weeks - middle) ** 2 + _SLOPE_DAMPING)
+    weeks_from_middle = (F.col("day") - WEEK // 2) / WEEK - float(middle)
+    return (float(level) + float(slope) * weeks_from_middle) / WEEK

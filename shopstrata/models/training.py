@@ -1,5 +1,7 @@
 """What the trained models share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,23 +12,32 @@ from pyspark.sql import functions as F
 from shopstrata.sources import files
 
 
-def train_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> PipelineModel:
-    """Fit, save and load again, so that scoring uses exactly the model that a later job will find.
-
-    Each fit is a new version in ``folder``, and becomes the current one only once it is saved in full.
-    """
-    spark, version = examples.sparkSession, f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    pipeline.fit(examples).save(f"{folder}/{version}")
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path for a new version of the model in ``folder``, which becomes the current one if the block succeeds."""
+    version = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    yield f"{folder}/{version}"
     files.write_json(spark, f"{folder}/current.json", {"version": version})
-    return load_model(spark, folder)
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The current version of the model in ``folder``."""
+def current_version(spark: SparkSession, folder: str) -> str:
+    """The path of the current version of the model in ``folder``."""
     current = files.last_written(spark, f"{folder}/current.json")
     if current is None:
         raise FileNotFoundError(f"No model has been trained in {folder} yet.")
-    return PipelineModel.load(f"{folder}/{current['version']}")
+    return f"{folder}/{current['version']}"
+
+
+def train_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> PipelineModel:
+    """Fit, save and load again, so that scoring uses exactly the model that a later job will find."""
+    with new_version(examples.sparkSession, folder) as path:
+        pipeline.fit(examples).save(path)
+    return load_model(examples.sparkSession, folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> PipelineModel:
+    """The current version of the pipeline in ``folder``."""
+    return PipelineModel.load(current_version(spark, folder))
 
 
 def positive_probability() -> Column:

@@ -66,10 +66,24 @@ def test_a_planted_pattern_is_learned_despite_odd_orders(spark, tmp_path):
     )
     past, later = (materialize(features).where(f"{PURCHASED_AT} {side} '2024-10-01'") for side in ("<", ">="))
     scored = delivery.train_delay_model(past, str(tmp_path)).transform(later)
-    orders = scored.select("actual_days", "predicted_days", "is_delayed", positive_probability().alias("p")).toPandas()
+    orders = scored.select("actual_days", "predicted_days", "is_delayed", "delay_probability").toPandas()
     assert len(orders) == 86 and (orders.predicted_days - orders.actual_days).abs().mean() < 1.5
     promised = orders.dropna()
-    assert area_under_roc(promised.is_delayed.astype(bool), promised.p) == 1
+    assert area_under_roc(promised.is_delayed.astype(bool), promised.delay_probability) == 1
+
+
+def test_long_deliveries_and_the_effects_of_thousands_of_sellers_are_learned(spark, tmp_path):
+    features = spark.range(20_000).selectExpr(
+        "string(id) AS order_id",
+        f"timestamp(IF(id < 15000, '2024-06-01', '2024-11-01')) AS {PURCHASED_AT}",
+        *[f"{120 * (name == 'promised_days')}d AS {name}" for name in delivery.NUMERIC_FEATURES],
+        "array('state', concat('seller=', id % 5000)) AS tags",
+        "100 + pmod(hash(id % 5000), 18) + pmod(hash(id, 1), 2) AS actual_days",
+        "false AS is_delayed",
+    )
+    orders = delivery.backtest_days(features, predictions.CUTOFF, str(tmp_path)).toPandas()
+    errors = orders[["predicted_days", "baseline_days"]].sub(orders.actual_days, axis=0).abs().mean()
+    assert errors.predicted_days <= 0.2 * errors.baseline_days
 
 
 def test_predicted_days_beat_the_median(spark, sample):
@@ -137,6 +151,16 @@ def test_the_forecast_continues_a_weekly_rhythm_without_looking_ahead(spark):
     assert list(forecast) == pytest.approx(week * 4, rel=0.05)
 
 
+def test_the_oldest_sales_still_count_in_the_forecast(spark):
+    mart = spark.sql("SELECT 'toys' AS product_category_name, DATE '2024-10-01' AS sale_date, 70L AS total_items_sold")
+    weekly = mart.withColumn("sale_date", F.expr("explode(sequence(sale_date - 280, sale_date - 7, INTERVAL 7 DAYS))"))
+    steady, slow_start = (
+        forecast_category_sales(history, first_day=date(2024, 10, 1)).agg(F.sum("forecast_items")).first()[0]
+        for history in (weekly, weekly.where("month(sale_date) != 1"))
+    )
+    assert steady == pytest.approx(280) and slow_start > 285
+
+
 def test_zones_are_compact_and_settled(spark, sample):
     prefixes = predictions.cluster_delivery_zones(spark, sample).toPandas()
     points, weights = prefixes[["latitude", "longitude"]].to_numpy(), prefixes.customer_count.to_numpy()
