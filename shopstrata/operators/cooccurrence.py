@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.operators.joins import lookup
 from shopstrata.scratch import materialize
+from shopstrata.session import parallelism
 
 ITEMS_PER_BLOCK = 256
 
@@ -61,4 +62,8 @@ def _meetings(remaining: DataFrame, items_per_block: int) -> DataFrame:
     member = F.struct("item", "baskets", "largest")
     left = sized.select("basket", own_block.alias("block_a"), every_block.alias("block_b"), member.alias("a"))
     right = sized.select("basket", every_block.alias("block_a"), own_block.alias("block_b"), member.alias("b"))
-    return left.join(right, ["basket", "block_a", "block_b"]).where(F.col("a.item") < F.col("b.item"))
+    # The input is small for what it yields, so Spark would otherwise broadcast it or merge it into one task.
+    meeting, spark = ["basket", "block_a", "block_b"], remaining.sparkSession
+    n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), parallelism(spark))
+    left, right = (side.repartition(n_tasks, *meeting) for side in (left, right))
+    return left.join(right.hint("merge"), meeting).where(F.col("a.item") < F.col("b.item"))

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from shopstrata.operators import ledger
+from shopstrata.operators import cooccurrence, ledger
 from shopstrata.operators.components import connected_components
 from shopstrata.operators.cooccurrence import repeated_pairs
 from shopstrata.operators.group_statistics import medians, modes
@@ -17,7 +17,7 @@ from shopstrata.operators.joins import as_of_join, join_null_safe, lookup
 from shopstrata.operators.ranking import rank_descending
 from shopstrata.scratch import materialize
 from shopstrata.session import local_frame
-from tests.support import assert_rows, utc
+from tests.support import assert_rows, session_settings, utc
 
 
 @pytest.fixture
@@ -132,3 +132,12 @@ def test_a_withdrawn_amount_leaves_no_trace_in_a_ledger(spark, mistake):
     )
     balances = ledger.balances(earlier.union(later), ["key"], ["x"]).collect()
     assert sorted(map(tuple, balances)) == [("blank", 1, 0, None), ("kept", 2, 2, 0.2 + 0.125)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_the_pairs_of_a_large_basket_are_spread_over_the_tasks(spark, broadcast_limit):
+    remaining = materialize(spark.range(4000).selectExpr("1 AS basket", "id AS item", "2 AS baskets", "2 AS largest"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        pairs = cooccurrence._meetings(remaining, cooccurrence.ITEMS_PER_BLOCK)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4000 * 3999 // 2 and max(per_task) < sum(per_task) / 4
