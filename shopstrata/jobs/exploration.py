@@ -20,6 +20,6 @@ def profile_landing_zone(spark: SparkSession, manifest: Manifest) -> dict[str, D
     columns = materialize(profiling.profile_columns(spark, datasets))
     return {
         "columns": columns,
-        "preview": profiling.preview(spark, datasets),
+        "preview": profiling.preview(spark, {name: [rows] for name, rows in datasets.items()}),
         "duplicates": profiling.profile_duplicates(spark, datasets, columns),
     }

@@ -3,7 +3,7 @@
 Each profile takes tables by name and returns one small frame for all of them.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,20 +39,7 @@ def profile_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     Unlike the CSV reader's ``inferSchema``, this works across files with different headers, and the type
     does not depend on the order of the records.
     """
-    measures = F.bit_and(_fitting_types(F.col("value"))), F.count("*"), F.count_if(F.isnull("value"))
-
-    def summarize(cells: DataFrame) -> DataFrame:
-        return cells.groupBy(_COLUMN).agg(*measures).toDF(*_COLUMN, "fits", "records", "nulls")
-
-    candidates = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    return _per_column(spark, tables, summarize).select(
-        "table_name",
-        "column_name",
-        F.coalesce(*candidates, F.lit("string")).alias("inferred_type"),
-        F.zeroifnull("nulls").alias("null_count"),
-        F.zeroifnull("records").alias("total_records"),
-        percent(F.col("nulls"), F.col("records")).alias("null_percent"),
-    )
+    return _summarize_columns(spark, tables, _inferred_type)
 
 
 def profile_schema(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -62,7 +49,7 @@ def profile_schema(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def profile_nulls(spark: SparkSession, tables: Tables) -> DataFrame:
     """The number and percentage of nulls in each column that has any."""
-    return profile_columns(spark, tables).where(F.col("null_count") > 0).drop("inferred_type")
+    return _summarize_columns(spark, tables, lambda _: "'string'").where("null_count > 0").drop("inferred_type")
 
 
 def with_inferred_types(tables: Tables, columns: DataFrame) -> dict[str, DataFrame]:
@@ -91,11 +78,13 @@ def profile_duplicates(spark: SparkSession, tables: Tables, columns: DataFrame |
     return _per_table(spark, typed, count_copies, "total_records long, distinct_records long, duplicate_records long")
 
 
-def preview(spark: SparkSession, tables: Tables, records: int = 5) -> DataFrame:
-    """Any few records of each table, as JSON objects. Only as many files are opened as it takes to find them."""
+def preview(spark: SparkSession, tables: Mapping[str, Iterable[DataFrame]], records: int = 5) -> DataFrame:
+    """Any few records of each table, as JSON objects. A table comes in parts, of which as few as possible are read."""
 
     def sample(name: str) -> list[tuple]:
-        shown = tables[name].select(F.to_json(F.struct("*"))).take(records)
+        shown, parts = [], iter(tables[name])
+        while len(shown) < records and (part := next(parts, None)) is not None:
+            shown += part.select(F.to_json(F.struct("*"))).take(records - len(shown))
         return [(name, number, record) for number, [record] in enumerate(shown, start=1)]
 
     rows = [row for samples in concurrently(spark, sample, tables) for row in samples]
@@ -135,6 +124,21 @@ def profile_stored_columns(spark: SparkSession, tables: Tables) -> DataFrame:
     )
 
 
+def _summarize_columns(spark: SparkSession, tables: Tables, type_of: Callable[[str], str]) -> DataFrame:
+    """One aggregate without keys per table, whose single row is then cut into one per column."""
+
+    def summarize(name: str) -> list[tuple]:
+        names = data_columns(tables[name])
+        measures = [f"struct({type_of(value)}, count(*) - count({value}), count(*))" for value in map(quoted, names)]
+        summaries = tables[name].selectExpr(*measures).first() if names else []
+        return [(name, column, *summary) for column, summary in zip(names, summaries, strict=True)]
+
+    rows = [row for summaries in concurrently(spark, summarize, tables) for row in summaries]
+    schema = "table_name string, column_name string, inferred_type string, null_count long, total_records long"
+    share = percent(F.col("null_count"), F.col("total_records"))
+    return local_frame(spark, rows, schema).withColumn("null_percent", share)
+
+
 def _per_table(
     spark: SparkSession, tables: Tables, profile: Callable[[DataFrame], DataFrame], schema: str
 ) -> DataFrame:
@@ -161,26 +165,24 @@ def _per_column(spark: SparkSession, tables: Tables, summarize: Callable[[DataFr
     return local_frame(spark, layout, schema).join(summarize(union_all(cells)), _COLUMN, "left")
 
 
-def _fitting_types(text: Column) -> Column:
-    """The bits of all types whose form the text has and whose range it is in; null for null."""
+def _inferred_type(text: str) -> str:
+    """SQL for the narrowest type whose form all values of a column have and whose range they are in."""
 
     def bits(*names: str) -> int:
         return sum(_TYPE_BITS[name] for name in names)
 
-    whole_number = (
-        F.when(text.try_cast("double").between(-(2**31), 2**31 - 1), bits("int", "bigint", "double"))
-        .when(text.try_cast("bigint").isNotNull(), bits("bigint", "double"))
-        .otherwise(bits("double"))
-    )
-    moment = (
-        F.when(text.try_cast("timestamp").isNull(), 0)
-        .when(F.length(text) == len("yyyy-MM-dd"), bits("date", "timestamp"))
-        .otherwise(bits("timestamp"))
-    )
-    return (
-        F.when(text.rlike(_WHOLE_NUMBER), whole_number)
-        .when(text.rlike(_NUMBER), bits("double"))
-        .when(text.rlike(_DATE_WITH_OPTIONAL_TIME), moment)
-        .when(text.rlike(_TRUTH_VALUE), bits("boolean"))
-        .when(text.isNotNull(), 0)
-    )
+    fitting = f"""CASE
+        WHEN {text} RLIKE r'{_WHOLE_NUMBER}' THEN CASE
+            WHEN try_cast({text} AS DOUBLE) BETWEEN {-(2**31)} AND {2**31 - 1} THEN {bits("int", "bigint", "double")}
+            WHEN try_cast({text} AS BIGINT) IS NOT NULL THEN {bits("bigint", "double")}
+            ELSE {bits("double")} END
+        WHEN {text} RLIKE r'{_NUMBER}' THEN {bits("double")}
+        WHEN {text} RLIKE r'{_DATE_WITH_OPTIONAL_TIME}' THEN CASE
+            WHEN try_cast({text} AS TIMESTAMP) IS NULL THEN 0
+            WHEN length({text}) = {len("yyyy-MM-dd")} THEN {bits("date", "timestamp")}
+            ELSE {bits("timestamp")} END
+        WHEN {text} RLIKE r'{_TRUTH_VALUE}' THEN {bits("boolean")}
+        WHEN {text} IS NOT NULL THEN 0 END"""
+    masks = range(bits(*_TYPE_BITS) + 1)
+    narrowest = [next((name for name, bit in _TYPE_BITS.items() if mask & bit), "string") for mask in masks]
+    return f"split('{' '.join(narrowest)}', ' ')[coalesce(bit_and({fitting}), 0)]"

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstrata.operators import profiling, sketches
 from shopstrata.plans.monitoring import ITEM_JOIN_KEYS
 from shopstrata.queries.snapshot import Snapshot
-from shopstrata.sources.landing import read_landing_zone
+from shopstrata.sources.landing import read_in_steps, read_landing_zone
 
 
 def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,9 @@ def profile_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five records of each landed dataset."""
-    return profiling.preview(spark, _landed(spark, data_dir))
+    manifest = Snapshot(spark, data_dir).land_all()
+    steps = {entry.table_name: read_in_steps(spark, manifest.landing_base_path, entry) for entry in manifest.datasets}
+    return profiling.preview(spark, steps)
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

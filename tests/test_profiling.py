@@ -49,7 +49,8 @@ def test_an_exact_half_of_a_percentage_rounds_up(spark):
 
 
 def test_a_preview_shows_at_most_five_whole_records(spark):
-    shown = profiling.preview(spark, {"long": spark.range(9), "short": spark.range(2), "empty": spark.range(0)})
+    tables = {"long": [spark.range(3), spark.range(3, 9)], "short": [spark.range(2)], "empty": [spark.range(0)]}
+    shown = profiling.preview(spark, tables)
     numbers = [("long", number) for number in range(1, 6)] + [("short", 1), ("short", 2)]
     assert_rows(shown.select("table_name", "preview_number"), numbers)
     records = {row.record_json for row in shown.where("table_name = 'long'").collect()}
