@@ -3,59 +3,64 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstrata.functions.measures import sale_date
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.details import attach_product
+from shopstrata.scratch import materialize
 
 LISTING = ["product_id", "seller_id"]
 
+# The items of an order in one of these statuses never leave the stock.
+UNSOLD_STATUSES = ("canceled", "unavailable")
 
-def stock_levels(stock_receipts: DataFrame, order_items: DataFrame) -> DataFrame:
+
+def stock_levels(stock_receipts: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """One row per product, seller and day with a movement: the ``level`` at its end, and the ``days`` that it lasted.
 
     ``stock_receipts`` has ``product_id``, ``seller_id``, ``received_at`` and ``units``. A sold item leaves the stock
-    on its shipping deadline. A level below zero is a backorder. The last level lasts through the latest
+    on the day of its purchase. A level below zero is a backorder. The last level lasts through the latest
     movement of any product. Movements are summed per day first, so the calendar bounds even a best seller's window.
     """
-    receipts = stock_receipts.selectExpr(*LISTING, "date(received_at) AS day", "try_cast(units AS LONG) AS received")
-    sales = order_items.selectExpr(*LISTING, "date(shipping_limit_date) AS day", "1 AS sold")
-    movements = union_all([receipts, sales]).dropna(subset=[*LISTING, "day"])
-    daily = movements.groupBy(*LISTING, "day").agg(
-        F.zeroifnull(F.sum("received")).alias("received"), F.count("sold").alias("sold")
-    )
+    receipts = stock_receipts.selectExpr(*LISTING, "date(received_at) AS day", "units AS received")
+    placed = orders.where(~F.col("order_status").isin(*UNSOLD_STATUSES).eqNullSafe(True))
+    days = placed.select("order_id", sale_date().alias("day"))
+    sales = lookup(order_items.select("order_id", *LISTING), days, "order_id").selectExpr(*LISTING, "day", "1 AS sold")
+    movements = union_all([receipts.dropna(subset="received"), sales]).dropna(subset=[*LISTING, "day"])
+    totals = F.zeroifnull(F.sum("received")).alias("received"), F.count("sold").alias("sold")
+    daily = materialize(movements.groupBy(*LISTING, "day").agg(*totals))
     calendar = Window.partitionBy(LISTING).orderBy("day")
     levels = daily.withColumns(
         {"level": F.sum(F.col("received") - F.col("sold")).over(calendar), "until": F.lead("day").over(calendar)}
     )
-    end = movements.agg(F.date_add(F.max("day"), 1)).scalar()
+    end = daily.agg(F.date_add(F.max("day"), 1)).scalar()
     return levels.withColumn("days", F.datediff(F.coalesce("until", end), "day")).drop("until")
 
 
 def inventory_analytics(
-    stock_receipts: DataFrame, order_items: DataFrame, products: DataFrame, sellers: DataFrame
+    stock_receipts: DataFrame, orders: DataFrame, order_items: DataFrame, products: DataFrame, sellers: DataFrame
 ) -> DataFrame:
     """The stock level, turnover and stock-outs of each product at each seller, since its first movement.
 
-    ``turnover`` is the units sold over the mean units on hand. A stock-out is an unbroken run of days that end
-    without stock.
+    ``units_on_hand`` is negative for a backorder, which ``avg_stock`` counts as no stock. ``turnover`` is the units
+    sold over that mean. A stock-out is an unbroken run of days that end without stock.
     """
     is_out, on_hand = F.col("level") <= 0, F.greatest("level", F.lit(0))
     was_out = F.lag(is_out, default=False).over(Window.partitionBy(LISTING).orderBy("day"))
-    balance = F.sum("received") - F.sum("sold")
     mean_on_hand = F.sum(on_hand * F.col("days")) / F.sum("days")
     listings = (
-        stock_levels(stock_receipts, order_items)
+        stock_levels(stock_receipts, orders, order_items)
         .withColumn("runs_out", is_out & ~was_out)
         .groupBy(LISTING)
         .agg(
             F.sum("received").alias("units_received"),
             F.sum("sold").alias("units_sold"),
-            F.greatest(balance, F.lit(0)).alias("units_on_hand"),
-            F.greatest(-balance, F.lit(0)).alias("units_backordered"),
-            mean_on_hand.alias("avg_units_on_hand"),
+            (F.sum("received") - F.sum("sold")).alias("units_on_hand"),
+            mean_on_hand.alias("avg_stock"),
             F.try_divide(F.sum("sold"), mean_on_hand).alias("turnover"),
-            F.count_if("runs_out").alias("stockouts"),
             F.sum(F.when(is_out, F.col("days")).otherwise(0)).alias("stockout_days"),
+            F.count_if("runs_out").alias("stockouts"),
         )
     )
     described = lookup(listings, sellers.select("seller_id", "seller_state"), "seller_id", "left")
-    return attach_product(described, products)
+    measures = listings.drop(*LISTING).columns
+    return attach_product(described, products).select(*LISTING, "product_category_name", "seller_state", *measures)

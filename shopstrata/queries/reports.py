@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopstrata.functions.measures import PURCHASED_AT
 from shopstrata.jobs.gold import publish
-from shopstrata.plans import buyers, logistics, reviews, sales, sellers
+from shopstrata.plans import buyers, inventory, logistics, reviews, sales, sellers
+from shopstrata.plans.cleaning import STOCK_RECEIPTS, clean
 from shopstrata.plans.details import ORDER_COLUMNS
 from shopstrata.queries.snapshot import Snapshot
 
@@ -22,6 +23,18 @@ def category_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_sales_trend(Snapshot(spark, data_dir).sales_mart())
 
 
+def inventory_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock levels, turnover and stock-outs per product and seller, from stock receipts and sales."""
+    snapshot = Snapshot(spark, data_dir)
+    silver = snapshot.cleaned(
+        orders=["order_status", PURCHASED_AT],
+        order_items=inventory.LISTING,
+        products=[sales.CATEGORY],
+        sellers=["seller_state"],
+    )
+    return inventory.inventory_analytics(clean(snapshot.raw("stock_receipts"), STOCK_RECEIPTS), **silver)
+
+
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the most delivered revenue in each category."""
     silver = Snapshot(spark, data_dir).cleaned(

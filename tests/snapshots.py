@@ -108,6 +108,14 @@ COLUMNS = {
     },
 }
 
+STOCK_RECEIPTS = {
+    "receipt_id": [*range(200), *[0] * 60],
+    "product_id": _ids("p", 16),
+    "seller_id": _ids("s", 8),
+    "received_at": TIMES,
+    "units": ["1", "2", "12.0", " 3 ", "0", "-2", "0.5", "n/a"],
+}
+
 # Some loads fall exactly on the moments at which the incremental queries cut.
 LOADS = [
     datetime.fromisoformat(moment).replace(tzinfo=UTC)
@@ -130,6 +138,9 @@ def write_odd_snapshot(folder: Path, seed: int = 1, rows: int = 400) -> Path:
         if rows:
             files += _landed_files(chance, name, columns)
             log += _audit_entries(chance, name)
+    receipts = [(*record, chance.choice(LOADS), "receipts.csv") for record in _records(chance, STOCK_RECEIPTS, rows)]
+    fields = [("receipt_id", pa.int64()), *_texts(*list(STOCK_RECEIPTS)[1:]), ("_ingestion_timestamp", TIME)]
+    _write(folder, "raw_stock_receipts", receipts, [*fields, *_texts("_source_file")])
     manifest = [(name, f"shop_{name}*.csv", "csv", "true", _delimiter(name)) for name in ("inventory", *COLUMNS)]
     entry = _texts("table_name", "file_pattern", "file_format", "has_header", "field_delimiter")
     _write(folder, "ingestion_config", manifest, entry)

@@ -4,15 +4,25 @@ from shopstrata.plans.inventory import inventory_analytics
 from shopstrata.session import local_frame
 from tests.support import assert_rows, silver, utc
 
+ORDERS = """
+    order_id,order_status,order_purchase_timestamp
+    o1,delivered,2024-03-03
+    o2,,2024-03-04
+    o3,Canceled,2024-03-09
+    o4,shipped,2024-03-10
+    o5,delivered,n/a
+    o6,canceled,2024-03-20
+"""
 ITEMS = """
-    order_id,order_item_id,product_id,seller_id,shipping_limit_date
-    o1,1,p1,s1,2024-03-03
-    o1,2,p1,s1,2024-03-03
-    o2,1,p1,s1,2024-03-04
-    o3,1,p1,s1,2024-03-09
-    o4,1,p1,s9,2024-03-10
-    o5,1,p1,s1,n/a
-    o6,1,,s1,2024-03-05
+    order_id,order_item_id,product_id,seller_id
+    o1,1,p1,s1
+    o1,2,p1,s1
+    o1,3,,s1
+    o2,1,p1,s1
+    o3,1,p1,s1
+    o4,1,p1,s9
+    o5,1,p1,s1
+    o6,1,p1,s1
 """
 
 
@@ -21,14 +31,15 @@ def test_levels_turnover_and_stockouts(spark):
     receipts += [("p2", "s1", utc("2024-03-09"), 5.0), ("p2", "s1", utc("2024-03-09"), None), ("p2", "s1", None, 7.0)]
     report = inventory_analytics(
         local_frame(spark, receipts, "product_id string, seller_id string, received_at timestamp, units double"),
+        silver(spark, "orders", ORDERS),
         silver(spark, "order_items", ITEMS),
         silver(spark, "products", "product_id,product_category_name\np1,toys"),
         silver(spark, "sellers", "seller_id,seller_state\ns1,AA"),
     )
     # From 1 to 10 March, the first listing's level is 2, 2, 0, -1, -1, 1, 1, 1, 0, 0.
     expected = [
-        ("p1", "s1", 4, 4, 0, 0, 0.7, 4 / 0.7, 2, 5, "AA", "toys"),
-        ("p1", "s9", 0, 1, 0, 1, 0.0, None, 1, 1, None, "toys"),
-        ("p2", "s1", 5, 0, 5, 0, 5.0, 0.0, 0, 0, "AA", None),
+        ("p1", "s1", "toys", "AA", 4.0, 4, 0.0, 0.7, 4 / 0.7, 5, 2),
+        ("p1", "s9", "toys", None, 0.0, 1, -1.0, 0.0, None, 1, 1),
+        ("p2", "s1", None, "AA", 5.0, 0, 5.0, 5.0, 0.0, 0, 0),
     ]
     assert_rows(report, expected)
