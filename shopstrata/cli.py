@@ -1,6 +1,6 @@
 """The command line: one command per job, for a scheduler or a person to run on an environment.
 
-A command exits with 1 if a dataset failed to load or a rule was not met, after doing all the rest of its work.
+A command exits with 1 after all its work if a dataset failed to load, a rule was not met or environments differ.
 It exits with 2 if it could not do its work, for example because a file or table that it needs is missing.
 """
 
@@ -14,10 +14,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from shopstrata import config
-from shopstrata.jobs import exploration, gold, merge, monitoring, predictions, quality, sales_mart, silver
+from shopstrata.jobs import comparison, exploration, gold, merge, monitoring, predictions, quality, sales_mart, silver
 from shopstrata.jobs.refresh import refresh
 from shopstrata.plans.cleaning import RULES
-from shopstrata.scratch import temporary_scratch
+from shopstrata.scratch import materialize, temporary_scratch
 from shopstrata.session import build_session
 from shopstrata.sources.audit import FAILED, LoadOutcome
 from shopstrata.sources.catalog import register_views
@@ -30,8 +30,6 @@ from shopstrata.streaming.ingest import FILES_PER_BATCH, LoadOptions, ingest_man
 
 Arguments = argparse.Namespace
 
-REPORT_ROWS = 1000
-
 # Errors whose message says all there is to know, so that a traceback would only hide it.
 EXPECTED_ERRORS = (
     ManifestError,
@@ -85,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
     for loads in (nightly, load):
         loads.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
         loads.add_argument("--quarantine-malformed", action="store_true", help="set short and long records aside")
+    nightly.add_argument("--quarantine", action="store_true", help="keep all kinds of bad rows out of silver and gold")
     for cleans in (nightly, cleaning):
         cleans.add_argument("--rules", help="a JSON file of further cleaning rules")
     cleaning.add_argument("tables", nargs="*", help="default: all that have a rule")
@@ -108,6 +107,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("normalize", _normalize)
     command("check", _check).add_argument("--rules", help="a JSON file of further acceptance rules")
     command("quarantine", _quarantine)
+    command("compare", _compare).add_argument("--prod", default="prod", help="the environment to compare with")
     command("train", _train)
     command("score", _score)
     adopt = command("adopt", _adopt)
@@ -124,7 +124,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _refresh(lake: Lakehouse, arguments: Arguments) -> int:
     """The nightly job: load new files, then rebuild silver and gold."""
     rules = config.read_cleaning_rules(lake.spark, arguments.rules)
-    return _report_loads(refresh(lake, arguments.manifest, _load_options(arguments), rules, _gold_tables(arguments)))
+    options, tables = _load_options(arguments), _gold_tables(arguments)
+    return _report_loads(refresh(lake, arguments.manifest, options, rules, tables, arguments.quarantine))
 
 
 def _ingest(lake: Lakehouse, arguments: Arguments) -> int:
@@ -197,6 +198,14 @@ def _quarantine(lake: Lakehouse, _: Arguments) -> None:
     _print("order_reviews", quality.quarantine_damaged_reviews(lake).read().groupBy("reason").count())
 
 
+def _compare(lake: Lakehouse, arguments: Arguments) -> int:
+    """Print how the silver tables and marts differ from those in production."""
+    report = comparison.compare_environments(Lakehouse(lake.spark, lake.root, arguments.prod), lake)
+    differences = report.where("only_in_prod + only_in_test + changed_values > 0 OR schema_difference IS NOT NULL")
+    _print("differences", differences)
+    return 0 if differences.isEmpty() else 1
+
+
 def _train(lake: Lakehouse, _: Arguments) -> None:
     """Train and save the delivery and review models."""
     predictions.train_models(lake)
@@ -251,5 +260,7 @@ def _report_loads(outcomes: Sequence[LoadOutcome]) -> int:
 
 
 def _print(title: str, report: DataFrame) -> None:
+    """Print a whole report. Each has a row per table, column or rule, so the data does not make it longer."""
     print(title)
-    report.orderBy(report.columns).show(REPORT_ROWS, truncate=False)
+    stored = materialize(report)
+    stored.orderBy(stored.columns).show(stored.count(), truncate=False)

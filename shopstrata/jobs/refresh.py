@@ -1,24 +1,25 @@
 """The nightly job: load new files, rebuild silver, rebuild the marts."""
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import UTC, datetime
+from collections.abc import Iterable, Mapping
+from dataclasses import replace
+from functools import partial
 
-from shopstrata.jobs.gold import MARTS, GoldTable, build_gold
-from shopstrata.jobs.silver import build_silver
+from shopstrata.jobs import quality
+from shopstrata.jobs.gold import MARTS, GoldTable, in_build_order
+from shopstrata.jobs.run_history import recorded
+from shopstrata.jobs.silver import rebuild_table
 from shopstrata.plans.cleaning import RULES, CleaningRule
-from shopstrata.session import local_frame
-from shopstrata.sources.audit import FAILED, SUCCESS, LoadOutcome, clip_error
+from shopstrata.session import concurrently
+from shopstrata.sources.audit import LoadOutcome
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.manifest import Manifest
 from shopstrata.streaming.ingest import LoadOptions, ingest_manifest
 
 logger = logging.getLogger(__name__)
 
-RUN_LOG_SCHEMA = (
-    "run_id string, layer string, started_at timestamp, ended_at timestamp, status string, error_message string"
-)
+# How silver tables are rebuilt when quarantine is on. They come after the others, against which they are judged.
+_WITH_QUARANTINE = {"order_reviews": quality.rebuild_sound_reviews, "order_items": quality.rebuild_valid_items}
 
 
 def refresh(
@@ -27,20 +28,29 @@ def refresh(
     options: LoadOptions | None = None,
     rules: Mapping[str, CleaningRule] = RULES,
     gold: Iterable[GoldTable] = MARTS,
+    quarantine: bool = False,
 ) -> list[LoadOutcome]:
     """Bring bronze, silver and gold up to date, in that order, and return how each dataset's load went.
 
     A dataset that fails to load keeps its earlier rows and does not stop the refresh. Each layer reads the
     stored tables of the one before and is safe to repeat, so after a stop the job is simply run again.
-    The metadata table ``refresh_runs`` gets one row per layer.
+    The metadata table ``pipeline_runs`` gets one row per table. With ``quarantine``, malformed records, damaged
+    reviews and invalid items are set aside and reach neither silver nor gold.
     """
-    options = options or LoadOptions()
-    with _logged(lake, options.run_id, "bronze"):
+    options, screened = options or LoadOptions(), _WITH_QUARANTINE if quarantine else {}
+    options = replace(options, quarantine_malformed=quarantine or options.quarantine_malformed)
+    with recorded(lake, options.run_id, "bronze") as history:
         outcomes = ingest_manifest(lake, manifest, options)
-    with _logged(lake, options.run_id, "silver"):
-        build_silver(lake, [name for name in rules if lake.bronze(name).exists()], rules)
-    with _logged(lake, options.run_id, "gold"):
-        build_gold(lake, _buildable(lake, gold))
+        concurrently(lake.spark, history.note_load, outcomes)
+    with recorded(lake, options.run_id, "silver") as history:
+        loaded = [name for name in rules if lake.bronze(name).exists()]
+        rebuilds = {name: partial(screened.get(name, rebuild_table), lake, name, rules[name]) for name in loaded}
+        for is_screened in (False, True):
+            names = [name for name in loaded if (name in screened) == is_screened]
+            concurrently(lake.spark, lambda name: history.overwrite(name, rebuilds[name]), names)
+    with recorded(lake, options.run_id, "gold") as history:
+        for group in in_build_order(_buildable(lake, gold)):
+            concurrently(lake.spark, lambda table: history.overwrite(table.name, partial(table.write, lake)), group)
     return outcomes
 
 
@@ -54,19 +64,3 @@ def _buildable(lake: Lakehouse, tables: Iterable[GoldTable]) -> list[GoldTable]:
         else:
             ready[table.name] = table
     return list(ready.values())
-
-
-@contextmanager
-def _logged(lake: Lakehouse, run_id: str, layer: str) -> Iterator[None]:
-    started = datetime.now(UTC)
-
-    def record(status: str, message: str) -> None:
-        row = (run_id, layer, started, datetime.now(UTC), status, message)
-        lake.metadata("refresh_runs").append(local_frame(lake.spark, [row], RUN_LOG_SCHEMA))
-
-    try:
-        yield
-    except Exception as error:
-        record(FAILED, clip_error(error))
-        raise
-    record(SUCCESS, "")

@@ -24,6 +24,15 @@ SALES_INPUTS = {
     "customers": ("customer_state",),
 }
 
+# What each mart has one row for.
+MART_KEYS = {
+    "mart_sales_performance": ("sale_date", "product_category_name", "customer_state"),
+    "mart_logistics_performance": ("sale_date", "customer_state"),
+    "mart_payment_behavior": ("sale_date", "payment_type"),
+    "mart_customer_satisfaction": ("sale_date", "customer_state"),
+    "mart_seller_performance": ("sale_date", "seller_id"),
+}
+
 
 def daily_summary(rows: DataFrame, dimensions: Sequence[str], **measures: Column) -> DataFrame:
     """Aggregate by day of purchase and ``dimensions``. Null is a group of its own; empty days give no row."""

@@ -99,9 +99,9 @@ class Snapshot:
     def arrivals(self) -> DataFrame:
         return archive.arrival_times(self.landing_files, self.landing_zone)
 
-    def land_all(self) -> Manifest:
-        """Unpack the whole landing archive, and return the snapshot's manifest for it."""
-        archive.unpack(self.landing_files, self.landing_zone)
+    def land_all(self, due: Column | None = None) -> Manifest:
+        """Unpack the whole landing archive, or the files that are ``due``, and return the snapshot's manifest."""
+        archive.unpack(self.landing_files if due is None else self.landing_files.where(due), self.landing_zone)
         return manifest_from_table(self.read("ingestion_config"), self.landing_zone)
 
     def land(self, dataset: str, due: Column | None = None) -> Manifest:

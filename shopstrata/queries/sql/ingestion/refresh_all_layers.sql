@@ -1,57 +1,12 @@
 -- The landed records join bronze as of their landing time, and the marts are then stated over the grown tables.
-WITH landed AS ${landed_records}, all_orders AS (
-    FROM raw_orders
-    UNION ALL
-    SELECT cell['order_id'], cell['customer_id'], cell['order_status'], cell['order_purchase_timestamp'],
-        cell['order_approved_at'], cell['order_delivered_carrier_date'],
-        cell['order_delivered_customer_date'], cell['order_estimated_delivery_date'], modified_at, file_path
-    FROM landed
-    WHERE table_name = 'orders'
-), all_order_items AS (
-    FROM raw_order_items
-    UNION ALL
-    SELECT cell['order_id'], cell['order_item_id'], cell['product_id'], cell['seller_id'],
-        cell['shipping_limit_date'], cell['price'], cell['freight_value'], modified_at, file_path
-    FROM landed
-    WHERE table_name = 'order_items'
-), all_order_payments AS (
-    FROM raw_order_payments
-    UNION ALL
-    SELECT cell['order_id'], cell['payment_sequential'], cell['payment_type'], cell['payment_installments'],
-        cell['payment_value'], modified_at, file_path
-    FROM landed
-    WHERE table_name = 'order_payments'
-), all_order_reviews AS (
-    FROM raw_order_reviews
-    UNION ALL
-    SELECT cell['review_id'], cell['order_id'], cell['review_score'], cell['review_comment_title'],
-        cell['review_comment_message'], cell['review_creation_date'], cell['review_answer_timestamp'],
-        modified_at, file_path
-    FROM landed
-    WHERE table_name = 'order_reviews'
-), all_customers AS (
-    FROM raw_customers
-    UNION ALL
-    SELECT cell['customer_id'], cell['customer_unique_id'], cell['customer_zip_code_prefix'],
-        cell['customer_city'], cell['customer_state'], modified_at, file_path
-    FROM landed
-    WHERE table_name = 'customers'
-), all_sellers AS (
-    FROM raw_sellers
-    UNION ALL
-    SELECT cell['seller_id'], cell['seller_zip_code_prefix'], cell['seller_city'], cell['seller_state'],
-        modified_at, file_path
-    FROM landed
-    WHERE table_name = 'sellers'
-), all_products AS (
-    FROM raw_products
-    UNION ALL
-    SELECT cell['product_id'], cell['product_category_name'], cell['product_photos_qty'],
-        cell['product_weight_g'], cell['product_length_cm'], cell['product_height_cm'],
-        cell['product_width_cm'], modified_at, file_path
-    FROM landed
-    WHERE table_name = 'products'
-)
+WITH landed AS ${landed_records},
+    all_orders AS ${grown_orders},
+    all_order_items AS ${grown_order_items},
+    all_order_payments AS ${grown_order_payments},
+    all_order_reviews AS ${grown_order_reviews},
+    all_customers AS ${grown_customers},
+    all_sellers AS ${grown_sellers},
+    all_products AS ${grown_products}
 FROM (
     WITH raw_orders AS (FROM all_orders),
         raw_order_items AS (FROM all_order_items),

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from shopstrata import Lakehouse
+from shopstrata import Lakehouse, cli
 from shopstrata.cli import main
 from shopstrata.jobs.gold import GOLD_TABLES, MARTS
 from shopstrata.plans.cleaning import RULES
@@ -61,16 +61,17 @@ def test_a_repeated_refresh_builds_every_table_and_doubles_nothing(prod, sample)
     assert set(GOLD_TABLES) - set(prod.table_names("gold")) <= {"inventory_analytics"}
     totals = mart_control_totals({mart.name: prod.gold(mart.name).read() for mart in MARTS})
     assert_matches_sql(totals, duckdb_over(sample), sql.statement("refresh_all_layers"))
-    runs = prod.metadata("refresh_runs").read().groupBy("layer", "status").count()
-    expected = [("bronze", "SUCCESS", 2), ("silver", "FAILED", 1), ("silver", "SUCCESS", 1), ("gold", "SUCCESS", 1)]
-    assert_rows(runs, expected)
+    runs = prod.metadata("pipeline_runs").read().groupBy("layer_name", "status").count()
+    expected = [("bronze", "SUCCESS", 18), ("silver", "FAILED", 9), ("silver", "SUCCESS", 9)]
+    assert_rows(runs, [*expected, ("gold", "SUCCESS", len(GOLD_TABLES) - 1)])
 
 
 def test_a_first_refresh_builds_what_it_can_and_reports_the_missing_datasets(lake, manifest, tmp_path, capsys):
     arrived = [*manifest.parent.glob("shop_orders/*"), *manifest.parent.glob("shop_customers/*")]
     land(tmp_path, {f"{file.parent.name}/{file.name}": file.read_text() for file in arrived})
+    land(tmp_path, {"shop_sellers/blank.csv": "", "shop_products/narrow.csv": "product_id\np1\n"})
     assert run(lake, "refresh", "--manifest", write_manifest(tmp_path)) == 1
-    assert capsys.readouterr().out.count("FAILED") == 7
+    assert capsys.readouterr().out.count("FAILED") == 5
     assert lake.table_names("gold") == ["mart_logistics_performance"]
 
 
@@ -156,3 +157,35 @@ def test_profiles_and_tables_are_printed(prod, manifest, capsys):
     run(prod, "show", "gold", "dim_date", "--rows", 1)
     printed = capsys.readouterr().out
     assert all(word in printed for word in ("customer_channel", "null_percent", "order_items\n", "iso_week"))
+
+
+def test_quarantine_keeps_bad_rows_out_of_the_marts_until_they_are_put_right(lake, tmp_path):
+    files = {
+        "shop_orders/1.csv": "order_id,order_status,order_purchase_timestamp\no1,delivered,2024-03-01\n",
+        "shop_order_items/1.csv": "order_id,order_item_id,product_id,seller_id,price,freight_value\n"
+        "o1,1,p1,s1,10,0\no1,2,p1,s1,-1,0\no1,3,p2,s1,200,0\no1,4,p1,s1,3000\n",
+        "shop_products/1.csv": "product_id\np1\n",
+        "shop_sellers/1.csv": "seller_id;seller_state\ns1;AA\n",
+    }
+    for landed, revenue, set_aside in (files, 10.0, 2), ({"shop_products/2.csv": "product_id\np2\n"}, 210.0, 1):
+        land(tmp_path, landed)
+        run(lake, "refresh", "--quarantine", "--manifest", write_manifest(tmp_path))
+        assert_rows(lake.gold("mart_seller_performance").read().select("total_revenue"), [(revenue,)])
+        assert lake.quarantine("order_items").read().count() == set_aside
+
+
+def test_a_comparison_reports_what_one_environment_lacks_or_types_differently(spark, lake, capsys):
+    other = Lakehouse(spark, lake.root, "prod")
+    other.silver("sellers").overwrite(spark.sql("SELECT 's1' AS seller_id, 1 AS tier, 1d AS share"))
+    assert run(other, "compare") == 0
+    lake.silver("sellers").overwrite(spark.sql("SELECT 's1' AS seller_id, '1' AS tier, 1d + 1e-12 AS share, 2 AS age"))
+    lake.silver("orders").overwrite(spark.sql("SELECT 'o1' AS order_id"))
+    assert run(lake, "compare") == 1
+    printed = capsys.readouterr().out
+    assert all(text in printed for text in ("int in prod, string in test", "no column in prod", "no table in prod"))
+    assert "share" not in printed
+
+
+def test_a_long_report_is_printed_whole(spark, capsys):
+    cli._print("numbers", spark.range(1500))
+    assert "|1499|" in capsys.readouterr().out

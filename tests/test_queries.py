@@ -9,6 +9,7 @@ from shopstrata.queries import (
     incremental,
     ingestion,
     marts,
+    operations,
     predictions,
     profiles,
     quality,
@@ -21,9 +22,10 @@ from shopstrata.queries import (
 from tests.snapshots import write_odd_snapshot
 from tests.support import assert_matches_sql, duckdb_over
 
+MODULES = ingestion, silver, marts, profiles, quality, incremental, star_schema, reports, streams, predictions
 QUERIES = {
     name: query
-    for module in (ingestion, silver, marts, profiles, quality, incremental, star_schema, reports, streams, predictions)
+    for module in (*MODULES, operations)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
