@@ -26,7 +26,7 @@ BANDS = REGISTERS // REGISTERS_PER_BAND
 _DEVIATIONS = 4.5
 _RANK_BITS = 52
 _ODD = np.uint64(0x9E3779B97F4A7C15)
-_CELLS_PER_STEP = 1 << 22
+_CELLS_PER_STEP = 1 << 20
 
 
 @dataclass(frozen=True)

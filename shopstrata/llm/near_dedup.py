@@ -44,7 +44,7 @@ class Similarity:
 
     threshold: float = 0.8
     words: int = 5
-    block_shingles: int = 600_000
+    block_shingles: int = 400_000
 
     def __post_init__(self) -> None:
         if not LOWEST_THRESHOLD <= self.threshold <= 1 or self.words < 1:
