@@ -53,7 +53,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def sample_rows(folder: Path, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(folder / f"{table}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    stored = pq.read_table(folder / f"{table}.parquet", columns=list(columns))
+    return list(zip(*stored.to_pydict().values(), strict=True))
 
 
 def duckdb_with(docs: DataFrame) -> duckdb.DuckDBPyConnection:

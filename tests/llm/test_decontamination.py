@@ -34,7 +34,8 @@ def test_each_bit_of_a_fingerprint_is_the_majority_of_its_window(spark):
         return signed(sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in window) > len(window)))
 
     rows = local_frame(spark, [(features,), ([],)], "features array<long>")
-    expected = [(at, width, majority(features[at : at + width])) for width in (3, 15, 31) for at in range(0, 41 - width, 2)]
+    windows = [(at, width) for width in (3, 15, 31) for at in range(0, 41 - width, 2)]
+    expected = [(at, width, majority(features[at : at + width])) for at, width in windows]
     assert_rows(simhash.window_fingerprints(rows, [3, 15, 31], stride=2), expected)
 
 
@@ -43,8 +44,9 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, blocks, radius
     draw = random.Random(radius)
     originals = [draw.getrandbits(64) for _ in range(500)]
     moved = [value ^ sum(1 << bit for bit in draw.sample(range(64), radius)) for value in originals]
+    schema = "id int, width int, fingerprint long"
     left, right = (
-        local_frame(spark, [(at, 7, signed(value)) for at, value in enumerate(side)], "id int, width int, fingerprint long")
+        local_frame(spark, [(at, 7, signed(value)) for at, value in enumerate(side)], schema)
         for side in (originals, moved)
     )
     met = simhash.with_block_keys(left, blocks).join(simhash.with_nearby_keys(right, blocks, radius), ["id", "key"])
@@ -61,7 +63,8 @@ def test_items_of_every_length_are_found_wherever_they_lie_and_despite_small_cha
             variants += [f"a {edited(item, length // 2)} z", " ".join([*words[:14], "added", *words[14:]])]
         expected |= {(len(rows) + at, length) for at in range(len(variants))}
         rows += [*variants, " ".join(item.split()[: length // 2]), " ".join(reversed(item.split()))]
-    leaks = find_leaks(documents(spark, enumerate(rows)), benchmark(spark, items.items()), LeakSearch(index_rows=150_000))
+    in_parts = LeakSearch(index_rows=150_000)
+    leaks = find_leaks(documents(spark, enumerate(rows)), benchmark(spark, items.items()), in_parts)
     found = {(row.doc_id, row.item_id): row for row in leaks.collect()}
     assert set(found) == expected
     assert (found[1, 5].similarity, found[1, 5].first_word) == (1.0, 8)
@@ -76,10 +79,12 @@ def test_wording_that_many_items_share_weighs_little(spark):
 
 def test_odd_rows_go_only_if_their_own_text_leaks(spark):
     ending = " ".join(prose(6, 30_000).split()[-20:])
-    items = [(1, None), (2, "?!"), (3, "one"), (4, "ka"), (None, prose(10, 40)), (5, ending), (5, ending), (6, prose(11, 40))]
+    items = [(1, None), (2, "?!"), (3, "one"), (4, "ka"), (None, prose(10, 40))]
+    items += [(5, ending), (5, ending), (6, prose(11, 40))]
     docs = documents(spark, ODD_ROWS)
     leaking = ["One", prose(10, 40), prose(11, 40), prose(6, 30_000)]
-    assert_rows(drop_leaks(docs, benchmark(spark, items)), [tuple(row) for row in docs.collect() if row.text not in leaking])
+    clean = [tuple(row) for row in docs.collect() if row.text not in leaking]
+    assert_rows(drop_leaks(docs, benchmark(spark, items)), clean)
 
 
 def test_empty_tables_have_no_leaks(spark):

@@ -11,7 +11,9 @@ from tests.llm.corpora import ODD_ROWS, documents, duckdb_with, prose
 from tests.support import assert_matches_sql, assert_rows, duckdb_over
 
 # A third of these rows are one text, spaced in various ways.
-SKEWED = [(number, prose(0, 20) + " " * (number % 7) if number % 3 == 0 else prose(number // 2, 20)) for number in range(600)]
+SKEWED = [
+    (number, prose(0, 20) + " " * (number % 7) if number % 3 == 0 else prose(number // 2, 20)) for number in range(600)
+]
 
 
 def test_the_sample_matches_its_sql(spark, data_root):

@@ -25,7 +25,8 @@ def counted(rows: list[tuple], is_held_out) -> list[tuple]:
     held = [is_held_out(doc_id) for doc_id, _ in rows]
     counts = Counter(token for own, out in zip(tokens, held, strict=True) if not out for token in own)
     total = counts.total()
-    chances = {token: math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1))) for own in tokens for token in own}
+    mass = total + 0.5 * (len(counts) + 1)
+    chances = {token: math.log10((counts[token] + 0.5) / mass) for own in tokens for token in own}
     return [
         (doc_id, out, len(own), sum(token in counts for token in own), total, sum(map(chances.get, own)))
         for (doc_id, _), own, out in zip(rows, tokens, held, strict=True)
@@ -67,7 +68,7 @@ def test_state_carries_across_windows_but_not_across_documents(network, monkeypa
 
 def test_averaged_copies_learn_word_order(spark):
     words = [f"w{number}" for number in range(10)]
-    rows = [*((number, " ".join(words * 5)) for number in range(400)), (-1, " ".join(words * 5)), (-2, " ".join(words[::-1] * 5))]
+    rows = [*((number, " ".join(words * 5)) for number in range(-1, 400)), (-2, " ".join(words[::-1] * 5))]
     scores = score_documents(documents(spark, rows), F.col("doc_id") < 0, ModelSettings(tokens_per_shard=3000))
     backwards, forwards = sorted(scores.where("held_out").collect())
     assert backwards.base_score == pytest.approx(forwards.base_score)
@@ -79,7 +80,8 @@ def test_odd_rows_get_exact_counts_with_most_words_joined(spark, first_held_out)
     rows = [row for row in ODD_ROWS if row[0] is not None or first_held_out > 0]
     settings = ModelSettings(vocabulary=10, listed_words=50, rounds=(1,))
     scores = score_documents(documents(spark, rows), F.col("doc_id") >= first_held_out, settings).toArrow()
-    assert_rows(scores.select(EXACT_COLUMNS), counted(rows, lambda doc_id: doc_id is not None and doc_id >= first_held_out))
+    expected = counted(rows, lambda doc_id: doc_id is not None and doc_id >= first_held_out)
+    assert_rows(scores.select(EXACT_COLUMNS), expected)
     assert all(-math.inf < score < 0 for score in scores["score"].to_pylist())
 
 
@@ -91,6 +93,7 @@ def test_the_network_beats_the_counts_on_held_out_documents(spark, data_root):
     folder = data_root / "sf0.01"
     scores = queries.language_model_scores(spark, str(folder)).toArrow()
     rows = sample_rows(folder, "documents", "doc_id", "text")
-    assert_rows(scores.select(EXACT_COLUMNS), counted(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1))
+    expected = counted(rows, lambda doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1)
+    assert_rows(scores.select(EXACT_COLUMNS), expected)
     held_out = scores.filter(scores["held_out"]).to_pandas()
     assert (held_out.score - held_out.base_score).sum() / held_out.n_tokens.sum() > 0.15

@@ -74,7 +74,8 @@ def test_the_sample_is_packed_whole_without_gaps_and_near_the_lower_bound(spark,
     expected = []
     for doc_id, text in sample_rows(folder, "documents", "doc_id", "text"):
         parts = pieces_of(text, 1024)
-        expected += [(doc_id, at, len(b"".join(parts[:at])) // 4, len(ids) // 4, zlib.crc32(ids)) for at, ids in enumerate(parts)]
+        for at, ids in enumerate(parts):
+            expected.append((doc_id, at, len(b"".join(parts[:at])) // 4, len(ids) // 4, zlib.crc32(ids)))
     assert sorted(row[:5] for row in rows) == sorted(expected)
 
     filled = defaultdict(int)

@@ -15,9 +15,11 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed_whole(spark, tmp_
     junk = {number: prose(number, 150).replace(" ", "### ") for number in range(200, 230)}
     planted = {300: clean[100], 301: edited(clean[101], 70), 302: f"{prose(302, 100)} {item} {prose(303, 50)}"}
     ids, texts = zip(*(clean | junk | planted).items(), *ODD_ROWS, strict=True)
-    docs = pa.table({"doc_id": ids, "text": texts, "n_chars": [len(text) if text else None for text in texts], "kept": ids})
+    sizes = [len(text) if text else None for text in texts]
+    docs = pa.table({"doc_id": ids, "text": texts, "n_chars": sizes, "kept": ids})
     labels = pa.table({"doc_id": [*clean, *junk], "quality": [1] * len(clean) + [0] * len(junk)})
-    for name, table in {"documents": docs, "labels": labels, "benchmark": pa.table({"item_id": [1], "text": [item]})}.items():
+    benchmark = pa.table({"item_id": [1], "text": [item]})
+    for name, table in {"documents": docs, "labels": labels, "benchmark": benchmark}.items():
         pq.write_table(table, tmp_path / f"{name}.parquet")
     inputs = []
 

@@ -43,7 +43,8 @@ def test_categories_are_learned_from_their_own_labels_and_passed_on_out_of_fold(
 
 def test_odd_rows_and_labels_give_every_row_scores(spark):
     docs = documents(spark, ODD_ROWS)
-    labels = local_frame(spark, [(1, 1), (2, None), (3, 7), (6, 0), (8, 1), (8, 0), (None, 1)], "doc_id long, toxic int")
+    marks = [(1, 1), (2, None), (3, 7), (6, 0), (8, 1), (8, 0), (None, 1)]
+    labels = local_frame(spark, marks, "doc_id long, toxic int")
     chain = train_toxicity_chain(docs, labels)
     scores = chain.score(docs).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= score <= 1 for row in scores for score in row[2:])
