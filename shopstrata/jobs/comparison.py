@@ -50,7 +50,8 @@ def _compare(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> list[tupl
     if set(keys) <= set(alike):
         differs = {name: "false" if name in keys else _differs(name, old[name]) for name in alike}
         values = F.struct(F.lit(True).alias("_found"), *[named(name) for name in alike if name not in keys])
-        sides = [rows.select(*map(named, keys), values.alias(side)) for rows, side in ((prod, "_prod"), (test, "_test"))]
+        key = list(map(named, keys))
+        sides = prod.select(*key, values.alias("_prod")), test.select(*key, values.alias("_test"))
         matched = "_prod IS NOT NULL AND _test IS NOT NULL"
         changes = [f"{matched} AND ({change})" for change in (" OR ".join(differs.values()), *differs.values())]
         counts = [f"count_if({case})" for case in ("_test IS NULL", "_prod IS NULL", matched, *changes)]

@@ -46,7 +46,8 @@ class LayerHistory:
         self._add(name, (written, written), started, datetime.now(UTC), "")
 
     def _add(self, name: str, sizes: tuple[int, int], started: datetime, ended: datetime, error: str) -> None:
-        self.entries.append((self.run_id, self.layer, name, FAILED if error else SUCCESS, *sizes, started, ended, error))
+        status = FAILED if error else SUCCESS
+        self.entries.append((self.run_id, self.layer, name, status, *sizes, started, ended, error))
 
     def _stored_rows(self, name: str) -> int:
         try:

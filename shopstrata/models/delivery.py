@@ -41,7 +41,7 @@ _MARGINS = {
 
 @dataclass(frozen=True)
 class DeliveryModel:
-    """The coefficients of the days and of the delay, each ending in its intercept, and the ``effect`` of each ``tag``."""
+    """Coefficients for the days and the delay, each ending in its intercept, and the ``effect`` of each ``tag``."""
 
     days: Sequence[float]
     delay: Sequence[float] | None
@@ -169,7 +169,7 @@ def _train(features: DataFrame, folder: str, with_delays: bool) -> DeliveryModel
 
 
 def _trust(features: DataFrame) -> Column:
-    """An order's weight: 1 within three times the usual range of days, then falling fast enough to mute a wrong year."""
+    """An order's weight: 1 within three times the usual range of days, then falling fast, to mute a wrong year."""
     spans = [F.col("actual_days"), F.when(F.col("no_promise") == 0, F.col("promised_days"))]
     weight, ranges = F.lit(1.0), features.agg(*[F.percentile(span, [0.05, 0.5, 0.95]) for span in spans]).first()
     for span, usual in zip(spans, ranges, strict=True):

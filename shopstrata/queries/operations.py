@@ -68,7 +68,8 @@ def keep_last_good_tables(spark: SparkSession, data_dir: str, earlier: datetime
             if _DRILL_ERROR not in str(error):
                 raise
         orders = lake.silver("orders").read().selectExpr("date(order_purchase_timestamp) AS sale_date", "1 AS is_order")
-        days = union_all([orders, lake.gold(_SALES_MART).read()]).groupBy(F.lit(number).alias("run_number"), "sale_date")
+        both = union_all([orders, lake.gold(_SALES_MART).read()])
+        days = both.groupBy(F.lit(number).alias("run_number"), "sale_date")
         counts = F.count("is_order").alias("order_rows"), F.count_if(F.isnull("is_order")).alias("mart_rows")
         sums = [F.sum(name).alias(name) for name in ("total_items_sold", "total_revenue")]
         totals.append(materialize(days.agg(*counts, *sums)))

@@ -77,7 +77,8 @@ def _inspect(spark: SparkSession, sizes: Mapping[str, int], dataset: Dataset, in
     if is_reachable := task_io.can_reach(next(iter(sizes))):
         cut = in_stretches and not dataset.plain
         stretches = [stretch for path, size in sizes.items() for stretch in _stretches(path, size if cut else 0)]
-        n_tasks = math.ceil(len(sizes) / FILES_PER_TASK + (0 if dataset.plain else sum(sizes.values()) / BYTES_PER_TASK))
+        n_bytes = 0 if dataset.plain else sum(sizes.values())
+        n_tasks = math.ceil(len(sizes) / FILES_PER_TASK + n_bytes / BYTES_PER_TASK)
         listing = local_frame(spark, stretches, "path string, start long, end long").coalesce(n_tasks)
     else:
         listing = _whole_files(spark, list(sizes)).withColumns({"start": F.lit(0), "end": F.lit(None).cast("long")})

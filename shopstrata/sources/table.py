@@ -131,7 +131,8 @@ class Table:
         before = self.describe()
         if not before.schema:
             files.make_folder(self.spark, self.path)
-        columns = [schema[old.name] if old.name in schema.names else old for old in evolve_schema(before.schema, schema)]
+        known = evolve_schema(before.schema, schema)
+        columns = [schema[column.name] if column.name in schema.names else column for column in known]
         if (after := replace(before, schema=StructType(columns), comment=comment)) != before:
             self._save(after)
 
@@ -151,7 +152,8 @@ class Table:
         """
         before = self.describe()
         after = replace(before, schema=evolve_schema(before.schema, rows.schema), partition_by=partition_by)
-        _, written = _write(rows, f"{self.path}/{BATCH}={batch or uuid.uuid4()}", [partition_by] if partition_by else [])
+        folder = f"{self.path}/{BATCH}={batch or uuid.uuid4()}"
+        _, written = _write(rows, folder, [partition_by] if partition_by else [])
         if after != before:
             self._save(after)
         return written

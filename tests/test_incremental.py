@@ -189,7 +189,8 @@ def test_silver_and_history_agree_on_the_newest_row_however_files_are_loaded(lak
 
 def test_a_history_merge_writes_only_the_months_in_which_a_version_changes(spark, lake):
     def merged(lines: str) -> Table:
-        return merge.merge_into_history(lake, "sellers", bronze(spark, "sellers", f"seller_id,seller_state,loaded{lines}"))
+        rows = bronze(spark, "sellers", f"seller_id,seller_state,loaded{lines}")
+        return merge.merge_into_history(lake, "sellers", rows)
 
     table = merged("".join(f"\ns{number},AA,2024-0{1 + number % 6}-01" for number in range(600)))
     first_files = stored_files(table.path)

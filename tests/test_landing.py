@@ -110,7 +110,8 @@ def test_ordinary_files_are_parsed_without_python(spark, tmp_path, is_declared_p
 
 
 def test_a_preview_opens_only_the_files_that_it_needs(spark, tmp_path):
-    land(tmp_path, {f"notes/{number:02}.csv": f"x\n{number}\n" for number in range(20)} | {"notes/z.csv.gz": "not gzip"})
+    land(tmp_path, {f"notes/{number:02}.csv": f"x\n{number}\n" for number in range(20)})
+    land(tmp_path, {"notes/z.csv.gz": "not gzip"})
     steps = landing.read_in_steps(spark, str(tmp_path), Dataset("notes", "notes*"))
     assert preview(spark, {"notes": steps}).count() == 5
 
