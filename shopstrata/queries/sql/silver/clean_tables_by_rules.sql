@@ -16,7 +16,7 @@ WITH records AS (
             ELSE 'string'
         END AS data_type
     FROM information_schema.columns
-    WHERE starts_with(table_name, 'raw_') AND table_name NOT IN ('raw_orders', 'raw_products')
+    WHERE starts_with(table_name, 'raw_') AND table_name NOT IN ('raw_orders', 'raw_products', 'raw_stock_receipts')
         AND NOT starts_with(column_name, '_')
 ), cells AS (
     SELECT layout.*, record, record ->> column_name AS cell
