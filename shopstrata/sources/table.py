@@ -6,6 +6,7 @@ spare ones, and then one small write of the description makes them current. So a
 ones, a write that fails changes nothing, and each row is written once even if it was computed from the table itself.
 """
 
+import re
 import uuid
 from dataclasses import dataclass, field, replace
 
@@ -18,6 +19,7 @@ from shopstrata.operators.joins import union_all
 from shopstrata.session import local_frame
 from shopstrata.sources import files
 from shopstrata.sources.partitions import Partitions, in_partitions
+from shopstrata.sources.scans import literal_path
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -161,11 +163,10 @@ class Table:
     def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> int:
         """Replace all rows and count them. New columns are accepted; stored ones that ``rows`` lacks stay as nulls."""
         before = self.describe()
-        if before == Description():
-            if files.has_entries(self.spark, self.path):
-                raise FileExistsError(f"{self.path} holds files that are not a table; refusing to overwrite them.")
-            # This claims the folder, so that a first write which fails can be repeated.
-            self._save(Description(current=[]))
+        # A first write that failed leaves nothing but the folder of its layout.
+        found = [] if before.schema else files.matching_names(self.spark, f"{literal_path(self.path)}/*")
+        if not all(re.fullmatch(r"whole|by_\w+", name) for name in found):
+            raise FileExistsError(f"{self.path} holds files that are not a table; refusing to overwrite them.")
         present = {name.lower() for name in rows.columns} | TECHNICAL
         if lacking := [old for old in before.schema if old.name.lower() not in present]:
             rows = rows.withColumns({old.name: F.lit(None).cast(old.dataType) for old in lacking})
