@@ -16,11 +16,12 @@ GOLD_AT = "_gold_timestamp"
 
 # Columns that only say in which folder of a table a row is stored.
 BATCH = "_batch"
+DAY = "_day"
 MONTH = "_month"
 COPY = "_copy"
 
 LINEAGE = (INGESTED_AT, SOURCE_FILE, LANDED_AT, RUN_ID)
-BOOKKEEPING = (MERGE_ID, MERGE_ACTION, SILVER_AT, GOLD_AT, BATCH, MONTH, COPY)
+BOOKKEEPING = (MERGE_ID, MERGE_ACTION, SILVER_AT, GOLD_AT, BATCH, DAY, MONTH, COPY)
 TECHNICAL = frozenset({*LINEAGE, *BOOKKEEPING, RECORD_HASH, MALFORMED})
 
 

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT, MERGE_ACTION, MERGE_ID, MONTH, stamp_layer
+from shopstrata.columns import DAY, INGESTED_AT, MERGE_ACTION, MERGE_ID, MONTH, stamp_layer
 from shopstrata.functions.measures import month_of
 from shopstrata.operators.changes import change_feed
 from shopstrata.operators.dedup import load_time, merge_newest, newest_per_key
@@ -20,7 +20,7 @@ from shopstrata.plans.cleaning import RULES, convert
 from shopstrata.scratch import materialize
 from shopstrata.sources import files
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.partitions import distinct_partitions, filed_by_month, in_partitions
+from shopstrata.sources.partitions import distinct_partitions, filed_by_day, filed_by_month, in_partitions
 from shopstrata.sources.table import Table
 
 # The columns whose change starts a new version in each type 2 history.
@@ -40,29 +40,29 @@ TRACKED_COLUMNS = {
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], merge_id: str) -> None:
     """Merge typed bronze ``rows`` into a silver table, so that it holds the newest row of each key.
 
-    The table is kept by month of ingestion. A scan of its key columns finds the months that hold a key of
+    The table is kept by day of ingestion. A scan of its key columns finds the days that hold a key of
     the batch, and only these are rewritten; as corrections mostly concern recent rows, they are few.
     Each key of the batch gets ``_merge_id``, and in ``_merge_action`` what this merge did to it.
     """
     batch, this_merge = stamp_layer(rows, "silver"), {MERGE_ID: F.lit(merge_id)}
     if not table.exists():
         first = newest_per_key(batch, keys).withColumns({MERGE_ACTION: F.lit("inserted"), **this_merge})
-        table.overwrite(filed_by_month(first, INGESTED_AT), MONTH)
+        table.overwrite(filed_by_day(first, INGESTED_AT), DAY)
         return
 
     stored, batch_keys = table.read(), rows.select(*keys).distinct()
-    months = None
-    if table.is_stored_by(MONTH):
-        held_in = join_null_safe(stored, batch_keys, keys, "semi").select(MONTH)
-        months = distinct_partitions(held_in.union(rows.select(month_of(INGESTED_AT))), F.col(MONTH))
-        stored = stored.where(in_partitions(MONTH, months))
+    days = None
+    if table.is_stored_by(DAY):
+        held_in = join_null_safe(stored, batch_keys, keys, "semi").select(DAY)
+        days = distinct_partitions(held_in.union(rows.select(F.to_date(INGESTED_AT))), F.col(DAY))
+        stored = stored.where(in_partitions(DAY, days))
     contested, untouched = (join_null_safe(stored, batch_keys, keys, how) for how in ("semi", "anti"))
     merged = merge_newest(contested, batch, keys).withColumns(this_merge)
-    if months is None:
-        # The first merge into a table files it by month, and later rebuilds keep it that way.
-        table.overwrite(filed_by_month(union_all([untouched, merged]), INGESTED_AT), MONTH)
+    if days is None:
+        # The first merge into a table files it by day, and later rebuilds keep it that way.
+        table.overwrite(filed_by_day(union_all([untouched, merged]), INGESTED_AT), DAY)
     else:
-        table.overwrite_partitions(union_all([untouched, filed_by_month(merged, INGESTED_AT)]), MONTH, months)
+        table.overwrite_partitions(union_all([untouched, filed_by_day(merged, INGESTED_AT)]), DAY, days)
 
 
 def capture_changes(lake: Lakehouse, name: str, since: datetime) -> Table:

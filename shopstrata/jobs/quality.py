@@ -70,7 +70,7 @@ def rebuild_valid_items(lake: Lakehouse, name: str, rule: CleaningRule) -> int:
 def _record_run(table: Table, results: DataFrame) -> DataFrame:
     run_id = str(uuid.uuid4())
     table.append(results.withColumns({"checked_at": F.current_timestamp(), RUN_ID: F.lit(run_id)}), run_id)
-    return table.read_batch(run_id)
+    return table.read_batches([run_id])
 
 
 def _split(judged: DataFrame, reason: str, accepted: Table, rejected: Table) -> Table:

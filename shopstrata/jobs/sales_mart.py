@@ -30,11 +30,12 @@ def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table
         versions = {name: rows.where(F.col(INGESTED_AT) < before) for name, rows in versions.items()}
 
     read_through = files.last_written(lake.spark, progress_path)
+    latest = _latest_loads(versions)
     if read_through is None or not mart.is_stored_by("sale_date"):
         mart.overwrite(_by_date(restatement.sales_mart(versions)), "sale_date")
-    elif dates := restatement.affected_dates(versions, read_through):
+    elif latest != read_through and (dates := restatement.affected_dates(versions, read_through)):
         mart.overwrite_partitions(_by_date(restatement.sales_mart(versions, dates)), "sale_date", dates)
-    files.write_json(lake.spark, progress_path, _latest_loads(versions))
+    files.write_json(lake.spark, progress_path, latest)
     return mart
 
 

@@ -4,14 +4,14 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
-from shopstrata.columns import INGESTED_AT, MONTH, stamp_layer
+from shopstrata.columns import DAY, INGESTED_AT, stamp_layer
 from shopstrata.operators.casting import unreadable_values
 from shopstrata.plans.cleaning import RULES, CleaningRule, clean, with_rule_columns
 from shopstrata.plans.normalization import normalize_customer_addresses, normalize_item_formats
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.audit import FAILED, SUCCESS
 from shopstrata.sources.lakehouse import Lakehouse
-from shopstrata.sources.partitions import filed_by_month
+from shopstrata.sources.partitions import filed_by_day
 
 STRICT_REPORT_SCHEMA = (
     "table_name string, column_name string, target_type string,"
@@ -72,10 +72,10 @@ def build_normalized(lake: Lakehouse) -> None:
 
 
 def store_silver(lake: Lakehouse, name: str, cleaned: DataFrame) -> int:
-    """Overwrite a silver table and count its rows. One that merges have filed by month stays that way."""
+    """Overwrite a silver table and count its rows. One that merges have filed by day stays that way."""
     table, rows = lake.silver(name), stamp_layer(cleaned, "silver")
-    if table.is_stored_by(MONTH):
-        return table.overwrite(filed_by_month(rows, INGESTED_AT), MONTH)
+    if table.is_stored_by(DAY):
+        return table.overwrite(filed_by_day(rows, INGESTED_AT), DAY)
     return table.overwrite(rows)
 
 

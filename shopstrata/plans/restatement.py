@@ -16,6 +16,7 @@ from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.cleaning import RULES
 from shopstrata.plans.details import delivered_only
 from shopstrata.plans.marts import mart_sales_performance
+from shopstrata.scratch import materialize
 from shopstrata.sources.partitions import Partitions, distinct_partitions, in_partitions
 
 
@@ -45,14 +46,29 @@ def affected_dates(versions: Mapping[str, DataFrame], read_through: Mapping[str,
     return distinct_partitions(lookup(delivered_only(orders), touched, "order_id", "semi"), sale_date())
 
 
+def versions_behind(versions: Mapping[str, DataFrame], dates: Partitions) -> dict[str, DataFrame]:
+    """All versions of the orders that were ever sales on ``dates``, and of their items, customers and products.
+
+    Those orders and items are set aside once, so that no later step goes back to their whole tables.
+    """
+
+    def named_by(rows: DataFrame, name: str, key: str) -> DataFrame:
+        return lookup(versions[name], rows.select(key).distinct(), key, "semi")
+
+    orders = materialize(named_by(delivered_only(versions["orders"]).where(_sold_on(dates)), "orders", "order_id"))
+    items = materialize(named_by(orders, "order_items", "order_id"))
+    customers, products = named_by(orders, "customers", "customer_id"), named_by(items, "products", "product_id")
+    return {"orders": orders, "order_items": items, "customers": customers, "products": products}
+
+
 def sales_mart(versions: Mapping[str, DataFrame], dates: Partitions | None = None) -> DataFrame:
     """The rows of ``mart_sales_performance`` on ``dates``, or on all. Other dates' sales are not even cleaned."""
-    versions = dict(versions)
-    is_due = F.lit(True)
+    needed = versions if dates is None else versions_behind(versions, dates)
+    current = {name: newest_per_key(rows, RULES[name].keys) for name, rows in needed.items()}
     if dates is not None:
-        is_due = in_partitions(f"date({PURCHASED_AT})", dates)
-        order_ids = delivered_only(versions["orders"]).where(is_due).select("order_id").distinct()
-        for name in ("orders", "order_items"):
-            versions[name] = lookup(versions[name], order_ids, "order_id", "semi")
-    current = {name: newest_per_key(rows, RULES[name].keys) for name, rows in versions.items()}
-    return mart_sales_performance(**{**current, "orders": current["orders"].where(is_due)})
+        current["orders"] = current["orders"].where(_sold_on(dates))
+    return mart_sales_performance(**current)
+
+
+def _sold_on(dates: Partitions) -> Column:
+    return in_partitions(f"date({PURCHASED_AT})", dates)

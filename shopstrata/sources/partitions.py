@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import MONTH
+from shopstrata.columns import DAY, MONTH
 from shopstrata.functions.measures import month_of
 from shopstrata.session import parallelism
 
@@ -34,6 +34,11 @@ def filed_by_month(rows: DataFrame, moment: str) -> DataFrame:
     return rows.withColumn(MONTH, month_of(moment)).hint("rebalance", MONTH)
 
 
+def filed_by_day(rows: DataFrame, moment: str) -> DataFrame:
+    """Like :func:`filed_by_month`, with the partition column ``_day``."""
+    return rows.withColumn(DAY, F.to_date(moment)).hint("rebalance", DAY)
+
+
 def filed_by_date(mart: DataFrame) -> DataFrame:
     """Arrange the sales mart for one file per date. However much sold, a date has one row per category and state."""
     return mart.repartition(parallelism(mart.sparkSession), "sale_date")

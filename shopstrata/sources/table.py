@@ -8,6 +8,7 @@ ones, a write that fails changes nothing, and each row is written once even if i
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -93,11 +94,10 @@ class Table:
             return list(filter(None, [description.adopted_path, self.path]))
         return [f"{self.path}/{description.layout}/{folder}" for folder in description.current]
 
-    def read(self, without_batch: str | None = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """All rows. Those written before a column was added are null in it.
 
-        The frame outlasts one replacement of its rows, but not two. A stream that reads its own output names its
-        current batch, to see only the batches before it.
+        The frame outlasts one replacement of its rows, but not two.
         """
         description = self._ready()
         reader, root = self.spark.read.schema(description.schema), f"{self.path}/{description.layout}"
@@ -105,16 +105,16 @@ class Table:
         if description.current:
             parts.append(reader.option("basePath", root).parquet(*[f"{root}/{name}" for name in description.current]))
         elif description.current is None and files.has_entries(self.spark, self.path):
-            stored = reader.parquet(self.path)
-            if without_batch and BATCH in stored.columns:
-                stored = stored.where(F.col(BATCH).cast("string") != without_batch)
-            parts.append(stored)
+            parts.append(reader.parquet(self.path))
         parts = parts or [local_frame(self.spark, [], description.schema.toNullable())]
         return union_all(part.selectExpr(*map(quoted, description.schema.names)) for part in parts)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were appended under the name ``batch``."""
-        return self.spark.read.schema(self._ready().schema).parquet(f"{self.path}/{BATCH}={batch}")
+    def read_batches(self, batches: Sequence[str]) -> DataFrame:
+        """The rows that were appended under these names. No other folder is listed."""
+        schema = self._ready().schema
+        if not batches:
+            return local_frame(self.spark, [], schema.toNullable())
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{BATCH}={batch}" for batch in batches])
 
     def stream(self, bytes_per_batch: int | None = BYTES_PER_BATCH) -> DataFrame:
         """The rows of an append-only table as a stream, adopted rows included. None takes all new rows at once."""

@@ -6,13 +6,14 @@ a ledger, from which the mart is summed. Both appends are named after the batch,
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import MONTH, stamp_layer
 from shopstrata.jobs.gold import publish
-from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.joins import union_all
 from shopstrata.operators.ledger import before_and_after
 from shopstrata.plans import live_marts, reviews
 from shopstrata.plans.cleaning import RULES, versions_of
@@ -20,38 +21,23 @@ from shopstrata.session import concurrently
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.partitions import filed_by_month, in_partitions
 from shopstrata.sources.table import Table
-from shopstrata.streaming.batches import drain_available, drain_first_sightings
+from shopstrata.streaming.batches import drain_first_sightings
+from shopstrata.streaming.recall import KeyedBatch, drain_by_key
 
 
 def stream_payment_mart(lake: Lakehouse) -> Table:
     """Keep the gold table ``live_payment_behavior`` equal to the payment mart, from streams of orders and payments."""
-    name = "live_payment_behavior"
-    ledger = lake.silver(f"{name}_ledger")
-
-    def update(signed: Mapping[str, DataFrame], batch: str) -> None:
-        ledger.append(live_marts.payment_entries(**signed), batch)
-        publish(lake, name, live_marts.payment_mart(ledger.read()))
-
-    _follow_orders(lake, name, live_marts.PAYMENT_INPUTS, update)
-    return lake.gold(name)
+    inputs = live_marts.PAYMENT_INPUTS
+    return _follow_orders(lake, "live_payment_behavior", inputs, live_marts.payment_entries, live_marts.payment_mart)
 
 
 def stream_seller_mart(lake: Lakehouse) -> Table:
     """Keep the gold table ``live_seller_performance`` equal to the seller mart, from streams of orders and items.
 
-    Ledger and mart are kept by month. A batch rewrites only the months in which a figure changed, with the
-    silver sellers as they are then.
+    A month that is rewritten takes the silver sellers as they are then.
     """
-    name = "live_seller_performance"
-    ledger, mart, sellers = lake.silver(f"{name}_ledger"), lake.gold(name), lake.silver("sellers").read()
-
-    def update(signed: Mapping[str, DataFrame], batch: str) -> None:
-        months = ledger.append(filed_by_month(live_marts.seller_entries(**signed), "sale_date"), batch, MONTH)
-        current = live_marts.seller_mart(ledger.read().where(in_partitions(MONTH, months)), sellers)
-        mart.overwrite_partitions(filed_by_month(stamp_layer(current, "gold"), "sale_date"), MONTH, months)
-
-    _follow_orders(lake, name, live_marts.SELLER_INPUTS, update)
-    return mart
+    summary = partial(live_marts.seller_mart, sellers=lake.silver("sellers").read())
+    return _follow_orders(lake, "live_seller_performance", live_marts.SELLER_INPUTS, live_marts.seller_entries, summary)
 
 
 def stream_review_windows(lake: Lakehouse) -> Table:
@@ -74,28 +60,29 @@ def _follow_orders(
     lake: Lakehouse,
     job: str,
     inputs: Mapping[str, Sequence[str]],
-    update: Callable[[Mapping[str, DataFrame], str], None],
-) -> None:
-    """Stream datasets that have an ``order_id``, and give ``update`` the signed rows of each batch's orders.
+    entries: Callable[..., DataFrame],
+    summary: Callable[[DataFrame], DataFrame],
+) -> Table:
+    """Stream datasets that have an ``order_id`` into a ledger of ``entries``, and its ``summary`` into gold.
 
     The datasets share one checkpoint. An item or payment waits among the stored versions until its order comes.
+    Ledger and mart are kept by month, and a batch sums and rewrites only the months in which a figure changed.
     """
-    versions = {name: lake.silver(f"{job}_{name}") for name in inputs}
-
-    def handle(rows: DataFrame, batch: str) -> None:
-        def store(name: str) -> tuple[str, DataFrame]:
-            versions[name].append(rows.where(F.isnotnull(name)).select(f"{name}.*"), batch)
-            return name, versions[name].read_batch(batch)
-
-        arrived, signed = dict(concurrently(lake.spark, store, inputs)), {}
-        touched = union_all(side.select("order_id") for side in arrived.values()).distinct()
-        for name, table in versions.items():
-            earlier = lookup(table.read(without_batch=batch), touched, "order_id", "semi")
-            signed[name] = before_and_after(earlier, arrived[name], RULES[name].keys)
-        update(signed, batch)
-
-    streams = [
-        versions_of(lake.bronze(name).stream(), RULES[name], used).select(F.struct("*").alias(name))
-        for name, used in inputs.items()
-    ]
-    drain_available(union_all(streams), lake.checkpoint(job), handle)
+    versions, ledger, mart = lake.silver(f"{job}_versions"), lake.silver(f"{job}_ledger"), lake.gold(job)
+
+    def dataset(rows: DataFrame, name: str) -> DataFrame:
+        return rows.where(F.isnotnull(name)).select("order_id", f"{name}.*")
+
+    def handle(batch: KeyedBatch) -> None:
+        sides = batch.earlier(versions), batch.rows
+        signed = {name: before_and_after(*[dataset(rows, name) for rows in sides], RULES[name].keys) for name in inputs}
+        months = ledger.append(filed_by_month(entries(**signed), "sale_date"), batch.name, MONTH)
+        current = stamp_layer(summary(ledger.read().where(in_partitions(MONTH, months))), "gold")
+        mart.overwrite_partitions(filed_by_month(current, "sale_date"), MONTH, months)
+
+    def stream(name: str) -> DataFrame:
+        rows = versions_of(lake.bronze(name).stream(), RULES[name], inputs[name])
+        return rows.select("order_id", F.struct("*").dropFields("order_id").alias(name))
+
+    drain_by_key(union_all(map(stream, inputs)), "order_id", versions, lake.checkpoint(job), handle)
+    return mart

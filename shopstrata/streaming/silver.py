@@ -1,13 +1,12 @@
 """Streams from bronze that keep silver tables current."""
 
-from pyspark.sql import DataFrame
-
 from shopstrata.jobs.merge import merge_into_history, upsert
 from shopstrata.plans.cleaning import RULES, CleaningRule, convert, versions_of
 from shopstrata.plans.order_status import status_changes
 from shopstrata.sources.lakehouse import Lakehouse
 from shopstrata.sources.table import Table
 from shopstrata.streaming.batches import drain_available, drain_first_sightings
+from shopstrata.streaming.recall import KeyedBatch, drain_by_key
 
 
 def stream_into_silver(lake: Lakehouse, name: str, rule: CleaningRule | None = None) -> Table:
@@ -39,15 +38,14 @@ def stream_new_points(lake: Lakehouse) -> Table:
 def stream_status_changes(lake: Lakehouse) -> Table:
     """Append an event to the silver table ``order_status_changes`` whenever a load shows a new status.
 
-    The events themselves are the stream's memory: an order's last event holds its status and its count.
+    An order's last event holds its status and its count, and is looked for only in the batches that had the order.
     """
-    table = lake.silver("order_status_changes")
+    table, loads = lake.silver("order_status_changes"), lake.silver("order_status_loads")
 
-    def append_events(rows: DataFrame, batch: str) -> None:
-        earlier = table.read(without_batch=batch) if table.exists() else None
-        table.append(status_changes(rows, earlier), batch)
+    def append_events(batch: KeyedBatch) -> None:
+        table.append(status_changes(batch.rows, batch.earlier(table) if batch.related else None), batch.name)
 
     # Events depend on the order of loads, so a batch must not end in the middle of what has arrived.
     statuses = versions_of(lake.bronze("orders").stream(bytes_per_batch=None), RULES["orders"], ["order_status"])
-    drain_available(statuses, lake.checkpoint("order_status_changes"), append_events)
+    drain_by_key(statuses, "order_id", loads, lake.checkpoint("order_status_changes"), append_events)
     return table

@@ -13,6 +13,7 @@ from shopstrata.jobs.gold import GOLD_TABLES
 from shopstrata.jobs.sales_mart import refresh_sales_mart
 from shopstrata.jobs.silver import build_silver
 from shopstrata.operators.changes import apply_changes, change_feed
+from shopstrata.plans import restatement
 from shopstrata.plans.cleaning import RULES, clean, convert
 from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
 from shopstrata.queries.snapshot import Snapshot, ingested_before, stored_rows
@@ -46,10 +47,10 @@ def upsert_sellers(table: Table, text: str, merge_id: str) -> None:
     merge.upsert(table, rows, ["seller_id"], merge_id)
 
 
-def test_an_upsert_tells_what_it_did_and_rewrites_only_the_months_concerned(lake):
+def test_an_upsert_tells_what_it_did_and_rewrites_only_the_days_concerned(lake):
     table = lake.silver("sellers")
     upsert_sellers(table, "idle,AA,2024-01-05\nmoved,AA,2024-02-05\nsame,AA,2024-02-05\n,AA,2024-02-05", "first")
-    january = {name for name in stored_files(table.path) if "2024-01-01" in name}
+    january = {name for name in stored_files(table.path) if "2024-01-05" in name}
     upsert_sellers(table, "moved,,2024-03-05\nsame,AA,2024-03-05\n,stale,2024-02-01\nnew,BB,2024-03-05", "second")
     expected = [
         ("idle", "AA", "first", "inserted"),
@@ -62,6 +63,15 @@ def test_an_upsert_tells_what_it_did_and_rewrites_only_the_months_concerned(lake
     assert january and january < stored_files(table.path)
 
 
+def test_one_correction_rewrites_one_load_and_not_the_rest_of_its_month(spark, lake):
+    table = lake.silver("sellers")
+    upsert_sellers(table, "\n".join(f"s{number},AA,2024-01-{1 + number % 30:02}" for number in range(3000)), "first")
+    first_files = stored_files(table.path)
+    upsert_sellers(table, "s7,BB,2024-01-31", "second")
+    written = spark.read.parquet(*[f"{table.path}/{name}" for name in stored_files(table.path) - first_files])
+    assert (written.count(), table.read().count()) == (100, 3000)
+
+
 def test_upserts_equal_a_rebuild_in_any_order_and_after_a_stop(lake, odd):
     rule, table = RULES["order_items"], lake.silver("order_items")
     items = convert(odd.raw("order_items"), rule)
@@ -153,6 +163,13 @@ def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset
     assert folders == {f"sale_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in rewritten}
 
 
+def test_restating_a_date_cleans_only_the_rows_behind_its_sales(spark):
+    versions = {name: convert(bronze(spark, name, text), RULES[name]) for name, text in THREE_SALES.items()}
+    behind = restatement.versions_behind(versions, ["2024-03-02"])
+    found = {name: rows_of(rows.select(RULES[name].keys[0])) for name, rows in behind.items()}
+    assert found == {"orders": [("o2",)], "order_items": [("o2",)], "customers": [("c2",)], "products": [("p2",)]}
+
+
 def test_the_sales_mart_is_left_alone_when_nothing_is_new(spark, lake):
     for name, text in THREE_SALES.items():
         lake.bronze(name).append(bronze(spark, name, text))
@@ -169,7 +186,7 @@ def test_a_rebuild_keeps_the_layout_that_incremental_jobs_need(spark, lake):
     refresh_sales_mart(lake)
     build_silver(lake, THREE_SALES)
     assert GOLD_TABLES["mart_sales_performance"].build(lake).is_stored_by("sale_date")
-    assert lake.silver("customers").is_stored_by("_month")
+    assert lake.silver("customers").is_stored_by("_day")
 
 
 @pytest.mark.parametrize("files_per_batch", [1, 10_000])

@@ -1,6 +1,7 @@
 """Each stream must end with its batch result, however its rows are cut into batches and wherever it is stopped."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from shopstrata.queries import sql
 from shopstrata.queries.snapshot import Snapshot, stored_rows
 from shopstrata.sources.table import Table
 from shopstrata.streaming import marts, silver
+from shopstrata.streaming.recall import drain_by_key
 from shopstrata.streaming.replay import consecutive_parts
 from tests.snapshots import write_odd_snapshot
 from tests.stops import stopped_after
@@ -18,7 +20,7 @@ from tests.support import assert_matches_sql, assert_rows, bronze, duckdb_over,
 IN_ANY_ORDER = [
     ("stream_clean_orders", partial(silver.stream_into_silver, name="orders"), ["orders"], "overwrite_partitions"),
     ("stream_new_geolocation_points", silver.stream_new_points, ["geolocation"], "append"),
-    ("stream_payment_mart", marts.stream_payment_mart, ["orders", "order_payments"], "overwrite"),
+    ("stream_payment_mart", marts.stream_payment_mart, ["orders", "order_payments"], "overwrite_partitions"),
     ("stream_seller_mart", marts.stream_seller_mart, ["orders", "order_items"], "overwrite_partitions"),
     ("stream_review_windows", marts.stream_review_windows, ["order_reviews"], "append"),
     ("stream_customer_history", partial(silver.stream_into_history, name="customers"), ["customers"], "_save"),
@@ -70,3 +72,50 @@ def test_an_item_waits_for_its_order_and_goes_when_the_order_is_canceled(spark,
     assert_rows(marts.stream_seller_mart(lake).read().select("items_dispatched", "total_revenue"), [(1, 5.0)])
     lake.bronze("orders").append(bronze(spark, "orders", orders + "o1,canceled,2024-03-01", "2024-03-10"))
     assert marts.stream_seller_mart(lake).read().isEmpty()
+
+
+def test_a_batch_reads_only_the_earlier_batches_that_hold_its_keys(spark, lake):
+    log, seen = lake.silver("log"), []
+
+    def note(batch) -> None:
+        seen.append((batch.rows.count(), log.read_batches(batch.related).count(), batch.earlier(log).count()))
+
+    for ids in ([f"idle{number}" for number in range(1000)], ["a", "a", "b", ""], [""], ["a", "new", ""], ["a"]):
+        lake.bronze("orders").append(bronze(spark, "orders", "order_id,customer_id\n" + ",c\n".join([*ids, ""])))
+        drain_by_key(lake.bronze("orders").stream(), "order_id", log, lake.checkpoint("log"), note)
+    assert seen == [(1000, 0, 0), (3, 0, 0), (0, 0, 0), (2, 3, 2), (1, 5, 3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "expected"),
+    [
+        (marts.stream_payment_mart, "string(sale_date)", ["2024-03-02"]),
+        (marts.stream_seller_mart, "string(sale_date)", ["2024-03-02"]),
+        (silver.stream_status_changes, "old_status", [None, None, "shipped"]),
+    ],
+)
+def test_a_correction_needs_no_file_of_an_unrelated_batch(spark, lake, job, column, expected):
+    def load(order: str, day: str) -> Table:
+        text = f"order_id,order_status,order_purchase_timestamp\n{order}"
+        lake.bronze("orders").append(bronze(spark, "orders", text, day))
+        return job(lake)
+
+    lines = {"order_items": "order_id,order_item_id,seller_id\no1,1,s1", "order_payments": "order_id\no1"}
+    for name in lines:
+        lake.bronze(name).append(bronze(spark, name, "order_id"))
+    lake.silver("sellers").overwrite(bronze(spark, "sellers", "seller_id\ns1"))
+    layer = Path(lake.silver("sellers").path).parent
+    sellers = stored_files(str(layer))
+    load("idle,created,2024-01-01", "2024-01-02")
+    unrelated = {layer / name: (layer / name).read_bytes() for name in stored_files(str(layer)) - sellers}
+    for file, content in unrelated.items():
+        # Damage made up for the test: reading one of these files would fail the stream.
+        file.write_bytes(bytes(len(content)))
+    for name, text in lines.items():
+        lake.bronze(name).append(bronze(spark, name, text))
+    load("o1,shipped,2024-03-01", "2024-03-05")
+    table = load("o1,delivered,2024-03-02", "2024-03-09")
+    for file, content in unrelated.items():
+        file.write_bytes(content)
+    assert unrelated
+    assert_rows(table.read().selectExpr(column), [(value,) for value in expected])

@@ -51,8 +51,9 @@ def test_appending_a_batch_again_replaces_it(spark, lake):
     for value, batch in (1, "first"), (2, "second"), (3, "second"):
         table.append(spark.sql(f"SELECT {value} AS id"), batch)
     assert_rows(table.read(), [(1,), (3,)])
-    assert_rows(table.read(without_batch="second"), [(1,)])
-    assert_rows(table.read_batch("second"), [(3,)])
+    assert_rows(table.read_batches(["first"]), [(1,)])
+    assert_rows(table.read_batches(["second"]), [(3,)])
+    assert_rows(table.read_batches([]), [])
     with pytest.raises(TypeError, match="id is int"):
         table.append(spark.sql("SELECT 'x' AS id"))
 
