@@ -20,25 +20,54 @@ from shopstrata.sources.table import Table
 def refresh_sales_mart(lake: Lakehouse, before: datetime | None = None) -> Table:
     """Update ``mart_sales_performance`` from bronze, rewriting only the sale dates that new rows can affect.
 
-    The first run builds the whole mart, stored by sale date. ``before`` leaves later loads for a later run.
-    How far each input was read is noted only after the mart is written, so a run that stops is just repeated.
+    The first run files all current orders and items by sale date, and builds the whole mart from them. Later runs
+    take only the new orders and items from bronze. ``before`` leaves later loads for a later run.
+
+    The dates that are due are noted before anything is written, and how far bronze was read only at the end. So a
+    run that stops is just repeated, even if newer rows have undone its changes by then.
     """
-    mart = lake.gold("mart_sales_performance")
-    progress_path = f"{lake.checkpoint('mart_sales_performance')}/read_through.json"
+    mart, lines = lake.gold("mart_sales_performance"), filed_lines(lake)
+    progress_path = f"{lake.checkpoint('mart_sales_performance')}/progress.json"
     versions = {name: versions_of(lake.bronze(name).read(), RULES[name], used) for name, used in SALES_INPUTS.items()}
     if before:
         versions = {name: rows.where(F.col(INGESTED_AT) < before) for name, rows in versions.items()}
 
-    read_through = files.last_written(lake.spark, progress_path)
-    latest = _latest_loads(versions)
-    if read_through is None or not mart.is_stored_by("sale_date"):
-        mart.overwrite(_by_date(restatement.sales_mart(versions)), "sale_date")
-    elif latest != read_through and (dates := restatement.affected_dates(versions, read_through)):
-        mart.overwrite_partitions(_by_date(restatement.sales_mart(versions, dates)), "sale_date", dates)
-    files.write_json(lake.spark, progress_path, latest)
+    progress = files.last_written(lake.spark, progress_path)
+    if progress is None or not mart.is_stored_by("sale_date"):
+        latest = _latest_loads(versions)
+        lines.overwrite(_arranged(restatement.current_lines(versions)), "sale_date")
+        mart.overwrite(_by_date(restatement.sales_mart(lines.read(), versions, lines.partitions())), "sale_date")
+        files.write_json(lake.spark, progress_path, {"read_through": latest, "due": []})
+        return mart
+
+    read_through, due, stored = progress["read_through"], set(progress["due"]), lines.read()
+    is_new = {name: restatement.ingested_after(read_through.get(name)) for name in versions}
+    new = {name: rows.where(is_new[name]) for name, rows in versions.items()}
+    latest = _latest_loads(new)
+    refiled = restatement.refiled_dates(stored, new) if latest.keys() & restatement.FILED else {}
+    due.update(date for date, has_sale in refiled.items() if has_sale)
+    for name in latest.keys() & restatement.DIMENSIONS:
+        due.update(restatement.regrouped_dates(stored, name, versions[name], is_new[name]))
+    files.write_json(lake.spark, progress_path, {"read_through": read_through, "due": list(due)})
+
+    if refiled:
+        lines.overwrite_partitions(_arranged(restatement.merged_lines(stored, new, refiled)), "sale_date", refiled)
+    if due:
+        mart.overwrite_partitions(_by_date(restatement.sales_mart(lines.read(), versions, due)), "sale_date", due)
+    files.write_json(lake.spark, progress_path, {"read_through": read_through | latest, "due": []})
     return mart
 
 
+def filed_lines(lake: Lakehouse) -> Table:
+    """The job's own table of current orders and items by sale date. It lies beside the note of its progress."""
+    return Table(lake.spark, f"{lake.checkpoint('mart_sales_performance')}/lines")
+
+
+def _arranged(lines: DataFrame) -> DataFrame:
+    """A quiet date gets one file, and a busy one is still spread over many tasks."""
+    return lines.hint("rebalance", "sale_date")
+
+
 def _by_date(mart: DataFrame) -> DataFrame:
     return filed_by_date(stamp_layer(mart, "gold"))
 

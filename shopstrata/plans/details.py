@@ -6,7 +6,7 @@ another table's. No side is broadcast by force, since customers, products and se
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.functions.measures import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, SHIPPED_AT
@@ -25,9 +25,14 @@ ITEM_COLUMNS = [
 PAYMENT_COLUMNS = ["order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"]
 
 
+def is_delivered() -> Column:
+    """Whether an order's status is exactly ``delivered``; other spellings are not taken for it."""
+    return F.col("order_status") == "delivered"
+
+
 def delivered_only(orders: DataFrame) -> DataFrame:
-    """The orders whose status is exactly ``delivered``; other spellings are not taken for it."""
-    return orders.where(F.col("order_status") == "delivered")
+    """The orders that count as sales."""
+    return orders.where(is_delivered())
 
 
 def order_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -1,7 +1,10 @@
-"""Which dates of the sales mart new rows can change, and those dates computed again.
+"""Order lines filed by sale date, which dates of the sales mart new rows can change, and those dates computed again.
 
-Both work from ``versions``: the typed bronze rows of orders, items, products and customers, not only the current
-ones. An order that left a date still points to it through its older version, so that date is found as well.
+``lines`` holds the current row of every order and of every item, told apart by ``dataset``, with the order's
+``sale_date`` and whether it ``is_sale``. Items whose order has not arrived wait under the null date. So a date is
+restated from its own folder, and a search for dates reads little more than ids.
+
+``versions`` are the typed bronze rows of orders, items, products and customers, and ``new`` those not yet merged.
 """
 
 from collections.abc import Mapping
@@ -9,66 +12,97 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstrata.columns import INGESTED_AT
-from shopstrata.functions.measures import PURCHASED_AT, sale_date
+from shopstrata.columns import INGESTED_AT, named
+from shopstrata.functions.measures import sale_date
 from shopstrata.operators.dedup import newest_per_key
 from shopstrata.operators.joins import lookup, union_all
 from shopstrata.plans.cleaning import RULES
-from shopstrata.plans.details import delivered_only
-from shopstrata.plans.marts import mart_sales_performance
-from shopstrata.scratch import materialize
+from shopstrata.plans.details import is_delivered
+from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
 from shopstrata.sources.partitions import Partitions, distinct_partitions, in_partitions
 
+# The datasets that the lines hold, and those that they only name.
+FILED = ("orders", "order_items")
+DIMENSIONS = ("customers", "products")
+
+
+def ingested_after(moment: int | None) -> Column:
+    """Whether a row came after ``moment``, in microseconds. Parquet's statistics let a scan skip the older loads."""
+    return F.lit(True) if moment is None else F.col(INGESTED_AT) > F.timestamp_micros(F.lit(moment))
+
+
+def current_lines(versions: Mapping[str, DataFrame]) -> DataFrame:
+    """The lines that these versions leave. Rows without an order id can never be part of a sale, and are left out."""
+    orders, items = (
+        newest_per_key(versions[name].dropna(subset="order_id"), RULES[name].keys).withColumn("dataset", F.lit(name))
+        for name in FILED
+    )
+    orders = _dated(orders)
+    return union_all([orders, lookup(items, orders.select("order_id", "sale_date", "is_sale"), "order_id", "left")])
+
+
+def refiled_dates(lines: DataFrame, new: Mapping[str, DataFrame]) -> dict[str | None, bool]:
+    """The dates whose lines new orders and items can change, and for each whether a delivered order is concerned."""
+    touched = _touched_orders(new)
+    stored = lookup(_part(lines, "orders"), touched, "order_id", "semi")
+    places = union_all([touched.join(stored, "order_id", "left"), _dated(new["orders"])])
+    dates = places.groupBy("sale_date").agg((F.count_if("is_sale") > 0).alias("has_sale"))
+    return dict(dates.selectExpr("string(sale_date)", "has_sale").collect())
 
-def affected_dates(versions: Mapping[str, DataFrame], read_through: Mapping[str, int]) -> Partitions:
-    """The sale dates that the rows ingested after ``read_through`` (microseconds, by table) can change."""
 
-    def is_new(name: str) -> Column:
-        if name not in read_through:
-            return F.lit(True)
-        return F.col(INGESTED_AT) > F.timestamp_micros(F.lit(read_through[name]))
+def merged_lines(lines: DataFrame, new: Mapping[str, DataFrame], dates: Partitions) -> DataFrame:
+    """The lines of the :func:`refiled_dates` with the new rows merged in. Only the orders concerned are compared."""
+    stored, touched = lines.where(in_partitions("sale_date", dates)), _touched_orders(new)
+    contested, untouched = (lookup(stored, touched, "order_id", how) for how in ("semi", "anti"))
 
-    def changed(name: str, key: str, attribute: str) -> DataFrame:
-        """A best seller touches every date, so being sent again is not enough: the attribute must differ."""
-        rows = lookup(versions[name], versions[name].where(is_new(name)).select(key).distinct(), key, "semi")
-        old_and_new = newest_per_key(rows.withColumn("_is_new", is_new(name)), [key, "_is_new"])
-        differs = F.expr(f"every(_is_new) OR min(struct({attribute})) != max(struct({attribute}))")
-        return old_and_new.groupBy(key).agg(differs.alias("differs")).where("differs").select(key)
+    def old_and_new(name: str) -> DataFrame:
+        return union_all([new[name], _part(contested, name)]).select(*map(named, new[name].columns))
 
-    orders, items = versions["orders"], versions["order_items"]
-    causes = [
-        orders.where(is_new("orders")),
-        items.where(is_new("order_items")),
-        lookup(orders, changed("customers", "customer_id", "customer_state"), "customer_id", "semi"),
-        lookup(items, changed("products", "product_id", "product_category_name"), "product_id", "semi"),
-    ]
-    touched = union_all(rows.select("order_id") for rows in causes).distinct()
-    return distinct_partitions(lookup(delivered_only(orders), touched, "order_id", "semi"), sale_date())
+    return union_all([untouched, current_lines({name: old_and_new(name) for name in FILED})])
 
 
-def versions_behind(versions: Mapping[str, DataFrame], dates: Partitions) -> dict[str, DataFrame]:
-    """All versions of the orders that were ever sales on ``dates``, and of their items, customers and products.
+def regrouped_dates(lines: DataFrame, dimension: str, rows: DataFrame, is_new: Column) -> Partitions:
+    """The dates with sales to a customer, or of a product, whose new bronze ``rows`` put it in another group.
 
-    Those orders and items are set aside once, so that no later step goes back to their whole tables.
+    A best seller touches every date, so being sent again is not enough: its state or category must differ.
     """
+    [key], [attribute] = RULES[dimension].keys, SALES_INPUTS[dimension]
+    resent = lookup(rows, rows.where(is_new).select(key).distinct(), key, "semi")
+    old_and_new = newest_per_key(resent.withColumn("_is_new", is_new), [key, "_is_new"])
+    differs = F.expr(f"every(_is_new) OR min(struct({attribute})) != max(struct({attribute}))")
+    changed = old_and_new.groupBy(key).agg(differs.alias("differs")).where("differs").select(key)
+    return distinct_partitions(lookup(lines.where("is_sale").dropna(subset=key), changed, key, "semi"), F.col("sale_date"))
+
+
+def rows_behind(lines: DataFrame, versions: Mapping[str, DataFrame], dates: Partitions) -> dict[str, DataFrame]:
+    """The orders and items that were sold on ``dates``, and the current customers and products that they name."""
+    orders, items = (_part(lines.where(in_partitions("sale_date", dates)).where("is_sale"), name) for name in FILED)
+
+    def named_by(rows: DataFrame, dimension: str) -> DataFrame:
+        keys = RULES[dimension].keys
+        return newest_per_key(lookup(versions[dimension], rows.select(*keys).distinct(), keys, "semi"), keys)
+
+    behind = {
+        "orders": orders,
+        "order_items": items,
+        "customers": named_by(orders, "customers"),
+        "products": named_by(items, "products"),
+    }
+    return {name: rows.select(*RULES[name].keys, *SALES_INPUTS[name]) for name, rows in behind.items()}
+
+
+def sales_mart(lines: DataFrame, versions: Mapping[str, DataFrame], dates: Partitions) -> DataFrame:
+    """The rows of ``mart_sales_performance`` on ``dates``. No other date's lines are read."""
+    return mart_sales_performance(**rows_behind(lines, versions, dates))
 
-    def named_by(rows: DataFrame, name: str, key: str) -> DataFrame:
-        return lookup(versions[name], rows.select(key).distinct(), key, "semi")
 
-    orders = materialize(named_by(delivered_only(versions["orders"]).where(_sold_on(dates)), "orders", "order_id"))
-    items = materialize(named_by(orders, "order_items", "order_id"))
-    customers, products = named_by(orders, "customers", "customer_id"), named_by(items, "products", "product_id")
-    return {"orders": orders, "order_items": items, "customers": customers, "products": products}
+def _dated(orders: DataFrame) -> DataFrame:
+    return orders.withColumns({"sale_date": sale_date(), "is_sale": is_delivered()})
 
 
-def sales_mart(versions: Mapping[str, DataFrame], dates: Partitions | None = None) -> DataFrame:
-    """The rows of ``mart_sales_performance`` on ``dates``, or on all. Other dates' sales are not even cleaned."""
-    needed = versions if dates is None else versions_behind(versions, dates)
-    current = {name: newest_per_key(rows, RULES[name].keys) for name, rows in needed.items()}
-    if dates is not None:
-        current["orders"] = current["orders"].where(_sold_on(dates))
-    return mart_sales_performance(**current)
+def _part(lines: DataFrame, dataset: str) -> DataFrame:
+    return lines.where(F.col("dataset") == dataset)
 
 
-def _sold_on(dates: Partitions) -> Column:
-    return in_partitions(f"date({PURCHASED_AT})", dates)
+def _touched_orders(new: Mapping[str, DataFrame]) -> DataFrame:
+    return union_all(new[name].select("order_id") for name in FILED).dropna().distinct()

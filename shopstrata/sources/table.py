@@ -87,6 +87,10 @@ class Table:
         description = self.describe()
         return description.current is not None and description.partition_by == column
 
+    def partitions(self) -> Partitions:
+        """The partitions that a table which :meth:`is_stored_by` a column holds now. No folder is listed."""
+        return [_partition_of(folder) for folder in self._ready().current]
+
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows now, for other tools to read."""
         description = self._ready()

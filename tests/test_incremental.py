@@ -10,7 +10,7 @@ from shopstrata import Dataset, Manifest
 from shopstrata.columns import data_columns
 from shopstrata.jobs import merge
 from shopstrata.jobs.gold import GOLD_TABLES
-from shopstrata.jobs.sales_mart import refresh_sales_mart
+from shopstrata.jobs.sales_mart import filed_lines, refresh_sales_mart
 from shopstrata.jobs.silver import build_silver
 from shopstrata.operators.changes import apply_changes, change_feed
 from shopstrata.plans import restatement
@@ -47,6 +47,10 @@ def upsert_sellers(table: Table, text: str, merge_id: str) -> None:
     merge.upsert(table, rows, ["seller_id"], merge_id)
 
 
+def rebuilt_sales_mart(lake):
+    return mart_sales_performance(*[clean(lake.bronze(name).read(), RULES[name]) for name in SALES_INPUTS])
+
+
 def test_an_upsert_tells_what_it_did_and_rewrites_only_the_days_concerned(lake):
     table = lake.silver("sellers")
     upsert_sellers(table, "idle,AA,2024-01-05\nmoved,AA,2024-02-05\nsame,AA,2024-02-05\n,AA,2024-02-05", "first")
@@ -157,15 +161,68 @@ def test_the_sales_mart_is_rewritten_only_on_affected_dates(spark, lake, dataset
         refresh_sales_mart(lake)
     refresh_sales_mart(lake)
 
-    rebuilt = mart_sales_performance(*[clean(lake.bronze(name).read(), RULES[name]) for name in SALES_INPUTS])
-    assert_rows(stored_rows(mart), rebuilt)
+    assert_rows(stored_rows(mart), rebuilt_sales_mart(lake))
     folders = {name.split("/")[-3] for name in set(mart.read().inputFiles()) ^ first_files}
     assert folders == {f"sale_date={day or '__HIVE_DEFAULT_PARTITION__'}" for day in rewritten}
 
 
+def test_a_change_that_is_undone_between_a_stop_and_the_next_run_leaves_the_sales_mart(spark, lake):
+    for name, text in THREE_SALES.items():
+        lake.bronze(name).append(bronze(spark, name, text, "2024-04-01"))
+    refresh_sales_mart(lake)
+    lake.bronze("customers").append(bronze(spark, "customers", "customer_id,customer_state\nc1,BB", "2024-04-02"))
+    with stopped_after(Table, "overwrite_partitions"):
+        refresh_sales_mart(lake)
+    assert "BB" in {row.customer_state for row in lake.gold("mart_sales_performance").read().collect()}
+    lake.bronze("customers").append(bronze(spark, "customers", "customer_id,customer_state\nc1,AA", "2024-04-03"))
+    assert_rows(stored_rows(refresh_sales_mart(lake)), rebuilt_sales_mart(lake))
+
+
+@pytest.mark.parametrize("writes", [1, 2], ids=["after the lines", "after the mart"])
+def test_items_follow_an_order_that_comes_late_and_moves_again_after_a_stop(spark, lake, writes):
+    for name, text in (THREE_SALES | {"order_items": THREE_SALES["order_items"] + "\no4,1,p1,40"}).items():
+        lake.bronze(name).append(bronze(spark, name, text, "2024-04-01"))
+    refresh_sales_mart(lake)
+    lake.bronze("orders").append(bronze(spark, "orders", ORDERS + "o4,c1,delivered,2024-03-04", "2024-04-02"))
+    with stopped_after(Table, "overwrite_partitions", writes):
+        refresh_sales_mart(lake)
+    lake.bronze("orders").append(bronze(spark, "orders", ORDERS + "o4,c1,delivered,2024-03-06", "2024-04-03"))
+    assert_rows(stored_rows(refresh_sales_mart(lake)), rebuilt_sales_mart(lake))
+
+
+def test_a_sales_mart_that_is_refreshed_load_by_load_equals_a_rebuild(odd):
+    lake = odd.lakehouse(*SALES_INPUTS)
+    for moment in ("2024-01-01", "2024-03-01 12:00", "2024-10-01"):
+        refresh_sales_mart(lake, before=utc(moment))
+    assert_rows(stored_rows(refresh_sales_mart(lake)), rebuilt_sales_mart(lake))
+
+
+def test_one_corrected_price_rewrites_one_date_and_needs_no_older_order_or_item_in_bronze(spark, lake, monkeypatch):
+    many = THREE_SALES | {
+        "orders": ORDERS + "\n".join(f"o{number},c1,delivered,2024-03-{1 + number % 30:02}" for number in range(3000)),
+        "order_items": ITEMS + "\n".join(f"o{number},1,p1,10" for number in range(3000)),
+    }
+    for name, text in many.items():
+        lake.bronze(name).append(bronze(spark, name, text, "2024-04-01"))
+    refresh_sales_mart(lake)
+    lines = filed_lines(lake)
+    first_files = stored_files(lines.path)
+    for name, text in {"orders": ORDERS, "order_items": ITEMS + "o7,1,p1,11"}.items():
+        lake.bronze(name).append(bronze(spark, name, text, "2024-04-02"), "late")
+    rebuilt, read_all = rebuilt_sales_mart(lake), Table.read
+
+    def read_late_load(table: Table):
+        return table.read_batches(["late"]) if table in map(lake.bronze, restatement.FILED) else read_all(table)
+
+    monkeypatch.setattr(Table, "read", read_late_load)
+    assert_rows(stored_rows(refresh_sales_mart(lake)), rebuilt)
+    written = spark.read.parquet(*[f"{lines.path}/{name}" for name in stored_files(lines.path) - first_files])
+    assert (written.count(), lines.read().count()) == (200, 6000)
+
+
 def test_restating_a_date_cleans_only_the_rows_behind_its_sales(spark):
     versions = {name: convert(bronze(spark, name, text), RULES[name]) for name, text in THREE_SALES.items()}
-    behind = restatement.versions_behind(versions, ["2024-03-02"])
+    behind = restatement.rows_behind(restatement.current_lines(versions), versions, ["2024-03-02"])
     found = {name: rows_of(rows.select(RULES[name].keys[0])) for name, rows in behind.items()}
     assert found == {"orders": [("o2",)], "order_items": [("o2",)], "customers": [("c2",)], "products": [("p2",)]}
 
