@@ -32,13 +32,15 @@ class LeakSearch:
 
     A shingle weighs ``log(1 + items / items that have it)``, so wording that many items share counts little.
     Stretches are examined where fingerprints lie within ``radius``; ``blocks`` only trades the index's size against
-    its selectivity. An index of over ``index_rows`` rows is broadcast in parts, with a pass over the corpus for each.
+    its selectivity. The index is broadcast in parts of about ``index_rows`` rows, with a pass over the corpus for each.
+    Where that would take over ``max_passes``, there is one pass whose fingerprints are shuffled. Both find the same.
     """
 
     threshold: float = 0.8
     radius: int = 5
     blocks: int = 3
     index_rows: int = MAX_BROADCAST_ROWS
+    max_passes: int = 6
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and self.radius >= 0 and 2 <= self.blocks <= 64):
@@ -138,13 +140,16 @@ def _candidates(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataF
     windows = simhash.window_fingerprints(paired, widths or WIDTHS[-1:], _STRIDE)
     probes = simhash.with_block_keys(windows, search.blocks)
 
-    def meet(part: int) -> DataFrame:
-        own = indexed.where(F.pmod(F.xxhash64("item", "position", "width"), F.lit(n_parts)) == part)
+    def meet(own: DataFrame, strategy: str) -> DataFrame:
         index = simhash.with_nearby_keys(own, search.blocks, search.radius).select(
             "key", "item", "item_words", F.col("position").alias("offset"), F.col("fingerprint").alias("target")
         )
-        near = probes.join(F.broadcast(index), "key").where(f"bit_count(fingerprint ^ target) <= {search.radius}")
+        near = probes.join(index.hint(strategy), "key").where(f"bit_count(fingerprint ^ target) <= {search.radius}")
         first_word = (F.col("position") - F.col("offset")).alias("first_word")
         return materialize(near.select(*KEY, "item", "item_words", first_word).distinct())
 
-    return union_all(map(meet, range(n_parts))).distinct()
+    if n_parts > search.max_passes:
+        # Both sides come straight from a shuffle, so Spark can split the keys of a passage that many documents share.
+        return meet(indexed.repartition(n_parts), "merge")
+    part_of = F.pmod(F.xxhash64("item", "position", "width"), F.lit(n_parts))
+    return union_all(meet(indexed.where(part_of == part), "broadcast") for part in range(n_parts)).distinct()

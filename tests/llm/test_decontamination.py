@@ -53,7 +53,8 @@ def test_fingerprints_within_the_radius_always_share_a_key(spark, blocks, radius
     assert len({row.id for row in met.collect()}) == 500
 
 
-def test_items_of_every_length_are_found_wherever_they_lie_and_despite_small_changes(spark):
+@pytest.mark.parametrize("max_passes", [6, 1], ids=["broadcast in parts", "shuffled"])
+def test_items_of_every_length_are_found_wherever_they_lie_and_despite_small_changes(spark, max_passes):
     items = {length: prose(1000 + length, length) for length in [*range(5, 70), 300]}
     rows, expected = [], set()
     for length, item in items.items():
@@ -63,8 +64,8 @@ def test_items_of_every_length_are_found_wherever_they_lie_and_despite_small_cha
             variants += [f"a {edited(item, length // 2)} z", " ".join([*words[:14], "added", *words[14:]])]
         expected |= {(len(rows) + at, length) for at in range(len(variants))}
         rows += [*variants, " ".join(item.split()[: length // 2]), " ".join(reversed(item.split()))]
-    in_parts = LeakSearch(index_rows=150_000)
-    leaks = find_leaks(documents(spark, enumerate(rows)), benchmark(spark, items.items()), in_parts)
+    search = LeakSearch(index_rows=100_000, max_passes=max_passes)
+    leaks = find_leaks(documents(spark, enumerate(rows)), benchmark(spark, items.items()), search)
     found = {(row.doc_id, row.item_id): row for row in leaks.collect()}
     assert set(found) == expected
     assert (found[1, 5].similarity, found[1, 5].first_word) == (1.0, 8)
