@@ -34,19 +34,23 @@ def link_replies(messages: DataFrame) -> DataFrame:
     every message followed by its answers, oldest first. Returns also the four columns, ``reply_to`` (a turn),
     ``n_quotes``, ``n_linked`` (those of which at least a half was found) and ``quote_depth``.
 
-    Rows that repeat all four columns are one message. Equal turns are ordered by role and text, and null turns come
-    last. Null ids form one conversation. A null text is empty, as is what remains of a message that only quotes. An
-    empty table gives no rows, and further columns are ignored.
+    Rows that repeat all four columns are one message. Equal turns are ordered by role and a digest of the text, and
+    null turns come last. Null ids form one conversation. A null text is empty, as is what remains of a message that
+    only quotes. An empty table gives no rows, and further columns are ignored.
+
+    Texts are parsed where they are read. Only hashes are sorted and linked, and the texts join them at the end.
     """
-    order = [F.col(name).asc_nulls_last() for name in ("conv_id", "turn", "role", "text")]
-    distinct = messages.select("conv_id", "turn", "role", whole_text().alias("text")).distinct()
-    parsed = materialize(_parse(distinct.orderBy(*order).withColumn("place", F.monotonically_increasing_id())))
-    links = materialize(_links(parsed))
+    digest = F.unhex(F.md5(whole_text())).alias("digest")
+    texts = messages.select("conv_id", "turn", "role", digest, whole_text().alias("text"))
+    parsed = materialize(_parse(texts).withColumn("row", F.monotonically_increasing_id()))
+    places = materialize(_places(parsed))
+    links = materialize(_links(parsed.join(places.drop("turn"), "row")))
     positions = depth_first_positions(links.select(F.col("conv_id").alias("tree"), "place", "parent"))
 
-    answered = parsed.select(F.col("place").alias("parent"), F.col("turn").alias("reply_to"))
+    answered = places.select(F.col("place").alias("parent"), F.col("turn").alias("reply_to"))
     replies = links.join(answered, "parent").select("place", "reply_to", "n_linked")
-    return parsed.join(positions, "place").join(replies, "place", "left").select(
+    ordered = places.drop("turn").join(positions, "place").join(replies, "place", "left")
+    return parsed.join(ordered, "row").select(
         "conv_id",
         "position",
         "turn",
@@ -124,6 +128,13 @@ def _phrases(normalised: Column) -> Column:
     return F.transform(phrases, lambda text: F.struct(F.xxhash64(text).alias("phrase"), F.length(text).alias("votes")))
 
 
+def _places(parsed: DataFrame) -> DataFrame:
+    """One ``row`` of each distinct message, with its ``turn`` and a ``place`` that grows along its conversation."""
+    identity = ("conv_id", "turn", "role", "digest")
+    distinct = parsed.groupBy(*identity).agg(F.min("row").alias("row")).orderBy(*map(F.asc_nulls_last, identity))
+    return distinct.select("row", "turn", F.monotonically_increasing_id().alias("place"))
+
+
 def _links(parsed: DataFrame) -> DataFrame:
     """Each message's ``conv_id``, ``place``, ``n_linked``, and the place of its ``parent``."""
     written = parsed.select("conv_id", "place", F.explode("phrases").alias("phrase"), F.lit(True).alias("is_source"))
