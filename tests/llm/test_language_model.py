@@ -49,7 +49,8 @@ def test_backpropagation_gives_the_numerical_gradient(network):
     window = ids[:-1], ids[1:], random.rand(7, 5) < 0.9, random.normal(0, 0.5, (4, 5))
     loss, gradient, _ = network.loss_and_gradient(*window)
     nudged = [replace(network, state=network.state + 1e-6 * step) for step in np.eye(len(gradient))]
-    assert gradient == pytest.approx([(other.loss_and_gradient(*window)[0] - loss) / 1e-6 for other in nudged], abs=1e-3)
+    slopes = [(other.loss_and_gradient(*window)[0] - loss) / 1e-6 for other in nudged]
+    assert gradient == pytest.approx(slopes, abs=1e-3)
 
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(network):

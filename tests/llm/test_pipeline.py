@@ -33,6 +33,7 @@ def test_each_stage_drops_its_own_cases_and_the_rest_is_packed_whole(spark, tmp_
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     pieces = corpus_pipeline.run(spark, str(tmp_path))
-    assert [before - after for before, after in zip(inputs, inputs[1:], strict=False)] == [set(junk), {300}, {301}, {302}]
+    dropped = [before - after for before, after in zip(inputs, inputs[1:], strict=False)]
+    assert dropped == [set(junk), {300}, {301}, {302}]
     lengths = dict(pieces.where("doc_id >= 100").groupBy("doc_id").sum("length").collect())
     assert lengths == {number: len(library_ids(text)) + 1 for number, text in clean.items()}
