@@ -71,7 +71,8 @@ def regrouped_dates(lines: DataFrame, dimension: str, rows: DataFrame, is_new: C
     old_and_new = newest_per_key(resent.withColumn("_is_new", is_new), [key, "_is_new"])
     differs = F.expr(f"every(_is_new) OR min(struct({attribute})) != max(struct({attribute}))")
     changed = old_and_new.groupBy(key).agg(differs.alias("differs")).where("differs").select(key)
-    return distinct_partitions(lookup(lines.where("is_sale").dropna(subset=key), changed, key, "semi"), F.col("sale_date"))
+    sales = lines.where("is_sale").dropna(subset=key)
+    return distinct_partitions(lookup(sales, changed, key, "semi"), F.col("sale_date"))
 
 
 def rows_behind(lines: DataFrame, versions: Mapping[str, DataFrame], dates: Partitions) -> dict[str, DataFrame]:
