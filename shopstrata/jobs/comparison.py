@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import named, quoted
-from shopstrata.operators.joins import join_null_safe
+from shopstrata.operators.joins import join_null_safe, lookup
+from shopstrata.operators.sieve import KEY_HASH, key_hash, sift
 from shopstrata.plans.cleaning import RULES
 from shopstrata.plans.marts import MART_KEYS
+from shopstrata.scratch import materialize
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.lakehouse import Lakehouse
 
@@ -32,7 +34,9 @@ def compare_environments(
     """For each table and data column: the rows on only one side, the matched and changed rows, the changed values.
 
     Null equals only null, also in keys. ``schema_difference`` says if one side lacks the table or the column, or
-    types it differently; such a column has no ``changed_values``. Each table costs one join, and nothing is written.
+    types it differently; such a column has no ``changed_values``. Neither environment is changed.
+
+    A key's two rows count as equal if their 64-bit fingerprints are. All other pairs are compared value by value.
     """
 
     def compare(table: tuple[str, str]) -> list[tuple]:
@@ -48,14 +52,7 @@ def _compare(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> list[tupl
     old, new = ({name: kind for name, kind in side.dtypes if not name.startswith("_")} for side in (prod, test))
     alike = [name for name in old if old[name] == new.get(name)]
     if set(keys) <= set(alike):
-        differs = {name: "false" if name in keys else _differs(name, old[name]) for name in alike}
-        values = F.struct(F.lit(True).alias("_found"), *[named(name) for name in alike if name not in keys])
-        key = list(map(named, keys))
-        sides = prod.select(*key, values.alias("_prod")), test.select(*key, values.alias("_test"))
-        matched = "_prod IS NOT NULL AND _test IS NOT NULL"
-        changes = [f"{matched} AND ({change})" for change in (" OR ".join(differs.values()), *differs.values())]
-        counts = [f"count_if({case})" for case in ("_test IS NULL", "_prod IS NULL", matched, *changes)]
-        totals = join_null_safe(*sides, keys, "full").selectExpr(*counts).first()
+        totals = _count_differences(*[side.select(*map(named, alike)) for side in (prod, test)], keys)
         by_table, by_column = totals[:4], dict(zip(alike, totals[4:], strict=True))
     else:
         by_table, by_column = (prod.count(), test.count(), 0, 0), {}
@@ -67,6 +64,55 @@ def _compare(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> list[tupl
     return [(name, *by_table, by_column.get(name), difference(name)) for name in old | new]
 
 
+def _count_differences(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The rows only in prod, only in test, matched and changed, then the changed values of each column."""
+    verdicts = materialize(_compare_fingerprints(prod, test, keys))
+    undecided = verdicts.select(KEY_HASH).dropna()
+
+    def undecided_rows(side: DataFrame) -> DataFrame:
+        candidates, _ = sift(side, keys, undecided)
+        return lookup(candidates.select("*", key_hash(keys)), undecided, KEY_HASH, "semi").drop(KEY_HASH)
+
+    totals = list(_compare_values(undecided_rows(prod), undecided_rows(test), keys))
+    for position, count in enumerate(verdicts.where(F.isnull(KEY_HASH)).drop(KEY_HASH).first() or ()):
+        totals[position] += count
+    return totals
+
+
+def _compare_fingerprints(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The key hashes whose rows must be compared, and under the null hash the unmatched and equal rows of all others."""
+    # The hash skips nulls, so it is also told where they are. It cannot be told of those inside nested values.
+    content = F.xxhash64(*[part for name in prod.columns for part in (named(name), named(name).isNull())])
+    is_flat = not any("<" in kind for _, kind in prod.dtypes)
+    old, new = (
+        side.select(content.alias("content"), key_hash(keys), F.lit(in_prod).alias("in_prod"))
+        for side, in_prod in ((prod, True), (test, False))
+    )
+    # A side has a key about once, so aggregating before the shuffle would only make its rows wider.
+    by_hash = old.union(new).repartition(KEY_HASH).groupBy(KEY_HASH).agg(
+        F.expr("count_if(in_prod) AS prod_rows"),
+        F.expr("count_if(NOT in_prod) AS test_rows"),
+        F.expr(f"{is_flat} AND count(*) = 2 AND min(content) = max(content) AS is_equal_pair"),
+    )
+    undecided = F.when(F.expr("prod_rows > 0 AND test_rows > 0 AND NOT is_equal_pair"), F.col(KEY_HASH))
+    return by_hash.groupBy(undecided.alias(KEY_HASH)).agg(
+        F.expr("sum(IF(test_rows = 0, prod_rows, 0)) AS only_in_prod"),
+        F.expr("sum(IF(prod_rows = 0, test_rows, 0)) AS only_in_test"),
+        F.expr("sum(least(prod_rows, test_rows)) AS matched_rows"),
+    )
+
+
+def _compare_values(prod: DataFrame, test: DataFrame, keys: Sequence[str]) -> Sequence[int]:
+    differs = ["false" if name in keys else _differs(name, kind) for name, kind in prod.dtypes]
+    values = F.struct(F.lit(True).alias("_found"), *[named(name) for name in prod.columns if name not in keys])
+    key = list(map(named, keys))
+    sides = prod.select(*key, values.alias("_prod")), test.select(*key, values.alias("_test"))
+    matched = "_prod IS NOT NULL AND _test IS NOT NULL"
+    changes = [f"{matched} AND ({change})" for change in (" OR ".join(differs), *differs)]
+    counts = [f"count_if({case})" for case in ("_test IS NULL", "_prod IS NULL", matched, *changes)]
+    return join_null_safe(*sides, keys, "full").selectExpr(*counts).first()
+
+
 def _differs(name: str, data_type: str) -> str:
     old, new = f"_prod.{quoted(name)}", f"_test.{quoted(name)}"
     if data_type != "double":

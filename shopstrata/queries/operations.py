@@ -90,8 +90,7 @@ def record_run_history(spark: SparkSession, data_dir: str, second_run_from: date
 def compare_environments(spark: SparkSession, data_dir: str, earlier: datetime = EARLIER_STATE) -> DataFrame:
     """How silver and the marts differ between ``prod``, built from the earlier rows, and ``test``, built from all."""
     snapshot = Snapshot(spark, data_dir)
-    prod, test = snapshot.lakehouse(env="prod"), snapshot.lakehouse(*RULES, env="test")
-    _append_bronze(snapshot, prod, RULES, ingested_before(earlier))
+    prod, test = snapshot.lakehouse(*RULES, env="prod", before=earlier), snapshot.lakehouse(*RULES, env="test")
     for build in (build_silver, build_gold):
         concurrently(spark, build, [prod, test])
     return comparison.compare_environments(prod, test).drop("schema_difference")

@@ -76,10 +76,13 @@ class Snapshot:
         """The rows of ``mart_sales_performance``, for the reports that start from it."""
         return mart_sales_performance(**self.cleaned(**SALES_INPUTS))
 
-    def lakehouse(self, *datasets: str, env: str = DEFAULT_ENVIRONMENT) -> Lakehouse:
-        """A new environment whose bronze layer starts with the snapshot's ``datasets``, without copying them."""
+    def lakehouse(self, *datasets: str, env: str = DEFAULT_ENVIRONMENT, before: datetime | None = None) -> Lakehouse:
+        """A new environment whose bronze layer starts with the snapshot's ``datasets``, without copying them.
+
+        With ``before``, they are as they were at that moment.
+        """
         lake = Lakehouse(self.spark, f"{self.workspace}/lakehouse", env)
-        concurrently(self.spark, lambda name: lake.bronze(name).adopt(self.path(f"raw_{name}")), datasets)
+        concurrently(self.spark, lambda name: lake.bronze(name).adopt(self.path(f"raw_{name}"), before), datasets)
         return lake
 
     def lakehouse_with_silver(self, *datasets: str, env: str = DEFAULT_ENVIRONMENT) -> Lakehouse:

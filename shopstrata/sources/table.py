@@ -10,12 +10,13 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopstrata.columns import BATCH, COPY, TECHNICAL, quoted
+from shopstrata.columns import BATCH, COPY, INGESTED_AT, TECHNICAL, quoted
 from shopstrata.operators.joins import union_all
 from shopstrata.session import local_frame
 from shopstrata.sources import files
@@ -47,6 +48,7 @@ class Description:
     """What is known about a table without reading it.
 
     ``current`` lists the folders that hold the rows of a replaced table, and is None for an appended one.
+    With ``adopted_before``, only the rows at ``adopted_path`` that were ingested before that time are the table's.
     """
 
     schema: StructType = field(default_factory=StructType)
@@ -54,12 +56,19 @@ class Description:
     adopted_path: str | None = None
     current: list[str] | None = None
     comment: str | None = None
+    adopted_before: str | None = None
 
     @property
     def layout(self) -> str:
         """The folder, within the table's own, to which ``current`` is relative."""
         return f"by_{self.partition_by.lstrip('_')}" if self.partition_by else "whole"
 
+    def adopted(self, rows: DataFrame) -> DataFrame:
+        """Those of the ``rows`` at ``adopted_path`` that belong to the table."""
+        if self.adopted_before is None:
+            return rows
+        return rows.where(F.col(INGESTED_AT) < datetime.fromisoformat(self.adopted_before))
+
 
 @dataclass(frozen=True)
 class Table:
@@ -94,6 +103,8 @@ class Table:
     def folders(self) -> list[str]:
         """The Parquet folders that hold the rows now, for other tools to read."""
         description = self._ready()
+        if description.adopted_before:
+            raise ValueError(f"{self.path} holds only some of the rows in {description.adopted_path}; use read().")
         if description.current is None:
             return list(filter(None, [description.adopted_path, self.path]))
         return [f"{self.path}/{description.layout}/{folder}" for folder in description.current]
@@ -105,7 +116,7 @@ class Table:
         """
         description = self._ready()
         reader, root = self.spark.read.schema(description.schema), f"{self.path}/{description.layout}"
-        parts = [reader.parquet(description.adopted_path)] if description.adopted_path else []
+        parts = [description.adopted(reader.parquet(description.adopted_path))] if description.adopted_path else []
         if description.current:
             parts.append(reader.option("basePath", root).parquet(*[f"{root}/{name}" for name in description.current]))
         elif description.current is None and files.has_entries(self.spark, self.path):
@@ -129,7 +140,7 @@ class Table:
         if description.adopted_path:
             # A stream cannot start from a single file, but it can from a pattern that matches only that file.
             parent, _, name = description.adopted_path.rpartition("/")
-            parts.append(reader.parquet(f"{parent}/{{{name}}}"))
+            parts.append(description.adopted(reader.parquet(f"{parent}/{{{name}}}")))
         return union_all([reader.parquet(self.path, recursiveFileLookup=True), *parts])
 
     def create(self, schema: StructType, comment: str | None = None) -> None:
@@ -142,13 +153,17 @@ class Table:
         if (after := replace(before, schema=StructType(columns), comment=comment)) != before:
             self._save(after)
 
-    def adopt(self, path: str) -> None:
-        """Create an append-only table whose first rows are the Parquet data at ``path``, which stay where they are."""
+    def adopt(self, path: str, before: datetime | None = None) -> None:
+        """Create an append-only table whose first rows are the Parquet data at ``path``, which stay where they are.
+
+        With ``before``, it starts with only the rows that were ingested before that moment.
+        """
         if self.exists():
             raise FileExistsError(f"{self.path} exists already.")
         schema = self.spark.read.parquet(path, mergeSchema=True).schema
         files.make_folder(self.spark, self.path)
-        self._save(Description(schema, adopted_path=files.qualified(self.spark, path)))
+        moment = before.astimezone(UTC).isoformat() if before else None
+        self._save(Description(schema, adopted_path=files.qualified(self.spark, path), adopted_before=moment))
 
     def append(self, rows: DataFrame, batch: str | None = None, partition_by: str | None = None) -> Partitions:
         """Add rows, and any new columns that they bring. Returns the partitions that received rows.
