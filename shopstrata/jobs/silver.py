@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 
 from shopstrata.columns import DAY, INGESTED_AT, stamp_layer
 from shopstrata.operators.casting import unreadable_values
-from shopstrata.plans.cleaning import RULES, CleaningRule, clean, with_rule_columns
+from shopstrata.plans.cleaning import RULES, CleaningRule, clean_stored, with_rule_columns
 from shopstrata.plans.normalization import normalize_customer_addresses, normalize_item_formats
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.audit import FAILED, SUCCESS
@@ -55,7 +55,7 @@ def build_silver_strictly(
         columns: list[Row] = unreadable_values(raw, rule.types).collect() if rule.types else []
         refused = any(column.unreadable_values for column in columns)
         if not refused:
-            store_silver(lake, name, clean(raw, rule))
+            store_silver(lake, name, clean_stored(raw, rule))
         return [(name, *column, FAILED if refused else SUCCESS) for column in columns]
 
     reports = concurrently(lake.spark, check_and_store, names)
@@ -81,4 +81,4 @@ def store_silver(lake: Lakehouse, name: str, cleaned: DataFrame) -> int:
 
 def rebuild_table(lake: Lakehouse, name: str, rule: CleaningRule) -> int:
     """Overwrite one silver table with its cleaned bronze rows, and count them."""
-    return store_silver(lake, name, clean(lake.bronze(name).read(), rule))
+    return store_silver(lake, name, clean_stored(lake.bronze(name).read(), rule))

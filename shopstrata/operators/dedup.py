@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, LANDED_AT, MERGE_ACTION, RECORD_HASH, SOURCE_FILE, data_columns, named
 from shopstrata.functions.text import record_hash
+from shopstrata.operators.sieve import key_hash, sift
 
 
 def first_per_key(
@@ -53,6 +54,16 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], last_resort: Sequence[s
     return first_per_key(rows, keys, newest_first(rows, keys, last_resort), 1, "_position").drop("_position")
 
 
+def newest_per_stored_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of :func:`newest_per_key`, for stored ``rows``, which cost less to read three times than to shuffle.
+
+    A key that comes once has nothing to be compared with, so only its hash is shuffled. Its row keeps its place among
+    those of its load, where it also compresses better.
+    """
+    contested, single = sift(rows, keys, rows.groupBy(key_hash(keys)).count().where("count > 1"))
+    return single.union(newest_per_key(contested, keys))
+
+
 def merge_newest(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each key's newest row among ``batch`` and ``stored``, which has at most one, in a single shuffle.
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.operators.casting import cast_columns, fill_defaults
-from shopstrata.operators.dedup import deciding_columns, newest_per_key
+from shopstrata.operators.dedup import deciding_columns, newest_per_key, newest_per_stored_key
 
 
 @dataclass(frozen=True)
@@ -85,6 +85,11 @@ def clean(raw: DataFrame, rule: CleaningRule, strict: bool = False) -> DataFrame
     return newest_per_key(convert(raw, rule, strict), rule.keys)
 
 
+def clean_stored(raw: DataFrame, rule: CleaningRule) -> DataFrame:
+    """The rows of :func:`clean` for a stored table. Only those whose key repeats are shuffled."""
+    return newest_per_stored_key(convert(raw, rule), rule.keys)
+
+
 def versions_of(raw: DataFrame, rule: CleaningRule, columns: Sequence[str]) -> DataFrame:
     """All bronze rows, typed, and only as wide as it takes to tell each key's newest ``columns``."""
     return deciding_columns(convert(raw, rule), [*rule.keys, *columns])
