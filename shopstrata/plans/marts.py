@@ -1,10 +1,11 @@
-"""The five daily marts."""
+"""The five daily marts. Their joins carry ids packed, and times and counted ids only as far as they are used."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.functions.measures import (
     PURCHASED_AT,
     delivery_days,
@@ -47,8 +48,9 @@ def mart_sales_performance(
 
     One item is one unit, and counts even if its price was unreadable. Revenue excludes freight.
     """
+    items = _only_counted(order_items, "order_item_id")
     return daily_summary(
-        details.sales_lines(orders, order_items, products, customers),
+        details.sales_lines(*map(pack_ids, (_by_day(orders), items, products, customers))),
         ["product_category_name", "customer_state"],
         total_items_sold=F.count("order_item_id"),
         total_revenue=F.sum("price"),
@@ -61,8 +63,9 @@ def mart_logistics_performance(orders: DataFrame, customers: DataFrame) -> DataF
 
     An order without a delivery time is counted, is not late and is left out of the mean.
     """
+    delivered = _only_counted(_by_day(details.delivered_only(orders)), "order_id")
     return daily_summary(
-        details.customer_orders(details.delivered_only(orders), customers),
+        details.customer_orders(pack_ids(delivered), pack_ids(customers)),
         ["customer_state"],
         total_orders=F.count("order_id"),
         avg_delivery_days=F.avg(delivery_days()),
@@ -76,7 +79,7 @@ def mart_payment_behavior(order_payments: DataFrame, orders: DataFrame) -> DataF
     An order paid in two parts counts twice.
     """
     return daily_summary(
-        details.dated_payments(order_payments, orders),
+        details.dated_payments(pack_ids(order_payments), pack_ids(_by_day(orders))),
         ["payment_type"],
         total_transactions=F.count("*"),
         total_volume=F.sum("payment_value"),
@@ -90,7 +93,7 @@ def mart_customer_satisfaction(order_reviews: DataFrame, orders: DataFrame, cust
     A review without a score is counted, is not negative and is left out of the mean.
     """
     return daily_summary(
-        details.located_reviews(order_reviews, orders, customers),
+        details.located_reviews(*map(pack_ids, (order_reviews, _by_day(orders), customers))),
         ["customer_state"],
         total_reviews=F.count("review_id"),
         avg_review_score=F.avg(review_score()),
@@ -108,5 +111,17 @@ def mart_seller_performance(sellers: DataFrame, order_items: DataFrame, orders:
         "total_revenue": F.sum("price"),
         "total_freight_managed": F.sum("freight_value"),
     }
-    days = daily_summary(details.order_lines(details.delivered_only(orders), order_items), ["seller_id"], **measures)
-    return details.attach_seller(days, sellers).select("sale_date", "seller_id", "seller_state", *measures)
+    delivered, items = _by_day(details.delivered_only(orders)), _only_counted(order_items, "order_item_id")
+    days = daily_summary(details.order_lines(pack_ids(delivered), pack_ids(items)), ["seller_id"], **measures)
+    located = unpack_ids(details.attach_seller(days, pack_ids(sellers)))
+    return located.select("sale_date", "seller_id", "seller_state", *measures)
+
+
+def _by_day(orders: DataFrame) -> DataFrame:
+    """Keep only the day of each purchase."""
+    return orders.withColumn(PURCHASED_AT, sale_date())
+
+
+def _only_counted(rows: DataFrame, name: str) -> DataFrame:
+    """Keep of a column only whether it is null."""
+    return rows.withColumn(name, F.when(F.isnotnull(name), True))

@@ -56,10 +56,10 @@ def keep_last_good_tables(spark: SparkSession, data_dir: str, earlier: datetime
     After the first run bronze grows. The second fails while it writes the orders, and the third the mart.
     """
     snapshot, totals = Snapshot(spark, data_dir), []
-    lake, arriving = snapshot.lakehouse(), {1: ingested_before(earlier), 2: ~ingested_before(earlier)}
+    lake = snapshot.lakehouse(*SALES_INPUTS, before=earlier)
     for number, failing in enumerate([None, "orders", _SALES_MART, None], start=1):
-        if number in arriving:
-            _append_bronze(snapshot, lake, SALES_INPUTS, arriving[number])
+        if number == 2:
+            _append_bronze(snapshot, lake, SALES_INPUTS, ~ingested_before(earlier))
         drilled = _LakehouseWithFault(spark, lake.root, lake.env, failing)
         try:
             build_silver(drilled, SALES_INPUTS)
