@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopstrata.columns import RUN_ID, stamp_layer
 from shopstrata.jobs.silver import store_silver
 from shopstrata.plans import quality
-from shopstrata.plans.cleaning import CleaningRule, clean, with_rule_columns
+from shopstrata.plans.cleaning import CleaningRule, clean_stored, with_rule_columns
 from shopstrata.scratch import materialize
 from shopstrata.session import concurrently, local_frame
 from shopstrata.sources.lakehouse import Lakehouse
@@ -50,7 +50,7 @@ def rebuild_sound_reviews(lake: Lakehouse, name: str, rule: CleaningRule) -> int
     """Rebuild the silver reviews without the damaged bronze rows, which go to quarantine, and count them."""
     judged = quality.with_review_damage(with_rule_columns(lake.bronze(name).read(), rule))
     lake.quarantine(name).overwrite(judged.where(F.isnotnull("reason")))
-    return store_silver(lake, name, clean(judged.where(F.isnull("reason")).drop("reason"), rule))
+    return store_silver(lake, name, clean_stored(judged.where(F.isnull("reason")).drop("reason"), rule))
 
 
 def rebuild_valid_items(lake: Lakehouse, name: str, rule: CleaningRule) -> int:
@@ -62,7 +62,7 @@ def rebuild_valid_items(lake: Lakehouse, name: str, rule: CleaningRule) -> int:
     nothing = local_frame(lake.spark, [], "order_id string, product_id string, seller_id string")
     tables = map(lake.silver, ("orders", "products", "sellers"))
     parents = [table.read() if table.exists() else nothing for table in tables]
-    judged = materialize(quality.with_item_faults(clean(lake.bronze(name).read(), rule), *parents))
+    judged = materialize(quality.with_item_faults(clean_stored(lake.bronze(name).read(), rule), *parents))
     lake.quarantine(name).overwrite(stamp_layer(judged.where(F.isnotnull("reasons")), "silver"))
     return store_silver(lake, name, judged.where(F.isnull("reasons")).drop("reasons"))
 

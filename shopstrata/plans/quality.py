@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, data_columns, named, quoted
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.sieve import key_hash, mark_candidates
 from shopstrata.plans.cleaning import RULES, CleaningRule, convert
 from shopstrata.session import local_frame
 
@@ -150,21 +152,35 @@ def duplicate_key_conflicts(bronze: Mapping[str, DataFrame], rules: Mapping[str,
 
 
 def with_item_faults(order_items: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
-    """Add ``reasons``: all that is wrong with a cleaned item, in alphabetical order, or null if nothing is."""
+    """Add ``reasons``: all that is wrong with a cleaned item, in alphabetical order, or null if nothing is.
+
+    Unknown parents are found among the distinct ids, and only the items that may name one are shuffled.
+    """
     faults = {
         "bad_freight": F.expr("freight_value IS NULL OR freight_value < 0"),
         "bad_price": F.expr("price IS NULL OR price < 0"),
         "missing_key": F.expr("order_id IS NULL OR order_item_id IS NULL"),
     }
-    checked = order_items
-    for entity, parents in {"order": orders, "product": products, "seller": sellers}.items():
-        known = parents.select(f"{entity}_id", F.lit(True).alias(f"_has_{entity}"))
-        checked = lookup(checked, known, f"{entity}_id", "left")
-        faults[f"unknown_{entity}"] = F.col(f"_has_{entity}").isNull()
+    parents = {"order": orders, "product": products, "seller": sellers}
+    unknown = {entity: _unknown_ids(order_items, known, f"{entity}_id") for entity, known in parents.items()}
+    marked = order_items
+    for entity, ids in unknown.items():
+        marked = mark_candidates(marked, ids.columns, ids.select(key_hash(ids.columns)), f"_may_lack_{entity}")
+    is_doubtful = F.expr(" OR ".join(f"_may_lack_{entity}" for entity in unknown))
+    doubtful = marked.where(is_doubtful)
+    for entity, ids in unknown.items():
+        doubtful = lookup(doubtful, ids.withColumn(f"_lacks_{entity}", F.lit(True)), f"{entity}_id", "left")
+        faults[f"unknown_{entity}"] = F.expr(f"{entity}_id IS NULL OR _lacks_{entity}")
+    checked = union_all([marked.where(~is_doubtful), doubtful])
     reasons = F.concat_ws(",", *[F.when(faults[name], name) for name in sorted(faults)])
     return checked.select(*map(named, order_items.columns), F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
+def _unknown_ids(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    mentioned, known = (pack_ids(rows.select(key).dropna()) for rows in (children, parents))
+    return unpack_ids(mentioned.distinct().join(known, key, "anti"))
+
+
 def with_review_damage(raw_order_reviews: DataFrame) -> DataFrame:
     """Add ``reason`` to the two halves of a review that an older loader cut at a line break; null for others.
 
