@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, stamp_layer
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.operators.joins import union_all
 from shopstrata.plans import restatement
 from shopstrata.plans.cleaning import RULES, versions_of
@@ -65,7 +66,7 @@ def filed_lines(lake: Lakehouse) -> Table:
 
 def _arranged(lines: DataFrame) -> DataFrame:
     """A quiet date gets one file, and a busy one is still spread over many tasks."""
-    return lines.hint("rebalance", "sale_date")
+    return unpack_ids(pack_ids(lines).hint("rebalance", "sale_date"))
 
 
 def _by_date(mart: DataFrame) -> DataFrame:

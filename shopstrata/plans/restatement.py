@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstrata.columns import INGESTED_AT, named
+from shopstrata.functions.ids import pack_ids, unpack_ids
 from shopstrata.functions.measures import sale_date
-from shopstrata.operators.dedup import newest_per_key
+from shopstrata.operators.dedup import newest_per_key, newest_per_stored_key
 from shopstrata.operators.joins import lookup, union_all
+from shopstrata.operators.sieve import key_hash, sift
 from shopstrata.plans.cleaning import RULES
 from shopstrata.plans.details import is_delivered
 from shopstrata.plans.marts import SALES_INPUTS, mart_sales_performance
@@ -33,18 +35,19 @@ def ingested_after(moment: int | None) -> Column:
 
 def current_lines(versions: Mapping[str, DataFrame]) -> DataFrame:
     """The lines that these versions leave. Rows without an order id can never be part of a sale, and are left out."""
-    orders, items = (
-        newest_per_key(versions[name].dropna(subset="order_id"), RULES[name].keys).withColumn("dataset", F.lit(name))
-        for name in FILED
-    )
-    orders = _dated(orders)
-    return union_all([orders, lookup(items, orders.select("order_id", "sale_date", "is_sale"), "order_id", "left")])
+    orders, items = (versions[name].dropna(subset="order_id") for name in FILED)
+    orders = _dated(newest_per_key(orders, RULES["orders"].keys))
+    dated = lookup(pack_ids(items), pack_ids(orders.select("order_id", "sale_date", "is_sale")), "order_id", "left")
+    # The join has brought an item's versions together under the packed order id, so no second shuffle is needed.
+    together = unpack_ids(dated.withColumn("_order", F.col("order_id")))
+    items = newest_per_key(together, ["_order", "order_item_id"]).drop("_order")
+    return union_all(rows.withColumn("dataset", F.lit(name)) for name, rows in zip(FILED, (orders, items), strict=True))
 
 
 def refiled_dates(lines: DataFrame, new: Mapping[str, DataFrame]) -> dict[str | None, bool]:
     """The dates whose lines new orders and items can change, and for each whether a delivered order is concerned."""
     touched = _touched_orders(new)
-    stored = lookup(_part(lines, "orders"), touched, "order_id", "semi")
+    stored, _ = _split_by(_part(lines, "orders"), touched)
     places = union_all([touched.join(stored, "order_id", "left"), _dated(new["orders"])])
     dates = places.groupBy("sale_date").agg((F.count_if("is_sale") > 0).alias("has_sale"))
     return dict(dates.selectExpr("string(sale_date)", "has_sale").collect())
@@ -53,7 +56,7 @@ def refiled_dates(lines: DataFrame, new: Mapping[str, DataFrame]) -> dict[str |
 def merged_lines(lines: DataFrame, new: Mapping[str, DataFrame], dates: Partitions) -> DataFrame:
     """The lines of the :func:`refiled_dates` with the new rows merged in. Only the orders concerned are compared."""
     stored, touched = lines.where(in_partitions("sale_date", dates)), _touched_orders(new)
-    contested, untouched = (lookup(stored, touched, "order_id", how) for how in ("semi", "anti"))
+    contested, untouched = _split_by(stored, touched)
 
     def old_and_new(name: str) -> DataFrame:
         return union_all([new[name], _part(contested, name)]).select(*map(named, new[name].columns))
@@ -67,21 +70,25 @@ def regrouped_dates(lines: DataFrame, dimension: str, rows: DataFrame, is_new: C
     A best seller touches every date, so being sent again is not enough: its state or category must differ.
     """
     [key], [attribute] = RULES[dimension].keys, SALES_INPUTS[dimension]
-    resent = lookup(rows, rows.where(is_new).select(key).distinct(), key, "semi")
+    resent, _ = _split_by(rows, rows.where(is_new).select(key).distinct())
     old_and_new = newest_per_key(resent.withColumn("_is_new", is_new), [key, "_is_new"])
     differs = F.expr(f"every(_is_new) OR min(struct({attribute})) != max(struct({attribute}))")
     changed = old_and_new.groupBy(key).agg(differs.alias("differs")).where("differs").select(key)
-    sales = lines.where("is_sale").dropna(subset=key)
-    return distinct_partitions(lookup(sales, changed, key, "semi"), F.col("sale_date"))
+    regrouped, _ = _split_by(lines.where("is_sale").dropna(subset=key), changed)
+    return distinct_partitions(regrouped, F.col("sale_date"))
 
 
 def rows_behind(lines: DataFrame, versions: Mapping[str, DataFrame], dates: Partitions) -> dict[str, DataFrame]:
-    """The orders and items that were sold on ``dates``, and the current customers and products that they name."""
+    """The orders and items that were sold on ``dates``, and the current customers and products that they name.
+
+    A few other customers and products may come along.
+    """
     orders, items = (_part(lines.where(in_partitions("sale_date", dates)).where("is_sale"), name) for name in FILED)
 
     def named_by(rows: DataFrame, dimension: str) -> DataFrame:
         keys = RULES[dimension].keys
-        return newest_per_key(lookup(versions[dimension], rows.select(*keys).distinct(), keys, "semi"), keys)
+        candidates, _ = sift(versions[dimension], keys, rows.select(key_hash(keys)))
+        return newest_per_stored_key(candidates, keys)
 
     behind = {
         "orders": orders,
@@ -105,5 +112,12 @@ def _part(lines: DataFrame, dataset: str) -> DataFrame:
     return lines.where(F.col("dataset") == dataset)
 
 
+def _split_by(rows: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that name one of ``ids``, and the others, of which hardly any are shuffled."""
+    candidates, others = sift(rows, ids.columns, ids.select(key_hash(ids.columns)))
+    matched, unmatched = (lookup(candidates, ids, ids.columns, how) for how in ("semi", "anti"))
+    return matched, others.union(unmatched)
+
+
 def _touched_orders(new: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(new[name].select("order_id") for name in FILED).dropna().distinct()
