@@ -27,6 +27,8 @@ STARTUP_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Unlike the default encoding, this one lets time filters skip Parquet row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default codec stores hex ids at full length; this one halves them.
+    "spark.sql.parquet.compression.codec": "zstd",
     # One seller, product or account may hold a large share of a table; joins must always split such a key.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join needs no sorting once Spark has measured that every partition of one side is this small.

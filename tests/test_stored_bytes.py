@@ -1,9 +1,19 @@
 """How much the jobs write."""
 
+from pathlib import Path
+
 from shopstrata.plans.marts import SALES_INPUTS
 from shopstrata.queries.operations import EARLIER_STATE, keep_last_good_tables
 from shopstrata.queries.snapshot import ingested_before
 from shopstrata.sources.table import Table
+from tests.support import stored_files
+from tests.volumes import ROWS, many_rows
+
+
+def test_a_stored_id_takes_far_less_than_its_32_digits(spark, lake):
+    table = lake.silver("orders")
+    table.overwrite(many_rows(spark, "orders").select("order_id"))
+    assert sum(Path(table.path, name).stat().st_size for name in stored_files(table.path)) < 22 * ROWS
 
 
 def test_the_recovery_drill_copies_only_the_later_rows_into_bronze(spark, data_root, monkeypatch):
